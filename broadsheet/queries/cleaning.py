@@ -14,9 +14,10 @@ from broadsheet.table import columns_of_type
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads without the columns whose role is drop; those that they lack are ignored."""
+    """The leads without the columns whose role is drop."""
+    leads = tables.scan(spark, data_dir, "leads")
     roles = tables.wide_roles(spark, data_dir)
-    return cleaning.drop_columns(tables.scan(spark, data_dir, "leads"), roles.attributes(roles.drop))
+    return cleaning.drop_columns(leads, roles.having("drop", leads.columns))
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ vocabulary AS MATERIALIZED {sql.ranked("labels")}
 
 PREPROCESS_NUMERIC_TABLE = _labelled(sql.numeric_cells(sql.LEAD_CELLS))
 
+WRITE_FEATURES = PREPROCESS_FIT_VOCABULARY
+
 TRAINING_TABLE = f"""
 {_WITH_LEAD_VOCABULARY} {_labelled(sql.indicator_cells(sql.LEAD_CELLS, "vocabulary"))}
 """

@@ -15,7 +15,7 @@ from broadsheet.sources.tables import input_bytes
 from broadsheet.sources.workspace import materialize
 
 MAX_CHANGE_FOLDERS = 8
-_REWRITE_AT_SHARE = 0.2
+REWRITE_AT_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class KeyedTable:
     def _compact(self) -> None:
         changed = self._changed()
         base = self._read([self.journal.state["base"]])
-        if input_bytes(changed) < _REWRITE_AT_SHARE * input_bytes(base):
+        if input_bytes(changed) < REWRITE_AT_SHARE * input_bytes(base):
             self.journal.record(changes=[self._write(changed)])
         else:
             self.journal.record(base=self._write(self.read()), changes=[])

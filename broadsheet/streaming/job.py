@@ -1,5 +1,6 @@
 """What all streaming jobs share: the source, the checkpoint, and starting and catching up."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 def read_stream(
@@ -48,14 +50,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     The ids of all past messages do not fit on the heap of the default store.
     """
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
