@@ -1,6 +1,6 @@
 """Lenient reading of dates such as ``12MAR12:00:00:00``, and rules that turn them into numbers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -19,16 +19,33 @@ MONTHS = (
     "july", "august", "september", "october", "november", "december",
 )
 
+_SHORT_MONTHS = [name[:3].upper() for name in MONTHS]
 _MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS)
 _FIELD = "[0-9]{1,2}"
 _DATE = f"^ *{_FIELD}(?i:{_MONTH})(?:[0-9]{{4}}|[0-9]{{2}}):{_FIELD}:{_FIELD}:{_FIELD}"
 
+# Nearly all dates are written in this one way, where each field has a fixed start and length.
+_USUAL_DATE = rf"^\d\d(?:{'|'.join(_SHORT_MONTHS)})\d\d:\d\d:\d\d:\d\d"
+_USUAL_FIELDS = ((1, 2), (3, 3), (6, 2), (9, 2), (12, 2), (15, 2))
+
 
 def is_date(text: str) -> str:
     """Whether ``parse_date`` can read the text, as SQL."""
     return f"{text} RLIKE r'{_DATE}'"
 
 
+def _moment(fields: Sequence[str], century_start: int) -> str:
+    """SQL for the moment with the given day, short upper-case month, year and time, all as text."""
+    day, month, year, hour, minute, second = fields
+    in_century = f"{century_start} + pmod(int({year}) - {century_start}, 100)"
+    first_of_month = (
+        f"make_date(IF(length({year}) = 4, int({year}), {in_century}),"
+        f" find_in_set({month}, '{','.join(_SHORT_MONTHS)}'), 1)"
+    )
+    seconds = f"(int({day}) - 1) * 86400 + int({hour}) * 3600 + int({minute}) * 60 + int({second})"
+    return f"CAST({first_of_month} AS TIMESTAMP_NTZ) + CAST({seconds} AS INTERVAL SECOND)"
+
+
 def parse_date(text: str, century_start: int = CENTURY_START) -> str:
     """The ``timestamp_ntz`` that the text spells, or null, as SQL.
 
@@ -36,20 +53,16 @@ def parse_date(text: str, century_start: int = CENTURY_START) -> str:
     fall in the hundred years from ``century_start``, and the day and time are offsets from the
     first of the month, so fields out of range roll over. Text after the seconds is ignored.
     """
-    day, year, hour, minute, second = (f"int(part[{i}])" for i in (0, 2, 3, 4, 5))
-    full_year = (
-        f"IF(length(part[2]) = 4, {year}, {century_start} + pmod({year} - {century_start}, 100))"
-    )
-    short_names = ",".join(name[:3] for name in MONTHS)
-    # Unlike lower(), this does not spend seconds loading Unicode case tables on each executor.
-    lowered = f"translate(substr(part[1], 1, 3), '{ascii_uppercase}', '{ascii_lowercase}')"
-    month = f"find_in_set({lowered}, '{short_names}')"
-    moment = (
-        f"CAST(make_date({full_year}, {month}, 1) AS TIMESTAMP_NTZ)"
-        f" + make_dt_interval({day} - 1, {hour}, {minute}, {second})"
-    )
+    usual = [f"substr({text}, {start}, {length})" for start, length in _USUAL_FIELDS]
     parts = f"regexp_extract_all(regexp_extract({text}, r'{_DATE}', 0), '[0-9]+|[A-Za-z]+', 0)"
-    return f"CASE WHEN {is_date(text)} THEN {let('part', parts, moment)} END"
+    loose = [f"part[{i}]" for i in range(6)]
+    # Unlike upper(), this does not spend seconds loading Unicode case tables on each executor.
+    loose[1] = f"translate(substr(part[1], 1, 3), '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"""CASE
+        WHEN {text} = '' THEN NULL
+        WHEN {text} RLIKE r'{_USUAL_DATE}' THEN {_moment(usual, century_start)}
+        WHEN {is_date(text)} THEN {let("part", parts, _moment(loose, century_start))}
+    END"""
 
 
 def month_ordinal(moment: Column) -> Column:

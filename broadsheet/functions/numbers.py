@@ -25,10 +25,15 @@ def parse_number(text: str) -> str:
     """The finite double that the text spells, or null.
 
     Spaces around the number are allowed. A bare cast is not enough: it also accepts ``NaN``,
-    ``1d`` and hexadecimal floats, and it throws an exception internally for each bad cell.
+    ``1d`` and hexadecimal floats, and it throws an exception internally for each bad cell. The
+    first two branches are shortcuts for the usual cells, which cannot overflow.
     """
-    value = finite(f"try_cast({text} AS DOUBLE)")
-    return f"CASE WHEN {text} = '0' THEN 0D WHEN {_is_decimal(text)} THEN {value} END"
+    value = f"try_cast({text} AS DOUBLE)"
+    return rf"""CASE
+        WHEN {text} = '0' THEN 0D
+        WHEN {text} RLIKE r'^-?[0-9]{{1,99}}+(?:\.[0-9]*+)?+\z' THEN {value}
+        WHEN {_is_decimal(text)} THEN {finite(value)}
+    END"""
 
 
 def narrowest_type(text: str) -> str:

@@ -26,6 +26,13 @@ def constant(value: list | dict, data_type: str) -> str:
     return f"from_json(r'{document}', '{data_type}')"
 
 
+def is_in(text: str, values: Iterable[str]) -> str:
+    """Whether the text is one of any number of values, in a form that reaches the scan."""
+    # Bytes need no escaping, whatever the value holds.
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return f"{text} IN ({literals})" if literals else "false"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

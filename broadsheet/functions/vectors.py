@@ -21,26 +21,27 @@ def declared_width(frame: DataFrame, column: str) -> int | None:
 
 
 def sparse_vector(width: int, slots: str, values: str) -> Column:
-    """A sparse vector from SQL arrays of rising slots and their values.
+    """A sparse vector from SQL arrays of rising slots and their finite values.
 
-    Spark has no function for this, but its JSON reader builds a vector from the stored form.
+    Spark has no function for this, but its JSON reader builds a vector from the stored form, and
+    an array of numbers cast to text is JSON with no loss of precision.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"A vector holds at most {MAX_WIDTH} slots, not {width}")
-    stored = f"named_struct('type', 0, 'size', {width}, 'indices', {slots}, 'values', {values})"
-    return F.from_json(F.expr(f"to_json(array({stored}))"), ArrayType(VectorUDT()))[0]
+    stored = f"""concat(
+        '[{{"type": 0, "size": {width}, "indices": ', string({slots}),
+        ', "values": ', string({values}), '}}]'
+    )"""
+    return F.from_json(F.expr(stored), ArrayType(VectorUDT()), {"mode": "FAILFAST"})[0]
 
 
 def indicator_vector(width: int, slots: str) -> Column:
     """A sparse vector that holds 1 in each of the rising slots."""
-    return sparse_vector(width, slots, f"array_repeat(1, size({slots}))")
+    return sparse_vector(width, slots, f"array_repeat('1', size({slots}))")
 
 
-def safe_to_square(values: str) -> str:
-    """An array of doubles, rescaled only if its sum of squares would overflow or vanish."""
-    rescaled = let(
-        "peak",
-        "greatest(array_max(raw), -array_min(raw))",
-        "IF(peak > 1E150 OR (peak > 0 AND peak < 1E-150), transform(raw, x -> x / peak), raw)",
-    )
-    return let("raw", values, rescaled)
+def safe_to_square(column: str) -> str:
+    """A column of double arrays, rescaled only where their squares would overflow or vanish."""
+    peak = f"greatest(array_max({column}), -array_min({column}))"
+    rescaled = let("peak", peak, f"IF(peak > 0, transform({column}, x -> x / peak), {column})")
+    return f"IF(abs(log10({peak})) < 150, {column}, {rescaled})"

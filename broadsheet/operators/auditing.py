@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import date_numbers, is_date
 from broadsheet.functions.numbers import parse_number
-from broadsheet.functions.sql import let, quoted
+from broadsheet.functions.sql import quoted
 from broadsheet.functions.vectors import safe_to_square
 from broadsheet.operators.cleaning import number_array
 from broadsheet.operators.numeric import NumericBlock
-from broadsheet.operators.reshape import for_every_column, melt, with_column_names
+from broadsheet.operators.reshape import explode_cells, for_every_column, melt, with_column_names
 from broadsheet.table import Table, pack, rows_of
 
 _CONTENT_KINDS = ("null", "empty", "number", "date", "other")
@@ -38,7 +38,7 @@ def audit_text(table: Table, columns: Sequence[str]) -> DataFrame:
         .groupBy("position")
         .agg(
             *(F.expr(f"sum(IF(content = '{k}', count, 0)) AS n_{k}") for k in _CONTENT_KINDS),
-            F.expr("min_by(other, IF(content = 'other', struct(-count, other), NULL)) AS top_other"),
+            F.expr("min_by(other, IF(other IS NULL, NULL, struct(-count, other))) AS top_other"),
         )
     )
     return for_every_column(summary, columns, zeros=[f"n_{kind}" for kind in _CONTENT_KINDS])
@@ -63,9 +63,9 @@ def cast_failures(table: Table, numbers: Sequence[str], dates: Sequence[str]) ->
 
 def fill_report(table: Table, columns: Sequence[str]) -> DataFrame:
     """Per column, the zeros that were filled in, the real ones, and the range after filling."""
+    order, values = number_array(table, columns)
     summary = (
-        rows_of(table)
-        .select(F.posexplode(number_array(table, columns)).alias("position", "value"))
+        explode_cells(rows_of(table).select(values.alias("values")), "values", "value")
         .groupBy("position")
         .agg(
             F.expr("count_if(value IS NULL) AS n_filled"),
@@ -74,14 +74,15 @@ def fill_report(table: Table, columns: Sequence[str]) -> DataFrame:
             F.expr("max(coalesce(value, 0D)) + 0D AS max_value"),
         )
     )
-    return for_every_column(summary, columns, zeros=["n_filled", "n_zero"])
+    return for_every_column(summary, order, zeros=["n_filled", "n_zero"])
 
 
 def month_counts(frame: DataFrame, dates: Sequence[str], target: str) -> DataFrame:
-    """Rows and positive outcomes per date column and encoded month; month 0 holds the unreadable."""
+    """Rows and positive outcomes per date column and month; unreadable dates are month 0."""
     months = date_numbers(pack(frame, dates)).cast("array<int>")
     return (
-        frame.select(quoted(target), F.posexplode(months).alias("position", "month_ordinal"))
+        frame.select(quoted(target), months.alias("months"))
+        .transform(explode_cells, "months", "month_ordinal")
         .groupBy("position", "month_ordinal")
         .agg(F.expr("count(*) AS n"), F.expr(f"count_if({quoted(target)} = 1) AS n_positive"))
         .transform(with_column_names, dates)
@@ -94,20 +95,19 @@ def norm_shares(table: Table, block: NumericBlock, dominance: float = 0.75) -> D
     ``mean_share`` is the average over the rows that are not all zero, and ``n_dominated`` counts
     the rows in which the share exceeds ``dominance``.
     """
-    shares = let(
-        "values",
-        safe_to_square("cleaned"),
-        "aggregate(values, 0D, (total, x) -> total + x * x,"
-        " total -> IF(total > 0, transform(values, x -> x * x / total), NULL))",
-    )
+    order, values = block.values(table)
+    sum_of_squares = "aggregate(values, 0D, (total, x) -> total + x * x)"
     summary = (
         rows_of(table)
-        .select(block.values(table).alias("cleaned"))
-        .selectExpr(f"posexplode({shares}) AS (position, share)")
+        .select(values.alias("raw"))
+        .selectExpr(f"{safe_to_square('raw')} AS values")
+        .selectExpr("values", f"{sum_of_squares} AS total")
+        .transform(explode_cells, "values", "value")
+        .selectExpr("position", "IF(total > 0, value * value / total, NULL) AS share")
         .groupBy("position")
         .agg(
             F.expr("avg(share) AS mean_share"),
             F.expr(f"count_if(share > {dominance}D) AS n_dominated"),
         )
     )
-    return for_every_column(summary, block.columns, zeros=["n_dominated"])
+    return for_every_column(summary, order, zeros=["n_dominated"])

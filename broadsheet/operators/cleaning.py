@@ -4,13 +4,30 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
-
-from broadsheet.functions.dates import CENTURY_START, DateRule, date_numbers, month_ordinal
+from pyspark.sql.types import NumericType
+
+from broadsheet.functions.dates import (
+    CENTURY_START,
+    DateRule,
+    date_number,
+    date_numbers,
+    month_ordinal,
+    parse_date,
+)
 from broadsheet.functions.numbers import finite, parse_number
-from broadsheet.functions.sql import constant, quoted
+from broadsheet.functions.sql import array_of, quoted
+from broadsheet.operators.reshape import melt, with_column_names
 from broadsheet.roles import ColumnRoles
-from broadsheet.table import Table, column_types, columns_of_type, pack
+from broadsheet.table import (
+    Table,
+    column_types,
+    columns_of_type,
+    pack,
+    pack_converted,
+    require_columns,
+)
+
+_FLOATING = ("float", "double")
 
 
 def _replace(frame: DataFrame, columns: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
@@ -42,39 +59,42 @@ def select_by_type(
 
 
 def number_array(
-    table: Table,
-    columns: Sequence[str],
-    dates: Collection[str] = (),
-    date_rule: DateRule = month_ordinal,
-    unreadable: str = "NULL",
-) -> Column:
-    """The columns as one array of doubles.
-
-    Those among ``dates`` go through ``date_rule``. In the others, anything that is not a finite
-    number is replaced by the SQL value ``unreadable``.
+    table: Table, columns: Sequence[str], dates: Collection[str] = (), unreadable: str = "NULL"
+) -> tuple[list[str], Column]:
+    """The columns as one array of doubles, and their order in it.
+
+    They are grouped by how they are read, so that a parser appears in the plan once. Those among
+    ``dates`` count as months. In the others, anything that is not a finite number is replaced by
+    the SQL value ``unreadable``.
     """
+    require_columns(table, columns)
     types = column_types(table)
     dated = [name for name in columns if name in dates]
-    texts = [name for name in columns if name not in dates and types.get(name) == "string"]
-    typed = [name for name in columns if name not in dates and types.get(name) != "string"]
-    by_kind = F.expr(f"""concat(
-        transform({pack(table, texts)}, text -> coalesce({parse_number("text")}, {unreadable})),
-        transform({pack(table, typed, "double")}, x -> coalesce({finite("x")}, {unreadable}))
-    )""")
+    texts = [name for name in columns if name not in dates and types[name] == "string"]
+    typed = [name for name in columns if name not in dates and types[name] != "string"]
+
+    def from_text(text: str) -> str:
+        return f"coalesce({parse_number(text)}, {unreadable})"
+
+    def from_typed(name: str) -> str:
+        value = f"double({quoted(name)})"
+        return f"coalesce({finite(value) if types[name] in _FLOATING else value}, {unreadable})"
+
+    parts = [F.expr(pack_converted(table, texts, from_text))] if texts else []
     if dated:
-        by_kind = F.concat(by_kind, date_numbers(pack(table, dated), date_rule))
+        parts.append(date_numbers(pack(table, dated)))
+    parts.append(F.expr(array_of(map(from_typed, typed), "double")))
+    return texts + dated + typed, F.concat(*parts)
 
-    position = {name: i for i, name in enumerate(texts + typed + dated)}
-    sources = [position[name] for name in columns]
-    if sources == sorted(sources):
-        return by_kind
-    wanted = F.expr(constant(sources, "array<int>"))
-    return F.transform(F.array(by_kind), lambda values: F.transform(wanted, lambda i: values[i]))[0]
+
+def target_number(table: Table, target: str) -> Column:
+    """The target as a double, and 0 where it is unreadable."""
+    return number_array(table, [target], unreadable="0D")[1][0]
 
 
 def cast_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns into doubles in place. Whatever is not a finite number becomes null."""
-    return _unpack(frame, columns, number_array(frame, columns))
+    return _unpack(frame, *number_array(frame, columns))
 
 
 def fill_missing(frame: DataFrame, value: float = 0.0) -> DataFrame:
@@ -82,11 +102,9 @@ def fill_missing(frame: DataFrame, value: float = 0.0) -> DataFrame:
     filled = {}
     for field in frame.schema:
         if isinstance(field.dataType, NumericType):
-            present = quoted(field.name)
-            if isinstance(field.dataType, DoubleType | FloatType):
-                present = finite(present)
-            filler = f"CAST({value!r} AS {field.dataType.simpleString()})"
-            filled[field.name] = f"coalesce({present}, {filler})"
+            name, kind = quoted(field.name), field.dataType.simpleString()
+            present = finite(name) if kind in _FLOATING else name
+            filled[field.name] = f"coalesce({present}, CAST({value!r} AS {kind}))"
     return _replace(frame, frame.columns, filled)
 
 
@@ -100,6 +118,20 @@ def encode_dates(
     return _unpack(frame, columns, date_numbers(pack(frame, columns), rule, century_start))
 
 
+def date_encodings(
+    table: Table, columns: Sequence[str], rules: Mapping[str, DateRule], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per date, with whether it was ``parsed`` and its number under each named rule."""
+    return (
+        melt(table, columns, keep)
+        .selectExpr("* EXCEPT (label)", f"{parse_date('label')} AS moment")
+        .selectExpr("*", "moment IS NOT NULL AS parsed")
+        .withColumns({name: date_number(F.expr("moment"), rule) for name, rule in rules.items()})
+        .drop("moment")
+        .transform(with_column_names, columns)
+    )
+
+
 def clean(frame: DataFrame, roles: ColumnRoles, date_rule: DateRule = month_ordinal) -> DataFrame:
     """Drop the junk, read numbers, dates and the target as doubles, and fill the gaps with 0.
 

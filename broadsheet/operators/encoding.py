@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant, quoted
 from broadsheet.functions.vectors import indicator_vector, width_metadata
-from broadsheet.operators.cleaning import number_array
+from broadsheet.operators.cleaning import target_number
 from broadsheet.operators.indexing import LabelIndexer, slot_name
 from broadsheet.operators.numeric import NumericBlock
+from broadsheet.operators.reshape import explode_cells
 from broadsheet.operators.vectors import assemble
 from broadsheet.operators.vocabulary import only_columns
 from broadsheet.roles import ColumnRoles
@@ -90,7 +91,7 @@ class FeatureEncoder(Model):
         indexer = self.indexer
         categorical = zip(indexer.columns, indexer.first_slots, indexer.sizes)
         numeric = ((name, slot, 1) for slot, name in enumerate(self.numeric.columns, indexer.width))
-        return [(name, range(first, first + size)) for name, first, size in (*categorical, *numeric)]
+        return [(name, range(first, first + n)) for name, first, n in (*categorical, *numeric)]
 
     def encode(self, table: Table, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
         """Encode every row, without a shuffle unless the vocabulary is too large to broadcast.
@@ -104,20 +105,22 @@ class FeatureEncoder(Model):
 
         If ``strict``, an unseen label stops the job with an error that names it.
         """
+        order, values = self.numeric.values(table)
         packed = [
             *(F.expr(quoted(name)) for name in keep),
             F.expr(f"{self.indexer.labels(table)} AS _labels"),
-            self.numeric.values(table).alias("_values"),
+            values.alias("_values"),
         ]
         if self.target in table.columns:
-            packed.append(number_array(table, [self.target], unreadable="0D")[0].alias("label"))
+            packed.append(target_number(table, self.target).alias("label"))
         unseen = [] if strict else [f"{self.indexer.unseen()} AS unseen"]
+        slots = self.indexer.slots() if strict else f"array_compact({self.indexer.slots()})"
         return (
             self.indexer.look_up(rows_of(table).select(*packed), strict)
-            .selectExpr("* EXCEPT (_labels, _indexes)", *unseen, f"{self.indexer.slots()} AS _slots")
+            .selectExpr("* EXCEPT (_labels, _indexes)", *unseen, f"{slots} AS _slots")
             .select("*", _indicators(self.indexer, "categorical"))
             .drop("_slots")
-            .transform(self.numeric.scale, "_values", "numeric")
+            .transform(self.numeric.scale, order, "numeric")
             .transform(assemble, ["categorical", "numeric"], "features")
         )
 
@@ -131,7 +134,8 @@ class FeatureEncoder(Model):
         file's ``positions`` to have such slots described too.
         """
         indexer = self.indexer
-        entries = only_columns(indexer.vocabulary if positions is None else positions, indexer.columns)
+        listed = indexer.vocabulary if positions is None else positions
+        entries = only_columns(listed, indexer.columns)
         first_slots = constant(dict(zip(indexer.columns, indexer.first_slots)), "map<string, int>")
         categorical = entries.selectExpr(
             f"int({first_slots}[column_name] + idx) AS slot",
@@ -150,16 +154,17 @@ class FeatureEncoder(Model):
 
     def slot_usage(self, table: Table) -> DataFrame:
         """How many rows have a value in each used ``slot``. Unseen labels count nowhere."""
-        rows = rows_of(table).select(
-            F.expr(f"{self.indexer.labels(table)} AS _labels"),
-            self.numeric.values(table).alias("_values"),
-        )
-        numeric_slots = f"transform(_values, (x, i) -> IF(x != 0, i + {self.indexer.width}, NULL))"
-        used = f"concat({self.indexer.slots()}, array_compact({numeric_slots}))"
+        order, values = self.numeric.values(table)
+        labels = F.expr(f"{self.indexer.labels(table)} AS _labels")
+        rows = self.indexer.look_up(rows_of(table).select(labels, values.alias("_values")), False)
+        first_slot = {name: slots.start for name, slots in self.slot_ranges()}
+        starts = constant(self.indexer.first_slots + [first_slot[n] for n in order], "array<int>")
+        is_index = f"position < {len(self.indexer.columns)}"
         return (
-            self.indexer.look_up(rows, strict=False)
-            .selectExpr(f"explode({used}) AS slot")
-            .groupBy("slot")
+            rows.selectExpr("concat(CAST(_indexes AS ARRAY<DOUBLE>), _values) AS cells")
+            .transform(explode_cells, "cells", "cell")
+            .where(f"IF({is_index}, cell IS NOT NULL, cell != 0)")
+            .groupBy(F.expr(f"{starts}[position] + IF({is_index}, int(cell), 0) AS slot"))
             .agg(F.expr("count(*) AS n_nonzero"))
         )
 
@@ -181,7 +186,9 @@ class FeatureEncoder(Model):
         """Read an encoder written by ``save``."""
         saved = read_json(spark, f"{path}/encoder.json")
         vocabulary = spark.read.parquet(f"{path}/vocabulary.parquet")
-        indexer = LabelIndexer(vocabulary, saved["categories"], null_as_empty=saved["null_as_empty"])
+        indexer = LabelIndexer(
+            vocabulary, saved["categories"], null_as_empty=saved["null_as_empty"]
+        )
         return cls(indexer, NumericBlock(saved["numeric"], saved["dates"]), saved["target"])
 
 

@@ -4,15 +4,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant, once, quoted
 from broadsheet.functions.vectors import indicator_vector, width_metadata
-from broadsheet.operators.reshape import name_at
+from broadsheet.operators.reshape import explode_cells, name_at, with_column_names
 from broadsheet.operators.vocabulary import build_vocabulary, only_columns
 from broadsheet.sources.workspace import materialize
-from broadsheet.table import Table, pack, rows_of
+from broadsheet.table import Table, pack, pack_converted, rows_of
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 EMPTY_LABEL_NAME = "default"
 
+_MAX_DESCRIBED_SLOTS = 1_000
 _ENTRY_OVERHEAD_BYTES = 64
 _HOT_LABEL_SHARE = 0.001
 _SALTS = 512
@@ -80,7 +82,9 @@ class LabelIndexer:
         budget = max_broadcast_bytes
         for row in sorted(found.values(), key=lambda row: row.n_bytes):
             if len(row.small_entries) == row.n_labels:
-                self._inline[row.column_name] = dict(map(tuple, row.small_entries))
+                # A literal map is searched in order, and high indexes tend to be frequent labels.
+                entries = sorted(row.small_entries, key=lambda entry: -entry.idx)
+                self._inline[row.column_name] = dict(entries)
             elif row.n_bytes <= budget:
                 self._broadcast.add(row.column_name)
                 budget -= row.n_bytes
@@ -109,14 +113,23 @@ class LabelIndexer:
 
     def labels(self, table: Table) -> str:
         """SQL for a row's labels as they are looked up."""
-        packed = pack(table, self.columns)
-        return f"transform({packed}, label -> coalesce(label, ''))" if self.null_as_empty else packed
+        if self.null_as_empty:
+            return pack_converted(table, self.columns, lambda label: f"coalesce({label}, '')")
+        return pack(table, self.columns)
 
     def index(self, table: Table, keep: Sequence[str], strict: bool = True) -> DataFrame:
         """The ``keep`` columns with the arrays ``_labels`` and ``_indexes``; see ``look_up``."""
         rows = rows_of(table).selectExpr(*map(quoted, keep), f"{self.labels(table)} AS _labels")
         return self.look_up(rows, strict)
 
+    def index_cells(self, table: Table, keep: Sequence[str]) -> DataFrame:
+        """One row per cell: the ``keep`` columns, ``column_name`` and ``idx`` as a double."""
+        return (
+            explode_cells(self.index(table, keep).drop("_labels"), "_indexes", "idx")
+            .withColumn("idx", F.expr("double(idx)"))
+            .transform(with_column_names, self.columns)
+        )
+
     def look_up(self, rows: DataFrame, strict: bool = True) -> DataFrame:
         """Add ``_indexes`` to rows that have their ``labels`` in ``_labels``.
 
@@ -137,7 +150,8 @@ class LabelIndexer:
             choices.append(f"IF(i = {i}, _index_{i}, NULL)")
         if strict:
             shown = """coalesce(concat('"', label, '"'), 'null')"""
-            message = f"concat('Unseen label ', {shown}, ' in column ', {name_at(self.columns, 'i')})"
+            column = name_at(self.columns, "i")
+            message = f"concat('Unseen label ', {shown}, ' in column ', {column})"
             choices.append(f"raise_error({message})")
         indexes = f"transform(_labels, (label, i) -> coalesce({', '.join(choices)}))"
         return rows.selectExpr(*kept, f"{once(indexes)} AS _indexes")
@@ -161,9 +175,9 @@ class LabelIndexer:
         return joined.drop("_listed", "_salt", "_copy")
 
     def slots(self) -> str:
-        """SQL for the rising indicator slots of looked-up rows. Unseen labels have none."""
+        """SQL for the rising indicator slots of looked-up rows, null for unseen labels."""
         first_slots = constant(self.first_slots, "array<bigint>")
-        return f"array_compact(transform(_indexes, (idx, i) -> int(idx + {first_slots}[i])))"
+        return f"transform(_indexes, (idx, i) -> idx + {first_slots}[i])"
 
     def unseen(self) -> str:
         """SQL for the ``column_name`` and ``label`` of each unseen label of looked-up rows."""
@@ -213,18 +227,33 @@ def one_hot(
     Returns:
         The table with the new columns, and the names of the refused ones.
     """
-    vectors, refused = [], []
-    for i, (name, n_labels) in enumerate(zip(indexer.columns, indexer.sizes)):
-        width = n_labels - 1 if drop_last else n_labels
-        if width < 1:
-            refused.append(name)
-            continue
-        vector = indicator_vector(width, f"IF(_indexes[{i}] < {width}, array(_indexes[{i}]), array())")
-        vectors.append(vector.alias(name + suffix, metadata=_named(width, indexer.slot_names(name))))
+    n_labels = dict(zip(indexer.columns, indexer.sizes))
+    widths = {name: size - drop_last for name, size in n_labels.items() if size > drop_last}
+    refused = [name for name in indexer.columns if name not in widths]
     if refused:
         logger.warning("Columns %s have too few labels to be one-hot encoded", refused)
-    encoded = indexer.index(frame, frame.columns).select("*", *vectors)
-    return encoded.drop("_labels", "_indexes"), refused
+
+    indexed = _add_indexes(frame, indexer, "_hot")
+    vectors = {
+        name: indicator_vector(width, f"array_remove(array(int({quoted(name + '_hot')})), {width})")
+        for name, width in widths.items()
+        if width > _MAX_DESCRIBED_SLOTS
+    }
+    # MLlib's encoder is faster, but it describes every slot in the schema.
+    narrow = [name for name in widths if name not in vectors]
+    if narrow:
+        encoder = OneHotEncoder(
+            inputCols=[f"{name}_hot" for name in narrow],
+            outputCols=[name + suffix for name in narrow],
+            dropLast=drop_last,
+        )
+        indexed = encoder.fit(indexed).transform(indexed)
+        vectors.update({name: F.expr(quoted(name + suffix)) for name in narrow})
+    named = (
+        vectors[name].alias(name + suffix, metadata=_named(width, indexer.slot_names(name)))
+        for name, width in widths.items()
+    )
+    return indexed.select(*(F.expr(quoted(name)) for name in frame.columns), *named), refused
 
 
 def _named(width: int, names: Mapping[int, str]) -> dict:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
@@ -23,14 +24,16 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import quoted
 from broadsheet.functions.vectors import declared_width
 from broadsheet.operators.splitting import SEED
-from broadsheet.sources.workspace import shared_folder
+from broadsheet.sources.workspace import materialize, shared_folder
 
 Classifier = RandomForestClassificationModel | MultilayerPerceptronClassificationModel
 
 # Only the probabilities are asked for. Every further output would run the model once more.
 _OUTPUTS = {"probabilityCol": "_probabilities", "rawPredictionCol": "", "predictionCol": ""}
 
-_PERCEPTRON_BLOCK_ROWS = 512
+_PASSES_PER_CHECKPOINT = 25
+_BLOCK_ROWS = 512
+_PLENTY_OF_BLOCKS = 50
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,22 @@ class ForestSettings:
     n_trees: int = 20
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """MLlib's model, except that its trees are wrapped for Python only when asked for.
+
+    The stock wrapper does so on creation, at the cost of some two thousand JVM calls per forest.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def feature_width(examples: DataFrame) -> int:
     """The length of the ``features`` vectors, from metadata if possible."""
     width = declared_width(examples, "features")
@@ -74,20 +93,36 @@ def random_forest(
     """Fit a random forest. Without rows or without slots there is none."""
     if feature_width(examples) == 0 or examples.isEmpty():
         return None
-    # The cached node of each row is checkpointed to the shared folder as the trees grow.
+    # The cached node of each row is checkpointed to the shared folder during long fits.
     shared_folder(examples.sparkSession)
-    forest = RandomForestClassifier(
+    forest = _Forest(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         impurity=settings.impurity,
         cacheNodeIds=True,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
         **_OUTPUTS,
     )
     return forest.fit(_training_rows(examples, label))
 
 
+def _in_equal_blocks(rows: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, int]:
+    """The rows, and a block size that cuts each of their partitions into equal blocks.
+
+    MLlib averages the loss over blocks, so the rows of a short last block would weigh more. That
+    is negligible in partitions of many blocks, so large inputs are not shuffled for it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(sum(sizes) / _BLOCK_ROWS)
+    if len(sizes) >= cores and n_blocks >= _PLENTY_OF_BLOCKS * len(sizes):
+        return rows, _BLOCK_ROWS
+    even = materialize(rows.repartition(max(len(sizes), min(cores, n_blocks))))
+    largest = max(partition_sizes(even))
+    return even, math.ceil(largest / math.ceil(largest / _BLOCK_ROWS))
+
+
 def multilayer_perceptron(
     examples: DataFrame,
     hidden_units: int = 100,
@@ -101,17 +136,12 @@ def multilayer_perceptron(
     sizes = partition_sizes(examples)
     if width == 0 or not sizes:
         return None
-    # MLlib averages the loss over blocks of rows. With even partitions cut into equal blocks,
-    # every example has the same weight.
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(len(sizes), min(cores, math.ceil(sum(sizes) / _PERCEPTRON_BLOCK_ROWS)))
-    rows = _training_rows(examples, label).repartition(partitions)
-    largest = max(partition_sizes(rows))
+    rows, block_rows = _in_equal_blocks(_training_rows(examples, label), sizes)
     perceptron = MultilayerPerceptronClassifier(
         layers=[width, hidden_units, 2],
         maxIter=max_iterations,
         tol=tolerance,
-        blockSize=math.ceil(largest / math.ceil(largest / _PERCEPTRON_BLOCK_ROWS)),
+        blockSize=block_rows,
         seed=seed,
         **_OUTPUTS,
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import constant
 from broadsheet.functions.vectors import safe_to_square, width_metadata
 from broadsheet.operators.cleaning import number_array
 from broadsheet.operators.vectors import normalize
@@ -32,23 +33,30 @@ class NumericBlock:
         """The number of slots."""
         return len(self.columns)
 
-    def values(self, table: Table) -> Column:
-        """The block before scaling. Dates count as months, and unreadable values as 0."""
+    def values(self, table: Table) -> tuple[list[str], Column]:
+        """The block before scaling, with unreadable values as 0; see ``number_array``."""
         return number_array(table, self.columns, self.dates, unreadable="0D")
 
-    def scale(self, frame: DataFrame, values: str, output: str) -> DataFrame:
-        """Replace a column of ``values`` by vectors of unit Euclidean length."""
-        raw = array_to_vector(F.expr(safe_to_square(values)))
+    def scale(self, frame: DataFrame, order: Sequence[str], output: str) -> DataFrame:
+        """Replace ``_values``, which are in the given order, by unit vectors in slot order."""
+        if list(order) != list(self.columns):
+            position = {name: i for i, name in enumerate(order)}
+            sources = constant([position[name] for name in self.columns], "array<int>")
+            arranged = f"transform(_values, (_, slot) -> _values[{sources}[slot]])"
+            frame = frame.withColumn("_values", F.expr(arranged))
+        raw = array_to_vector(F.expr(safe_to_square("_values")))
         vectors = frame.select("*", raw.alias("_raw", metadata=width_metadata(self.width)))
-        return normalize(vectors, "_raw", output).drop(values, "_raw")
+        return normalize(vectors, "_raw", output).drop("_values", "_raw")
 
 
 def encode_numerical(
     frame: DataFrame, roles: ColumnRoles = ColumnRoles(), output: str = "numeric"
 ) -> DataFrame:
-    """Add the numeric block of a raw or cleaned table as a vector.
+    """Add the numeric block as a vector.
 
-    Without roles, the block is every int and double column but the target.
+    A raw table needs its roles. A cleaned one does not, as by default the block is every int and
+    double column but the target.
     """
     block = NumericBlock.from_roles(roles, column_types(frame))
-    return block.scale(frame.withColumn("_values", block.values(frame)), "_values", output)
+    order, values = block.values(frame)
+    return block.scale(frame.withColumn("_values", values), order, output)

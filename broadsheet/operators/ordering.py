@@ -38,9 +38,14 @@ def before_segment(amount: str) -> str:
 
 
 def rank_within(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], output: str = "idx"
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], few_groups: bool = False
 ) -> DataFrame:
-    """Number the rows of each group from 0, without gaps, in the given order."""
+    """Add ``idx``, which numbers the rows of each group from 0, without gaps, in the given order.
+
+    There are at most as many segments as groups and partitions together. Set ``few_groups`` only
+    if something other than the data bounds the groups, as a schema bounds column names. The
+    shifts are then broadcast, and the rows are shuffled just once.
+    """
     # The id counts up within a sorted partition, which spares a second shuffle for a window.
     rows = materialize(
         segmented(frame, groups, order)
@@ -52,8 +57,8 @@ def rank_within(
         .agg(F.expr("count(*) AS n_rows"), F.expr("min(_row) AS first_row"))
         .selectExpr(*SEGMENT, f"{before_segment('n_rows')} - first_row AS _shift")
     )
-    return rows.join(shifts, SEGMENT, "left").selectExpr(
-        *map(quoted, frame.columns), f"_row + _shift AS {quoted(output)}"
+    return rows.join(F.broadcast(shifts) if few_groups else shifts, SEGMENT, "left").selectExpr(
+        *map(quoted, frame.columns), "_row + _shift AS idx"
     )
 
 

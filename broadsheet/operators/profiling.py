@@ -4,14 +4,16 @@ Values are compared exactly, as text. Null and empty text each count as a value.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant, quoted
-from broadsheet.operators.reshape import for_every_column, melt, with_column_names
+from broadsheet.operators.reshape import explode_cells, for_every_column, melt, with_column_names
 from broadsheet.sources.tables import input_bytes
+from broadsheet.sources.workspace import materialize
 from broadsheet.table import Table, pack, rows_of
 
 DISTINCT_CAP = 100
@@ -53,7 +55,7 @@ def value_counts_where(
         f"{pack(frame, columns)} AS labels",
     )
     counts = (
-        flagged.selectExpr(*conditions, "posexplode(labels) AS (position, label)")
+        explode_cells(flagged, "labels", "label")
         .groupBy("position", "label")
         .agg(*(F.expr(f"count_if({name}) AS {name}") for name in conditions))
     )
@@ -65,17 +67,19 @@ def compare_value_counts(sides: Mapping[str, DataFrame], columns: Sequence[str])
 
     A label that a side lacks has 0 there. The shares of an empty side are null.
     """
-    tagged = None
-    for side, frame in sides.items():
-        rows = frame.selectExpr(f"'{side}' AS _side", *map(quoted, columns))
-        tagged = rows if tagged is None else tagged.unionByName(rows)
-    counts = value_counts_where(tagged, columns, {f"n_{side}": f"_side = '{side}'" for side in sides})
-    one_row_per_column = counts.groupBy("column_name").agg(
-        *(F.expr(f"sum(n_{side}) AS rows_{side}") for side in sides)
+    tagged = (
+        frame.selectExpr(f"'{side}' AS _side", *map(quoted, columns))
+        for side, frame in sides.items()
     )
-    return counts.join(F.broadcast(one_row_per_column), "column_name", "left").selectExpr(
-        *counts.columns, *(f"try_divide(n_{side}, rows_{side}) AS share_{side}" for side in sides)
+    conditions = {f"n_{side}": f"_side = '{side}'" for side in sides}
+    counts = materialize(value_counts_where(reduce(DataFrame.union, tagged), columns, conditions))
+    # Every row of a side is counted once per column.
+    n_cells = counts.selectExpr(*(f"coalesce(sum({name}), 0)" for name in conditions)).first()
+    shares = (
+        f"try_divide(n_{side}, {n // len(columns)}) AS share_{side}"
+        for side, n in zip(sides, n_cells)
     )
+    return counts.selectExpr("*", *shares)
 
 
 def _proven_at_cap(table: Table, columns: Sequence[str], cap: int) -> set[str]:
@@ -117,7 +121,7 @@ def capped_distinct(
 def cardinality_class(
     profile: DataFrame, limit: int = CATEGORY_LIMIT, count: str = "n_distinct", output: str = "kind"
 ) -> DataFrame:
-    """Class counts as ``unary`` (1), ``binary`` (2), ``categorical`` (under ``limit``) or ``other``."""
+    """Class each count as unary (1), binary (2), categorical (under ``limit``) or other."""
     kind = f"""CASE
         WHEN {count} = 1 THEN 'unary'
         WHEN {count} = 2 THEN 'binary'

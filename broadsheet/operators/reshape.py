@@ -13,10 +13,20 @@ from broadsheet.functions.sql import constant, quoted
 from broadsheet.table import Table, pack, rows_of
 
 
+def explode_cells(frame: DataFrame, array: str, output: str) -> DataFrame:
+    """Replace an array column by one row per element, with its ``position``.
+
+    Exploding a named column keeps the wide projection apart from the per-cell work, so both are
+    compiled. A plain explode would have the optimizer build the array again just to test its size.
+    """
+    cells = f"posexplode_outer({array}) AS (position, {output})"
+    return frame.selectExpr(f"* EXCEPT ({array})", cells).where("position IS NOT NULL")
+
+
 def melt(table: Table, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``position`` and the value as text in ``label``."""
-    cells = f"posexplode({pack(table, columns)}) AS (position, label)"
-    return rows_of(table).selectExpr(*map(quoted, keep), cells)
+    packed = rows_of(table).selectExpr(*map(quoted, keep), f"{pack(table, columns)} AS _cells")
+    return explode_cells(packed, "_cells", "label")
 
 
 def name_at(columns: Sequence[str], position: str = "position") -> str:
@@ -27,7 +37,9 @@ def name_at(columns: Sequence[str], position: str = "position") -> str:
 def with_column_names(long: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``position`` by ``column_name``."""
     named = f"{name_at(columns)} AS column_name"
-    return long.selectExpr(*(named if name == "position" else quoted(name) for name in long.columns))
+    return long.selectExpr(
+        *(named if name == "position" else quoted(name) for name in long.columns)
+    )
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str], zeros: Sequence[str]) -> DataFrame:

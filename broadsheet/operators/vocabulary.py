@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant
@@ -17,11 +17,18 @@ from broadsheet.operators.reshape import for_every_column, with_column_names
 from broadsheet.sources.workspace import materialize
 from broadsheet.table import Table
 
+# Up to this many labels in all, cutting columns into ranges costs more than it can save.
+_FEW_LABELS = 5_000
+
 
 def rank_labels(counts: DataFrame, rarest_first: bool = True) -> DataFrame:
     """Add ``idx``, each label's rank by ``n`` in its column; ties go null first, then by label."""
-    by_count = "n" if rarest_first else F.desc("n")
-    return rank_within(counts, ["column_name"], [by_count, "label"])
+    order = ["n" if rarest_first else F.desc("n"), "label"]
+    counts = materialize(counts)
+    if counts.offset(_FEW_LABELS).isEmpty():
+        number = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+        return counts.withColumn("idx", (number - 1).cast("bigint"))
+    return rank_within(counts, ["column_name"], order, few_groups=True)
 
 
 def build_vocabulary(
@@ -89,7 +96,7 @@ def vocabulary_coverage(
     return join_on_label(counts, listed, "full").selectExpr(
         "column_name",
         "label",
-        "CASE WHEN idx IS NULL THEN 'unseen' WHEN n IS NULL THEN 'unused' ELSE 'known' END AS status",
+        "IF(idx IS NULL, 'unseen', IF(n IS NULL, 'unused', 'known')) AS status",
         "idx",
         "coalesce(n, 0) AS n",
     )

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.sql import constant
-from broadsheet.operators.reshape import for_every_column
+from broadsheet.functions.sql import array_of, constant, quoted
+from broadsheet.operators.reshape import explode_cells, for_every_column
 from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.libsvm import parse_libsvm, read_libsvm
-from broadsheet.sources.lines import read_lines
+from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.workspace import materialize
-from broadsheet.table import column_types, pack
+from broadsheet.table import column_types
 
 
 def csv_to_table(
@@ -25,17 +25,21 @@ def csv_to_table(
 def describe_columns(table: DataFrame) -> DataFrame:
     """What each column of a loaded table holds: its empty fields, and its range or longest text."""
     types = column_types(table)
-    texts = [name for name, kind in types.items() if kind == "string"]
-    numbers = [name for name, kind in types.items() if kind != "string"]
     # Text is measured by its length, so one array of doubles carries every cell.
-    lengths = f"transform({pack(table, texts)}, t -> IF(t = '', NULL, double(length(t))))"
-    measures = f"concat({lengths}, {pack(table, numbers, 'double')})"
+    measures = array_of(
+        (
+            f"double(length({quoted(name)}))" if kind == "string" else f"double({quoted(name)})"
+            for name, kind in types.items()
+        ),
+        "double",
+    )
     summary = (
-        table.selectExpr(f"posexplode({measures}) AS (position, measure)")
+        explode_cells(table.selectExpr(f"{measures} AS measures"), "measures", "measure")
         .groupBy("position")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count_if(measure IS NULL) AS n_empty"),
+            F.expr("count_if(measure IS NULL) AS n_null"),
+            F.expr("count_if(measure = 0) AS n_zero"),
             F.expr("min(measure) AS lowest"),
             F.expr("max(measure) AS highest"),
         )
@@ -43,13 +47,13 @@ def describe_columns(table: DataFrame) -> DataFrame:
     facts = {name: {"position": i, "data_type": types[name]} for i, name in enumerate(types)}
     facts_sql = constant(facts, "map<string, struct<position int, data_type string>>")
     return (
-        for_every_column(summary, texts + numbers, zeros=["n_rows", "n_empty"])
+        for_every_column(summary, list(types), zeros=["n_rows", "n_null", "n_zero"])
         .selectExpr("*", f"{facts_sql}[column_name] AS facts")
         .selectExpr(
             "column_name",
             "facts.*",
             "n_rows",
-            "n_empty",
+            "n_null + IF(facts.data_type = 'string', n_zero, 0) AS n_empty",
             "IF(facts.data_type = 'string', NULL, lowest) AS min_value",
             "IF(facts.data_type = 'string', NULL, highest) AS max_value",
             "IF(facts.data_type = 'string', int(coalesce(highest, 0)), NULL) AS max_length",
@@ -85,7 +89,7 @@ def validate_libsvm(spark: SparkSession, input_path: str, quarantine_path: str)
     """Count each file's lines by status, and write the malformed ones to a quarantine."""
     # Only malformed lines keep their text, so one parse serves both outputs at little cost.
     checked = materialize(
-        parse_libsvm(read_lines(spark, input_path)).selectExpr(
+        parse_libsvm(TextFiles(spark, input_path).lines()).selectExpr(
             "line_id",
             "file_name",
             "status",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.sql import quoted
-from broadsheet.operators.cleaning import number_array
+from broadsheet.operators.cleaning import target_number
 from broadsheet.operators.encoding import FeatureEncoder, training_table
 from broadsheet.operators.numeric import encode_numerical
 from broadsheet.roles import ColumnRoles
@@ -24,6 +24,7 @@ def preprocess(
     roles: ColumnRoles,
     header: str | None = None,
     types: Mapping[str, str] | None = None,
+    keep_result: bool = False,
 ) -> DataFrame:
     """Encode every record of a CSV extract with a saved vocabulary and write a LIBSVM folder.
 
@@ -31,13 +32,14 @@ def preprocess(
     label that the vocabulary lacks stops the job with an error that names it.
 
     Returns:
-        The examples, each with the ``line_id`` that LIBSVM has no room for.
+        The examples, each with the ``line_id`` that LIBSVM has no room for. Set ``keep_result``
+        if they will be read, so that they are not encoded a second time.
     """
     extract = CsvExtract(spark, input_path, header, types)
     vocabulary = read_vocabulary(spark, vocabulary_path)
     encoder = FeatureEncoder.from_vocabulary(vocabulary, roles, extract.types)
-    examples = encoder.encode(extract.records(), keep=["line_id"])
-    return write_libsvm(examples.select("line_id", "label", "features"), output_path)
+    examples = encoder.encode(extract.records(), ["line_id"]).select("line_id", "label", "features")
+    return write_libsvm(materialize(examples) if keep_result else examples, output_path)
 
 
 def preprocess_table(
@@ -59,13 +61,15 @@ def preprocess_table(
     encoded = encoder.encode(table, keep).withColumnRenamed("label", roles.target)
     examples = training_table(encoded, "features", roles.target, keep)
     if as_libsvm:
+        # The text loses the kept columns, so a caller who wants them needs another copy.
+        examples = materialize(examples) if keep else examples
         return write_libsvm(examples, f"{output_path}/features", roles.target)
     return write_table(examples, f"{output_path}/features")
 
 
 def numeric_features(table: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the target as a double, and the numeric block as ``features``."""
-    labelled = table.withColumn(roles.target, number_array(table, [roles.target], unreadable="0D")[0])
+    labelled = table.withColumn(roles.target, target_number(table, roles.target))
     return training_table(encode_numerical(labelled, roles), "numeric", roles.target, keep)
 
 

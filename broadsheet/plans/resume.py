@@ -1,6 +1,7 @@
 """The CSV to LIBSVM job in a form that can be stopped and started again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.files import unique_name
 from broadsheet.sources.journal import Journal
 from broadsheet.sources.libsvm import parse_libsvm, write_libsvm
-from broadsheet.sources.lines import list_files
 from broadsheet.sources.tables import literal_table
 from broadsheet.sources.vocabulary import read_vocabulary
+from broadsheet.sources.workspace import materialize
 
 FILES_PER_BATCH = 2_000
 
@@ -23,6 +24,17 @@ _FINISHED_SCHEMA = "file_name string, finished_in_run int"
 _SOURCE_PREFIX = "file-"
 
 
+def _in_order(files: DataFrame, page_size: int) -> Iterator[str]:
+    """The file names by code point, fetched one page at a time."""
+    page = files.orderBy("file_name").head(page_size)
+    while page:
+        yield from (row.file_name for row in page)
+        if len(page) < page_size:
+            return
+        later = files.where(F.col("file_name") > page[-1].file_name)
+        page = later.orderBy("file_name").head(page_size)
+
+
 class ResumablePreprocess:
     """Encodes the files of an extract in name order, a batch of files at a time.
 
@@ -47,20 +59,15 @@ class ResumablePreprocess:
     ) -> int:
         """Encode the unfinished files, or ``max_files`` of them, and return how many that was."""
         run_number = self.journal.state.get("runs", 0) + 1
-        encoder = None
-        if not self.journal.state:
-            encoder = self._fix_layout(input_path, vocabulary_path, roles, header)
+        extract = CsvExtract(self.spark, input_path, self.journal.state.get("header", header))
+        encoder = None if self.journal.state else self._fix_layout(extract, vocabulary_path, roles)
+        pending = materialize(extract.files.names().join(self.finished(), "file_name", "left_anti"))
+        chosen = islice(_in_order(pending, files_per_batch), max_files)
         n_done = 0
-        while n_done != max_files:
-            room = files_per_batch if max_files is None else min(files_per_batch, max_files - n_done)
-            pending = list_files(self.spark, input_path).join(self.finished(), "file_name", "anti")
-            names = [row.file_name for row in pending.orderBy("file_name").head(room)]
-            if names:
-                encoder = encoder or self._saved_encoder()
-                self._write_batch(input_path, names, encoder, run_number)
-                n_done += len(names)
-            if len(names) < room:
-                break
+        for names in batched(chosen, files_per_batch):
+            encoder = encoder or self._saved_encoder()
+            self._write_batch(extract, names, encoder, run_number)
+            n_done += len(names)
         return n_done
 
     def finished(self) -> DataFrame:
@@ -94,9 +101,8 @@ class ResumablePreprocess:
         return self.journal.state.get("batches", [])
 
     def _fix_layout(
-        self, input_path: str, vocabulary_path: str, roles: ColumnRoles, header: str | None
+        self, extract: CsvExtract, vocabulary_path: str, roles: ColumnRoles
     ) -> FeatureEncoder:
-        extract = CsvExtract(self.spark, input_path, header)
         vocabulary = read_vocabulary(self.spark, vocabulary_path)
         encoder = FeatureEncoder.from_vocabulary(vocabulary, roles, extract.types)
         folder = unique_name("encoder")
@@ -108,11 +114,10 @@ class ResumablePreprocess:
         return FeatureEncoder.load(self.spark, self.journal.path(self.journal.state["encoder"]))
 
     def _write_batch(
-        self, input_path: str, names: Sequence[str], encoder: FeatureEncoder, run_number: int
+        self, extract: CsvExtract, names: Sequence[str], encoder: FeatureEncoder, run_number: int
     ) -> None:
-        batch = unique_name("run" + str(run_number))
-        records = CsvExtract(self.spark, input_path, self.journal.state["header"]).records(names)
-        examples = encoder.encode(records, keep=["file_name"]).selectExpr(
+        batch = unique_name(f"run{run_number}")
+        examples = encoder.encode(extract.records(names), keep=["file_name"]).selectExpr(
             "label", "features", f"concat('{_SOURCE_PREFIX}', file_name) AS source"
         )
         write_libsvm(examples, self.journal.path(f"examples/batch={batch}"), partition_by="source")

@@ -60,7 +60,9 @@ class Scorer:
             {"column_name": name, "n_slots": len(slots), "importance": importance}
             for (name, slots), importance in zip(ranges, column_importances(self.model, ranges))
         )
-        return literal_table(self._spark, rows, "column_name string, n_slots int, importance double")
+        return literal_table(
+            self._spark, rows, "column_name string, n_slots int, importance double"
+        )
 
     def save(self, path: str) -> None:
         """Write the encoder and the model to a new folder."""
@@ -94,7 +96,9 @@ def score_new_rows(
     return write_table(scored.drop("unseen"), f"{output_path}/scores")
 
 
-def select_best_model(scores: DataFrame, model: str = "model_name", label: str = "label") -> DataFrame:
+def select_best_model(
+    scores: DataFrame, model: str = "model_name", label: str = "label"
+) -> DataFrame:
     """Summarize each model's AUC over its validation folds, and mark the best mean.
 
     Scores with a null ``fold`` are held-out ones. They give ``test_auc`` and never sway the choice.

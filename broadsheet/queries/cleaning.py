@@ -1,11 +1,9 @@
 """Cleaning the leads, step by step and as a whole, and checking what the cleaning hides."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadsheet.functions import dates
 from broadsheet.operators import auditing, cleaning
-from broadsheet.operators.reshape import melt, with_column_names
 from broadsheet.queries import lead_tables as tables
 from broadsheet.queries.lead_tables import DATES, JUNK, LEAD_KEY, LEAD_ROLES, NUMBERS
 from broadsheet.sources.tables import write_table
@@ -46,15 +44,12 @@ def month_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date of every lead under three rules, with whether it could be read at all."""
-    rules = [dates.month_ordinal, dates.epoch_day, dates.second_of_day]
-    return (
-        melt(tables.leads(spark, data_dir), DATES, keep=LEAD_KEY)
-        .selectExpr(*LEAD_KEY, "position", f"{dates.parse_date('label')} AS moment")
-        .selectExpr("*", "moment IS NOT NULL AS parsed")
-        .withColumns({rule.__name__: dates.date_number(F.col("moment"), rule) for rule in rules})
-        .drop("moment")
-        .transform(with_column_names, DATES)
-    )
+    rules = {
+        "month_ordinal": dates.month_ordinal,
+        "epoch_day": dates.epoch_day,
+        "second_of_day": dates.second_of_day,
+    }
+    return cleaning.date_encodings(tables.leads(spark, data_dir), DATES, rules, keep=LEAD_KEY)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Splitting the leads for evaluation, and judging models and attributes by ROC AUC."""
+"""Splitting the leads for evaluation, and measuring models and attributes by ROC AUC."""
 
 from pyspark.sql import DataFrame, SparkSession
 

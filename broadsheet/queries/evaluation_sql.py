@@ -18,7 +18,8 @@ SELECT model_name, row_number() OVER downwards AS point, threshold,
     true_positives / nullif(sum(positives) OVER (PARTITION BY model_name), 0) AS tpr,
     false_positives / nullif(sum(negatives) OVER (PARTITION BY model_name), 0) AS fpr
 FROM (
-    SELECT model_name, probability AS threshold, sum(target) AS positives, sum(1 - target) AS negatives
+    SELECT model_name, probability AS threshold,
+        sum(target) AS positives, sum(1 - target) AS negatives
     FROM {sql.USABLE_SCORES} GROUP BY ALL
 )
 WINDOW downwards AS (PARTITION BY model_name ORDER BY threshold DESC)
@@ -41,7 +42,8 @@ FROM numeric_columns LEFT JOIN {sql.auc("scores", "column_name", "value")} USING
 SELECT_BEST_MODEL = f"""
 SELECT *,
     mean_auc IS NOT NULL
-        AND row_number() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST, model_name) = 1 AS is_best
+        AND row_number() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST, model_name) = 1
+        AS is_best
 FROM (
     SELECT model_name,
         (count(auc) FILTER (fold IS NOT NULL))::INT AS n_folds,

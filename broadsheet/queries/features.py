@@ -29,7 +29,8 @@ from broadsheet.table import column_types
 
 
 def _labelled_cells(examples: DataFrame) -> DataFrame:
-    return vector_cells(examples, ["lead_id", "target"]).select("lead_id", "slot", "target", "value")
+    cells = vector_cells(examples, ["lead_id", "target"])
+    return cells.select("lead_id", "slot", "target", "value")
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,7 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "examples"),
         tables.wide_roles(spark, data_dir),
         tables.csv_header(spark, data_dir),
+        keep_result=True,
     )
     return vector_cells(examples, ["line_id", "label"]).select("line_id", "slot", "label", "value")
 
@@ -48,7 +50,9 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the vocabulary of the leads, and save it along with their vectors as LIBSVM."""
     leads, folder = tables.leads(spark, data_dir), new_folder(spark, "lead-examples")
-    return _labelled_cells(jobs.preprocess_table(leads, folder, LEAD_ROLES, LEAD_KEY, as_libsvm=True))
+    return _labelled_cells(
+        jobs.preprocess_table(leads, folder, LEAD_ROLES, LEAD_KEY, as_libsvm=True)
+    )
 
 
 def preprocess_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,9 @@ def assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the encoder with a stock ML stage, to flag each lead's features that exceed a half."""
     flags = Binarizer(inputCol="features", outputCol="flags", threshold=0.5)
-    encoded = vectors.fit_transform(tables.leads(spark, data_dir), [FeatureLearner(LEAD_ROLES), flags])
+    encoded = vectors.fit_transform(
+        tables.leads(spark, data_dir), [FeatureLearner(LEAD_ROLES), flags]
+    )
     return vector_cells(encoded, LEAD_KEY, "flags").drop("value")
 
 
@@ -109,10 +115,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, refused = indexing.one_hot(leads, indexer)
     columns = [name for name in CATEGORIES if name not in refused]
     stored = encoded.withColumns({f"{name}_vec": F.unwrap_udt(f"{name}_vec") for name in columns})
-    shown = array_of(
-        (f"struct({c}_vec.size, get({c}_vec.indices, 0) AS hot_slot, {c} AS label)" for c in columns),
-        "struct<size int, hot_slot int, label string>",
-    )
+    cell = "struct({0}_vec.size, get({0}_vec.indices, 0) AS hot_slot, {0} AS label)"
+    shown = array_of(map(cell.format, columns), "struct<size int, hot_slot int, label string>")
     name = f"IF(cell.hot_slot IS NULL, NULL, {indexing.slot_name('cell.label')})"
     return (
         stored.selectExpr(*LEAD_KEY, f"posexplode({shown}) AS (position, cell)")
@@ -138,7 +142,9 @@ def normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot of each finite embedding after scaling it to unit Euclidean length."""
     embeddings = spread(tables.scan(spark, data_dir, "embeddings"), "vec_id")
     scaled = vectors.normalize(vectors.finite_vectors(embeddings, "embedding"), "features", "unit")
-    return scaled.select("vec_id", F.posexplode(vector_to_array(F.col("unit"))).alias("slot", "value"))
+    return scaled.select(
+        "vec_id", F.posexplode(vector_to_array(F.col("unit"))).alias("slot", "value")
+    )
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:

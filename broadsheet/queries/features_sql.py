@@ -60,7 +60,8 @@ SELECT id AS lead_id, slot FROM {sql.feature_cells(sql.LEAD_CELLS, "vocabulary")
 
 ONE_HOT = f"""
 WITH labels AS (
-    SELECT id, column_name, coalesce(label, '') AS label FROM {sql.LEAD_CELLS} WHERE {sql.CATEGORIES}
+    SELECT id, column_name, coalesce(label, '') AS label
+    FROM {sql.LEAD_CELLS} WHERE {sql.CATEGORIES}
 ),
 vocabulary AS (
     SELECT *, max(idx) OVER (PARTITION BY column_name)::INT AS size
@@ -115,7 +116,8 @@ GROUP BY column_name
 NORM_SHARE_BY_COLUMN = f"""
 SELECT column_name, avg(share) AS mean_share, count(*) FILTER (share > 0.75) AS n_dominated
 FROM {_WIDE_NUMERIC_COLUMNS} LEFT JOIN (
-    SELECT column_name, value * value / nullif(sum(value * value) OVER (PARTITION BY id), 0) AS share
+    SELECT column_name,
+        value * value / nullif(sum(value * value) OVER (PARTITION BY id), 0) AS share
     FROM {sql.cleaned_values(sql.WIDE_CELLS, _WIDE_NUMERIC_COLUMNS)}
 ) USING (column_name)
 GROUP BY column_name

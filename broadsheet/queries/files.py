@@ -92,7 +92,7 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the category labels of the leads as vocabulary text, and return what it reads back as."""
+    """Save the category labels of the leads as vocabulary text, and read it back."""
     folder = new_folder(spark, "vocabulary-text")
     explore.extract_vocabulary(tables.leads(spark, data_dir), folder, LEAD_ROLES)
     return vocabulary.read_vocabulary(spark, folder)

@@ -8,8 +8,8 @@ from broadsheet.operators.vocabulary import listed_columns
 from broadsheet.plans.preprocess import numeric_features
 from broadsheet.plans.resume import ResumablePreprocess
 from broadsheet.queries import lead_tables as tables
-from broadsheet.queries.lead_tables import CATEGORIES, LEAD_KEY, LEAD_ROLES, MESSAGE_ORDER, table_path
-from broadsheet.sources.lines import list_files
+from broadsheet.queries.lead_tables import CATEGORIES, LEAD_KEY, LEAD_ROLES, MESSAGE_ORDER
+from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.tables import spread
 from broadsheet.sources.workspace import new_folder
 from broadsheet.stores.keyed import KeyedTable
@@ -19,7 +19,9 @@ from broadsheet.stores.vocabulary import StoredVocabulary
 
 def _before_any_message(leads: DataFrame) -> DataFrame:
     """Give the training leads a null place in the message order, which every message beats."""
-    return leads.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at", "bigint(NULL) AS message_id")
+    return leads.selectExpr(
+        "*", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at", "bigint(NULL) AS message_id"
+    )
 
 
 def _two_loads(messages: DataFrame) -> list[DataFrame]:
@@ -32,14 +34,15 @@ def preprocess_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each file is reported with the run that finished it and figures read from its output.
     """
-    folder, input_path = new_folder(spark, "resumed-examples"), table_path(data_dir, "csv_lines")
+    folder = new_folder(spark, "resumed-examples")
+    input_path = tables.table_path(data_dir, "csv_lines")
     job = {
         "input_path": input_path,
-        "vocabulary_path": table_path(data_dir, "vocabulary_lines"),
+        "vocabulary_path": tables.table_path(data_dir, "vocabulary_lines"),
         "roles": tables.wide_roles(spark, data_dir),
         "header": tables.csv_header(spark, data_dir),
     }
-    for max_files in (list_files(spark, input_path).count() // 2, None, None):
+    for max_files in (TextFiles(spark, input_path).names().count() // 2, None, None):
         ResumablePreprocess(spark, folder).run(**job, max_files=max_files)
     return ResumablePreprocess(spark, folder).summary()
 
@@ -52,12 +55,16 @@ def vocabulary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = tables.scan(spark, data_dir, "new_leads")
     columns = listed_columns(stored.read(), LEAD_ROLES.attributes(deliveries.columns))
     stored.merge(deliveries.selectExpr("message_id", *columns).distinct().drop("message_id"))
-    return stored.read().selectExpr("column_name", "label", "int(idx) AS idx", "added_in > 0 AS is_new")
+    return stored.read().selectExpr(
+        "column_name", "label", "int(idx) AS idx", "added_in > 0 AS is_new"
+    )
 
 
 def value_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the label counts of the leads, and follow additions and corrections over two loads."""
-    counts = LabelCounts(spark, new_folder(spark, "label-counts"), CATEGORIES, LEAD_KEY, MESSAGE_ORDER)
+    counts = LabelCounts(
+        spark, new_folder(spark, "label-counts"), CATEGORIES, LEAD_KEY, MESSAGE_ORDER
+    )
     counts.merge(_before_any_message(tables.leads(spark, data_dir)), unique=True)
     for load in _two_loads(tables.scan(spark, data_dir, "new_leads")):
         counts.merge(load)

@@ -11,9 +11,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.numbers import is_finite
+from broadsheet.operators.indexing import LabelIndexer
 from broadsheet.operators.ordering import latest_rows
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.csv import find_header
+from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.tables import spread
 from broadsheet.sources.vocabulary import read_vocabulary
 from broadsheet.streaming.job import read_stream
@@ -72,9 +74,17 @@ def saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_vocabulary(spark, table_path(data_dir, "vocabulary_lines"))
 
 
+def saved_indexer(spark: SparkSession, data_dir: str, table: DataFrame) -> LabelIndexer:
+    """Looks up those of a table's attributes that the saved vocabulary lists, null as empty."""
+    columns = LEAD_ROLES.attributes(table.columns)
+    vocabulary = saved_vocabulary(spark, data_dir)
+    return LabelIndexer(vocabulary, columns, listed_only=True, null_as_empty=True)
+
+
 def csv_header(spark: SparkSession, data_dir: str) -> str:
     """The header of the CSV files. Should they all have lost it, it is that of ``wide_leads``."""
-    found = find_header(spark, table_path(data_dir, "csv_lines"))
+    files = TextFiles(spark, table_path(data_dir, "csv_lines"))
+    found = find_header(files, required=["lead_id", "target"])
     return found or ",".join(scan(spark, data_dir, "wide_leads").columns)
 
 

@@ -76,7 +76,8 @@ def ranked(labels: str, order: str = "count(*)") -> str:
     """A subquery of ``column_name, label, n, idx`` for some cells, by default rarest first."""
     return f"""(
         SELECT column_name, label, count(*) AS n,
-            row_number() OVER (PARTITION BY column_name ORDER BY {order}, label NULLS FIRST) - 1 AS idx
+            row_number() OVER (PARTITION BY column_name ORDER BY {order}, label NULLS FIRST) - 1
+                AS idx
         FROM {labels} GROUP BY column_name, label
     )"""
 
@@ -100,7 +101,8 @@ def cleaned_values(all_cells: str, columns: str) -> str:
     """A subquery of ``id, column_name, value`` for the numeric block before scaling."""
     return f"""(
         SELECT id, column_name,
-            CASE WHEN is_date THEN {months("label")} ELSE coalesce({number("label")}, 0) END AS value
+            CASE WHEN is_date THEN {months("label")} ELSE coalesce({number("label")}, 0) END
+                AS value
         FROM {all_cells} JOIN {columns} USING (column_name)
     )"""
 
@@ -136,7 +138,8 @@ def indicator_cells(all_cells: str, vocabulary: str) -> str:
     return f"""(
         SELECT c.id, (f.first_slot + v.idx)::INT AS slot, 1::DOUBLE AS value
         FROM {all_cells} c
-        JOIN {vocabulary} v ON c.column_name = v.column_name AND c.label IS NOT DISTINCT FROM v.label
+        JOIN {vocabulary} v
+            ON c.column_name = v.column_name AND c.label IS NOT DISTINCT FROM v.label
         JOIN {first_slots(vocabulary)} f ON c.column_name = f.column_name
     )"""
 
@@ -163,7 +166,7 @@ def cleaned_columns(*more: str) -> str:
 
 
 def auc(scores: str, groups: str, score: str = "probability") -> str:
-    """A subquery of each group's class counts, ``auc`` and ``n_distinct``, by the rank-sum formula."""
+    """A subquery of each group's class counts, ``auc`` and ``n_distinct``, from rank sums."""
     return f"""(
         SELECT {groups},
             count(*) FILTER (positive) AS n_positive,
@@ -218,7 +221,8 @@ CSV_LINES = f"""(
             FOR field IN regexp_extract_all(line || ',', '{_CSV_FIELD}', 1)
         ] END AS fields
     FROM csv_lines
-    WHERE line <> '' AND line <> (SELECT string_agg(column_name, ',' ORDER BY position) FROM {WIDE_SCHEMA})
+    WHERE line <> ''
+        AND line <> (SELECT string_agg(column_name, ',' ORDER BY position) FROM {WIDE_SCHEMA})
 )"""
 CSV_CELLS = f"""(
     SELECT id, column_name, coalesce(label, '') AS label
@@ -265,7 +269,8 @@ SVM_LINES = rf"""(
     END AS status
     FROM (
         SELECT *, {number("tokens[1]")} AS label,
-            [TRY_CAST(regexp_extract(pair, '^(\d{{1,6}}):', 1) AS INT) FOR pair IN tokens[2:]] AS indexes,
+            [TRY_CAST(regexp_extract(pair, '^(\d{{1,6}}):', 1) AS INT) FOR pair IN tokens[2:]]
+                AS indexes,
             [{number("substr(pair, strpos(pair, ':') + 1)")} FOR pair IN tokens[2:]] AS numbers
         FROM (SELECT *, [t FOR t IN string_split(line, ' ') IF t <> ''] AS tokens FROM svm_lines)
     )

@@ -56,7 +56,9 @@ def profile_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_counts_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and town labels counted by outcome. A null target is negative, as in training."""
     outcomes = {"n_positive": "target <=> 1", "n_negative": "NOT target <=> 1"}
-    counts = profiling.value_counts_where(tables.leads(spark, data_dir), [*CATEGORIES, TOWN], outcomes)
+    counts = profiling.value_counts_where(
+        tables.leads(spark, data_dir), [*CATEGORIES, TOWN], outcomes
+    )
     return counts.selectExpr("*", "n_positive / (n_positive + n_negative) AS positive_rate")
 
 

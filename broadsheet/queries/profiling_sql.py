@@ -9,7 +9,8 @@ _PROFILED_CELLS = f"""(
 
 PROFILE_TEXT = f"""
 WITH cells AS MATERIALIZED {sql.CSV_CELLS}
-SELECT column_name, least(count(DISTINCT label), 100) AS n_distinct, {sql.kind("n_distinct")} AS kind
+SELECT column_name, least(count(DISTINCT label), 100) AS n_distinct,
+    {sql.kind("n_distinct")} AS kind
 FROM {sql.inferred_schema("cells")} LEFT JOIN cells USING (column_name)
 WHERE data_type = 'string' AND role <> 'date' GROUP BY column_name
 """
@@ -41,7 +42,8 @@ WHERE data_type = 'string' AND NOT ({sql.DATES}) GROUP BY column_name
 
 PROFILE_BY_BRANCH = f"""
 SELECT branch_id, column_name, count(*) AS n_rows,
-    least(count(DISTINCT [label]), 100) AS n_distinct, {sql.kind("n_distinct")} AS kind, overall_kind
+    least(count(DISTINCT [label]), 100) AS n_distinct, {sql.kind("n_distinct")} AS kind,
+    overall_kind
 FROM {_PROFILED_CELLS}
 JOIN leads ON id = lead_id
 JOIN (SELECT column_name, kind AS overall_kind FROM ({CARDINALITY_CLASS})) USING (column_name)
@@ -70,7 +72,9 @@ LIBSVM_SLOT_PROFILE = f"""
 WITH examples AS MATERIALIZED {sql.SVM_EXAMPLES},
 dense AS (
     SELECT slot::INT AS slot, coalesce(numbers[list_position(indexes, slot + 1)], 0) AS value
-    FROM (SELECT *, unnest(range((SELECT max(list_max(indexes)) FROM examples))) AS slot FROM examples)
+    FROM (
+        SELECT *, unnest(range((SELECT max(list_max(indexes)) FROM examples))) AS slot FROM examples
+    )
 )
 SELECT slot, count(*) FILTER (value <> 0) AS n_nonzero,
     least(count(DISTINCT value), 100) AS n_distinct, {sql.kind("n_distinct")} AS kind,

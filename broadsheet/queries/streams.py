@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators.encoding import FeatureEncoder
-from broadsheet.operators.indexing import LabelIndexer
 from broadsheet.operators.reshape import vector_cells
 from broadsheet.operators.vocabulary import only_columns
 from broadsheet.plans.scoring import Scorer
@@ -38,12 +37,7 @@ def stream_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving labels that the saved vocabulary lacks, with when each was first and last sent."""
     messages = tables.stream_of(spark, data_dir, "new_leads")
-    indexer = LabelIndexer(
-        tables.saved_vocabulary(spark, data_dir),
-        LEAD_ROLES.attributes(messages.columns),
-        listed_only=True,
-        null_as_empty=True,
-    )
+    indexer = tables.saved_indexer(spark, data_dir, messages)
     return UnseenLabelStream(spark, new_folder(spark, "unseen-labels"), indexer).catch_up(messages)
 
 
@@ -60,7 +54,9 @@ def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, current row per lead, despite corrections, late messages and redeliveries."""
-    job = CleanUpsertStream(spark, new_folder(spark, "live-leads"), LEAD_ROLES, LEAD_KEY, MESSAGE_ORDER)
+    job = CleanUpsertStream(
+        spark, new_folder(spark, "live-leads"), LEAD_ROLES, LEAD_KEY, MESSAGE_ORDER
+    )
     return job.catch_up(tables.stream_of(spark, data_dir, "new_leads"))
 
 

@@ -2,10 +2,13 @@
 
 from broadsheet.queries import lead_tables_sql as sql
 
-_CELLS_AS_IN_CSV = f"(SELECT id, column_name, coalesce(label, '') AS label FROM {sql.MESSAGE_CELLS})"
+_CELLS_AS_IN_CSV = f"""(
+    SELECT id, column_name, coalesce(label, '') AS label FROM {sql.MESSAGE_CELLS}
+)"""
 
 STREAM_PROFILE_TEXT = f"""
-SELECT column_name, least(count(DISTINCT [label]), 100) AS n_distinct, {sql.kind("n_distinct")} AS kind
+SELECT column_name, least(count(DISTINCT [label]), 100) AS n_distinct,
+    {sql.kind("n_distinct")} AS kind
 FROM {sql.MESSAGE_CELLS} JOIN {sql.schema("new_leads")} USING (column_name)
 WHERE data_type = 'string' AND NOT ({sql.DATES}) GROUP BY column_name
 """

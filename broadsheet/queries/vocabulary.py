@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import indexing, vocabulary
-from broadsheet.operators.reshape import with_column_names
 from broadsheet.operators.splitting import keyed_split
 from broadsheet.plans import explore
 from broadsheet.queries import lead_tables as tables
@@ -41,7 +40,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the vocabulary and slots of the columns that profile as categorical, whatever their role."""
+    """Save the vocabulary and slots of the columns that profile as categorical."""
     wide = tables.wide_leads(spark, data_dir)
     roles = tables.wide_roles(spark, data_dir)
     found = vocabulary.discover_categories(wide, roles.kept(roles.text(column_types(wide))))
@@ -60,17 +59,7 @@ def index_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_by_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of each lead's labels in the saved vocabulary. An unlisted label is an error."""
     leads = tables.leads(spark, data_dir)
-    indexer = indexing.LabelIndexer(
-        tables.saved_vocabulary(spark, data_dir),
-        LEAD_ROLES.attributes(leads.columns),
-        listed_only=True,
-        null_as_empty=True,
-    )
-    return (
-        indexer.index(leads, LEAD_KEY)
-        .selectExpr(*LEAD_KEY, "posexplode(CAST(_indexes AS ARRAY<DOUBLE>)) AS (position, idx)")
-        .transform(with_column_names, indexer.columns)
-    )
+    return tables.saved_indexer(spark, data_dir, leads).index_cells(leads, LEAD_KEY)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

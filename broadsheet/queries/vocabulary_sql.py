@@ -47,7 +47,9 @@ GROUP BY id
 INDEX_BY_VOCABULARY = f"""
 WITH saved AS MATERIALIZED {sql.SAVED_VOCABULARY},
 labels AS MATERIALIZED (SELECT id, column_name, coalesce(label, '') AS label FROM {sql.LEAD_CELLS})
-SELECT id AS lead_id, column_name, idx::DOUBLE AS idx FROM labels JOIN saved USING (column_name, label)
+SELECT id AS lead_id, column_name,
+    if(idx IS NULL, error('Unseen label ' || label), idx)::DOUBLE AS idx
+FROM labels SEMI JOIN saved listed USING (column_name) LEFT JOIN saved USING (column_name, label)
 """
 
 VOCABULARY_COVERAGE = f"""

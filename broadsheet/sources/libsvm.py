@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.numbers import DECIMAL, is_finite, parse_number
 from broadsheet.functions.sql import once, quoted
 from broadsheet.functions.vectors import sparse_vector, width_metadata
-from broadsheet.sources.lines import read_lines
+from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.workspace import materialize
 
 _WELL_FORMED_PAIRS = rf"^[^ ]++(?: ++[0-9]{{1,6}}+:{DECIMAL})*+\z"
@@ -58,7 +58,7 @@ def read_libsvm(
     All vectors have the given ``width``, by default the highest index in any example. The parsed
     lines are materialized, so the text is read once and ``line_id`` is stable from here on.
     """
-    parsed = parse_libsvm(read_lines(spark, path), binary).where("status = 'ok'")
+    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary).where("status = 'ok'")
     examples = materialize(parsed.select("line_id", "label", "indexes", "values"))
     highest = examples.selectExpr("coalesce(max(array_max(indexes)), 0)").first()[0]
     if width is None:

@@ -1,62 +1,65 @@
-"""Lines of text, from plain files or from a Parquet archive of such files.
-
-A path that ends in ``.parquet`` is an archive: a table with a ``line`` column, its position in
-``line_id`` or ``line_no``, and ``file_name`` if it holds several files. Any other path is a text
-file, a folder of them or a glob. Every text format in this package can be read from both.
-"""
+"""Lines of text, from plain files or from a Parquet archive of such files."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.sql import is_in
 from broadsheet.sources.tables import is_parquet, spread
 
 _FILES_ASKED_FOR_HEADER = 5
 
 
-def _read_archive(spark: SparkSession, path: str) -> DataFrame:
-    archive = spark.read.parquet(path)
-    position = "line_id" if "line_id" in archive.columns else "line_no"
-    name = "file_name" if "file_name" in archive.columns else "''"
-    return archive.selectExpr(f"{position} AS line_id", f"{name} AS file_name", "line")
+class TextFiles:
+    """The files under a path, listed once. Every text format in this package is read through it.
+
+    A path that ends in ``.parquet`` is an archive: a table with a ``line`` column, its position in
+    ``line_id`` or ``line_no``, and ``file_name`` if it holds several files. Any other path is a
+    text file, a folder of them or a glob.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._archived = is_parquet(path)
+        if self._archived:
+            archive = spark.read.parquet(path)
+            position = "line_id" if "line_id" in archive.columns else "line_no"
+            name = "file_name" if "file_name" in archive.columns else "''"
+            self._scan = archive.selectExpr(
+                f"{position} AS line_id", f"{name} AS file_name", "line"
+            )
+        else:
+            self._scan = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
 
-def read_lines(
-    spark: SparkSession, path: str, file_names: Sequence[str] | None = None
-) -> DataFrame:
-    """Rows of ``line_id`` (unique, rising within a file), ``file_name`` and ``line``.
+    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
+        """Rows of ``line_id`` (unique, rising within a file), ``file_name`` and ``line``.
 
-    With ``file_names``, only those files are read.
-    """
-    archived = is_parquet(path)
-    if archived:
-        lines = _read_archive(spark, path)
-    else:
-        lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
-    if file_names is not None:
-        lines = lines.where(F.col("file_name").isin(list(file_names)))
-    if archived:
-        return spread(lines, "line_id")
-    return lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``file_name``, found without reading any text."""
-    if is_parquet(path):
-        return _read_archive(spark, path).select("file_name").distinct()
-    return spark.read.format("binaryFile").load(path).select("_metadata.file_name").distinct()
-
-
-def opening_lines(spark: SparkSession, path: str) -> list[str]:
-    """The non-empty first lines of the first few files, which is where a header is found."""
-    if is_parquet(path):
-        archive = _read_archive(spark, path)
-        starts = archive.groupBy("file_name").agg(F.expr("min(line_id) AS line_id"))
-        ids = [row.line_id for row in starts.orderBy("file_name").head(_FILES_ASKED_FOR_HEADER)]
-        rows = sorted(archive.where(F.col("line_id").isin(ids)).collect(), key=lambda row: row[0])
-        return [row.line for row in rows if row.line]
-    paths = sorted(spark.read.text(path).inputFiles())[:_FILES_ASKED_FOR_HEADER]
-    text = spark.read.text(path)
-    rows = [text.where(F.col("_metadata.file_name") == p.rpartition("/")[2]).first() for p in paths]
-    return [row.value for row in rows if row and row.value]
+        With ``file_names``, only those files are read.
+        """
+        lines = self._scan if file_names is None else self._only(file_names)
+        if self._archived:
+            return spread(lines, "line_id")
+        return lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
+
+    def names(self) -> DataFrame:
+        """One row per ``file_name``, found without reading any text."""
+        if self._archived:
+            return self._scan.select("file_name").distinct()
+        files = self.spark.read.format("binaryFile").load(self.path)
+        return files.select("_metadata.file_name").distinct()
+
+    def opening_lines(self) -> list[str]:
+        """The non-empty first lines of the first few files, which is where a header is found."""
+        if self._archived:
+            starts = self._scan.groupBy("file_name").agg(F.expr("min(line_id) AS line_id"))
+            ids = [row.line_id for row in starts.orderBy("file_name").head(_FILES_ASKED_FOR_HEADER)]
+            rows = sorted(self._scan.where(F.col("line_id").isin(ids)).collect())
+        else:
+            names = sorted(file.rpartition("/")[2] for file in self._scan.inputFiles())
+            rows = [self._only([name]).first() for name in names[:_FILES_ASKED_FOR_HEADER]]
+        return [row.line for row in rows if row and row.line]
+
+    def _only(self, file_names: Sequence[str]) -> DataFrame:
+        return self._scan.where(is_in("file_name", file_names))

@@ -1 +1 @@
-"""Parquet tables that are kept current load by load, each load taking effect whole or not at all."""
+"""Parquet tables that are kept current by loads that take effect whole or not at all."""

@@ -18,6 +18,7 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -45,15 +46,19 @@ def first_deliveries(stream: DataFrame, message_id: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep their state in RocksDB, unless the session says otherwise.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for the queries started here.
 
-    The ids of all past messages do not fit on the heap of the default store.
+    State goes to RocksDB, as the ids of all past messages do not fit on the heap. Each shuffle
+    partition opens a store of its own, so a single machine gets one per core instead of 200.
     """
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
@@ -75,7 +80,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the options of ``DataStreamWriter.trigger`` if given."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -23,11 +23,13 @@ class ProfileStream(StreamJob):
     """Keeps each column's capped ``n_distinct`` and ``kind`` current.
 
     Only the values of columns still under the cap are remembered, so the state is bounded, and a
-    column that has reached the cap is not read again. Seeing a value twice changes nothing, so
+    column that has reached the cap is not examined again. Seeing a value twice changes nothing, so
     redeliveries and replayed batches need no special care.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str], cap: int = DISTINCT_CAP):
+    def __init__(
+        self, spark: SparkSession, root: str, columns: Sequence[str], cap: int = DISTINCT_CAP
+    ):
         super().__init__(spark, root)
         self.columns = list(columns)
         self.cap = cap
@@ -46,7 +48,8 @@ class ProfileStream(StreamJob):
         watched = [name for name in self.columns if known.get(name, 0) < self.cap]
         cells = with_column_names(melt(batch, watched), watched)
         if known:
-            cells = cells.union(self.spark.read.schema(cells.schema).parquet(self._stored("values")))
+            remembered = self.spark.read.schema(cells.schema).parquet(self._stored("values"))
+            cells = cells.union(remembered)
         values = materialize(cells.distinct())
         sizes = values.groupBy("column_name").agg(F.expr(f"least(count(*), {self.cap})"))
         n_distinct = {**known, **dict(sizes.collect())}
@@ -60,7 +63,9 @@ class ProfileStream(StreamJob):
 
     def _profile(self, n_distinct: dict[str, int]) -> DataFrame:
         rows = ({"column_name": name, "n_distinct": n} for name, n in n_distinct.items())
-        return cardinality_class(literal_table(self.spark, rows, "column_name string, n_distinct bigint"))
+        return cardinality_class(
+            literal_table(self.spark, rows, "column_name string, n_distinct bigint")
+        )
 
     def _stored(self, table: str) -> str:
         return self._journal.path(f"{self._journal.state['folder']}/{table}")
@@ -103,7 +108,8 @@ class DailyCountStream(_AggregateStream):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.selectExpr(
-            *map(quoted, [self.message_id, *self.columns]), f"date({quoted(self.sent_at)}) AS sent_day"
+            *map(quoted, [self.message_id, *self.columns]),
+            f"date({quoted(self.sent_at)}) AS sent_day",
         )
         messages = first_deliveries(dated, [self.message_id])
         return self._upserting(value_counts(messages, self.columns, by=["sent_day"]))

@@ -48,7 +48,9 @@ class DailyAucStream(StreamJob):
         dated = stream.selectExpr("*", f"date({quoted(self.scored_at)}) AS scored_day")
         figures = ["0L AS n_positive", "0L AS n_negative", "0D AS auc", "0L AS _batch"]
         self._table.declare(dated.selectExpr(*map(quoted, self.groups), *figures).schema)
-        needed = dated.selectExpr(*map(quoted, [self.score_id, *self.groups, self.label]), "probability")
+        needed = dated.selectExpr(
+            *map(quoted, [self.score_id, *self.groups, self.label]), "probability"
+        )
         return first_deliveries(needed, [self.score_id]).writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +59,8 @@ class DailyAucStream(StreamJob):
         arrived = materialize(score_histogram(batch, self.groups, label=self.label))
         if batch_id <= journal.state.get("batch", -1):
             return
-        days = [str(row[0]) for row in arrived.selectExpr("unix_date(scored_day)").distinct().collect()]
+        touched = arrived.selectExpr("string(unix_date(scored_day))").distinct()
+        days = [day for (day,) in touched.collect()]
         if not days:
             return
         folder = unique_name("histograms")

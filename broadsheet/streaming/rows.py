@@ -136,7 +136,9 @@ class ScoreStream(_AppendStream):
         self.scorer_path = self._journal.state.get("scorer", scorer_path)
 
     def result(self) -> DataFrame:
-        return self._read().selectExpr(*map(quoted, self.keep), "status", "probability", "prediction")
+        return self._read().selectExpr(
+            *map(quoted, self.keep), "status", "probability", "prediction"
+        )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scorer = Scorer.load(self.spark, self.scorer_path)

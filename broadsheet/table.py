@@ -4,7 +4,7 @@ Operators pack the columns they need into one array and apply a single expressio
 elements. The plan then stays small however wide the table is, and one scan serves all columns.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,23 +47,35 @@ def columns_of_type(
     ]
 
 
+def require_columns(table: Table, columns: Sequence[str]) -> None:
+    """Fail early and by name, rather than deep inside a generated expression."""
+    missing = set(columns).difference(table.columns)
+    if missing:
+        raise ValueError(f"The table has no columns named {sorted(missing)}")
+
+
 def pack(table: Table, columns: Sequence[str], element_type: str = "string") -> str:
     """SQL for an array of the given columns, each cast to ``element_type``."""
-    types = column_types(table)
-    missing = [name for name in columns if name not in types]
-    if missing:
-        raise ValueError(f"The table has no columns named {missing}")
     if isinstance(table, TextRecords):
-        position = {name: i for i, name in enumerate(table.columns)}
-        positions = constant([position[name] for name in columns], "array<int>")
-        field = "get(fields, i)"
         if element_type == "string":
-            return f"transform({positions}, i -> coalesce({field}, ''))"
-        value = f"IF({field} != '', try_cast({field} AS {element_type}), NULL)"
-        return f"transform({positions}, i -> {value})"
+            return pack_converted(table, columns, lambda field: f"coalesce({field}, '')")
+        cast = "IF({0} != '', try_cast({0} AS " + element_type + "), NULL)"
+        return pack_converted(table, columns, cast.format)
+    require_columns(table, columns)
+    types = column_types(table)
     return array_of((_cast(name, types[name], element_type) for name in columns), element_type)
 
 
+def pack_converted(table: Table, columns: Sequence[str], convert: Callable[[str], str]) -> str:
+    """SQL for an array of ``convert`` applied to each text; a field that a record lacks is null."""
+    if not isinstance(table, TextRecords):
+        return f"transform({pack(table, columns)}, text -> {convert('text')})"
+    require_columns(table, columns)
+    position = {name: i for i, name in enumerate(table.columns)}
+    positions = constant([position[name] for name in columns], "array<int>")
+    return f"transform({positions}, i -> {convert('get(fields, i)')})"
+
+
 def _cast(name: str, source_type: str, target_type: str) -> str:
     value = quoted(name)
     if source_type == target_type:

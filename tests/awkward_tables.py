@@ -11,8 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-LABELS = [None, "", " ", "a", "A", "a ", "null", "default", "1", "01", "é", "e\N{COMBINING ACUTE ACCENT}"]
-LABELS += ["🛒", "Ｓ", "it's", "${x}", "back\\slash", 'say "hi"']
+LABELS = [None, "", " ", "a", "A", "a ", "null", "default", "1", "01", "é"]
+LABELS += ["e\N{COMBINING ACUTE ACCENT}", "🛒", "Ｓ", "it's", "${x}", "back\\slash", 'say "hi"']
 UNLISTABLE_LABELS = ["x,y", "two\nlines", "long " * 100]
 NUMBERS = [None, "", "NA", "NaN", "Infinity", "1d", "0x10", "1e999", "1,200", "１２", "\t3", "4\n"]
 NUMBERS += ["0", "-0", "5.", ".5", "+7", " 12 ", "1e3", "2.5E-1", "-99999", "007", "3", "1"]
@@ -94,7 +94,9 @@ def _leads(rng, n_rows, n_columns):
 def _new_leads(rng, n_rows):
     columns = {
         "message_id": pa.array(range(-3, n_rows - 3), pa.int64()),
-        "lead_id": _column(rng, [0] * 30 + list(range(n_rows - 30, n_rows + 30)), n_rows, pa.int64()),
+        "lead_id": _column(
+            rng, [0] * 30 + list(range(n_rows - 30, n_rows + 30)), n_rows, pa.int64()
+        ),
         "sent_at": _moments(rng, n_rows),
         "branch_id": _column(rng, [None, 9], n_rows, pa.int64()),
         **_attributes(rng, n_rows, 50),
@@ -179,7 +181,9 @@ def _embeddings(n_rows):
         {
             "vec_id": pa.array(range(len(vectors)), pa.int64()),
             "embedding": pa.array(vectors, pa.list_(pa.float32())),
-            "label": pa.array([[-7, 0, None, 2**31 - 1][i % 4] for i in range(len(vectors))], "int32"),
+            "label": pa.array(
+                [[-7, 0, None, 2**31 - 1][i % 4] for i in range(len(vectors))], "int32"
+            ),
         }
     )
 

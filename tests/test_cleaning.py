@@ -20,7 +20,9 @@ def test_columns_are_dropped_and_selected_in_table_order(frame):
 
 
 def test_casting_replaces_columns_in_place(frame):
-    table = frame([(1, "k", "NA", nan), (2, "k", "-9", 0.5)], "`a.b` int, s string, t string, d double")
+    table = frame(
+        [(1, "k", "NA", nan), (2, "k", "-9", 0.5)], "`a.b` int, s string, t string, d double"
+    )
     cast = cast_doubles(table, ["d", "t", "a.b"])
     assert cast.dtypes == [("a.b", "double"), ("s", "string"), ("t", "double"), ("d", "double")]
     assert rows(cast) == [(1, "k", None, None), (2, "k", -9, 0.5)]
@@ -29,7 +31,9 @@ def test_casting_replaces_columns_in_place(frame):
 
 
 def test_filling_keeps_types_and_leaves_text_alone(frame):
-    table = frame([(None, nan, inf, None), (3, None, 0.5, "")], "i int, d double, f float, s string")
+    table = frame(
+        [(None, nan, inf, None), (3, None, 0.5, "")], "i int, d double, f float, s string"
+    )
     assert fill_missing(table).dtypes == table.dtypes
     assert rows(fill_missing(table)) == [(0, 0, 0, None), (3, 0, 0.5, "")]
     assert rows(fill_missing(table, -1))[0] == (-1, -1, -1, None)
@@ -46,7 +50,9 @@ def test_cleaning_follows_the_roles_and_ignores_absent_columns(frame):
 
 def test_roles_never_make_features_of_ids_or_the_target(frame):
     given = [("id", "number"), ("target", "category"), ("code", "category"), ("count", "other")]
-    roles = ColumnRoles.from_table(frame(given, "column_name string, column_role string"), ids=["id"])
+    roles = ColumnRoles.from_table(
+        frame(given, "column_name string, column_role string"), ids=["id"]
+    )
     types = {"id": "int", "code": "int", "count": "int", "large": "bigint", "target": "int"}
     assert roles.numeric(types) == ["count"]
     assert roles.categories(types) == ["code"]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from broadsheet.sources.csv import CsvExtract, read_csv
-from broadsheet.sources.lines import list_files, read_lines
+from broadsheet.sources.lines import TextFiles
 from tests.support import rows, settings, write_files
 
 
@@ -80,6 +80,6 @@ def test_files_without_a_header_are_refused(spark, tmp_path):
 def test_line_ids_rise_within_a_file_that_is_read_in_several_splits(spark, tmp_path):
     lines = [f"{number:05d}" for number in range(2000)]
     path = write_files(tmp_path, {"a b.txt": lines, "c.txt": ["other"]})
-    first, _ = (name for (name,) in rows(list_files(spark, path)))
+    first, _ = (name for (name,) in rows(TextFiles(spark, path).names()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
-        assert [line for _, _, line in rows(read_lines(spark, path, [first]))] == lines
+        assert [line for _, _, line in rows(TextFiles(spark, path).lines([first]))] == lines

@@ -121,6 +121,7 @@ def test_the_jobs_hand_over_through_files_on_the_command_line(spark, inputs, tmp
 
     assert run("profile", inputs[0], "profile", *options) == {"categorical": 3, "unary": 1}
     assert run("vocabulary", inputs[0], "labels", *options) == {"n_columns": 1}
-    encoded = run("preprocess", inputs[0], "svm", *options, "--vocabulary", f"{tmp_path}/labels", "--resumable")
+    options += ["--vocabulary", f"{tmp_path}/labels", "--resumable"]
+    encoded = run("preprocess", inputs[0], "svm", *options)
     trained = run("train", encoded["examples"], "model", "--perceptron")
     assert trained["n_train"] + trained["n_test"] == len(EXAMPLES)

@@ -20,7 +20,7 @@ def test_loose_spellings_give_the_same_month(frame):
 
 
 def test_unreadable_text_gives_zero(frame):
-    texts = [None, "", "NA", "12MAR12", "12XXX12:00:00:00", "12MAR012:00:00:00", "x12MAR12:00:00:00"]
+    texts = [None, "", "NA", "12MAR12", "12XXX12:0:0:0", "12MAR012:0:0:0", "x12MAR12:0:0:0"]
     assert encoded(frame, texts) == [0] * len(texts)
 
 

@@ -33,7 +33,9 @@ def towns(spark):
 def test_every_route_finds_the_same_indexes(towns, route, many_partitions):
     table, vocabulary = towns
     idx = {(name, label): idx for name, label, _, idx in rows(vocabulary)}
-    expected = [(i, [idx["flag", str(flag)], idx.get(("town", town))]) for i, town, flag in rows(table)]
+    expected = [
+        (i, [idx["flag", str(flag)], idx.get(("town", town))]) for i, town, flag in rows(table)
+    ]
     indexer = LabelIndexer(vocabulary, ["flag", "town"], **ROUTES[route])
     assert rows(indexer.index(table, ["id"], strict=False).drop("_labels")) == expected
 
@@ -41,7 +43,9 @@ def test_every_route_finds_the_same_indexes(towns, route, many_partitions):
 def test_hot_labels_do_not_pile_up_in_one_task_of_a_shuffle_join(towns, many_partitions):
     table, vocabulary = towns
     indexed = LabelIndexer(vocabulary, ["town"], **ROUTES["shuffle"]).index(table, [], strict=False)
-    tasks = Counter(row[0] for row in indexed.selectExpr("spark_partition_id()", "_indexes").collect())
+    tasks = Counter(
+        row[0] for row in indexed.selectExpr("spark_partition_id()", "_indexes").collect()
+    )
     assert max(tasks.values()) < table.count() / 3
 
 

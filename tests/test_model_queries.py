@@ -7,7 +7,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from broadsheet.queries import evaluation, evaluation_sql, features_sql, profiling, streams, training
+from broadsheet.queries import (
+    evaluation,
+    evaluation_sql,
+    features_sql,
+    profiling,
+    streams,
+    training,
+)
 from broadsheet.queries import lead_tables_sql as sql
 from tests.compare import run_sql
 from tests.support import pairwise_auc
@@ -71,7 +78,8 @@ def test_the_chain_accounts_for_every_record_and_slot(found, folder):
         WITH cells AS MATERIALIZED {sql.CSV_CELLS}, typed AS {sql.inferred_schema("cells")}
         SELECT count(DISTINCT id) AS n_records,
             count(*) FILTER (column_name = 'target' AND {sql.number("label")} = 1) AS n_positive,
-            (SELECT count(*) FROM typed WHERE data_type = 'string' AND role <> 'date') AS n_text_columns,
+            (SELECT count(*) FROM typed WHERE data_type = 'string' AND role <> 'date')
+                AS n_text_columns,
             count(DISTINCT [column_name, label]) FILTER (role = 'category') AS n_category_slots,
             (SELECT count(*) FROM {sql.numeric_columns("typed")}) AS n_numeric_slots
         FROM cells JOIN typed USING (column_name)
@@ -137,7 +145,8 @@ def test_exactly_the_leads_that_can_be_encoded_are_scored(found, folder):
     assert pairs(found, "lead_id", "message_id") == pairs(current, "lead_id", "message_id")
     encodable = found.lead_id.isin(stated(features_sql.ENCODE_NEW_LEADS, folder).lead_id)
     assert list(found.status == "scored") == list(encodable)
-    assert list(found.probability.between(0, 1)) == list(found.prediction.notna()) == list(encodable)
+    assert list(found.probability.between(0, 1)) == list(encodable)
+    assert list(found.prediction.notna()) == list(encodable)
 
 
 @runs(streams.stream_score)
@@ -202,7 +211,9 @@ def test_estimated_cardinalities_are_close_to_the_exact_ones(found, folder):
 @runs(profiling.frequent_labels_approx)
 def test_all_frequent_labels_and_no_rare_ones_are_reported(result, folder):
     counts, n_rows = text_counts(folder)
-    estimates = {(row["column_name"], row["label"]): row["n_estimate"] for row in result.to_pylist()}
+    estimates = {
+        (row["column_name"], row["label"]): row["n_estimate"] for row in result.to_pylist()
+    }
     assert len(estimates) == result.num_rows
     for (name, label), estimate in estimates.items():
         assert counts[name][label] >= 0.005 * n_rows >= abs(estimate - counts[name][label])

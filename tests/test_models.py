@@ -24,9 +24,13 @@ MEMORIZER = ForestSettings(max_depth=12, max_bins=32)
 
 def examples(spark, label, n_rows=400):
     """Two uniform features and a label given as SQL over them and the row's ``noise``."""
-    uniform = [f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in ("a", "b", "noise")]
+    uniform = [
+        f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in ("a", "b", "noise")
+    ]
     table = spark.range(0, n_rows, 1, 2).selectExpr("id AS line_id", *uniform)
-    labelled = assemble(table, ["a", "b"]).selectExpr("line_id", f"double({label}) AS label", "features")
+    labelled = assemble(table, ["a", "b"]).selectExpr(
+        "line_id", f"double({label}) AS label", "features"
+    )
     return materialize(labelled)
 
 

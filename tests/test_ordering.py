@@ -4,7 +4,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.operators.ordering import SEGMENT, latest_rows, rank_within, running_totals, segmented
+from broadsheet.operators.ordering import (
+    SEGMENT,
+    latest_rows,
+    rank_within,
+    running_totals,
+    segmented,
+)
 from tests.support import nulls_first, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -27,9 +33,10 @@ def test_a_large_group_is_spread_over_many_tasks(skewed):
     assert max(sizes.values()) < 600
 
 
-def test_ranks_run_on_across_partitions(skewed):
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_ranks_run_on_across_partitions(skewed, few_groups):
     expected = [(*row, rank) for group in by_group(skewed) for rank, row in enumerate(group)]
-    assert rows(rank_within(skewed, ["g"], ["x"])) == expected
+    assert rows(rank_within(skewed, ["g"], ["x"], few_groups)) == expected
 
 
 def test_running_totals_run_on_across_partitions(skewed):
@@ -43,8 +50,7 @@ def test_running_totals_run_on_across_partitions(skewed):
 
 
 def test_the_latest_row_wins_whole_and_null_is_oldest(frame):
-    table = frame(
-        [(1, None, 9, "base"), (1, 5, 1, "tied"), (1, 5, 2, None), (1, 4, 3, "late"), (2, None, None, "")],
-        "key int, time int, id int, payload string",
-    )
-    assert rows(latest_rows(table, ["key"], ["time", "id"])) == [(1, 5, 2, None), (2, None, None, "")]
+    winners = [(1, 5, 2, None), (2, None, None, "")]
+    losers = [(1, None, 9, "base"), (1, 5, 1, "tied"), (1, 4, 3, "late")]
+    table = frame(losers + winners + losers, "key int, time int, id int, payload string")
+    assert rows(latest_rows(table, ["key"], ["time", "id"])) == winners

@@ -41,7 +41,7 @@ def test_class_boundaries(frame):
 
 @pytest.fixture(scope="module")
 def long_tail(spark):
-    """A third of the rows share one label, a few labels sit at the bounds, and the rest are unique."""
+    """A third of the rows share a label, a few labels sit at the bounds, the rest are unique."""
     label = """CASE
         WHEN id < 1000 THEN NULL WHEN id < 2000 THEN '' WHEN id < 2499 THEN 'just too rare'
         WHEN id >= 99000 THEN 'comes last' WHEN id % 3 = 0 THEN 'hot' ELSE string(id)

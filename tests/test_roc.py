@@ -7,7 +7,9 @@ from broadsheet.plans.scoring import select_best_model
 from tests.support import pairwise_auc, rows
 
 SCHEMA = "model string, probability double, label int"
-SMALL = [("m", 0.9, 1), ("m", 0.8, 1), ("m", 0.8, 0), ("m", 0.4, 1), ("m", 0.0, 0), ("m", -0.0, None)]
+SMALL = [
+    ("m", 0.9, 1), ("m", 0.8, 1), ("m", 0.8, 0), ("m", 0.4, 1), ("m", 0.0, 0), ("m", -0.0, None)
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def models():
     for name, shape in shapes.items():
         labels = rng.choices([0, 0, 1], k=6000 if name == "smooth" else 700)
         scores += [(name, shape(rng.gauss(label, 1)), label) for label in labels]
-    by_model = {name: [row[1:] for row in scores if row[0] == name] for name in [*shapes, "one class"]}
+    by_model = {
+        name: [row[1:] for row in scores if row[0] == name] for name in [*shapes, "one class"]
+    }
     return scores, {name: pairwise_auc(*zip(*pairs)) for name, pairs in by_model.items()}
 
 
@@ -42,12 +46,16 @@ def test_the_auc_equals_a_comparison_of_all_pairs(frame, models, many_partitions
 def test_the_estimate_keeps_its_bound_however_scores_cluster(frame, models):
     scores, expected = models
     estimates = roc_auc_estimate(frame(scores, SCHEMA), ["model"], max_error=0.004)
-    assert dict(rows(estimates.select("model", "auc_estimate"))) == pytest.approx(expected, abs=0.004)
+    assert dict(rows(estimates.select("model", "auc_estimate"))) == pytest.approx(
+        expected, abs=0.004
+    )
 
 
 def test_more_pairs_than_a_64_bit_integer_holds(frame):
     many = 10**12
-    histogram = frame([(0.1, 0, many), (0.9, many, many)], "score double, n_positive long, n_negative long")
+    histogram = frame(
+        [(0.1, 0, many), (0.9, many, many)], "score double, n_positive long, n_negative long"
+    )
     assert histogram_auc(histogram).first().auc == pytest.approx(0.75)
 
 
@@ -64,9 +72,12 @@ def test_held_out_scores_never_choose_the_model_and_ties_go_to_the_first_name(fr
     def pair(model, fold, is_right):
         return [(model, fold, 0.9, int(is_right)), (model, fold, 0.1, int(not is_right))]
 
-    scores = pair("a", 0, True) + pair("a", None, False) + pair("b", 0, True) + pair("A", None, True)
+    scores = pair("a", 0, True) + pair("b", 0, True)
+    scores += pair("a", None, False) + pair("A", None, True)
     table = frame(scores, "model_name string, fold int, probability double, label int")
-    assert rows(select_best_model(table).select("model_name", "mean_auc", "test_auc", "is_best")) == [
+    assert rows(
+        select_best_model(table).select("model_name", "mean_auc", "test_auc", "is_best")
+    ) == [
         ("A", None, 1, False),
         ("a", 1, 0, True),
         ("b", 1, None, False),

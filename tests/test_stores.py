@@ -21,8 +21,9 @@ def open_table(spark, path):
 def random_loads(n_loads):
     """Loads in no particular order of version, with a hot key and a null one, and their outcome."""
     rng = random.Random(5)
+    keys = [None, 0, 0, 0, *range(15)]
     messages = [
-        (rng.choice([None, 0, 0, 0, *range(15)]), version, rng.choice([None, "", "red", f"c{version}"]))
+        (rng.choice(keys), version, rng.choice([None, "", "red", f"c{version}"]))
         for version in range(60)
     ]
     current = sorted({message[0]: message for message in messages}.values(), key=nulls_first)
@@ -81,16 +82,22 @@ def test_merged_counts_equal_a_recount(spark, frame, tmp_path):
         counts.merge(frame(load, SCHEMA))
     recount = Counter(colour for _, _, colour in current)
     ranked = sorted(((n, label) for label, n in recount.items()), key=nulls_first)
-    assert rows(counts.read().select("idx", "n", "label")) == [(i, *row) for i, row in enumerate(ranked)]
+    assert rows(counts.read().select("idx", "n", "label")) == [
+        (i, *row) for i, row in enumerate(ranked)
+    ]
 
 
 def test_a_vocabulary_grows_at_the_end_and_only_once(frame, tmp_path):
     saved = frame([("x", "a", 4), ("y", "b", 0)], "column_name string, label string, idx int")
     stored = StoredVocabulary.create(saved, str(tmp_path))
-    arrivals = frame([("a", "q"), ("b,c", "q"), (None, "q"), ("", "q")], "x string, unlisted string")
+    arrivals = frame(
+        [("a", "q"), ("b,c", "q"), (None, "q"), ("", "q")], "x string, unlisted string"
+    )
     for _ in range(2):
         stored.merge(arrivals)
         assert stored.journal.version == 2
-    assert rows(stored.read()) == [("x", "", 6, 1), ("x", "a", 4, 0), ("x", "b,c", 5, 1), ("y", "b", 0, 0)]
+    assert rows(stored.read()) == [
+        ("x", "", 6, 1), ("x", "a", 4, 0), ("x", "b,c", 5, 1), ("y", "b", 0, 0)
+    ]
     with pytest.raises(FileExistsError):
         StoredVocabulary.create(saved, str(tmp_path))

@@ -65,7 +65,9 @@ def test_daily_counts(spark, run_with_restart, awkward):
     assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAM_VALUE_COUNTS, awkward))
 
 
-def test_unseen_labels_with_a_vocabulary_that_has_to_be_joined(spark, run_with_restart, awkward, messages):
+def test_unseen_labels_with_a_vocabulary_that_has_to_be_joined(
+    spark, run_with_restart, awkward, messages
+):
     indexer = LabelIndexer(
         tables.saved_vocabulary(spark, awkward),
         LEAD_ROLES.attributes(messages.columns),
@@ -79,14 +81,18 @@ def test_unseen_labels_with_a_vocabulary_that_has_to_be_joined(spark, run_with_r
 
 
 def test_clean_upsert(spark, run_with_restart, awkward):
-    job = run_with_restart(lambda root: CleanUpsertStream(spark, root, LEAD_ROLES, LEAD_KEY, MESSAGE_ORDER))
+    job = run_with_restart(
+        lambda root: CleanUpsertStream(spark, root, LEAD_ROLES, LEAD_KEY, MESSAGE_ORDER)
+    )
     assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAM_CLEAN_UPSERT, awkward))
 
 
 def test_features_keep_the_layout_of_the_first_start(spark, run_with_restart, awkward, messages):
     vocabulary = tables.saved_vocabulary(spark, awkward)
     encoders = (
-        FeatureEncoder.from_vocabulary(only_columns(vocabulary, columns), LEAD_ROLES, dict(messages.dtypes))
+        FeatureEncoder.from_vocabulary(
+            only_columns(vocabulary, columns), LEAD_ROLES, dict(messages.dtypes)
+        )
         for columns in (CATEGORIES, CATEGORIES[:1])
     )
     job = run_with_restart(lambda root: FeatureStream(spark, root, next(encoders), keep=LEAD_KEY))
@@ -96,7 +102,9 @@ def test_features_keep_the_layout_of_the_first_start(spark, run_with_restart, aw
         run_sql(streams_sql.STREAM_PREPROCESS, awkward),
     )
     quarantined = job.quarantine().select("message_id").distinct()
-    assert rows(quarantined.union(job.result().select("message_id"))) == rows(messages.select("message_id"))
+    assert rows(quarantined.union(job.result().select("message_id"))) == rows(
+        messages.select("message_id")
+    )
 
 
 def test_scores_equal_those_of_the_first_model_outside_the_stream(

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from broadsheet.operators.vocabulary import build_vocabulary, vocabulary_coverage
@@ -5,7 +7,7 @@ from broadsheet.plans.explore import extract_vocabulary
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.vocabulary import read_vocabulary, write_vocabulary_text
-from tests.support import rows, write_files, written_lines
+from tests.support import nulls_first, rows, write_files, written_lines
 
 
 def labels_in_order(vocabulary):
@@ -19,6 +21,13 @@ def test_labels_are_ranked_by_count_then_null_first_then_code_point(frame):
     assert labels_in_order(descending) == ["c", None, "", "Ｓ", "🛒"]
 
 
+def test_a_column_too_large_for_one_window_is_ranked_the_same_way(spark, many_partitions):
+    table = spark.range(30_000).selectExpr("IF(id = 9000, NULL, string(id % 25000)) AS x")
+    counts = Counter(label for (label,) in table.collect())
+    expected = sorted(counts, key=lambda label: nulls_first([-counts[label], label]))
+    assert labels_in_order(build_vocabulary(table, ["x"], rarest_first=False)) == expected
+
+
 def test_the_text_form_keeps_empty_labels_and_prefers_what_comes_last(spark, tmp_path):
     lines = ['c, "stale"', "not a vocabulary line", 'c, "a,"b",a,"', 'd, ""']
     assert rows(read_vocabulary(spark, write_files(tmp_path, {"labels.txt": lines}))) == [

@@ -9,7 +9,9 @@ from broadsheet.sources.workspace import SETTING, new_folder, shared_folder
 def session(master, configured):
     """A stand-in for a session, and the list of checkpoint folders that were set on it."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=configured), chosen
 
 
