@@ -13,6 +13,7 @@ from broadsheet.plans.resume import ResumablePreprocess
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.tables import is_parquet, write_table
+from broadsheet.sources.workspace import materialize
 
 
 def _roles(spark: SparkSession, args: argparse.Namespace) -> ColumnRoles:
@@ -23,6 +24,16 @@ def _roles(spark: SparkSession, args: argparse.Namespace) -> ColumnRoles:
     return ColumnRoles.from_table(table, args.target, args.ids)
 
 
+def _suggest_roles(spark: SparkSession, args: argparse.Namespace) -> dict:
+    extract = CsvExtract(spark, args.input)
+    draft = materialize(explore.suggest_roles(extract.records(), ColumnRoles().text(extract.types)))
+    if is_parquet(args.output):
+        draft.write.parquet(args.output)
+    else:
+        draft.write.csv(args.output, header=True)
+    return dict(draft.groupBy("column_role").count().collect())
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> dict:
     profile = write_table(explore.profile_text(spark, args.input, _roles(spark, args)), args.output)
     return dict(profile.groupBy("kind").count().collect())
@@ -77,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
+    add("roles", _suggest_roles, "draft the column roles of CSV files from their content")
     add("profile", _profile, "class the text columns of CSV files by cardinality", roles)
     add("vocabulary", _vocabulary, "save the labels of the category columns of CSV files", roles)
     encode = add("preprocess", _preprocess, "encode CSV files as LIBSVM examples", roles)

@@ -125,7 +125,9 @@ class FeatureEncoder(Model):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encode(dataset, keep=dataset.columns)
+        # A target that is already called label is replaced by its number.
+        keep = [name for name in dataset.columns if not name == self.target == "label"]
+        return self.encode(dataset, keep)
 
     def layout(self, positions: DataFrame | None = None) -> DataFrame:
         """What each slot means: ``slot, block, column_name, label, slot_name``.
@@ -156,7 +158,8 @@ class FeatureEncoder(Model):
         """How many rows have a value in each used ``slot``. Unseen labels count nowhere."""
         order, values = self.numeric.values(table)
         labels = F.expr(f"{self.indexer.labels(table)} AS _labels")
-        rows = self.indexer.look_up(rows_of(table).select(labels, values.alias("_values")), False)
+        packed = rows_of(table).select(labels, values.alias("_values"))
+        rows = self.indexer.look_up(packed, strict=False)
         first_slot = {name: slots.start for name, slots in self.slot_ranges()}
         starts = constant(self.indexer.first_slots + [first_slot[n] for n in order], "array<int>")
         is_index = f"position < {len(self.indexer.columns)}"

@@ -44,6 +44,7 @@ class LabelIndexer:
     * the rest are joined by shuffle, with the rows of frequent labels spread over many tasks.
 
     Args:
+        vocabulary: One row per column and label.
         columns: The columns to index, in slot order.
         listed_only: Skip columns that the vocabulary does not mention. Otherwise every label of
             such a column is unseen.

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant, quoted
 from broadsheet.operators.reshape import explode_cells, for_every_column, melt, with_column_names
-from broadsheet.sources.tables import input_bytes
+from broadsheet.sources.tables import is_large
 from broadsheet.sources.workspace import materialize
 from broadsheet.table import Table, pack, rows_of
 
 DISTINCT_CAP = 100
 CATEGORY_LIMIT = 10
 
-PROBE_ABOVE_BYTES = 2**30
 _PROBE_CELLS = 4_000_000
 
 
@@ -90,20 +89,14 @@ def _proven_at_cap(table: Table, columns: Sequence[str], cap: int) -> set[str]:
     return {name for name, seen in zip(columns, by_column) if len(np.unique(seen)) >= cap}
 
 
-def capped_distinct(
-    table: Table,
-    columns: Sequence[str],
-    cap: int = DISTINCT_CAP,
-    probe_above_bytes: int = PROBE_ABOVE_BYTES,
-) -> DataFrame:
+def capped_distinct(table: Table, columns: Sequence[str], cap: int = DISTINCT_CAP) -> DataFrame:
     """Each column's exact number of distinct values, where ``cap`` means that many or more.
 
     The shuffle carries each task's distinct values, so only columns with very many are costly,
     and those are the ones whose answer is obvious. On a large input they are settled by a glance
     at the first rows and then never scanned. All other columns are counted over every row.
     """
-    large = input_bytes(rows_of(table)) > probe_above_bytes
-    settled = _proven_at_cap(table, columns, cap) if large else set()
+    settled = _proven_at_cap(table, columns, cap) if is_large(rows_of(table)) else set()
     unsettled = [name for name in columns if name not in settled]
     sizes = (
         melt(table, unsettled)

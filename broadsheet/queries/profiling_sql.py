@@ -1,6 +1,7 @@
 """The results of the queries in ``profiling``, stated in DuckDB SQL."""
 
 from broadsheet.queries import lead_tables_sql as sql
+from broadsheet.queries.cleaning_sql import TEXT_COLUMN_AUDIT
 
 _PROFILED_CELLS = f"""(
     FROM {sql.LEAD_CELLS} JOIN {sql.schema("leads")} USING (column_name)
@@ -33,6 +34,17 @@ FROM (
 WHERE column_name ^@ 'var_' GROUP BY column_name, data_type
 """
 
+SUGGEST_COLUMN_ROLES = f"""
+SELECT column_name, CASE
+    WHEN n_distinct = 1 THEN 'drop'
+    WHEN n_date > n_number + n_other THEN 'date'
+    WHEN n_distinct BETWEEN 2 AND 9 THEN 'category'
+    WHEN n_number > n_date + n_other THEN 'number'
+END AS column_role
+FROM ({CAPPED_DISTINCT}) JOIN ({TEXT_COLUMN_AUDIT}) USING (column_name)
+WHERE column_role IS NOT NULL
+"""
+
 CARDINALITY_CLASS = f"""
 SELECT column_name, least(count(DISTINCT [label]) FILTER (id IS NOT NULL), 100) AS n_distinct,
     {sql.kind("n_distinct")} AS kind

@@ -45,6 +45,22 @@ def parse_libsvm(lines: DataFrame, binary: bool = True) -> DataFrame:
     )
 
 
+def read_pairs(spark: SparkSession, path: str, binary: bool = True) -> tuple[DataFrame, int]:
+    """The well-formed lines as ``line_id, label, indexes, values``, and their highest index.
+
+    They are materialized, so the text is parsed once and ``line_id`` is stable from here on.
+    """
+    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary).where("status = 'ok'")
+    examples = materialize(parsed.select("line_id", "label", "indexes", "values"))
+    return examples, examples.selectExpr("coalesce(max(array_max(indexes)), 0)").first()[0]
+
+
+def pair_cells(examples: DataFrame) -> DataFrame:
+    """One row of ``label, slot, value`` per non-zero pair of what ``read_pairs`` returned."""
+    pairs = examples.selectExpr("label", "inline(arrays_zip(indexes, values)) AS (index, value)")
+    return pairs.where("value != 0").selectExpr("label", "index - 1 AS slot", "value")
+
+
 def read_libsvm(
     spark: SparkSession,
     path: str,
@@ -55,12 +71,9 @@ def read_libsvm(
 ) -> DataFrame:
     """The well-formed examples as ``line_id``, label and a sparse vector; other lines are left out.
 
-    All vectors have the given ``width``, by default the highest index in any example. The parsed
-    lines are materialized, so the text is read once and ``line_id`` is stable from here on.
+    All vectors have the given ``width``, by default the highest index in any example.
     """
-    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary).where("status = 'ok'")
-    examples = materialize(parsed.select("line_id", "label", "indexes", "values"))
-    highest = examples.selectExpr("coalesce(max(array_max(indexes)), 0)").first()[0]
+    examples, highest = read_pairs(spark, path, binary)
     if width is None:
         width = highest
     elif width < highest:

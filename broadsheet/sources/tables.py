@@ -8,6 +8,7 @@ from broadsheet.functions.sql import constant, quoted
 
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_TASK_BYTES = 128 * 2**10
+LARGE_INPUT_BYTES = 2**30
 
 
 def is_parquet(path: str) -> bool:
@@ -21,6 +22,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def is_large(frame: DataFrame) -> bool:
+    """Whether an extra job that looks at the first rows is cheap next to a full scan."""
+    return input_bytes(frame) > LARGE_INPUT_BYTES
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Use every core on a table that has too few Parquet row groups to keep them busy.
 

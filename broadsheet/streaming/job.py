@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from broadsheet.sources.files import is_file
+from broadsheet.sources.journal import Journal
 
 MAX_BATCH_BYTES = 4 * 2**30
 
+# Salting doubles the state, which pays only once a task is a small part of the whole.
+PARTITIONS_PER_SALT = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,25 +42,34 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
-def first_deliveries(stream: DataFrame, message_id: Sequence[str]) -> DataFrame:
+def first_deliveries(stream: DataFrame, message_id: str, salts: int = 1) -> DataFrame:
     """Each message once, however late it is delivered again.
 
     There is no watermark, because one would drop late messages. The state holds only the ids.
+    Streaming deduplication does not reduce rows before its shuffle, so a flood of copies of one
+    message would meet in one task. Several ``salts`` first thin it out in that many.
     """
-    return stream.dropDuplicates(list(message_id))
+    if salts > 1:
+        salted = stream.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        stream = salted.dropDuplicates([message_id, "_salt"]).drop("_salt")
+    return stream.dropDuplicates([message_id])
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Each partition opens a store of its own, so a single machine defaults to one per core."""
+    if spark.conf.get(_PARTITIONS, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for the queries started here.
 
-    State goes to RocksDB, as the ids of all past messages do not fit on the heap. Each shuffle
-    partition opens a store of its own, so a single machine gets one per core instead of 200.
+    State goes to RocksDB, as the ids of all past messages do not fit on the heap.
     """
-    defaults = dict(_STATE_STORE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
+        defaults = {**_STATE_STORE_DEFAULTS, _PARTITIONS: str(_state_partitions(spark))}
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, defaults[name])
@@ -67,7 +81,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and tables all live under one ``root`` folder.
+    """A streaming job whose checkpoint, journal and tables all live under one ``root`` folder.
 
     Starting a job again on the same root resumes it. A batch that is replayed after a failure has
     no second effect, so no message is lost or repeated.
@@ -75,11 +89,11 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.journal = Journal(spark, root)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the options of ``DataStreamWriter.trigger`` if given."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
+        writer = self._writer(stream).option("checkpointLocation", self.journal.path("checkpoint"))
         with _state_settings(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -95,3 +109,13 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
+
+    def _pinned(self, name: str, value):
+        """The value that a setting had at the first start, which a restart must not change."""
+        if name not in self.journal.state:
+            self.journal.record(**{name: value})
+        return self.journal.state[name]
+
+    def _first_deliveries(self, stream: DataFrame, message_id: str) -> DataFrame:
+        salts = self._pinned("salts", _state_partitions(self.spark) // PARTITIONS_PER_SALT)
+        return first_deliveries(stream, message_id, salts)

@@ -12,11 +12,10 @@ from broadsheet.operators.profiling import DISTINCT_CAP, cardinality_class, valu
 from broadsheet.operators.reshape import melt, with_column_names
 from broadsheet.operators.vocabulary import only_columns
 from broadsheet.sources.files import unique_name
-from broadsheet.sources.journal import Journal
 from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import materialize
 from broadsheet.stores.keyed import KeyedTable
-from broadsheet.streaming.job import StreamJob, first_deliveries
+from broadsheet.streaming.job import StreamJob
 
 
 class ProfileStream(StreamJob):
@@ -33,10 +32,9 @@ class ProfileStream(StreamJob):
         super().__init__(spark, root)
         self.columns = list(columns)
         self.cap = cap
-        self._journal = Journal(spark, self.root)
 
     def result(self) -> DataFrame:
-        if not self._journal.state:
+        if not self.journal.state:
             return self._profile({})
         return self.spark.read.parquet(self._stored("profile"))
 
@@ -44,7 +42,7 @@ class ProfileStream(StreamJob):
         return stream.selectExpr(*map(quoted, self.columns)).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, _batch_id: int) -> None:
-        known = self._journal.state.get("n_distinct", {})
+        known = self.journal.state.get("n_distinct", {})
         watched = [name for name in self.columns if known.get(name, 0) < self.cap]
         cells = with_column_names(melt(batch, watched), watched)
         if known:
@@ -57,9 +55,9 @@ class ProfileStream(StreamJob):
             return
         folder = unique_name("profile")
         under_cap = [name for name, count in n_distinct.items() if count < self.cap]
-        only_columns(values, under_cap).write.parquet(self._journal.path(f"{folder}/values"))
-        self._profile(n_distinct).write.parquet(self._journal.path(f"{folder}/profile"))
-        self._journal.record(folder=folder, n_distinct=n_distinct)
+        only_columns(values, under_cap).write.parquet(self.journal.path(f"{folder}/values"))
+        self._profile(n_distinct).write.parquet(self.journal.path(f"{folder}/profile"))
+        self.journal.record(folder=folder, n_distinct=n_distinct)
 
     def _profile(self, n_distinct: dict[str, int]) -> DataFrame:
         rows = ({"column_name": name, "n_distinct": n} for name, n in n_distinct.items())
@@ -68,7 +66,7 @@ class ProfileStream(StreamJob):
         )
 
     def _stored(self, table: str) -> str:
-        return self._journal.path(f"{self._journal.state['folder']}/{table}")
+        return self.journal.path(f"{self.journal.state['folder']}/{table}")
 
 
 class _AggregateStream(StreamJob):
@@ -76,7 +74,7 @@ class _AggregateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, groups: Sequence[str]):
         super().__init__(spark, root)
-        self._table = KeyedTable(spark, f"{self.root}/table", groups, ["_batch"])
+        self._table = KeyedTable(spark, self.journal.path("table"), groups, ["_batch"])
 
     def result(self) -> DataFrame:
         return self._table.read().drop("_batch")
@@ -111,7 +109,7 @@ class DailyCountStream(_AggregateStream):
             *map(quoted, [self.message_id, *self.columns]),
             f"date({quoted(self.sent_at)}) AS sent_day",
         )
-        messages = first_deliveries(dated, [self.message_id])
+        messages = self._first_deliveries(dated, self.message_id)
         return self._upserting(value_counts(messages, self.columns, by=["sent_day"]))
 
 
@@ -142,7 +140,7 @@ class UnseenLabelStream(_AggregateStream):
             .where("size(unseen) > 0")
         )
         findings = (
-            first_deliveries(flagged, [self.message_id])
+            self._first_deliveries(flagged, self.message_id)
             .selectExpr(sent_at, "inline(unseen)")
             .groupBy("column_name", "label")
             .agg(

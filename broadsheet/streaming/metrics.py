@@ -14,7 +14,7 @@ from broadsheet.sources.files import unique_name
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.workspace import materialize
 from broadsheet.stores.keyed import KeyedTable
-from broadsheet.streaming.job import StreamJob, first_deliveries
+from broadsheet.streaming.job import StreamJob
 
 
 class DailyAucStream(StreamJob):
@@ -39,7 +39,7 @@ class DailyAucStream(StreamJob):
         self.label = label
         self.score_id = score_id
         self.scored_at = scored_at
-        self._table = KeyedTable(spark, f"{self.root}/table", self.groups, ["_batch"])
+        self._table = KeyedTable(spark, self.journal.path("table"), self.groups, ["_batch"])
 
     def result(self) -> DataFrame:
         return self._table.read().drop("_batch")
@@ -51,7 +51,7 @@ class DailyAucStream(StreamJob):
         needed = dated.selectExpr(
             *map(quoted, [self.score_id, *self.groups, self.label]), "probability"
         )
-        return first_deliveries(needed, [self.score_id]).writeStream.foreachBatch(self._revise)
+        return self._first_deliveries(needed, self.score_id).writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         journal = self._table.journal

@@ -13,9 +13,8 @@ from broadsheet.operators.ordering import latest_rows
 from broadsheet.plans.scoring import Scorer
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.files import unique_name
-from broadsheet.sources.journal import Journal
 from broadsheet.stores.keyed import KeyedTable
-from broadsheet.streaming.job import StreamJob, first_deliveries
+from broadsheet.streaming.job import StreamJob
 
 
 class CleanUpsertStream(StreamJob):
@@ -34,7 +33,7 @@ class CleanUpsertStream(StreamJob):
     ):
         super().__init__(spark, root)
         self.roles = roles
-        self._table = KeyedTable(spark, f"{self.root}/table", key, order)
+        self._table = KeyedTable(spark, self.journal.path("table"), key, order)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -59,7 +58,6 @@ class _AppendStream(StreamJob):
         super().__init__(spark, root)
         self.message_id = message_id
         self.keep = [message_id, *keep]
-        self._journal = Journal(spark, self.root)
 
     def quarantine(self) -> DataFrame:
         """One row per quarantined message and unseen ``column_name`` and ``label``."""
@@ -67,14 +65,13 @@ class _AppendStream(StreamJob):
         return rejects.selectExpr(*map(quoted, self.keep), "inline(unseen)")
 
     def _read(self) -> DataFrame:
-        schema = StructType.fromJson(self._journal.state["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/table")
+        schema = StructType.fromJson(self.journal.state["schema"])
+        return self.spark.read.schema(schema).parquet(self.journal.path("table"))
 
     def _appending(self, rows: DataFrame) -> DataStreamWriter:
-        if "schema" not in self._journal.state:
-            self._journal.record(schema=rows.schema.jsonValue())
+        self._pinned("schema", rows.schema.jsonValue())
         writer = rows.writeStream.format("parquet").partitionBy("status")
-        return writer.option("path", f"{self.root}/table")
+        return writer.option("path", self.journal.path("table"))
 
 
 class FeatureStream(_AppendStream):
@@ -100,14 +97,14 @@ class FeatureStream(_AppendStream):
         return encoded.selectExpr(*map(quoted, self.keep), "features")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        if "encoder" in self._journal.state:
-            saved = self._journal.path(self._journal.state["encoder"])
+        if "encoder" in self.journal.state:
+            saved = self.journal.path(self.journal.state["encoder"])
             self.encoder = FeatureEncoder.load(self.spark, saved)
         else:
             folder = unique_name("encoder")
-            self.encoder.save(self._journal.path(folder))
-            self._journal.record(encoder=folder)
-        messages = first_deliveries(stream, [self.message_id])
+            self.encoder.save(self.journal.path(folder))
+            self.journal.record(encoder=folder)
+        messages = self._first_deliveries(stream, self.message_id)
         rows = self.encoder.encode(messages, self.keep, strict=False).selectExpr(
             *map(quoted, self.keep),
             "IF(size(unseen) = 0, features, NULL) AS features",
@@ -133,7 +130,7 @@ class ScoreStream(_AppendStream):
         keep: Sequence[str] = (),
     ):
         super().__init__(spark, root, message_id, keep)
-        self.scorer_path = self._journal.state.get("scorer", scorer_path)
+        self.scorer_path = self.journal.state.get("scorer", scorer_path)
 
     def result(self) -> DataFrame:
         return self._read().selectExpr(
@@ -142,6 +139,6 @@ class ScoreStream(_AppendStream):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scorer = Scorer.load(self.spark, self.scorer_path)
-        if "scorer" not in self._journal.state:
-            self._journal.record(scorer=self.scorer_path)
-        return self._appending(scorer.score(first_deliveries(stream, [self.message_id]), self.keep))
+        self._pinned("scorer", self.scorer_path)
+        messages = self._first_deliveries(stream, self.message_id)
+        return self._appending(scorer.score(messages, self.keep))

@@ -60,6 +60,13 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def small_and_large(request, monkeypatch):
+    """Run a test again with the shortcuts that only large inputs take."""
+    if request.param == "large":
+        monkeypatch.setattr("broadsheet.sources.tables.LARGE_INPUT_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -50,6 +50,16 @@ def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
     ]
 
 
+def test_one_late_field_widens_its_column(spark, tmp_path, small_and_large):
+    usual = ["1", "1", "1", "3000000000", "1.5", "", "", '"a,b"', "1"]
+    late = ["2147483648", "1.5", "-", "9" * 19, "1e999", "7", '""', "2", '"+4"']
+    lines = ["a,b,c,d,e,f,g,h,i", *[",".join(usual)] * 3000]
+    lines += [",".join([*usual[:i], field, *usual[i + 1 :]]) for i, field in enumerate(late)]
+    types = CsvExtract(spark, write_files(tmp_path, {"a.csv": lines})).types
+    expected = "bigint double string double string int string string int"
+    assert list(types.values()) == expected.split()
+
+
 def test_given_types_are_used_without_inference(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": ["code,n", "01,2"]})
     assert rows(read_csv(spark, path, {"n": "double", "code": "string"})) == [("01", 2.0)]

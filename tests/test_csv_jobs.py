@@ -125,3 +125,17 @@ def test_the_jobs_hand_over_through_files_on_the_command_line(spark, inputs, tmp
     encoded = run("preprocess", inputs[0], "svm", *options)
     trained = run("train", encoded["examples"], "model", "--perceptron")
     assert trained["n_train"] + trained["n_test"] == len(EXAMPLES)
+
+
+def test_drafted_roles_can_be_used_as_they_are(spark, tmp_path):
+    records = [f"x,{i % 3}a,{i or 'NA'},{i}MAR12:00:00:00,note {i},{i % 2}" for i in range(20)]
+    path = write_files(tmp_path / "csv", {"a.csv": ["same,code,amount,day,note,target", *records]})
+    cli.main(["roles", path, f"{tmp_path}/roles"])
+    assert rows(spark.read.csv(f"{tmp_path}/roles", header=True)) == [
+        ("amount", "number"),
+        ("code", "category"),
+        ("day", "date"),
+        ("same", "drop"),
+    ]
+    cli.main(["vocabulary", path, f"{tmp_path}/labels", "--roles", f"{tmp_path}/roles"])
+    assert written_lines(tmp_path / "labels") == ['code, "2a,0a,1a"']

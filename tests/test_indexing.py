@@ -9,6 +9,7 @@ from broadsheet.operators.indexing import (
     index_by_vocabulary,
     one_hot,
 )
+from broadsheet.operators.reshape import vector_cells
 from broadsheet.operators.vocabulary import build_vocabulary
 from broadsheet.sources.workspace import materialize
 from tests.support import rows
@@ -83,3 +84,10 @@ def test_one_hot_names_its_slots_and_refuses_constant_columns(frame):
     encoded, refused = one_hot(table, indexer, drop_last=False)
     assert refused == []
     assert list(encoded.where("x = 'z'").first().x_vec.toArray()) == [0, 0, 1]
+
+
+def test_one_hot_of_a_column_with_thousands_of_labels(spark):
+    table = spark.range(3000).selectExpr("id", "lpad(id, 4, '0') AS code")
+    encoded, _ = one_hot(table, LabelIndexer.fit(table, ["code"]))
+    assert encoded.schema["code_vec"].metadata == {"ml_attr": {"num_attrs": 2999}}
+    assert rows(vector_cells(encoded, ["id"], "code_vec")) == [(i, i, 1) for i in range(2999)]

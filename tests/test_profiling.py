@@ -24,12 +24,11 @@ def test_the_two_zeros_are_one_value_and_so_are_all_nans(frame):
     assert rows(capped_distinct(table, ["x"])) == [("x", 3)]
 
 
-@pytest.mark.parametrize("probe_above_bytes", [0, 2**40])
-def test_capped_counts_are_exact_with_or_without_the_probe(spark, probe_above_bytes):
+def test_capped_counts_are_exact_even_if_the_first_rows_mislead(spark, small_and_large):
     table = spark.range(30_000).selectExpr(
         "id AS unique", "id % 99 AS below", "id % 100 AS at", "greatest(id, 29500) AS varies_late"
     )
-    profile = capped_distinct(table, table.columns, probe_above_bytes=probe_above_bytes)
+    profile = capped_distinct(table, table.columns)
     assert dict(rows(profile)) == {"unique": 100, "below": 99, "at": 100, "varies_late": 100}
 
 

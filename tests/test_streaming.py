@@ -60,8 +60,12 @@ def test_profile(spark, run_with_restart, messages):
     assert rows(job.result()) == rows(cardinality_class(capped_distinct(messages, columns, cap=22)))
 
 
-def test_daily_counts(spark, run_with_restart, awkward):
+def test_daily_counts_with_copies_thinned_out_as_on_a_large_cluster(
+    spark, run_with_restart, awkward, monkeypatch
+):
+    monkeypatch.setattr("broadsheet.streaming.job.PARTITIONS_PER_SALT", 2)
     job = run_with_restart(lambda root: DailyCountStream(spark, root, CATEGORIES))
+    assert job.journal.state["salts"] == 4
     assert_same_rows(job.result().toArrow(), run_sql(streams_sql.STREAM_VALUE_COUNTS, awkward))
 
 
