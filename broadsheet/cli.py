@@ -1,4 +1,4 @@
-"""Run the batch jobs from a shell or with ``spark-submit``."""
+"""Run the batch jobs from a shell or with spark-submit."""
 
 import argparse
 import json

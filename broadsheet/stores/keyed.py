@@ -37,8 +37,8 @@ class KeyedTable:
     """Keeps, for each ``key``, the row with the highest ``order`` that any load has brought.
 
     The outcome does not depend on the order of the loads, and repeating one changes nothing. A
-    load writes only its winning rows, after reading just the key and order of the stored ones.
-    Readers see those changes laid over the base table until they are large enough to fold in.
+    load never rewrites the table. Readers see the changes laid over a base table, until they are
+    large enough to be worth folding in.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str]):
@@ -66,17 +66,34 @@ class KeyedTable:
         if not state.get("changes"):
             return base
         changed = self._changed()
+        if state.get("may_hold_losers"):
+            changed = self._winners(changed, base)
         return self._match(base, changed, "left_anti").union(changed)
 
     def upsert(self, load: DataFrame, unique: bool = False) -> None:
         """Merge a load. Columns that it lacks keep their stored value, or are null for a new key.
 
-        If the load is known to be ``unique`` by key, that saves shuffling it.
+        Only the winning rows are written, which takes a scan of the stored keys. If the load is
+        known to be ``unique`` by key, that saves shuffling it.
         """
         change = self.stage(load, unique)
         if change:
             self.commit(change)
 
+    def upsert_lazily(self, load: DataFrame, **alongside) -> None:
+        """Merge a load of whole rows, unique by key, without looking at the stored ones.
+
+        Readers settle which rows win, so the cost does not grow with the table. That suits the
+        many small batches of a stream. Any other state given is published in the same step.
+        """
+        self.declare(load.schema)
+        folder = self._write(load)
+        if self.is_loaded:
+            changes = [*self.journal.state["changes"], folder]
+            self._publish(changes=changes, may_hold_losers=True, **alongside)
+        else:
+            self._publish(base=folder, changes=[], **alongside)
+
     def stage(self, load: DataFrame, unique: bool = False) -> Change | None:
         """Write the winning rows of a load without publishing them; None if there are none."""
         incoming = load if unique else latest_rows(load, self.key, self.order)
@@ -95,7 +112,10 @@ class KeyedTable:
 
     def commit(self, change: Change, **alongside) -> None:
         """Publish a staged change, together with any other state that must change with it."""
-        self.journal.record(**change.state, **alongside)
+        self._publish(**change.state, **alongside)
+
+    def _publish(self, **state) -> None:
+        self.journal.record(**state)
         if len(self.journal.state["changes"]) > MAX_CHANGE_FOLDERS:
             self._compact()
 
@@ -105,7 +125,7 @@ class KeyedTable:
         if input_bytes(changed) < REWRITE_AT_SHARE * input_bytes(base):
             self.journal.record(changes=[self._write(changed)])
         else:
-            self.journal.record(base=self._write(self.read()), changes=[])
+            self.journal.record(base=self._write(self.read()), changes=[], may_hold_losers=False)
 
     def _changed(self) -> DataFrame:
         folders = self.journal.state["changes"]

@@ -83,7 +83,7 @@ class _AggregateStream(StreamJob):
         self._table.declare(aggregate.selectExpr("*", "0L AS _batch").schema)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert(changed.selectExpr("*", f"{batch_id}L AS _batch"), unique=True)
+            self._table.upsert_lazily(changed.selectExpr("*", f"{batch_id}L AS _batch"))
 
         return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
 

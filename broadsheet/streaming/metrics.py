@@ -69,11 +69,8 @@ class DailyAucStream(StreamJob):
         metrics = histogram_auc(histogram, self.groups).selectExpr(
             "* EXCEPT (n_distinct)", f"{batch_id}L AS _batch"
         )
-        self._table.commit(
-            self._table.stage(metrics, unique=True),
-            batch=batch_id,
-            histograms={**journal.state.get("histograms", {}), **dict.fromkeys(days, folder)},
-        )
+        histograms = {**journal.state.get("histograms", {}), **dict.fromkeys(days, folder)}
+        self._table.upsert_lazily(metrics, batch=batch_id, histograms=histograms)
 
     def _with_earlier_scores(self, arrived: DataFrame, days: Sequence[str]) -> DataFrame:
         journal = self._table.journal

@@ -44,7 +44,7 @@ class CleanUpsertStream(StreamJob):
 
     def _upsert(self, batch: DataFrame, _batch_id: int) -> None:
         current = latest_rows(batch, self._table.key, self._table.order)
-        self._table.upsert(clean(current, self.roles), unique=True)
+        self._table.upsert_lazily(clean(current, self.roles))
 
 
 class _AppendStream(StreamJob):

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from broadsheet.operators.ordering import latest_rows
 from broadsheet.sources.journal import Journal
 from broadsheet.stores import keyed
 from broadsheet.stores.keyed import KeyedTable
@@ -40,15 +41,20 @@ def test_a_journal_keeps_its_state_and_refuses_a_writer_that_fell_behind(spark,
     assert Journal(spark, str(tmp_path)).state == {"a": 1, "b": 2}
 
 
+@pytest.mark.parametrize("lazily", [False, True])
 @pytest.mark.parametrize("rewrite_at_share", [0, 100])
 def test_loads_in_any_order_leave_the_newest_rows_through_compactions(
-    spark, frame, tmp_path, monkeypatch, rewrite_at_share
+    spark, frame, tmp_path, monkeypatch, rewrite_at_share, lazily
 ):
     monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
     monkeypatch.setattr(keyed, "REWRITE_AT_SHARE", rewrite_at_share)
     loads, current = random_loads(5)
     for load in loads:
-        open_table(spark, tmp_path).upsert(frame(load, SCHEMA))
+        table = open_table(spark, tmp_path)
+        if lazily:
+            table.upsert_lazily(latest_rows(frame(load, SCHEMA), table.key, table.order))
+        else:
+            table.upsert(frame(load, SCHEMA))
     table = open_table(spark, tmp_path)
     assert rows(table.read()) == current
     assert len(table.journal.state["changes"]) <= 2
