@@ -96,14 +96,14 @@ def norm_shares(table: Table, block: NumericBlock, dominance: float = 0.75) -> D
     the rows in which the share exceeds ``dominance``.
     """
     order, values = block.values(table)
-    sum_of_squares = "aggregate(values, 0D, (total, x) -> total + x * x)"
+    sum_of_squares = "aggregate(values, 0D, (total, x) -> total + coalesce(x * x, 0D))"
     summary = (
         rows_of(table)
         .select(values.alias("raw"))
         .selectExpr(f"{safe_to_square('raw')} AS values")
         .selectExpr("values", f"{sum_of_squares} AS total")
         .transform(explode_cells, "values", "value")
-        .selectExpr("position", "IF(total > 0, value * value / total, NULL) AS share")
+        .selectExpr("position", "IF(total > 0, coalesce(value * value, 0D) / total, NULL) AS share")
         .groupBy("position")
         .agg(
             F.expr("avg(share) AS mean_share"),

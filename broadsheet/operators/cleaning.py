@@ -1,5 +1,6 @@
 """Repairs that turn a raw table into one whose numeric columns are all usable numbers."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from broadsheet.functions.dates import (
     parse_date,
 )
 from broadsheet.functions.numbers import finite, parse_number
-from broadsheet.functions.sql import array_of, quoted
+from broadsheet.functions.sql import quoted
 from broadsheet.operators.reshape import melt, with_column_names
 from broadsheet.roles import ColumnRoles
 from broadsheet.table import (
@@ -27,6 +28,7 @@ from broadsheet.table import (
     require_columns,
 )
 
+_DATE_TEXT = "date text"
 _FLOATING = ("float", "double")
 
 
@@ -59,37 +61,36 @@ def select_by_type(
 
 
 def number_array(
-    table: Table, columns: Sequence[str], dates: Collection[str] = (), unreadable: str = "NULL"
+    table: Table, columns: Sequence[str], dates: Collection[str] = ()
 ) -> tuple[list[str], Column]:
     """The columns as one array of doubles, and their order in it.
 
-    They are grouped by how they are read, so that a parser appears in the plan once. Those among
-    ``dates`` count as months. In the others, anything that is not a finite number is replaced by
-    the SQL value ``unreadable``.
+    They are grouped by how they are read, so that each way appears in the plan once. Those among
+    ``dates`` count as months. In the others, anything that is not a finite number gives null.
     """
     require_columns(table, columns)
     types = column_types(table)
-    dated = [name for name in columns if name in dates]
-    texts = [name for name in columns if name not in dates and types[name] == "string"]
-    typed = [name for name in columns if name not in dates and types[name] != "string"]
+    groups = defaultdict(list)
+    for name in columns:
+        groups[_DATE_TEXT if name in dates else types[name]].append(name)
 
-    def from_text(text: str) -> str:
-        return f"coalesce({parse_number(text)}, {unreadable})"
+    def read(kind: str, names: Sequence[str]) -> Column:
+        if kind == _DATE_TEXT:
+            return date_numbers(pack(table, names))
+        if kind == "string":
+            return F.expr(pack_converted(table, names, parse_number))
+        if kind in _FLOATING:
+            return F.expr(f"transform({pack(table, names, 'double')}, x -> {finite('x')})")
+        return F.expr(pack(table, names, "double"))
 
-    def from_typed(name: str) -> str:
-        value = f"double({quoted(name)})"
-        return f"coalesce({finite(value) if types[name] in _FLOATING else value}, {unreadable})"
-
-    parts = [F.expr(pack_converted(table, texts, from_text))] if texts else []
-    if dated:
-        parts.append(date_numbers(pack(table, dated)))
-    parts.append(F.expr(array_of(map(from_typed, typed), "double")))
-    return texts + dated + typed, F.concat(*parts)
+    parts = [read(kind, names) for kind, names in groups.items()] or [read("int", [])]
+    return [name for names in groups.values() for name in names], F.concat(*parts)
 
 
 def target_number(table: Table, target: str) -> Column:
     """The target as a double, and 0 where it is unreadable."""
-    return number_array(table, [target], unreadable="0D")[1][0]
+    _, values = number_array(table, [target])
+    return F.coalesce(values[0], F.lit(0.0))
 
 
 def cast_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -34,16 +34,15 @@ class NumericBlock:
         return len(self.columns)
 
     def values(self, table: Table) -> tuple[list[str], Column]:
-        """The block before scaling, with unreadable values as 0; see ``number_array``."""
-        return number_array(table, self.columns, self.dates, unreadable="0D")
+        """The block before filling and scaling; see ``number_array``."""
+        return number_array(table, self.columns, self.dates)
 
     def scale(self, frame: DataFrame, order: Sequence[str], output: str) -> DataFrame:
         """Replace ``_values``, which are in the given order, by unit vectors in slot order."""
-        if list(order) != list(self.columns):
-            position = {name: i for i, name in enumerate(order)}
-            sources = constant([position[name] for name in self.columns], "array<int>")
-            arranged = f"transform(_values, (_, slot) -> _values[{sources}[slot]])"
-            frame = frame.withColumn("_values", F.expr(arranged))
+        position = {name: i for i, name in enumerate(order)}
+        sources = constant([position[name] for name in self.columns], "array<int>")
+        filled = f"transform(_values, (_, slot) -> coalesce(_values[{sources}[slot]], 0D))"
+        frame = frame.withColumn("_values", F.expr(filled))
         raw = array_to_vector(F.expr(safe_to_square("_values")))
         vectors = frame.select("*", raw.alias("_raw", metadata=width_metadata(self.width)))
         return normalize(vectors, "_raw", output).drop("_values", "_raw")

@@ -14,7 +14,7 @@ from broadsheet.functions.sql import constant, quoted
 from broadsheet.operators.reshape import explode_cells, for_every_column, melt, with_column_names
 from broadsheet.sources.tables import is_large
 from broadsheet.sources.workspace import materialize
-from broadsheet.table import Table, pack, rows_of
+from broadsheet.table import Table, column_types, pack, require_columns, rows_of
 
 DISTINCT_CAP = 100
 CATEGORY_LIMIT = 10
@@ -96,8 +96,10 @@ def capped_distinct(table: Table, columns: Sequence[str], cap: int = DISTINCT_CA
     and those are the ones whose answer is obvious. On a large input they are settled by a glance
     at the first rows and then never scanned. All other columns are counted over every row.
     """
+    require_columns(table, columns)
     settled = _proven_at_cap(table, columns, cap) if is_large(rows_of(table)) else set()
-    unsettled = [name for name in columns if name not in settled]
+    by_type = sorted(columns, key=column_types(table).get)
+    unsettled = [name for name in by_type if name not in settled]
     sizes = (
         melt(table, unsettled)
         .distinct()

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.sql import array_of, constant, quoted
+from broadsheet.functions.sql import constant
 from broadsheet.operators.reshape import explode_cells, for_every_column
 from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.libsvm import parse_libsvm, read_libsvm
 from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.workspace import materialize
-from broadsheet.table import column_types
+from broadsheet.table import column_types, columns_of_type, pack
 
 
 def csv_to_table(
@@ -26,13 +26,10 @@ def describe_columns(table: DataFrame) -> DataFrame:
     """What each column of a loaded table holds: its empty fields, and its range or longest text."""
     types = column_types(table)
     # Text is measured by its length, so one array of doubles carries every cell.
-    measures = array_of(
-        (
-            f"double(length({quoted(name)}))" if kind == "string" else f"double({quoted(name)})"
-            for name, kind in types.items()
-        ),
-        "double",
-    )
+    texts = columns_of_type(table, ["string"])
+    numbers = sorted(types.keys() - texts, key=lambda name: (types[name], name))
+    lengths = f"transform({pack(table, texts)}, text -> double(length(text)))"
+    measures = f"concat({lengths}, {pack(table, numbers, 'double')})"
     summary = (
         explode_cells(table.selectExpr(f"{measures} AS measures"), "measures", "measure")
         .groupBy("position")
@@ -47,7 +44,7 @@ def describe_columns(table: DataFrame) -> DataFrame:
     facts = {name: {"position": i, "data_type": types[name]} for i, name in enumerate(types)}
     facts_sql = constant(facts, "map<string, struct<position int, data_type string>>")
     return (
-        for_every_column(summary, list(types), zeros=["n_rows", "n_null", "n_zero"])
+        for_every_column(summary, texts + numbers, zeros=["n_rows", "n_null", "n_zero"])
         .selectExpr("*", f"{facts_sql}[column_name] AS facts")
         .selectExpr(
             "column_name",

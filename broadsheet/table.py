@@ -4,8 +4,9 @@ Operators pack the columns they need into one array and apply a single expressio
 elements. The plan then stays small however wide the table is, and one scan serves all columns.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +64,10 @@ def pack(table: Table, columns: Sequence[str], element_type: str = "string") ->
         return pack_converted(table, columns, cast.format)
     require_columns(table, columns)
     types = column_types(table)
-    return array_of((_cast(name, types[name], element_type) for name in columns), element_type)
+    runs = [_cast_run(names, kind, element_type) for kind, names in groupby(columns, types.get)]
+    if len(runs) > 1:
+        return f"concat({', '.join(runs)})"
+    return runs[0] if runs else array_of([], element_type)
 
 
 def pack_converted(table: Table, columns: Sequence[str], convert: Callable[[str], str]) -> str:
@@ -76,11 +80,11 @@ def pack_converted(table: Table, columns: Sequence[str], convert: Callable[[str]
     return f"transform({positions}, i -> {convert('get(fields, i)')})"
 
 
-def _cast(name: str, source_type: str, target_type: str) -> str:
-    value = quoted(name)
-    if source_type == target_type:
-        return value
+def _cast_run(names: Iterable[str], source_type: str, target_type: str) -> str:
+    """Neighbours of one type are cast as one array, which generates one loop for them all."""
+    values = map(quoted, names)
     if source_type in ("float", "double"):
         # Adding zero turns negative zero into zero, so the two do not differ as text.
-        value += f" + {source_type}(0)"
-    return f"CAST({value} AS {target_type})"
+        values = (f"{value} + {source_type}(0)" for value in values)
+    array = array_of(values, source_type)
+    return array if source_type == target_type else f"CAST({array} AS ARRAY<{target_type}>)"

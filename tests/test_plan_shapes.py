@@ -56,7 +56,7 @@ def test_csv_lines_become_vectors_in_one_pass_that_splits_each_line_once(spark,
     assert not re.findall(f"Exchange|{UNSCALABLE}", plan)
     assert (plan.count("FileScan"), plan.count("flatten(")) == (1, 1)
     # The parsed numbers are looked up in a column, not parsed again for every slot.
-    assert re.search(r"lambdafunction\(_values#\d+\[", plan)
+    assert re.search(r"lambdafunction\(coalesce\(_values#\d+\[", plan)
 
 
 def test_only_the_needed_columns_are_read(spark, awkward, plan_of):
