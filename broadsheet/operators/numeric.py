@@ -42,10 +42,13 @@ class NumericBlock:
         position = {name: i for i, name in enumerate(order)}
         sources = constant([position[name] for name in self.columns], "array<int>")
         filled = f"transform(_values, (_, slot) -> coalesce(_values[{sources}[slot]], 0D))"
-        frame = frame.withColumn("_values", F.expr(filled))
-        raw = array_to_vector(F.expr(safe_to_square("_values")))
-        vectors = frame.select("*", raw.alias("_raw", metadata=width_metadata(self.width)))
-        return normalize(vectors, "_raw", output).drop("_values", "_raw")
+        return (
+            frame.withColumn("_values", F.expr(filled))
+            .withColumn("_raw", array_to_vector(F.expr(safe_to_square("_values"))))
+            .transform(normalize, "_raw", output)
+            .drop("_values", "_raw")
+            .withMetadata(output, width_metadata(self.width))
+        )
 
 
 def encode_numerical(

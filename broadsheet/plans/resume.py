@@ -58,9 +58,10 @@ class ResumablePreprocess:
         files_per_batch: int = FILES_PER_BATCH,
     ) -> int:
         """Encode the unfinished files, or ``max_files`` of them, and return how many that was."""
+        self.journal.claim(input_path)
         run_number = self.journal.state.get("runs", 0) + 1
         extract = CsvExtract(self.spark, input_path, self.journal.state.get("header", header))
-        encoder = None if self.journal.state else self._fix_layout(extract, vocabulary_path, roles)
+        encoder = self._fix_layout(extract, vocabulary_path, roles) if run_number == 1 else None
         pending = materialize(extract.files.names().join(self.finished(), "file_name", "left_anti"))
         chosen = islice(_in_order(pending, files_per_batch), max_files)
         n_done = 0

@@ -5,6 +5,7 @@ from broadsheet.queries.lead_tables import DATES, NUMBERS, attributes
 
 _STORED_AS_NUMBERS = ["branch_id", *attributes(28, 41), "target"]
 
+# SQL cannot choose its columns from a table, so the two with role drop are named.
 DROP_COLUMNS = "SELECT * EXCLUDE (var_0027, var_0028) FROM leads"
 
 SELECT_BY_TYPE = f"SELECT lead_id, branch_id, {', '.join(attributes(29, 41))} FROM leads"

@@ -36,7 +36,8 @@ def read_stream(
         # The file source takes a folder or a glob, so a single file is written as a glob.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    # By default a file that arrives with a modification time over a week old would be ignored.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
@@ -110,12 +111,6 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
-    def _pinned(self, name: str, value):
-        """The value that a setting had at the first start, which a restart must not change."""
-        if name not in self.journal.state:
-            self.journal.record(**{name: value})
-        return self.journal.state[name]
-
     def _first_deliveries(self, stream: DataFrame, message_id: str) -> DataFrame:
-        salts = self._pinned("salts", _state_partitions(self.spark) // PARTITIONS_PER_SALT)
+        salts = self.journal.pin("salts", _state_partitions(self.spark) // PARTITIONS_PER_SALT)
         return first_deliveries(stream, message_id, salts)

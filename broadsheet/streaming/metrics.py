@@ -18,7 +18,7 @@ from broadsheet.streaming.job import StreamJob
 
 
 class DailyAucStream(StreamJob):
-    """Keeps the exact AUC of ``probability`` per group and ``scored_day``.
+    """Keeps the exact AUC of ``probability`` per group and day; every score needs its time.
 
     An exact AUC needs every distinct score of its day, which is too much for one entry of
     streaming state. So each day's score histogram is stored as Parquet, and the journal says in

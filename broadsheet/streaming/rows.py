@@ -69,7 +69,7 @@ class _AppendStream(StreamJob):
         return self.spark.read.schema(schema).parquet(self.journal.path("table"))
 
     def _appending(self, rows: DataFrame) -> DataStreamWriter:
-        self._pinned("schema", rows.schema.jsonValue())
+        self.journal.pin("schema", rows.schema.jsonValue())
         writer = rows.writeStream.format("parquet").partitionBy("status")
         return writer.option("path", self.journal.path("table"))
 
@@ -139,6 +139,6 @@ class ScoreStream(_AppendStream):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scorer = Scorer.load(self.spark, self.scorer_path)
-        self._pinned("scorer", self.scorer_path)
+        self.journal.pin("scorer", self.scorer_path)
         messages = self._first_deliveries(stream, self.message_id)
         return self._appending(scorer.score(messages, self.keep))

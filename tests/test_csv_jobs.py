@@ -106,6 +106,8 @@ def test_the_chain_resumes_after_its_last_finished_job(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(chain, "evaluate_tuned_forest", None)
     assert run().first() == report
+    with pytest.raises(ValueError, match="already holds"):
+        chain.csv_to_model(spark, f"{tmp_path}/other", f"{tmp_path}/out", ROLES)
     journal = Journal(spark, f"{tmp_path}/out")
     metrics = json.loads(Path(journal.path(journal.state["model"]), "metrics.json").read_text())
     assert metrics["setting"]["max_depth"] == 2

@@ -1,5 +1,7 @@
 """Each streaming job over several batches, with a restart and a replayed batch on the way."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,6 +44,8 @@ def run_with_restart(spark, awkward, tmp_path):
         for record in ("1", ".1.crc"):
             Path(root, "checkpoint", "commits", record).unlink()
         pq.write_table(deliveries.slice(2 * size), inbox / "2.parquet")
+        a_month_ago = time.time() - 30 * 86400
+        os.utime(inbox / "2.parquet", (a_month_ago, a_month_ago))
         job = make_job(str(root))
         job.catch_up(stream)
         return job
