@@ -4,6 +4,8 @@ Writing uses Spark's own source. Reading does not, because that reader stops at
 and cannot say which line an example came from.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,15 @@ from broadsheet.functions.vectors import sparse_vector, width_metadata
 from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.workspace import materialize
 
-_WELL_FORMED_PAIRS = rf"^[^ ]++(?: ++[0-9]{{1,6}}+:{DECIMAL})*+\z"
+logger = logging.getLogger(__name__)
+
+# A longer index is taken for corruption, unless the caller says that the vectors are that wide.
+INDEX_DIGITS = 6
 
 
-def parse_libsvm(lines: DataFrame, binary: bool = True) -> DataFrame:
+def parse_libsvm(
+    lines: DataFrame, binary: bool = True, index_digits: int = INDEX_DIGITS
+) -> DataFrame:
     """Add ``label``, ``indexes``, ``values`` and ``status`` to rows that have a ``line``.
 
     The status is the first that applies of ``skipped`` (blank or a ``#`` comment), ``bad_label``
@@ -24,7 +31,8 @@ def parse_libsvm(lines: DataFrame, binary: bool = True) -> DataFrame:
     """
     label = parse_number("substring_index(trim(line), ' ', 1)")
     good_label = "label IN (0, 1)" if binary else "label IS NOT NULL"
-    pairs = f"""CASE WHEN {good_label} AND trim(line) RLIKE r'{_WELL_FORMED_PAIRS}' THEN struct(
+    well_formed = rf"^[^ ]++(?: ++[0-9]{{1,{index_digits}}}+:{DECIMAL})*+\z"
+    pairs = f"""CASE WHEN {good_label} AND trim(line) RLIKE r'{well_formed}' THEN struct(
         CAST(regexp_extract_all(line, ' ([0-9]++):') AS ARRAY<INT>) AS indexes,
         CAST(regexp_extract_all(line, ':([^ ]++)') AS ARRAY<DOUBLE>) AS values
     ) END"""
@@ -45,14 +53,23 @@ def parse_libsvm(lines: DataFrame, binary: bool = True) -> DataFrame:
     )
 
 
-def read_pairs(spark: SparkSession, path: str, binary: bool = True) -> tuple[DataFrame, int]:
+def read_pairs(
+    spark: SparkSession, path: str, binary: bool = True, index_digits: int = INDEX_DIGITS
+) -> tuple[DataFrame, int]:
     """The well-formed lines as ``line_id, label, indexes, values``, and their highest index.
 
-    They are materialized, so the text is parsed once and ``line_id`` is stable from here on.
+    They are materialized, so the text is parsed once and ``line_id`` is stable from here on. The
+    number of malformed lines is logged.
     """
-    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary).where("status = 'ok'")
-    examples = materialize(parsed.select("line_id", "label", "indexes", "values"))
-    return examples, examples.selectExpr("coalesce(max(array_max(indexes)), 0)").first()[0]
+    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary, index_digits)
+    lines = materialize(parsed.where("status != 'skipped'").drop("file_name", "line"))
+    highest, n_malformed = lines.selectExpr(
+        "coalesce(max(array_max(indexes)) FILTER (WHERE status = 'ok'), 0)",
+        "count_if(status != 'ok')",
+    ).first()
+    if n_malformed:
+        logger.warning("%d malformed lines of %s are left out", n_malformed, path)
+    return lines.where("status = 'ok'").drop("status"), highest
 
 
 def pair_cells(examples: DataFrame) -> DataFrame:
@@ -73,7 +90,7 @@ def read_libsvm(
 
     All vectors have the given ``width``, by default the highest index in any example.
     """
-    examples, highest = read_pairs(spark, path, binary)
+    examples, highest = read_pairs(spark, path, binary, max(INDEX_DIGITS, len(str(width or 0))))
     if width is None:
         width = highest
     elif width < highest:

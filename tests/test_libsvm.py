@@ -23,7 +23,7 @@ def test_each_line_gets_the_first_status_that_applies(frame):
     assert rows(parsed.where("NOT status <=> expected")) == []
 
 
-def test_examples_share_the_highest_index_as_their_width(spark, tmp_path):
+def test_examples_share_the_highest_index_as_their_width(spark, tmp_path, caplog):
     path = write_files(tmp_path, {"a": ["1 1:0.5 3:0", "0 2:2", "0", "1 9:x"]})
     examples = read_libsvm(spark, path, "outcome", "vector").orderBy("line_id").collect()
     assert [(row.outcome, list(row.vector.toArray())) for row in examples] == [
@@ -31,11 +31,18 @@ def test_examples_share_the_highest_index_as_their_width(spark, tmp_path):
         (0, [0, 2, 0]),
         (0, [0, 0, 0]),
     ]
+    assert "1 malformed lines" in caplog.text
     assert read_libsvm(spark, path, width=7).first().features.size == 7
     with pytest.raises(ValueError, match="index 3"):
         read_libsvm(spark, path, width=2)
 
 
+def test_long_indexes_are_read_if_the_given_width_calls_for_them(spark, tmp_path):
+    path = write_files(tmp_path, {"a": ["1 12345678:2"]})
+    assert read_libsvm(spark, path).isEmpty()
+    assert list(read_libsvm(spark, path, width=20_000_000).first().features.indices) == [12345677]
+
+
 def test_written_values_read_back_exactly_with_either_reader(spark, frame, tmp_path):
     values = [1 / 3, 0.0, -5e-324, 1.7976931348623157e308]
     examples = finite_vectors(frame([(-7, values)], "y int, raw array<double>"), "raw")
