@@ -16,19 +16,24 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/{unique_name('.draft')}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a JSON file as ``write_bytes`` does."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file written by ``write_json``."""
     file_system, location = _locate(spark, path)

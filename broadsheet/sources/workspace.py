@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.sources.files import unique_name
+from broadsheet.sources.tables import write_table
 
 SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +33,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now and keep it in the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later reads prune columns, and joins know its size."""
+    return write_table(frame, new_folder(frame.sparkSession, purpose))
