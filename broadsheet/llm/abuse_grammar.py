@@ -110,11 +110,12 @@ def _negation(state: tuple[int, bool | None], symbol: str):
 
 
 def _reported_speech(state: tuple[bool, bool, bool, bool | None], symbol: str):
-    """Quotation marks cover the rest of their line, and "she said", but not "I said", its clause."""
+    """A quotation ends with its line at the latest. "She said", not "I said", covers a clause."""
     quoting, reporting, after_speaker, covered = state
     covered, weight = _discount(covered, quoting or reporting, symbol, REPORTED_WEIGHT)
     quoting = symbol != "line" and quoting != (symbol == "quote")
-    reporting = symbol not in CLAUSE_ENDS and (reporting or symbol == "report" and not after_speaker)
+    reports = symbol == "report" and not after_speaker
+    reporting = symbol not in CLAUSE_ENDS and (reporting or reports)
     return (quoting, reporting, symbol == "speaker", covered), symbol, weight
 
 
@@ -142,19 +143,21 @@ class Lexicon:
         insults = list(insults)
         self.stems = tuple(entry[:-1] for entry in insults if entry.endswith(ANY_ENDING))
         self.symbols = {entry: "insult" for entry in insults if not entry.endswith(ANY_ENDING)}
-        self.symbols |= {word: symbol for symbol, listed in words.items() for word in listed.split()}
+        for symbol, listed in words.items():
+            self.symbols |= dict.fromkeys(listed.split(), symbol)
         self.symbols["\n"] = "line"
 
     def symbol(self, token: str) -> str:
         """A listed word keeps its symbol even if it begins with an insulting stem."""
-        return self.symbols.get(token) or ("insult" if token[:-1].startswith(self.stems) else "word")
+        return self.symbols.get(token, "insult" if token[:-1].startswith(self.stems) else "word")
 
     def may_match(self, lowered: pa.Array) -> list[bool]:
         """Whether each text holds an insult or a target, without which no clause can match."""
         cues = [word for word, symbol in self.symbols.items() if symbol in ("insult", "target")]
         patterns = [rf"\Q{word}\E(?:[^a-z]|$)" for word in cues]
         patterns += [rf"\Q{stem}\E" for stem in self.stems]
-        return pc.match_substring_regex(lowered, f"(?:^|[^a-z])(?:{'|'.join(patterns)})").to_pylist()
+        any_cue = f"(?:^|[^a-z])(?:{'|'.join(patterns)})"
+        return pc.match_substring_regex(lowered, any_cue).to_pylist()
 
 
 def abusive_clauses(texts: pa.Array, lexicon: Lexicon) -> list[list[tuple[int, int, float]]]:

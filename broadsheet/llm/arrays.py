@@ -1,4 +1,4 @@
-"""Many short sequences held in one flat array, with ``bounds`` marking where each begins and ends."""
+"""Many short sequences held in one flat array, with ``bounds`` marking where each lies."""
 
 import numpy as np
 import pyarrow as pa

@@ -57,11 +57,11 @@ class Boosting:
     def _grow(
         self, bins: np.ndarray, moments: np.ndarray, edges: dict[int, np.ndarray], depth: int
     ) -> Split | float:
-        """A tree for the rows whose bins, residuals and curvatures are given, one row per column."""
+        """A tree for the examples whose bins, residuals and curvatures are the given columns."""
         residual, curvature = moments.sum(axis=1)
         best_fit, best = residual**2 / (curvature + self.l2) + 1e-6, None
         for feature in edges if depth else ():
-            sums = (np.bincount(bins[feature], weights, self.n_bins) for weights in (*moments, None))
+            sums = (np.bincount(bins[feature], amount, self.n_bins) for amount in (*moments, None))
             left, left_curvature, left_rows = map(np.cumsum, sums)
             fit = left**2 / (left_curvature + self.l2)
             fit += (residual - left) ** 2 / (curvature - left_curvature + self.l2)

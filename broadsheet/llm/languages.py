@@ -43,7 +43,7 @@ WIDTH = 2**SLOT_BITS + 1
 INTERCEPT = 0.1
 NGRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
-# Besides each whole text, a machine learns from excerpts of so many words, to cope with short texts.
+# Besides each whole text, a machine learns from excerpts of so many words, for short texts' sake.
 EXCERPT_WORDS = (2, 5, 12)
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -71,7 +71,7 @@ def ngram_vector(text: bytes) -> SparseVector:
 def fit_svm(
     vectors: Sequence[SparseVector], signs: Sequence[int], cost: float = 1.0, epochs: int = 20
 ) -> np.ndarray:
-    """The weights of a linear SVM with hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
+    """A linear SVM with hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     weights, duals = np.zeros(WIDTH, np.float32), [0.0] * len(vectors)
     random = np.random.default_rng(0)
     for _ in range(epochs):
@@ -130,7 +130,7 @@ def _sample(docs: DataFrame, lang: str, text: str, per_language: int, seed: int)
     sizes = known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang} holds more than {MAX_LANGUAGES} languages")
-    # Thinning by hash first leaves the window a few times per_language rows, however large the input.
+    # Thinning by hash first leaves the window about twice per_language rows at any input size.
     shares = ({"lang": name, "rate": 2 * per_language / n_rows} for name, n_rows in sizes)
     rates = literal_table(docs.sparkSession, shares, "lang string, rate double")
     return (

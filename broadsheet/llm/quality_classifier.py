@@ -40,7 +40,7 @@ class QualityClassifier:
         boosting: Boosting = Boosting(),
         seed: int = 0,
     ) -> "QualityClassifier":
-        """Learn from at most ``max_rows`` labelled documents, of which only statistics are collected.
+        """Learn from at most ``max_rows`` labelled documents, collecting only their statistics.
 
         Null and contradicting labels are ignored. Without any label, every score is a half.
         """

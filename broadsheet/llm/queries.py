@@ -68,7 +68,8 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityScorer:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in sequences of 4,096 tokens, with their ids and a checksum."""
-    pieces = pack_documents(docs.select("doc_id", "text"), tokenizer_file(PACKING_TOKENIZER), END_ID)
+    texts = docs.select("doc_id", "text")
+    pieces = pack_documents(texts, tokenizer_file(PACKING_TOKENIZER), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

@@ -9,9 +9,10 @@ WITH split AS (
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 windows AS (
-    SELECT doc_id, unnest(list_transform(range(1, len(words) - 3),
-           lambda i: {{'start': i, 'run': array_to_string(words[i:i + 4], ' ')}}), max_depth := 2)
-    FROM split),
+    SELECT doc_id, start, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later
+           || ' ' || lead(word, 3) OVER later || ' ' || lead(word, 4) OVER later AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    WINDOW later AS (PARTITION BY doc_id ORDER BY start) QUALIFY run IS NOT NULL),
 repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.arrays import as_lists, as_struct, bounds_of, flat_bytes, flat_values, ranges
+from broadsheet.llm.arrays import as_lists, as_struct, bounds_of, flat_bytes, flat_values
 from broadsheet.llm.batches import readable, with_fields
 from broadsheet.llm.words import Words
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from broadsheet.llm.arrays import as_struct, bounds_of, flat_bytes, flat_values, owners, segment_sums
+from broadsheet.llm.arrays import as_struct, flat_bytes, flat_values, owners, segment_sums
 from broadsheet.llm.batches import readable, with_fields
 from broadsheet.llm.words import Words
 
@@ -72,12 +72,12 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         name: words.total(segment_sums(np.isin(data, list(members)), byte_bounds, np.int32))
         for name, members in CHARACTER_CLASSES.items()
     }
-    doubled = bounds_of(words.codes[1:] == words.codes[:-1])
-    first, last = words.bounds[:-1], np.maximum(words.bounds[1:] - 1, words.bounds[:-1])
+    doubled = words.codes == np.roll(words.codes, 1)
+    doubled[words.bounds[:-1][words.counts > 0]] = False
     counts |= {
         "n_words": words.counts,
         "word_chars": words.total(lengths),
-        "n_doubled_words": doubled.take(last, mode="clip") - doubled.take(first, mode="clip"),
+        "n_doubled_words": segment_sums(doubled, words.bounds),
         "n_upper_words": words.total(np.asarray(pc.utf8_is_upper(words.distinct)) & (lengths > 1)),
         "n_short_words": words.total(lengths <= 3),
         "n_letterless_words": words.total(pc.match_substring_regex(words.distinct, r"^\PL+$")),

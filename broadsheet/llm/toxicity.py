@@ -66,7 +66,7 @@ def learn_insults(sample: DataFrame) -> list[str]:
     """Words and stems that explain the toxic rows of a bounded ``(id, label, text)`` sample.
 
     They are chosen greedily, each for what it explains beyond the earlier ones, less what it finds
-    in clean documents. So the harmless words of a toxic text are not learned along with its insults.
+    in clean documents. So the harmless words of a toxic text are not learned with its insults.
     """
     table = _shortlist_hits(sample)
     if not len(table):

@@ -48,7 +48,8 @@ def test_fingerprints_follow_the_definition(documents, unit, k, tuple_size):
 
 
 def likenesses(frame, original, variants, **options):
-    pairs = frame([(i, original, text) for i, text in enumerate(variants)], "i int, a string, b string")
+    given = [(i, original, text) for i, text in enumerate(variants)]
+    pairs = frame(given, "i int, a string, b string")
     both = order_minhash(order_minhash(pairs, "a", "a", **options), "b", "b", **options)
     return [value for _, value in rows(both.select("i", likeness("a", "b")))]
 

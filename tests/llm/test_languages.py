@@ -45,7 +45,8 @@ def test_machines_exist_only_between_families_and_between_relatives(frame):
 
 
 def test_texts_without_a_letter_are_undetermined(frame, documents):
-    known = frame([("en", "a text"), ("de", "123"), (None, "b"), ("fr", None)], "lang string, text string")
+    given = [("en", "a text"), ("de", "123"), (None, "b"), ("fr", None)]
+    known = frame(given, "lang string, text string")
     docs = documents([None, "", "12 ?! 🙂 ½", "語"])
     found = LanguageIdentifier.fit(known).identify(docs).drop("text")
     assert rows(found) == [(0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "en", 1)]

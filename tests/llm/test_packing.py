@@ -55,9 +55,9 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, mixed_corpus, tex
     assert sum(filled) > 0.99 * 4096 * len(filled)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
-    library = Tokenizer.from_file(queries.tokenizer_file(name))
+    library = Tokenizer.from_file(queries.tokenizer_file(f"{name}.json"))
     encoder, texts = TextEncoder(library.to_str()), ODD_TEXTS[1:-1]
     expected = [np.array(library.encode(text).ids, "<u4").tobytes() for text in texts]
     assert encoder.by_word == by_word

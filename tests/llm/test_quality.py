@@ -27,7 +27,7 @@ def test_rule_statistics_match_their_sql(spark, mixed_corpus):
     expected = run_sql(queries_sql.RULE_STATISTICS, mixed_corpus)
     assert_same_rows(result.select(expected.column_names), expected)
     # No label there marks a bad document, so the forest rejects none.
-    assert result["kept"].to_pylist() == [not failed for failed in result["base_failed"].to_pylist()]
+    assert (result["kept"].to_numpy() != result["base_failed"].to_numpy()).all()
 
 
 def test_the_other_statistics_count_what_they_say():
@@ -56,7 +56,7 @@ def test_statistics_do_not_depend_on_the_neighbouring_texts():
 
 
 def test_flat_trees_reach_the_leaves_that_recursion_reaches():
-    trees = [0.5, Split(0, 0.0, 1.0, Split(1, 1.0, Split(0, 1.0, 2.0, 4.0), 8.0)), Split(1, 0, 16, 32)]
+    trees = [0.5, Split(0, 0, 1, Split(1, 1, Split(0, 1, 2, 4), 8)), Split(1, 0, 16, 32)]
 
     def leaf(node, row):
         while isinstance(node, Split):

@@ -46,7 +46,7 @@ def test_sources_of_one_row_spread_over_the_shards(spark):
 
 def test_repeated_rows_get_their_own_slots_and_files_keep_the_order(frame, tmp_path):
     given = [(None, None), (None, None), (1, "a"), (1, "a"), (1, "b")] * 9
-    write_shards(assign_shards(frame(given, "doc_id long, source string"), 4), str(tmp_path / "out"))
+    write_shards(assign_shards(frame(given, "doc_id long, source string"), 4), f"{tmp_path}/out")
     for shard, size in enumerate([12, 11, 11, 11]):
         files = sorted(Path(tmp_path, f"out/shard={shard}").glob("part-*"))
         assert [s for f in files for s in pq.read_table(f)["slot"].to_pylist()] == list(range(size))

@@ -67,8 +67,8 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_toxic_text(frame):
     given = [(1, text) for text in toxic + toxic[:1] * 50] + [(0, prose(30)) for _ in range(50)]
     sample = frame([(i, *row) for i, row in enumerate(given)], "id long, label int, text string")
     assert learn_insults(sample) == ["zorg+"]
-    lexicon = Lexicon(insults=["zorg+"])
-    assert [lexicon.symbol(word) for word in ("zorgen", "zorg", "you")] == ["insult", "word", "target"]
+    symbols = map(Lexicon(insults=["zorg+"]).symbol, ["zorgen", "zorg", "you"])
+    assert list(symbols) == ["insult", "word", "target"]
 
 
 def test_held_out_documents_are_judged_well(spark, large_corpus):
