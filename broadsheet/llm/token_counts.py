@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton, text: str = "text")
 
     def count(texts: pa.Array) -> pa.StructArray:
         words = Words.split(texts)
-        pieces = np.fromiter(map(automaton.count, words.distinct.to_pylist()), np.int32)
+        pieces = np.fromiter(map(automaton.count, words.distinct_strings()), np.int32)
         return as_struct(
             n_words=words.counts,
             n_tokens=words.total(np.maximum(pieces, 1)),

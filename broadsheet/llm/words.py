@@ -34,6 +34,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def distinct_strings(self) -> list[str]:
+        """The distinct words for Python. Going through numpy is ten times as fast as to_pylist."""
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
+
     def total(self, per_distinct: np.ndarray | pa.Array) -> np.ndarray:
         """Add up, for each text, an amount that is given per distinct word."""
         return segment_sums(np.asarray(per_distinct)[self.codes], self.bounds)
