@@ -1,8 +1,9 @@
 """Quality rules: two fixed limits, then an isolation forest over the rule statistics.
 
 Random splits separate an odd document from the rest in few steps, so a short mean path marks it as
-anomalous (Liu et al., "Isolation Forest", 2008). The forest never sees a label. Labels only set the
-score above which a document is rejected.
+anomalous (Liu et al., "Isolation Forest", 2008). The forest grows on good documents, as junk of
+one kind is common enough to look ordinary otherwise. Good and bad ones together set the score from
+which a document is rejected.
 """
 
 import math
@@ -35,6 +36,7 @@ FAULTS = (
 )
 # Added to every word count, so that one stray character does not make a short text extreme.
 PRIOR_WORDS = 20
+MAX_DEPTH = 24
 SCORE_STEPS = 1000
 
 
@@ -56,33 +58,39 @@ def expected_path(n_rows: int) -> float:
     return sum(2 / i for i in range(2, n_rows + 1))
 
 
-def _isolate(rows: np.ndarray, depth: int, max_depth: int, random: np.random.Generator):
-    """A random tree whose leaves hold the path length, estimated where growth was stopped."""
-    if len(rows) < 2 or depth == max_depth or not (spans := np.ptp(rows, axis=0)).any():
+def _isolate(rows: np.ndarray, cell: np.ndarray, depth: int, random: np.random.Generator):
+    """A random tree whose leaves hold the path length, estimated where growth was stopped.
+
+    ``cell`` is the lower and the upper corner of the box that is cut. Cuts fall anywhere in it, not
+    just between its rows, so that they also isolate a fault that none of the rows has.
+    """
+    if len(rows) < 2 or depth == MAX_DEPTH:
         return depth + expected_path(len(rows))
-    # All features are shares of the words, so a wider span means a graver fault and is cut sooner.
-    feature = random.choice(len(spans), p=spans / spans.sum())
-    threshold = rows[:, feature].min() + random.random() * spans[feature]
+    sides = cell[1] - cell[0]
+    feature = random.choice(len(sides), p=sides / sides.sum())
+    threshold = random.uniform(*cell[:, feature])
+    lower, upper = cell.copy(), cell.copy()
+    lower[1, feature] = upper[0, feature] = threshold
     above = rows[:, feature] > threshold
-    children = (_isolate(rows[side], depth + 1, max_depth, random) for side in (~above, above))
-    return Split(feature, threshold, *children)
+    left = _isolate(rows[~above], lower, depth + 1, random)
+    return Split(feature, threshold, left, _isolate(rows[above], upper, depth + 1, random))
 
 
 class IsolationForest:
-    """Random trees, each grown on its own few rows."""
+    """Random trees over features between 0 and 1, each grown on its own few rows."""
 
     def __init__(self, features: np.ndarray, n_trees: int, tree_rows: int, seed: int):
         random = np.random.default_rng(seed)
         size = min(tree_rows, len(features))
-        max_depth = math.ceil(math.log2(max(size, 2)))
-        self.usual_path = expected_path(size) or 1.0
+        unit_cube = np.repeat([[0.0], [1.0]], features.shape[1], axis=1)
         self.trees = FlatForest(
-            _isolate(random.choice(features, size, replace=False), 0, max_depth, random)
+            _isolate(random.choice(features, size, replace=False), unit_cube, 0, random)
             for _ in range(n_trees)
         )
+        self.usual_path = self.trees.total(features[:size]).mean() / n_trees if size > 1 else 1.0
 
     def anomaly(self, features: np.ndarray) -> np.ndarray:
-        """From 0 to 1: about a half or less for an ordinary row, and near 1 for an isolated one."""
+        """From 0 to 1: about a half for an ordinary row, and near 1 for an isolated one."""
         return 2.0 ** (-self.trees.total(features) / self.trees.n_trees / self.usual_path)
 
 
@@ -117,15 +125,15 @@ class QualityRules:
     ) -> "QualityRules":
         """Fit to the output of ``text_statistics``, which is read twice; label 1 means good.
 
-        The forest grows on at most ``n_trees * tree_rows`` labelled rows that pass the fixed
-        limits. The threshold comes from a histogram of the scores of all such rows.
+        The forest grows on at most ``n_trees * tree_rows`` good rows that pass the fixed limits.
+        The threshold comes from a histogram of the scores of all labelled rows that pass them.
         """
         labelled = (
             statistics.where(f"NOT {BASE_FAILED}")
             .select(F.col(quoted(key)).alias("id"), *STATISTICS)
             .join(known_labels(labels, label, key), "id")
         )
-        sample = labelled.orderBy(F.xxhash64("id", F.lit(seed)), *STATISTICS)
+        sample = labelled.where("label = 1").orderBy(F.xxhash64("id", F.lit(seed)), *STATISTICS)
         counts = sample.limit(n_trees * tree_rows).select(_counts()).toArrow()[0]
         forest = IsolationForest(_features(counts), n_trees, tree_rows, seed)
 

@@ -68,12 +68,12 @@ def test_flat_trees_reach_the_leaves_that_recursion_reaches():
     assert FlatForest(trees).total(points).tolist() == expected
 
 
-def test_the_forest_isolates_outliers_and_scores_equal_rows_a_half():
-    points = np.random.default_rng(0).normal(size=(1000, 3))
-    points[:10] += 10
-    scores = IsolationForest(points, 100, 256, seed=0).anomaly(points)
-    assert scores[:10].min() > scores[10:].max()
-    ties = np.ones((50, 3))
+def test_the_forest_isolates_a_fault_that_it_has_never_seen():
+    usual = np.random.default_rng(0).uniform(0, [0.1, 0.1, 0], size=(1000, 3))
+    forest = IsolationForest(usual, 100, 256, seed=0)
+    mild, grave = forest.anomaly(np.array([[0.05, 0.05, 0.3], [0.05, 0.05, 2.0]]))
+    assert forest.anomaly(usual).max() < mild < grave < 1
+    ties = np.zeros((50, 3))
     assert IsolationForest(ties, 10, 256, seed=0).anomaly(ties) == pytest.approx(0.5)
 
 
@@ -88,8 +88,8 @@ def test_the_rules_reject_junk_that_passes_the_fixed_limits(spark, large_corpus)
     result = with_labels(queries.quality_rules(spark, large_corpus), large_corpus)
     assert not result[result.base_failed].kept.any()
     kept = result[~result.base_failed].groupby("quality").kept.mean()
-    assert kept[0] < 0.03
-    assert kept[1] > 0.99
+    assert kept[0] < 0.02
+    assert kept[1] > 0.998
 
 
 def test_boosting_learns_an_interaction_of_features():
