@@ -1,10 +1,11 @@
 """Toxicity scores from the clauses that the abuse grammar matches.
 
-Labelled documents teach two things: further insults and insulting stems, in whatever language they
+Labelled documents teach two things: which words and stems are insults, in whatever language they
 are written, and how the total weight of a text's clauses translates into a probability.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +33,30 @@ PRIOR = (-4.0, 4.0, 0.0)
 PRIOR_STRENGTH = 0.5
 
 
-def _shortlist_hits(sample: DataFrame) -> pa.Table:
-    """How many different words of each document fit each of the most toxic words and stems."""
+def _distinct_words(sample: DataFrame) -> DataFrame:
     lowered = F.translate(F.lower(readable("text")), "’", "'")
     distinct = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
-    words = sample.select("id", "label", F.explode(distinct).alias("word"))
+    return sample.select("id", "label", F.explode(distinct).alias("word"))
+
+
+def harmless_words(sample: DataFrame, listed: Sequence[str]) -> set[str]:
+    """Those listed words that many clean documents have, and toxic ones not even twice as often.
+
+    An insult in one language may be an everyday word in another.
+    """
+    sizes = Counter(dict(sample.groupBy("label").count().collect()))
+    holders = _distinct_words(sample).where(F.col("word").isin(*listed)).groupBy("word")
+    counts = holders.agg(F.sum("label"), F.sum(1 - F.col("label"))).collect()
+    return {
+        word
+        for word, n_toxic, n_clean in counts
+        if n_clean > ENOUGH_HITS and n_toxic * sizes[0] < 2 * n_clean * sizes[1]
+    }
+
+
+def _shortlist_hits(sample: DataFrame) -> pa.Table:
+    """How many different words of each document fit each of the most toxic words and stems."""
+    words = _distinct_words(sample)
     stems = (
         F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING)))
         for n in range(SHORTEST_STEM, LONGEST_STEM + 1)
@@ -62,6 +82,16 @@ def _shortlist_hits(sample: DataFrame) -> pa.Table:
     )
 
 
+def _narrowness(pattern: str) -> tuple[bool, int, str]:
+    """Of patterns that find the same, a whole word claims the least, and then the longest stem."""
+    return not pattern.endswith(ANY_ENDING), len(pattern), pattern
+
+
+def _includes(wide: str, narrow: str) -> bool:
+    """Whether every word that fits the second pattern fits the first."""
+    return wide == narrow or (wide.endswith(ANY_ENDING) and narrow[:-1].startswith(wide[:-1]))
+
+
 def learn_insults(sample: DataFrame) -> list[str]:
     """Words and stems that explain the toxic rows of a bounded ``(id, label, text)`` sample.
 
@@ -86,16 +116,18 @@ def learn_insults(sample: DataFrame) -> list[str]:
         if gains.max() <= ENOUGH_HITS:
             return learned
         tied = np.flatnonzero(gains == gains.max())
-        best = max(tied, key=lambda i: (surplus[i], len(patterns[i]), patterns[i]))
+        best = max(tied, key=lambda i: (surplus[i], _narrowness(patterns[i])))
         learned.append(patterns[best])
-        own = pattern == best
-        wanted[document[own]] = np.maximum(wanted[document[own]] - hits[own], 0)
-        hits[own] = 0
+        # The words just accounted for no longer count for any other pattern that they fit.
+        taken = np.bincount(document, hits * (pattern == best), len(ids))
+        overlap = [_includes(p, learned[-1]) or _includes(learned[-1], p) for p in patterns]
+        hits = np.maximum(hits - taken[document] * np.array(overlap)[pattern], 0)
+        wanted = np.maximum(wanted - taken, 0)
 
 
-def _evidence(weights: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
-    """Length is a feature because a long clean text collects more chance matches."""
-    return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(n_chars / 5000)])
+def _evidence(weights: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """The weight of each text's clauses, beside that which a clean text of its length collects."""
+    return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(by_chance)])
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -112,10 +144,14 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """A lexicon for the grammar and a calibration. As constructed, it knows plain English."""
+    """A lexicon for the grammar and a calibration. As constructed, it knows plain English.
+
+    ``chance_rate`` is the clause weight per character of the clean documents.
+    """
 
     lexicon: Lexicon = Lexicon()
     coefficients: tuple[float, ...] = PRIOR
+    chance_rate: float = 0.0
 
     @classmethod
     def fit(
@@ -129,17 +165,20 @@ class ToxicityScorer:
         words: Mapping[str, str] = ENGLISH,
         seed: int = 0,
     ) -> "ToxicityScorer":
-        """Extend ``words`` and calibrate, on at most ``max_rows`` labelled documents.
+        """Adapt the insults of ``words`` and calibrate, on at most ``max_rows`` labelled documents.
 
         Null and contradicting labels are ignored. Without any label nothing changes.
         """
         sample = stored(labelled_sample(docs, labels, label, max_rows, key, text, seed), "sample")
-        lexicon = Lexicon(words, learn_insults(sample))
+        listed = words["insult"].split()
+        confirmed = sorted(set(listed) - harmless_words(sample, listed))
+        lexicon = Lexicon({**words, "insult": " ".join(confirmed)}, learn_insults(sample))
         length = F.length(readable("text")).alias("n_chars")
         matched = cls(lexicon).score(sample).select("id", "label", "weight", length)
         table = matched.toArrow().sort_by("id")
-        evidence = _evidence(table["weight"].to_numpy(), table["n_chars"].to_numpy())
-        return cls(lexicon, _calibrate(evidence, table["label"].to_numpy()))
+        _, toxic, weights, n_chars = (column.to_numpy() for column in table.columns)
+        rate = float(weights[toxic == 0].sum() / max(n_chars[toxic == 0].sum(), 1))
+        return cls(lexicon, _calibrate(_evidence(weights, rate * n_chars), toxic), rate)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the matched ``clauses`` of each whole text, their total ``weight``, and ``score``.
@@ -151,7 +190,7 @@ class ToxicityScorer:
         def match(texts: pa.Array) -> pa.StructArray:
             clauses = abusive_clauses(texts, self.lexicon)
             weights = np.array([sum(weight for *_, weight in found) for found in clauses], float)
-            evidence = _evidence(weights, pc.utf8_length(texts).to_numpy())
+            evidence = _evidence(weights, self.chance_rate * pc.utf8_length(texts).to_numpy())
             scores = sigmoid((evidence * self.coefficients).sum(axis=1))
             return as_struct(clauses=pa.array(clauses, CLAUSES), weight=weights, score=scores)
 

@@ -71,6 +71,14 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_toxic_text(frame):
     assert list(symbols) == ["insult", "word", "target"]
 
 
+def test_a_listed_insult_that_clean_documents_use_freely_is_unlearned(frame, documents):
+    texts = [f"la vile {prose(9)}" for _ in range(30)] + ["loser scum", "scum vile loser"] * 3
+    labels = frame([(i, int(i >= 30)) for i in range(36)], "doc_id long, toxic int")
+    lexicon = ToxicityScorer.fit(documents(texts), labels).lexicon
+    symbols = map(lexicon.symbol, ["vile", "loser", "loses", "idiot"])
+    assert list(symbols) == ["word", "insult", "word", "insult"]
+
+
 def test_held_out_documents_are_judged_well(spark, large_corpus):
     result = queries.toxicity_scores(spark, large_corpus).toArrow().to_pandas()
     assert (result.predicted == (result.score >= 0.3)).all()
