@@ -60,12 +60,16 @@ class ResumablePreprocess:
         """Encode the unfinished files, or ``max_files`` of them, and return how many that was."""
         self.journal.claim(input_path)
         run_number = self.journal.state.get("runs", 0) + 1
-        extract = CsvExtract(self.spark, input_path, self.journal.state.get("header", header))
+        known_header = self.journal.state.get("header", header)
+        extract = CsvExtract(self.spark, input_path, known_header, checked=run_number > 1)
         encoder = self._fix_layout(extract, vocabulary_path, roles) if run_number == 1 else None
         pending = materialize(extract.files.names().join(self.finished(), "file_name", "left_anti"))
         chosen = islice(_in_order(pending, files_per_batch), max_files)
         n_done = 0
         for names in batched(chosen, files_per_batch):
+            # The first run has checked every file. Later ones may meet new files.
+            if run_number > 1:
+                extract.check_headers(extract.files.first_lines(names), may_lack=bool(header))
             encoder = encoder or self._saved_encoder()
             self._write_batch(extract, names, encoder, run_number)
             n_done += len(names)
@@ -84,7 +88,7 @@ class ResumablePreprocess:
 
     def summary(self) -> DataFrame:
         """Per finished file, figures computed from the LIBSVM lines that were written for it."""
-        parsed = parse_libsvm(self._written_lines(), binary=False)
+        parsed = parse_libsvm(self._written_lines())
         nonzero = "filter(indexes, (index, i) -> values[i] != 0)"
         figures = (
             parsed.selectExpr("file_name", "label", f"{nonzero} AS used")
@@ -112,7 +116,7 @@ class ResumablePreprocess:
         return encoder
 
     def _saved_encoder(self) -> FeatureEncoder:
-        return FeatureEncoder.load(self.spark, self.journal.path(self.journal.state["encoder"]))
+        return FeatureEncoder.load(self.journal.path(self.journal.state["encoder"]), self.spark)
 
     def _write_batch(
         self, extract: CsvExtract, names: Sequence[str], encoder: FeatureEncoder, run_number: int

@@ -1,6 +1,7 @@
 """Small bookkeeping files on the cluster's file system, through Spark's Hadoop client."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder or a pattern."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
+
+
+def root_depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead down to the last one that a file, folder or glob names in full."""
+    wildcard = re.search(r"[*?\[{]", path)
+    if wildcard or is_file(spark, path):
+        path = path[: path.rfind("/", 0, wildcard.start() if wildcard else len(path)) + 1] or "."
+    file_system, root = _locate(spark, path)
+    return file_system.makeQualified(root).depth()

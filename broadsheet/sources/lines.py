@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import is_in
+from broadsheet.sources.files import root_depth
 from broadsheet.sources.tables import is_parquet, spread
 
-_FILES_ASKED_FOR_HEADER = 5
+# What identifies a line, however its file is split into tasks and whatever other files there are.
+LINE_KEY = ("file_name", "line_id")
 
 
 class TextFiles:
@@ -16,7 +18,8 @@ class TextFiles:
 
     A path that ends in ``.parquet`` is an archive: a table with a ``line`` column, its position in
     ``line_id`` or ``line_no``, and ``file_name`` if it holds several files. Any other path is a
-    text file, a folder of them or a glob.
+    text file, a folder of them or a glob. There ``file_name`` is the path below the last folder
+    that has no wildcard, so files of the same name in different folders stay apart.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,40 +29,60 @@ class TextFiles:
         if self._archived:
             archive = spark.read.parquet(path)
             position = "line_id" if "line_id" in archive.columns else "line_no"
-            name = "file_name" if "file_name" in archive.columns else "''"
-            self._scan = archive.selectExpr(
-                f"{position} AS line_id", f"{name} AS file_name", "line"
-            )
+            self._name = "file_name" if "file_name" in archive.columns else "'' AS file_name"
+            self._scan = archive.selectExpr(f"{position} AS line_id", self._name, "line")
         else:
-            self._scan = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+            root = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{root_depth(spark, path)}}}/"
+            self._name = f"regexp_replace(_metadata.file_path, '{root}', '') AS file_name"
+            self._scan = spark.read.text(path).selectExpr(
+                self._name, "_metadata.file_block_start AS split", "value AS line"
+            )
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """Rows of ``line_id`` (unique, rising within a file), ``file_name`` and ``line``.
+    def lines(self, file_names: Sequence[str] | None = None, numbered: bool = True) -> DataFrame:
+        """Rows of ``file_name`` and ``line``, of all files or only of ``file_names``.
 
-        With ``file_names``, only those files are read.
+        If ``numbered``, a ``line_id`` comes first. An archive has its own. In a plain file it is
+        the line's number from 1, which takes one more scan to count the lines of each split.
         """
-        lines = self._scan if file_names is None else self._only(file_names)
+        lines = self._only(file_names)
         if self._archived:
-            return spread(lines, "line_id")
-        return lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
+            lines = spread(lines, "line_id")
+        elif numbered:
+            lines = _number(lines)
+        return lines.select(*["line_id"] * numbered, "file_name", "line")
 
     def names(self) -> DataFrame:
         """One row per ``file_name``, found without reading any text."""
         if self._archived:
             return self._scan.select("file_name").distinct()
         files = self.spark.read.format("binaryFile").load(self.path)
-        return files.select("_metadata.file_name").distinct()
+        return files.selectExpr(self._name).distinct()
 
-    def opening_lines(self) -> list[str]:
-        """The non-empty first lines of the first few files, which is where a header is found."""
-        if self._archived:
-            starts = self._scan.groupBy("file_name").agg(F.expr("min(line_id) AS line_id"))
-            ids = [row.line_id for row in starts.orderBy("file_name").head(_FILES_ASKED_FOR_HEADER)]
-            rows = sorted(self._scan.where(F.col("line_id").isin(ids)).collect())
-        else:
-            names = sorted(file.rpartition("/")[2] for file in self._scan.inputFiles())
-            rows = [self._only([name]).first() for name in names[:_FILES_ASKED_FOR_HEADER]]
-        return [row.line for row in rows if row and row.line]
+    def first_lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
+        """The first non-empty ``line`` of every ``file_name`` that has one."""
+        order = "line_id" if self._archived else "struct(split, monotonically_increasing_id())"
+        return (
+            self._only(file_names)
+            .where("line != ''")
+            .selectExpr("file_name", "line", f"{order} AS place")
+            .groupBy("file_name")
+            .agg(F.expr("min_by(line, place) AS line"))
+        )
 
-    def _only(self, file_names: Sequence[str]) -> DataFrame:
+    def _only(self, file_names: Sequence[str] | None) -> DataFrame:
+        if file_names is None:
+            return self._scan
         return self._scan.where(is_in("file_name", file_names))
+
+
+def _number(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``. The shifts have a row per split, of which the driver holds a list anyway."""
+    counted = lines.selectExpr("*", "monotonically_increasing_id() AS row")
+    so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split)"
+    shifts = (
+        counted.groupBy("file_name", "split")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("max(row) AS last_row"))
+        .selectExpr("file_name", "split", f"{so_far} - last_row AS shift")
+    )
+    shifted = counted.join(F.broadcast(shifts), ["file_name", "split"])
+    return shifted.selectExpr("*", "row + shift AS line_id")

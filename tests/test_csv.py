@@ -31,7 +31,8 @@ def test_random_lines_split_as_they_do_by_hand(spark, tmp_path):
     lines = ["".join(rng.choices('"",,aé \\', k=rng.randrange(1, 12))) for _ in range(4000)]
     lines.append('"' + 'long, ""quoted"" ' * 5000 + '"' + ',"x"' * 5000)
     extract = CsvExtract(spark, write_files(tmp_path, {"a.csv": ["x,y", *lines]}))
-    found = [fields for _, fields in rows(extract.records().rows.select("line_id", "fields"))]
+    records = extract.records(numbered=True).rows
+    found = [fields for _, fields in rows(records.select("line_id", "fields"))]
     assert found == [fields for fields in map(split_by_hand, lines) if fields is not None]
 
 
@@ -87,9 +88,39 @@ def test_files_without_a_header_are_refused(spark, tmp_path):
         CsvExtract(spark, write_files(tmp_path, {"a.csv": ["0,0,1"], "b.csv": []}))
 
 
-def test_line_ids_rise_within_a_file_that_is_read_in_several_splits(spark, tmp_path):
+def test_lines_are_numbered_within_a_file_that_is_read_in_several_splits(spark, tmp_path):
     lines = [f"{number:05d}" for number in range(2000)]
     path = write_files(tmp_path, {"a b.txt": lines, "c.txt": ["other"]})
     first, _ = (name for (name,) in rows(TextFiles(spark, path).names()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
-        assert [line for _, _, line in rows(TextFiles(spark, path).lines([first]))] == lines
+        numbered = TextFiles(spark, path).lines([first]).drop("file_name")
+        assert rows(numbered) == list(enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("header", [None, "id,a,b,target"])
+@pytest.mark.parametrize("odd_file", ["0.csv", "5.csv"])
+def test_a_file_with_another_header_stops_the_job_by_name(spark, tmp_path, header, odd_file):
+    files = {f"{i}.csv": ["id,a,b,target", f"{i},1,2,0"] for i in range(6)}
+    files[odd_file] = ["id,b,a,target", "9,2,1,0"]
+    with pytest.raises(ValueError, match=rf"\['{odd_file}'\] in .* have another header"):
+        CsvExtract(spark, write_files(tmp_path, files), header)
+
+
+def test_a_file_may_lack_the_header_only_if_it_is_given(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": ["", "x,y", "1,2"], "b.csv": ["3,4"], "c.csv": []})
+    assert rows(CsvExtract(spark, path, "x,y").table()) == [(1, 2), (3, 4)]
+    with pytest.raises(ValueError, match="b.csv"):
+        CsvExtract(spark, path)
+
+
+def test_files_are_named_by_their_path_below_the_input_root(spark, tmp_path):
+    for day in ("day1", "day2"):
+        write_files(tmp_path / day, {"part.csv": ["x"]})
+    for path, names in {
+        "day1/part.csv": ["part.csv"],
+        "day1/": ["part.csv"],
+        "day*/part.csv": ["day1/part.csv", "day2/part.csv"],
+        "{day1,day2}": ["day1/part.csv", "day2/part.csv"],
+    }.items():
+        files = TextFiles(spark, f"file://{tmp_path}/{path}")
+        assert rows(files.names()) == rows(files.lines().select("file_name")) == list(zip(names))
