@@ -20,26 +20,21 @@ def declared_width(frame: DataFrame, column: str) -> int | None:
     return frame.schema[column].metadata.get("ml_attr", {}).get("num_attrs")
 
 
-def sparse_vector(width: int, slots: str, values: str) -> Column:
-    """A sparse vector from SQL arrays of rising slots and their finite values.
+def indicator_vector(width: int, slots: str) -> Column:
+    """A sparse vector that holds 1 in each slot of a rising SQL array.
 
     Spark has no function for this, but its JSON reader builds a vector from the stored form, and
-    an array of numbers cast to text is JSON with no loss of precision.
+    an array of integers cast to text is JSON.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"A vector holds at most {MAX_WIDTH} slots, not {width}")
     stored = f"""concat(
         '[{{"type": 0, "size": {width}, "indices": ', string({slots}),
-        ', "values": ', string({values}), '}}]'
+        ', "values": ', string(array_repeat('1', size({slots}))), '}}]'
     )"""
     return F.from_json(F.expr(stored), ArrayType(VectorUDT()), {"mode": "FAILFAST"})[0]
 
 
-def indicator_vector(width: int, slots: str) -> Column:
-    """A sparse vector that holds 1 in each of the rising slots."""
-    return sparse_vector(width, slots, f"array_repeat('1', size({slots}))")
-
-
 def safe_to_square(column: str) -> str:
     """A column of double arrays, rescaled only where their squares would overflow or vanish."""
     peak = f"greatest(array_max({column}), -array_min({column}))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.sql import constant
 from broadsheet.operators.reshape import explode_cells, for_every_column
 from broadsheet.sources.csv import CsvExtract
-from broadsheet.sources.libsvm import parse_libsvm, read_libsvm
+from broadsheet.sources.libsvm import LineRules, parse_libsvm, read_libsvm
 from broadsheet.sources.lines import TextFiles
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.workspace import materialize
@@ -77,16 +77,20 @@ def load_csv_validated(
     )
 
 
-def libsvm_to_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def libsvm_to_table(
+    spark: SparkSession, input_path: str, output_path: str, rules: LineRules = LineRules()
+) -> DataFrame:
     """Store the examples of a LIBSVM folder as a table of labels and vectors of one width."""
-    return write_table(read_libsvm(spark, input_path), output_path)
+    return write_table(read_libsvm(spark, input_path, rules=rules), output_path)
 
 
-def validate_libsvm(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
+def validate_libsvm(
+    spark: SparkSession, input_path: str, quarantine_path: str, rules: LineRules = LineRules()
+) -> DataFrame:
     """Count each file's lines by status, and write the malformed ones to a quarantine."""
     # Only malformed lines keep their text, so one parse serves both outputs at little cost.
     checked = materialize(
-        parse_libsvm(TextFiles(spark, input_path).lines()).selectExpr(
+        parse_libsvm(TextFiles(spark, input_path).lines(), rules).selectExpr(
             "line_id",
             "file_name",
             "status",

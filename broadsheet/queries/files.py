@@ -8,7 +8,7 @@ from broadsheet.operators.reshape import vector_cells
 from broadsheet.operators.vectors import finite_vectors
 from broadsheet.plans import explore, ingest
 from broadsheet.queries import lead_tables as tables
-from broadsheet.queries.lead_tables import LEAD_ROLES, OCCUPATION, table_path
+from broadsheet.queries.lead_tables import LEAD_ROLES, OCCUPATION, SVM_RULES, table_path
 from broadsheet.sources import libsvm, vocabulary
 from broadsheet.sources.tables import spread, write_table
 from broadsheet.sources.workspace import new_folder
@@ -55,7 +55,7 @@ def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     An example without any has one row with a null slot, so that it is not lost from view.
     """
     stored = ingest.libsvm_to_table(
-        spark, table_path(data_dir, "svm_lines"), new_folder(spark, "examples")
+        spark, table_path(data_dir, "svm_lines"), new_folder(spark, "examples"), SVM_RULES
     )
     return vector_cells(stored, ["line_id", "label"], keep_empty=True).selectExpr(
         "line_id", "slot", "label", "value", f"{declared_width(stored, 'features')} AS width"
@@ -65,7 +65,7 @@ def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good, skipped and malformed lines of each LIBSVM file, quarantining the last."""
     return ingest.validate_libsvm(
-        spark, table_path(data_dir, "svm_lines"), new_folder(spark, "malformed-examples")
+        spark, table_path(data_dir, "svm_lines"), new_folder(spark, "malformed-examples"), SVM_RULES
     )
 
 
@@ -75,7 +75,7 @@ def write_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "embeddings-libsvm")
     libsvm.write_libsvm(finite_vectors(spread(labelled, "vec_id"), "embedding"), folder)
     return (
-        vector_cells(libsvm.read_libsvm(spark, folder, binary=False), ["label"])
+        vector_cells(libsvm.read_libsvm(spark, folder), ["label"])
         .groupBy("label", "slot")
         .agg(
             F.expr("count(*) AS n_values"),

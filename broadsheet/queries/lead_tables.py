@@ -5,6 +5,7 @@
 * ``new_leads``: unlabelled leads that arrive as messages, which may be late, repeated or corrected.
 * ``score_log``: the probabilities that earlier models gave, with the outcomes.
 * ``csv_lines``, ``svm_lines`` and ``vocabulary_lines``: archived text files, one row per line.
+* ``later_csv_lines``: a later extract, with labels that the saved vocabulary lacks.
 * ``embeddings``: labelled dense vectors.
 """
 
@@ -14,8 +15,7 @@ from broadsheet.functions.numbers import is_finite
 from broadsheet.operators.indexing import LabelIndexer
 from broadsheet.operators.ordering import latest_rows
 from broadsheet.roles import ColumnRoles
-from broadsheet.sources.csv import find_header
-from broadsheet.sources.lines import TextFiles
+from broadsheet.sources.libsvm import LineRules, read_libsvm
 from broadsheet.sources.tables import spread
 from broadsheet.sources.vocabulary import read_vocabulary
 from broadsheet.streaming.job import read_stream
@@ -41,6 +41,9 @@ IDS = ["lead_id", "branch_id", *MESSAGE_ORDER]
 
 LEAD_ROLES = ColumnRoles(drop=JUNK, number=NUMBERS, date=DATES, category=CATEGORIES, ids=IDS)
 
+# In ``svm_lines``, another label or a longer index is damage.
+SVM_RULES = LineRules(labels=(0, 1), index_digits=6)
+
 IS_USABLE_SCORE = f"{is_finite('probability')} AND target IN (0, 1)"
 
 
@@ -54,6 +57,11 @@ def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_empty(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table has no rows."""
+    return scan(spark, data_dir, name).isEmpty()
+
+
 def leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled leads with their first 50 attributes."""
     return spread(scan(spark, data_dir, "leads"), "lead_id")
@@ -82,10 +90,13 @@ def saved_indexer(spark: SparkSession, data_dir: str, table: DataFrame) -> Label
 
 
 def csv_header(spark: SparkSession, data_dir: str) -> str:
-    """The header of the CSV files. Should they all have lost it, it is that of ``wide_leads``."""
-    files = TextFiles(spark, table_path(data_dir, "csv_lines"))
-    found = find_header(files, required=["lead_id", "target"])
-    return found or ",".join(scan(spark, data_dir, "wide_leads").columns)
+    """The header of the CSV files, which is that of ``wide_leads``."""
+    return ",".join(scan(spark, data_dir, "wide_leads").columns)
+
+
+def svm_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed examples of the LIBSVM files."""
+    return read_libsvm(spark, table_path(data_dir, "svm_lines"), rules=SVM_RULES)
 
 
 def current_messages(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.sql import constant
+from broadsheet.functions.vectors import declared_width
 from broadsheet.operators import profiling, sketches
+from broadsheet.operators.reshape import vector_cells
 from broadsheet.plans import explore
 from broadsheet.queries import lead_tables as tables
 from broadsheet.queries.lead_tables import CATEGORIES, LEAD_KEY, LEAD_ROLES, TOWN, table_path
-from broadsheet.sources.libsvm import pair_cells, read_pairs
 from broadsheet.table import column_types, columns_of_type
 
 
@@ -77,8 +78,9 @@ def value_counts_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def libsvm_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class the slots of the LIBSVM examples, to tell constant, indicator and continuous ones."""
-    examples, width = read_pairs(spark, table_path(data_dir, "svm_lines"))
-    return profiling.slot_profile(pair_cells(examples), width, examples.count())
+    examples = tables.svm_examples(spark, data_dir)
+    width = declared_width(examples, "features")
+    return profiling.slot_profile(vector_cells(examples, []), width, examples.count())
 
 
 def distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:

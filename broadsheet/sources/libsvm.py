@@ -5,41 +5,58 @@ and cannot say which line an example came from.
 """
 
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numbers import DECIMAL, is_finite, parse_number
 from broadsheet.functions.sql import once, quoted
-from broadsheet.functions.vectors import sparse_vector, width_metadata
-from broadsheet.sources.lines import TextFiles
-from broadsheet.sources.workspace import materialize
+from broadsheet.functions.vectors import MAX_WIDTH, width_metadata
+from broadsheet.sources.lines import LINE_KEY, TextFiles
+from broadsheet.sources.tables import literal_table
+from broadsheet.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-# A longer index is taken for corruption, unless the caller says that the vectors are that wide.
-INDEX_DIGITS = 6
+_SKIPPED = "line IS NULL OR trim(line) = '' OR startswith(trim(line), '#')"
+_LEADING_LINES = 16
 
 
-def parse_libsvm(
-    lines: DataFrame, binary: bool = True, index_digits: int = INDEX_DIGITS
-) -> DataFrame:
+@dataclass(frozen=True)
+class LineRules:
+    """What a source promises beyond the format, so that anything else in it counts as damage.
+
+    Attributes:
+        labels: The only labels, if any are given. By default every number is one.
+        index_digits: The longest index. By default every index of 32 bits is accepted.
+    """
+
+    labels: Collection[float] = ()
+    index_digits: int = len(str(MAX_WIDTH))
+
+
+def parse_libsvm(lines: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Add ``label``, ``indexes``, ``values`` and ``status`` to rows that have a ``line``.
 
-    The status is the first that applies of ``skipped`` (blank or a ``#`` comment), ``bad_label``
-    (not a number or, if ``binary``, not 0 or 1), ``bad_pair``, ``bad_order`` and ``ok``.
+    The status is the first that applies of ``skipped`` (blank or a ``#`` comment), ``bad_label``,
+    ``bad_pair``, ``bad_order`` and ``ok``.
     """
     label = parse_number("substring_index(trim(line), ' ', 1)")
-    good_label = "label IN (0, 1)" if binary else "label IS NOT NULL"
-    well_formed = rf"^[^ ]++(?: ++[0-9]{{1,{index_digits}}}+:{DECIMAL})*+\z"
+    allowed = ", ".join(f"{value}D" for value in rules.labels)
+    good_label = f"label IN ({allowed})" if allowed else "label IS NOT NULL"
+    well_formed = rf"^[^ ]++(?: ++[0-9]{{1,{rules.index_digits}}}+:{DECIMAL})*+\z"
     pairs = f"""CASE WHEN {good_label} AND trim(line) RLIKE r'{well_formed}' THEN struct(
-        CAST(regexp_extract_all(line, ' ([0-9]++):') AS ARRAY<INT>) AS indexes,
+        TRY_CAST(regexp_extract_all(line, ' ([0-9]++):') AS ARRAY<INT>) AS indexes,
         CAST(regexp_extract_all(line, ':([^ ]++)') AS ARRAY<DOUBLE>) AS values
     ) END"""
+    # An index beyond 32 bits has become null, which leaves it unknown what the array contains.
     status = f"""CASE
-        WHEN line IS NULL OR trim(line) = '' OR startswith(trim(line), '#') THEN 'skipped'
+        WHEN {_SKIPPED} THEN 'skipped'
         WHEN ({good_label}) IS NOT TRUE THEN 'bad_label'
-        WHEN indexes IS NULL
+        WHEN array_contains(indexes, -1) IS NULL
             OR NOT {is_finite("greatest(array_max(values), -array_min(values))")} THEN 'bad_pair'
         WHEN get(indexes, 0) = 0 OR indexes != sort_array(array_distinct(indexes)) THEN 'bad_order'
         ELSE 'ok'
@@ -53,29 +70,22 @@ def parse_libsvm(
     )
 
 
-def read_pairs(
-    spark: SparkSession, path: str, binary: bool = True, index_digits: int = INDEX_DIGITS
-) -> tuple[DataFrame, int]:
-    """The well-formed lines as ``line_id, label, indexes, values``, and their highest index.
+def highest_index(lines: DataFrame, rules: LineRules) -> int:
+    """The highest index in any well-formed line, or 0, while parsing few of the lines.
 
-    They are materialized, so the text is parsed once and ``line_id`` is stable from here on. The
-    number of malformed lines is logged.
+    Indexes rise, so a line's last one is its highest. The lines with the highest last index are
+    parsed first. Only if none of them bears out its claim are the others parsed too.
     """
-    parsed = parse_libsvm(TextFiles(spark, path).lines(), binary, index_digits)
-    lines = materialize(parsed.where("status != 'skipped'").drop("file_name", "line"))
-    highest, n_malformed = lines.selectExpr(
-        "coalesce(max(array_max(indexes)) FILTER (WHERE status = 'ok'), 0)",
-        "count_if(status != 'ok')",
-    ).first()
-    if n_malformed:
-        logger.warning("%d malformed lines of %s are left out", n_malformed, path)
-    return lines.where("status = 'ok'").drop("status"), highest
-
-
-def pair_cells(examples: DataFrame) -> DataFrame:
-    """One row of ``label, slot, value`` per non-zero pair of what ``read_pairs`` returned."""
-    pairs = examples.selectExpr("label", "inline(arrays_zip(indexes, values)) AS (index, value)")
-    return pairs.where("value != 0").selectExpr("label", "index - 1 AS slot", "value")
+    last_index = "try_cast(substring_index(substring_index(rtrim(line), ' ', -1), ':', 1) AS INT)"
+    claims = lines.selectExpr("line", f"coalesce({last_index}, 0) AS claimed")
+    proven = "coalesce(max(array_max(indexes)) FILTER (WHERE status = 'ok'), 0)"
+    leaders = claims.orderBy(F.desc("claimed")).head(_LEADING_LINES)
+    probe = literal_table(lines.sparkSession, map(Row.asDict, leaders), "line string, claimed int")
+    bound = parse_libsvm(probe, rules).selectExpr(proven).first()[0]
+    if len(leaders) < _LEADING_LINES or leaders[-1].claimed <= bound:
+        return bound
+    beyond = parse_libsvm(claims.where(f"claimed > {bound}"), rules)
+    return max(bound, beyond.selectExpr(proven).first()[0])
 
 
 def read_libsvm(
@@ -84,23 +94,36 @@ def read_libsvm(
     label_column: str = "label",
     features_column: str = "features",
     width: int | None = None,
-    binary: bool = True,
+    rules: LineRules = LineRules(),
 ) -> DataFrame:
-    """The well-formed examples as ``line_id``, label and a sparse vector; other lines are left out.
+    """The well-formed examples as ``file_name``, ``line_id``, label and a sparse vector.
 
-    All vectors have the given ``width``, by default the highest index in any example.
+    All vectors have the given ``width``, by default the highest index in any example. Malformed
+    lines are left out, and their number is logged. The text is parsed once, into a Parquet table in
+    the shared folder that holds the vectors in their stored form.
     """
-    examples, highest = read_pairs(spark, path, binary, max(INDEX_DIGITS, len(str(width or 0))))
-    if width is None:
-        width = highest
-    elif width < highest:
+    files = TextFiles(spark, path)
+    highest = highest_index(files.lines(numbered=False), rules)
+    width = highest if width is None else width
+    if width < highest:
         raise ValueError(f"{path} holds the index {highest}, beyond the width of {width}")
-    features = sparse_vector(width, "transform(indexes, index -> index - 1)", "values")
-    return examples.select(
-        "line_id",
-        F.expr(f"label AS {quoted(label_column)}"),
-        features.alias(features_column, metadata=width_metadata(width)),
+
+    vector = f"""named_struct(
+        'type', 0Y, 'size', {width}, 'indices', transform(indexes, i -> i - 1), 'values', values
+    )"""
+    parsed = (
+        parse_libsvm(files.lines().where(f"NOT ({_SKIPPED})"), rules)
+        .selectExpr("*", "status = 'ok' AS ok")
+        .selectExpr(*LINE_KEY, "label", "ok", f"IF(ok, {vector}, NULL) AS features")
     )
+    folder = new_folder(spark, "examples")
+    parsed.write.parquet(folder)
+    schema = parsed.drop("features").schema.add("features", VectorUDT())
+    table = spark.read.schema(schema).parquet(folder)
+    if n_malformed := table.where("NOT ok").count():
+        logger.warning("%d malformed lines of %s are left out", n_malformed, path)
+    examples = table.where("ok").drop("ok").withMetadata("features", width_metadata(width))
+    return examples.toDF(*LINE_KEY, label_column, features_column)
 
 
 def write_libsvm(

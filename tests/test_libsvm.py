@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from broadsheet.operators.vectors import finite_vectors
 from broadsheet.plans.ingest import validate_libsvm
-from broadsheet.sources.libsvm import parse_libsvm, read_libsvm, write_libsvm
+from broadsheet.sources.libsvm import LineRules, parse_libsvm, read_libsvm, write_libsvm
 from tests.support import rows, write_files
 
 
@@ -19,7 +19,7 @@ def test_each_line_gets_the_first_status_that_applies(frame):
         "ok": ["0", " 1E0   1:.5 3:1 "],
     }
     cases = [(line, status) for status, texts in lines.items() for line in texts]
-    parsed = parse_libsvm(frame(cases, "line string, expected string"))
+    parsed = parse_libsvm(frame(cases, "line string, expected string"), LineRules((0, 1), 6))
     assert rows(parsed.where("NOT status <=> expected")) == []
 
 
@@ -37,10 +37,18 @@ def test_examples_share_the_highest_index_as_their_width(spark, tmp_path, caplog
         read_libsvm(spark, path, width=2)
 
 
-def test_long_indexes_are_read_if_the_given_width_calls_for_them(spark, tmp_path):
-    path = write_files(tmp_path, {"a": ["1 12345678:2"]})
-    assert read_libsvm(spark, path).isEmpty()
-    assert list(read_libsvm(spark, path, width=20_000_000).first().features.indices) == [12345677]
+def test_any_label_and_any_32_bit_index_is_read_by_default(spark, tmp_path):
+    lines = ["-1 12345678:2", "+2.5 2147483647:1", "1 2147483648:1", "1 1:1 9999999999:1"]
+    examples = rows(read_libsvm(spark, write_files(tmp_path, {"a": lines})))
+    assert examples == [
+        ("a", 1, -1, Vectors.sparse(2**31 - 1, {12345677: 2})),
+        ("a", 2, 2.5, Vectors.sparse(2**31 - 1, {2**31 - 2: 1})),
+    ]
+
+
+def test_malformed_lines_never_decide_the_width(spark, tmp_path):
+    lines = [f"1 {1000 + i}:x" for i in range(50)] + ["1 2:1", "0 7:1 ", "1"]
+    assert read_libsvm(spark, write_files(tmp_path, {"a": lines})).first().features.size == 7
 
 
 def test_written_values_read_back_exactly_with_either_reader(spark, frame, tmp_path):
@@ -48,7 +56,7 @@ def test_written_values_read_back_exactly_with_either_reader(spark, frame, tmp_p
     examples = finite_vectors(frame([(-7, values)], "y int, raw array<double>"), "raw")
     path = str(tmp_path / "out")
     assert write_libsvm(examples, path, label_column="y") is examples
-    for read_back in (read_libsvm(spark, path, binary=False), spark.read.load(path, "libsvm")):
+    for read_back in (read_libsvm(spark, path), spark.read.load(path, "libsvm")):
         assert rows(read_back.select("label", "features")) == [(-7, Vectors.dense(values))]
     with pytest.raises(AnalysisException, match="already exists"):
         write_libsvm(examples, path, label_column="y")
