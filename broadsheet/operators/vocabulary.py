@@ -1,6 +1,7 @@
 """Learning vocabularies from data, and checking data against them."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from broadsheet.functions.sql import constant
 from broadsheet.operators.ordering import rank_within
 from broadsheet.operators.profiling import (
     CATEGORY_LIMIT,
+    capped_distinct,
     count_cells,
     value_counts,
     value_counts_where,
@@ -43,21 +45,17 @@ def discover_categories(
 ) -> DataFrame:
     """The vocabulary of those candidates that profile as categorical, with each label's ``slot``.
 
-    One scan serves both the profile and the vocabulary. A chosen column has fewer than ``limit``
-    labels, so a plain window can rank them.
+    The profile stops counting at ``limit``, and only the chosen columns have their labels counted.
+    Such a column has fewer than ``limit`` labels, so a plain window can rank them.
     """
-    counts = materialize(count_cells(table, candidates))
-    chosen = counts.groupBy("position").count().where(f"count > 2 AND count < {limit}")
-    first_slots, width = [None] * len(candidates), 0
-    for position, n_labels in sorted(chosen.collect()):
-        first_slots[position] = width
-        width += n_labels
+    n_labels = dict(capped_distinct(table, candidates, cap=limit).collect())
+    chosen = [name for name in candidates if 2 < n_labels[name] < limit]
+    first_slots = list(accumulate((n_labels[name] for name in chosen), initial=0))
     return (
-        counts.selectExpr("*", f"{constant(first_slots, 'array<int>')}[position] AS first_slot")
-        .where("first_slot IS NOT NULL")
+        count_cells(table, chosen)
         .selectExpr("*", "row_number() OVER (PARTITION BY position ORDER BY n, label) - 1 AS idx")
-        .selectExpr("position", "label", "n", "idx", "first_slot + idx AS slot")
-        .transform(with_column_names, candidates)
+        .selectExpr("*", f"{constant(first_slots, 'array<int>')}[position] + idx AS slot")
+        .transform(with_column_names, chosen)
     )
 
 

@@ -38,6 +38,13 @@ def test_the_text_form_keeps_empty_labels_and_prefers_what_comes_last(spark, tmp
     ]
 
 
+def test_indexes_survive_writing_a_vocabulary_that_lists_a_label_twice(spark, tmp_path):
+    lines = ['c, "a,b,a,z"', 'd, ",,x,x,"']
+    vocabulary = read_vocabulary(spark, write_files(tmp_path / "in", {"labels.txt": lines}))
+    write_vocabulary_text(vocabulary, str(tmp_path / "out"))
+    assert rows(read_vocabulary(spark, str(tmp_path / "out"))) == rows(vocabulary)
+
+
 def test_a_column_that_text_cannot_hold_is_reported_and_left_out(frame, tmp_path, caplog):
     table = frame([("x", "a,b"), ("", "c"), (None, "c")], "fine string, unfit string")
     report = extract_vocabulary(table, str(tmp_path / "out"), ColumnRoles(category=table.columns))
