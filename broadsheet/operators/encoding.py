@@ -1,8 +1,10 @@
 """From raw rows to feature vectors: indicators for the categories, then the numeric block."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,19 @@ def training_table(
     return frame.selectExpr(*map(quoted, keep), quoted(target), f"{quoted(block)} AS features")
 
 
-class FeatureEncoder(Model):
+class _StageWriter(MLWriter):
+    """Saves a stage with the metadata by which a saved ``Pipeline`` finds its ``load`` again."""
+
+    def __init__(self, stage: "FeatureEncoder | FeatureLearner"):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        self.stage.save(path)
+
+
+class FeatureEncoder(Model, MLWritable):
     """A fixed layout of feature slots, and the way to fill it from a raw row.
 
     Training and scoring must share one encoder, or their slots would mean different things.
@@ -94,7 +108,7 @@ class FeatureEncoder(Model):
         return [(name, range(first, first + n)) for name, first, n in (*categorical, *numeric)]
 
     def encode(self, table: Table, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
-        """Encode every row, without a shuffle unless the vocabulary is too large to broadcast.
+        """Encode every row, without a shuffle unless ``LabelIndexer`` needs one.
 
         The result has the ``keep`` columns and the following, of which Spark computes only those
         that are used:
@@ -184,9 +198,13 @@ class FeatureEncoder(Model):
         }
         write_json(vocabulary.sparkSession, f"{path}/encoder.json", description)
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
-        """Read an encoder written by ``save``."""
+    def load(cls, path: str, spark: SparkSession | None = None) -> "FeatureEncoder":
+        """Read an encoder written by ``save``, by default in the active session."""
+        spark = spark or SparkSession.active()
         saved = read_json(spark, f"{path}/encoder.json")
         vocabulary = spark.read.parquet(f"{path}/vocabulary.parquet")
         indexer = LabelIndexer(
@@ -195,7 +213,7 @@ class FeatureEncoder(Model):
         return cls(indexer, NumericBlock(saved["numeric"], saved["dates"]), saved["target"])
 
 
-class FeatureLearner(Estimator):
+class FeatureLearner(Estimator, MLWritable):
     """``FeatureEncoder.fit`` as a stage of an ML ``Pipeline``."""
 
     def __init__(self, roles: ColumnRoles):
@@ -204,3 +222,17 @@ class FeatureLearner(Estimator):
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoder:
         return FeatureEncoder.fit(dataset, self.roles)
+
+    def save(self, path: str) -> None:
+        """Write the roles to a new folder."""
+        listed = {role: sorted(names) for role, names in asdict(self.roles).items()}
+        roles = {**listed, "target": self.roles.target}
+        write_json(SparkSession.active(), f"{path}/roles.json", roles)
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def load(cls, path: str) -> "FeatureLearner":
+        """Read a stage written by ``save``."""
+        return cls(ColumnRoles(**read_json(SparkSession.active(), f"{path}/roles.json")))

@@ -1,34 +1,48 @@
 """Replacing labels by their indexes in a vocabulary of any size."""
 
-import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import constant, once, quoted
-from broadsheet.functions.vectors import indicator_vector, width_metadata
 from broadsheet.operators.reshape import explode_cells, name_at, with_column_names
 from broadsheet.operators.vocabulary import build_vocabulary, only_columns
 from broadsheet.sources.workspace import materialize
 from broadsheet.table import Table, pack, pack_converted, rows_of
 
-logger = logging.getLogger(__name__)
-
 MAX_INLINE_LABELS = 128
 MAX_INLINE_LABEL_BYTES = 128
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 EMPTY_LABEL_NAME = "default"
 
-_MAX_DESCRIBED_SLOTS = 1_000
+_MAX_DIRECT_JOINS = 2
 _ENTRY_OVERHEAD_BYTES = 64
 _HOT_LABEL_SHARE = 0.001
 _SALTS = 512
 
 
+class UnseenLabel(ValueError):
+    """A job met a label that its vocabulary lacks."""
+
+
+@contextmanager
+def naming_unseen_labels() -> Iterator[None]:
+    """Raise the failure of a strict lookup as ``UnseenLabel``, without Spark's wrapping."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as failure:
+        if found := re.search(r"(Unseen label: .*?) SQLSTATE", str(failure), re.DOTALL):
+            raise UnseenLabel(found[1]) from failure
+        raise
+
+
 def slot_name(label: str) -> str:
     """SQL for the name of a label's slot. MLlib refuses empty names."""
     return f"IF({label} = '', '{EMPTY_LABEL_NAME}', {label})"
@@ -37,11 +51,12 @@ def slot_name(label: str) -> str:
 class LabelIndexer:
     """Looks up the labels of several columns in a vocabulary of ``column_name, label, idx``.
 
-    The vocabulary is measured once, and each column takes the cheapest route that its size allows:
+    The vocabulary is measured once. Columns with a few short labels become a literal map in the
+    plan. All other columns together take two joins at most, however many they are:
 
-    * a few short labels become a literal map in the plan;
-    * more are broadcast, as long as all such columns together fit ``max_broadcast_bytes``;
-    * the rest are joined by shuffle, with the rows of frequent labels spread over many tasks.
+    * one or two that fit ``max_broadcast_bytes`` are broadcast, and no row is shuffled;
+    * otherwise their cells are looked up in one join, regrouped, and joined back to their rows.
+      The labels are broadcast if they fit, and else shuffled, with frequent ones salted.
 
     Args:
         vocabulary: One row per column and label.
@@ -79,16 +94,14 @@ class LabelIndexer:
         self.columns = [name for name in columns if name in found or not listed_only]
         self.sizes = [found[name].n_slots if name in found else 0 for name in self.columns]
         self._inline = {name: {} for name in self.columns if name not in found}
-        self._broadcast = set()
-        budget = max_broadcast_bytes
-        for row in sorted(found.values(), key=lambda row: row.n_bytes):
+        for row in found.values():
             if len(row.small_entries) == row.n_labels:
                 # A literal map is searched in order, and high indexes tend to be frequent labels.
                 entries = sorted(row.small_entries, key=lambda entry: -entry.idx)
                 self._inline[row.column_name] = dict(entries)
-            elif row.n_bytes <= budget:
-                self._broadcast.add(row.column_name)
-                budget -= row.n_bytes
+        self.joined_columns = [name for name in self.columns if name not in self._inline]
+        joined_bytes = sum(found[name].n_bytes for name in self.joined_columns)
+        self._fits_broadcast = joined_bytes <= max_broadcast_bytes
 
     @classmethod
     def fit(
@@ -132,48 +145,78 @@ class LabelIndexer:
         )
 
     def look_up(self, rows: DataFrame, strict: bool = True) -> DataFrame:
-        """Add ``_indexes`` to rows that have their ``labels`` in ``_labels``.
+        """Add ``_indexes`` to a batch of rows that have their ``labels`` in ``_labels``.
 
         An unseen label stops the job with an error that names it, or gives null if not ``strict``.
         """
         kept = [quoted(name) for name in rows.columns]
-        inline = [self._inline.get(name, {}) for name in self.columns]
-        maps = [{k: idx for k, idx in entries.items() if k is not None} for entries in inline]
-        of_null = constant([entries.get(None) for entries in inline], "array<bigint>")
-        of_text = constant(maps, "array<map<string, bigint>>")
-        choices = [f"IF(label IS NULL, {of_null}[i], try_element_at({of_text}[i], label))"]
-
-        joined = [i for i, name in enumerate(self.columns) if name not in self._inline]
-        shuffled = [i for i in joined if self.columns[i] not in self._broadcast]
-        hot_hashes = _hot_label_hashes(rows, shuffled)
-        for i in joined:
-            rows = self._join(rows, i, hot_hashes.get(i, []))
-            choices.append(f"IF(i = {i}, _index_{i}, NULL)")
+        choices = [self._inline_index()]
+        if self.joined_columns:
+            direct = self._fits_broadcast and len(self.joined_columns) <= _MAX_DIRECT_JOINS
+            rows = self._join_rows(rows) if direct else self._join_cells(rows)
+            place = {name: i for i, name in enumerate(self.joined_columns)}
+            places = constant([place.get(name) for name in self.columns], "array<int>")
+            choices.append(f"get(_joined, {places}[i])")
         if strict:
-            shown = """coalesce(concat('"', label, '"'), 'null')"""
             column = name_at(self.columns, "i")
-            message = f"concat('Unseen label ', {shown}, ' in column ', {column})"
+            message = f"concat('Unseen label: ', nvl(label, 'null'), ' (column ', {column}, ')')"
             choices.append(f"raise_error({message})")
         indexes = f"transform(_labels, (label, i) -> coalesce({', '.join(choices)}))"
         return rows.selectExpr(*kept, f"{once(indexes)} AS _indexes")
 
-    def _join(self, rows: DataFrame, position: int, hot_hashes: Sequence[int]) -> DataFrame:
-        name = self.columns[position]
-        entries = self.vocabulary.where(F.col("column_name") == name).selectExpr(
-            "label AS _listed", f"idx AS _index_{position}"
+    def suspects(self, table: Table, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``unseen``, found without a join, as a stream requires.
+
+        All labels of the ``joined_columns`` count as unseen, for the caller to settle later.
+        """
+        indexes = f"transform(_labels, (label, i) -> {self._inline_index()})"
+        return (
+            rows_of(table)
+            .selectExpr(*map(quoted, keep), f"{self.labels(table)} AS _labels")
+            .selectExpr("*", f"{once(indexes)} AS _indexes")
+            .selectExpr(*map(quoted, keep), f"{self.unseen()} AS unseen")
+        )
+
+    def _inline_index(self) -> str:
+        """SQL for the index of ``label`` in column number ``i``, if that is a literal map."""
+        inline = [self._inline.get(name, {}) for name in self.columns]
+        maps = [{k: idx for k, idx in entries.items() if k is not None} for entries in inline]
+        of_null = constant([entries.get(None) for entries in inline], "array<bigint>")
+        of_text = constant(maps, "array<map<string, bigint>>")
+        return f"IF(label IS NULL, {of_null}[i], try_element_at({of_text}[i], label))"
+
+    def _join_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``_joined``, the indexes of the joined columns, by one broadcast each."""
+        found = [f"_index_{i}" for i in range(len(self.joined_columns))]
+        for name, index in zip(self.joined_columns, found):
+            entries = self.vocabulary.where(F.col("column_name") == name)
+            entries = F.broadcast(entries.selectExpr("label AS _listed", f"idx AS {index}"))
+            matches = F.expr(f"_labels[{self.columns.index(name)}] <=> _listed")
+            rows = rows.join(entries, matches, "left").drop("_listed")
+        return rows.withColumn("_joined", F.array(*found))
+
+    def _join_cells(self, rows: DataFrame) -> DataFrame:
+        """Add ``_joined`` by one join of all cells. The rows are stored to fix their ids."""
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+        sources = constant(list(map(self.columns.index, self.joined_columns)), "array<int>")
+        cells = rows.selectExpr("_row", f"transform({sources}, i -> _labels[i]) AS cells")
+        cells = explode_cells(cells, "cells", "label")
+        place = f"array_position({constant(self.joined_columns, 'array<string>')}, column_name)"
+        entries = only_columns(self.vocabulary, self.joined_columns).selectExpr(
+            f"int({place}) - 1 AS place", "label AS listed", "idx"
+        )
+        matches = "position = place AND label <=> listed"
+        if self._fits_broadcast:
+            entries = F.broadcast(entries)
+        else:
+            cells, entries = _salted(cells, entries)
+            matches += " AND salt = copy"
+        found = (
+            cells.join(entries, F.expr(matches), "left")
+            .groupBy("_row")
+            .agg(F.expr("sort_array(collect_list(struct(position, idx))).idx AS _joined"))
         )
-        matches = f"_labels[{position}] <=> _listed"
-        if name in self._broadcast:
-            return rows.join(F.broadcast(entries), F.expr(matches), "left").drop("_listed")
-        if hot_hashes:
-            hot = f"IN ({', '.join(map(str, hot_hashes))})"
-            salt = f"IF(xxhash64(_labels[{position}]) {hot}, spark_partition_id() % {_SALTS}, 0)"
-            salts = f"sequence(0, IF(xxhash64(_listed) {hot}, {_SALTS - 1}, 0))"
-            rows = rows.selectExpr("*", f"{salt} AS _salt")
-            entries = entries.selectExpr("*", f"explode({salts}) AS _copy")
-            matches += " AND _salt = _copy"
-        joined = rows.join(entries.hint("merge"), F.expr(matches), "left")
-        return joined.drop("_listed", "_salt", "_copy")
+        return rows.join(found.hint("merge"), "_row")
 
     def slots(self) -> str:
         """SQL for the rising indicator slots of looked-up rows, null for unseen labels."""
@@ -185,25 +228,38 @@ class LabelIndexer:
         miss = f"named_struct('column_name', {name_at(self.columns, 'i')}, 'label', _labels[i])"
         return f"array_compact(transform(_indexes, (idx, i) -> IF(idx IS NULL, {miss}, NULL)))"
 
-    def slot_names(self, column: str) -> dict[int, str]:
-        """The names of a column's slots by index, if it has few enough labels to list them."""
-        entries = self._inline.get(column, {})
-        return {idx: label or EMPTY_LABEL_NAME for label, idx in entries.items()}
 
+def _salted(cells: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the cells of frequent labels, listed or not, over salts, and copy their entries.
 
-def _add_indexes(frame: DataFrame, indexer: LabelIndexer, suffix: str) -> DataFrame:
-    indexes = [
-        F.expr(f"double(_indexes[{i}])").alias(
+    One pass of a sketch finds those labels, of which there are at most ``1 / _HOT_LABEL_SHARE``.
+    """
+    hashes = cells.selectExpr("xxhash64(position, label) AS hash")
+    hot = hashes.freqItems(["hash"], _HOT_LABEL_SHARE).first()[0] or [0]
+    is_hot = f"IN ({', '.join(map(str, hot))})"
+    salt = f"IF(xxhash64(position, label) {is_hot}, pmod(hash(_row), {_SALTS}), 0)"
+    copies = f"sequence(0, IF(xxhash64(place, listed) {is_hot}, {_SALTS - 1}, 0))"
+    return (
+        cells.selectExpr("*", f"{salt} AS salt"),
+        entries.selectExpr("*", f"explode({copies}) AS copy").hint("merge"),
+    )
+
+
+def add_indexes(frame: DataFrame, indexer: LabelIndexer, suffix: str = "_idx") -> DataFrame:
+    """Add the index of each indexed column as a double. An empty ``suffix`` replaces the labels."""
+    indexes = {
+        name + suffix: F.expr(f"double(_indexes[{i}])").alias(
             name + suffix, metadata={"ml_attr": {"type": "nominal", "num_vals": size}}
         )
         for i, (name, size) in enumerate(zip(indexer.columns, indexer.sizes))
-    ]
-    return indexer.index(frame, frame.columns).select("*", *indexes).drop("_labels", "_indexes")
+    }
+    kept = [name for name in frame.columns if name not in indexes]
+    return indexer.index(frame, kept).select("*", *indexes.values()).drop("_labels", "_indexes")
 
 
 def index_by_frequency(frame: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> DataFrame:
     """Add each label's rank in its own column as a double, 0 for the most frequent."""
-    return _add_indexes(frame, LabelIndexer.fit(frame, columns, rarest_first=False), suffix)
+    return add_indexes(frame, LabelIndexer.fit(frame, columns, rarest_first=False), suffix)
 
 
 def index_by_vocabulary(
@@ -214,64 +270,4 @@ def index_by_vocabulary(
     Listed columns that the table lacks are skipped. An unseen label stops the job.
     """
     indexer = LabelIndexer(vocabulary, frame.columns, listed_only=True, null_as_empty=null_as_empty)
-    return _add_indexes(frame, indexer, suffix)
-
-
-def one_hot(
-    frame: DataFrame, indexer: LabelIndexer, drop_last: bool = True, suffix: str = "_vec"
-) -> tuple[DataFrame, list[str]]:
-    """Add an indicator vector per indexed column, with its slots named after the labels.
-
-    With ``drop_last`` the last label has no slot and an all-zero vector. A column with fewer than
-    two labels would be left with no slot at all, so it is refused.
-
-    Returns:
-        The table with the new columns, and the names of the refused ones.
-    """
-    n_labels = dict(zip(indexer.columns, indexer.sizes))
-    widths = {name: size - drop_last for name, size in n_labels.items() if size > drop_last}
-    refused = [name for name in indexer.columns if name not in widths]
-    if refused:
-        logger.warning("Columns %s have too few labels to be one-hot encoded", refused)
-
-    indexed = _add_indexes(frame, indexer, "_hot")
-    vectors = {
-        name: indicator_vector(width, f"array_remove(array(int({quoted(name + '_hot')})), {width})")
-        for name, width in widths.items()
-        if width > _MAX_DESCRIBED_SLOTS
-    }
-    # MLlib's encoder is faster, but it describes every slot in the schema.
-    narrow = [name for name in widths if name not in vectors]
-    if narrow:
-        encoder = OneHotEncoder(
-            inputCols=[f"{name}_hot" for name in narrow],
-            outputCols=[name + suffix for name in narrow],
-            dropLast=drop_last,
-        )
-        indexed = encoder.fit(indexed).transform(indexed)
-        vectors.update({name: F.expr(quoted(name + suffix)) for name in narrow})
-    named = (
-        vectors[name].alias(name + suffix, metadata=_named(width, indexer.slot_names(name)))
-        for name, width in widths.items()
-    )
-    return indexed.select(*(F.expr(quoted(name)) for name in frame.columns), *named), refused
-
-
-def _named(width: int, names: Mapping[int, str]) -> dict:
-    metadata = width_metadata(width)
-    slots = [{"idx": idx, "name": names[idx]} for idx in sorted(names) if idx < width]
-    if slots:
-        metadata["ml_attr"]["attrs"] = {"binary": slots}
-    return metadata
-
-
-def _hot_label_hashes(rows: DataFrame, positions: Sequence[int]) -> dict[int, list[int]]:
-    """Hashes of every label that is frequent enough to skew a join, from one pass of a sketch.
-
-    There are at most ``1 / _HOT_LABEL_SHARE`` per column. A stream cannot be looked at ahead of
-    time, but there the size of a batch already bounds that of a task.
-    """
-    if not positions or rows.isStreaming:
-        return {}
-    hashes = rows.selectExpr(*(f"xxhash64(_labels[{i}]) AS hash_{i}" for i in positions))
-    return dict(zip(positions, hashes.freqItems(hashes.columns, _HOT_LABEL_SHARE).first()))
+    return add_indexes(frame, indexer, suffix)

@@ -3,14 +3,17 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
 from broadsheet.operators.cleaning import target_number
 from broadsheet.operators.encoding import FeatureEncoder, training_table
+from broadsheet.operators.indexing import LabelIndexer, naming_unseen_labels
 from broadsheet.operators.numeric import encode_numerical
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.libsvm import write_libsvm
+from broadsheet.sources.lines import LINE_KEY
 from broadsheet.sources.tables import write_table
 from broadsheet.sources.vocabulary import read_vocabulary
 from broadsheet.sources.workspace import materialize
@@ -24,22 +27,48 @@ def preprocess(
     roles: ColumnRoles,
     header: str | None = None,
     types: Mapping[str, str] | None = None,
+    checked: bool = False,
     keep_result: bool = False,
 ) -> DataFrame:
-    """Encode every record of a CSV extract with a saved vocabulary and write a LIBSVM folder.
+    """Encode every record of a ``CsvExtract`` with a saved vocabulary and write a LIBSVM folder.
 
-    After the scan that infers the types, this is one pass from text to text with no shuffle. A
-    label that the vocabulary lacks stops the job with an error that names it.
+    After the scans for the headers and the types, this is one pass from text to text.
 
     Returns:
-        The examples, each with the ``line_id`` that LIBSVM has no room for. Set ``keep_result``
-        if they will be read, so that they are not encoded a second time.
+        The examples. Set ``keep_result`` if they will be read: they are then not encoded a second
+        time, and have the ``file_name`` and ``line_id`` that LIBSVM has no room for.
+
+    Raises:
+        UnseenLabel: The vocabulary lacks a label. No output is committed.
     """
-    extract = CsvExtract(spark, input_path, header, types)
+    extract = CsvExtract(spark, input_path, header, types, checked)
     vocabulary = read_vocabulary(spark, vocabulary_path)
     encoder = FeatureEncoder.from_vocabulary(vocabulary, roles, extract.types)
-    examples = encoder.encode(extract.records(), ["line_id"]).select("line_id", "label", "features")
-    return write_libsvm(materialize(examples) if keep_result else examples, output_path)
+    keep = LINE_KEY if keep_result else ()
+    encoded = encoder.encode(extract.records(numbered=keep_result), keep)
+    examples = encoded.select(*keep, "label", "features")
+    with naming_unseen_labels():
+        return write_libsvm(materialize(examples) if keep_result else examples, output_path)
+
+
+def unlisted_labels(
+    spark: SparkSession,
+    input_path: str,
+    vocabulary_path: str,
+    roles: ColumnRoles,
+    header: str | None = None,
+) -> DataFrame:
+    """Every label that would stop ``preprocess``, with its ``n_records`` and its first line."""
+    records = CsvExtract(spark, input_path, header).records(numbered=True)
+    vocabulary, columns = read_vocabulary(spark, vocabulary_path), roles.kept(records.columns)
+    indexer = LabelIndexer(vocabulary, columns, listed_only=True, null_as_empty=True)
+    return (
+        indexer.index(records, LINE_KEY, strict=False)
+        .selectExpr(*LINE_KEY, f"inline({indexer.unseen()})")
+        .groupBy("column_name", "label")
+        .agg(F.expr("count(*) AS n_records"), F.expr("min(struct(line_id, file_name)) AS first"))
+        .selectExpr("* EXCEPT (first)", "first.line_id AS first_line_id", "first.file_name")
+    )
 
 
 def preprocess_table(
@@ -88,7 +117,7 @@ def encode_new_rows(
     Returns:
         The feature table as read back.
     """
-    encoder = FeatureEncoder.load(table.sparkSession, encoder_path)
+    encoder = FeatureEncoder.load(encoder_path, table.sparkSession)
     encoded = materialize(
         encoder.encode(table, keep, strict=False).select(*map(quoted, keep), "features", "unseen")
     )

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import array_of
-from broadsheet.operators import auditing, cleaning, encoding, indexing, numeric, vectors
+from broadsheet.operators import auditing, cleaning, encoding, numeric, vectors
+from broadsheet.operators import one_hot as indicators
 from broadsheet.operators.encoding import FeatureEncoder, FeatureLearner
-from broadsheet.operators.indexing import LabelIndexer
+from broadsheet.operators.indexing import LabelIndexer, UnseenLabel, add_indexes
+from broadsheet.operators.one_hot import OneHot
 from broadsheet.operators.reshape import vector_cells, with_column_names
+from broadsheet.operators.vocabulary import only_columns
 from broadsheet.plans import preprocess as jobs
 from broadsheet.queries import lead_tables as tables
 from broadsheet.queries.lead_tables import (
@@ -20,11 +23,12 @@ from broadsheet.queries.lead_tables import (
     OCCUPATION,
     TOWN,
     TYPED_NUMBERS,
+    attributes,
     table_path,
 )
 from broadsheet.sources.tables import spread, write_table
 from broadsheet.sources.vocabulary import last_positions, read_positions
-from broadsheet.sources.workspace import new_folder
+from broadsheet.sources.workspace import new_folder, stored
 from broadsheet.table import column_types
 
 
@@ -47,6 +51,22 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_cells(examples, ["line_id", "label"]).select("line_id", "slot", "label", "value")
 
 
+def preprocess_unseen_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the CSV job on the later extract, and report its error with every label that stops it."""
+    job = {
+        "input_path": table_path(data_dir, "later_csv_lines"),
+        "vocabulary_path": table_path(data_dir, "vocabulary_lines"),
+        "roles": tables.wide_roles(spark, data_dir),
+        "header": tables.csv_header(spark, data_dir),
+    }
+    error = None
+    try:
+        jobs.preprocess(spark, output_path=new_folder(spark, "later-examples"), **job)
+    except UnseenLabel as failure:
+        error = str(failure)
+    return jobs.unlisted_labels(spark, **job).withColumn("error", F.lit(error).cast("string"))
+
+
 def preprocess_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the vocabulary of the leads, and save it along with their vectors as LIBSVM."""
     leads, folder = tables.leads(spark, data_dir), new_folder(spark, "lead-examples")
@@ -105,24 +125,47 @@ def fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_cells(encoded, LEAD_KEY, "flags").drop("value")
 
 
+def _hot_slots(encoded: OneHot, columns: list[str]) -> DataFrame:
+    """Show each vector by its size, and by the number and name of the slot that is set, if any."""
+    columns = [name for name in columns if name not in encoded.refused]
+    opened = encoded.rows.withColumns({name: F.unwrap_udt(f"{name}_vec") for name in columns})
+    cell = "struct({0}.size, get({0}.indices, 0) AS slot)"
+    shown = array_of(map(cell.format, columns), "struct<size int, slot int>")
+    return (
+        opened.selectExpr(*LEAD_KEY, f"posexplode({shown}) AS (position, cell)")
+        .selectExpr(*LEAD_KEY, "position", "cell.*")
+        .transform(with_column_names, columns)
+        .join(stored(encoded.slots, "slot-names"), ["column_name", "slot"], "left")
+        .selectExpr(*LEAD_KEY, "column_name", "size", "slot AS hot_slot", "slot_name")
+    )
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category of each lead as an indicator vector without a slot for the rarest label.
+    """Each category of each lead as an indicator vector without a slot for the rarest label."""
+    leads = tables.leads(spark, data_dir).selectExpr(*LEAD_KEY, *CATEGORIES)
+    indexer = LabelIndexer.fit(leads, CATEGORIES, rarest_first=False, null_as_empty=True)
+    indexed = add_indexes(leads, indexer, suffix="")
+    return _hot_slots(indicators.one_hot(indexed, CATEGORIES, indexer.vocabulary), CATEGORIES)
 
-    A vector is shown by its size and by the number and name of the slot that is set, if any.
+
+def one_hot_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator vectors with named slots, from columns that already hold category indexes.
+
+    Eight categories are indexed by the saved vocabulary, and town and branch by frequency. The
+    encoder is not told the labels of the branch, so it names those slots by number.
     """
-    leads = tables.leads(spark, data_dir).selectExpr(*LEAD_KEY, *CATEGORIES).fillna("")
-    indexer = LabelIndexer.fit(leads, CATEGORIES, rarest_first=False)
-    encoded, refused = indexing.one_hot(leads, indexer)
-    columns = [name for name in CATEGORIES if name not in refused]
-    stored = encoded.withColumns({f"{name}_vec": F.unwrap_udt(f"{name}_vec") for name in columns})
-    cell = "struct({0}_vec.size, get({0}_vec.indices, 0) AS hot_slot, {0} AS label)"
-    shown = array_of(map(cell.format, columns), "struct<size int, hot_slot int, label string>")
-    name = f"IF(cell.hot_slot IS NULL, NULL, {indexing.slot_name('cell.label')})"
-    return (
-        stored.selectExpr(*LEAD_KEY, f"posexplode({shown}) AS (position, cell)")
-        .selectExpr(*LEAD_KEY, "position", "cell.size", "cell.hot_slot", f"{name} AS slot_name")
-        .transform(with_column_names, columns)
+    coded = [*attributes(2, 3), *attributes(5, 9), *attributes(11, 11)]
+    leads = tables.leads(spark, data_dir).select(*LEAD_KEY, *coded, TOWN, "branch_id")
+    positions = read_positions(spark, table_path(data_dir, "vocabulary_lines"))
+    saved = LabelIndexer(last_positions(positions), coded, listed_only=True, null_as_empty=True)
+    learned = LabelIndexer.fit(leads, [TOWN, "branch_id"], rarest_first=False)
+    indexed = add_indexes(add_indexes(leads, saved, suffix=""), learned, suffix="")
+
+    labels = only_columns(positions, coded).unionByName(
+        only_columns(learned.vocabulary, [TOWN]), allowMissingColumns=True
     )
+    columns = saved.columns + learned.columns
+    return _hot_slots(indicators.one_hot(indexed, columns, labels, drop_last=False), columns)
 
 
 def encode_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,59 @@ SELECT id AS lead_id, column_name, size, nullif(idx, size)::INT AS hot_slot,
 FROM labels JOIN vocabulary USING (column_name, label) WHERE size > 0
 """
 
+ONE_HOT_INDEXED = f"""
+WITH saved AS MATERIALIZED {sql.SAVED_VOCABULARY},
+coded AS (
+    SELECT id, column_name, coalesce(label, '') AS label
+    FROM {sql.cells("leads", columns="^var_00(0[2356789]|11)")}
+),
+learned AS {sql.cells("leads", columns="^(var_0048|branch_id)")},
+ranks AS (
+    SELECT *, count(*) OVER (PARTITION BY column_name) AS size
+    FROM {sql.ranked("learned", "count(*) DESC")}
+)
+SELECT id AS lead_id, column_name, n_positions AS size, idx AS hot_slot,
+    if(label = '', 'default', label) AS slot_name
+FROM coded JOIN saved USING (column_name, label)
+UNION ALL
+SELECT id, c.column_name, size::INT, idx::INT,
+    if(c.column_name = 'branch_id', idx::VARCHAR, coalesce(nullif(c.label, ''), 'default'))
+FROM learned c JOIN ranks r
+    ON c.column_name = r.column_name AND c.label IS NOT DISTINCT FROM r.label
+"""
+
+UNLISTED_LABELS = f"""
+WITH listed AS MATERIALIZED (
+    FROM {sql.SAVED_VOCABULARY} JOIN {sql.WIDE_SCHEMA} USING (column_name)
+    WHERE column_name ^@ 'var_' AND role <> 'drop'
+)
+SELECT column_name, label, count(*) AS n_records, min(id) AS first_line_id,
+    min_by(file_name, id) AS file_name
+FROM {sql.csv_cells("later_csv_lines")}
+SEMI JOIN listed known USING (column_name) ANTI JOIN listed USING (column_name, label)
+JOIN later_csv_lines ON id = line_id
+GROUP BY column_name, label
+"""
+
+LATER_SLOTS = f"""
+WITH cells AS MATERIALIZED {sql.csv_cells("later_csv_lines")},
+attributes AS MATERIALIZED (
+    FROM {sql.inferred_schema(sql.CSV_CELLS)} WHERE column_name ^@ 'var_' AND role <> 'drop'
+),
+vocabulary AS MATERIALIZED (FROM {sql.SAVED_VOCABULARY} SEMI JOIN attributes USING (column_name)),
+unlisted AS (
+    FROM cells SEMI JOIN vocabulary known USING (column_name)
+    ANTI JOIN vocabulary USING (column_name, label)
+),
+vectors AS (
+    SELECT id, list(slot ORDER BY slot) AS slots
+    FROM {sql.feature_cells("cells", "vocabulary", sql.numeric_columns("attributes"))}
+    ANTI JOIN unlisted USING (id) GROUP BY id
+)
+SELECT id AS line_id, label AS lead_id, if(slots IS NULL, 'unseen_label', 'scored') AS status, slots
+FROM cells LEFT JOIN vectors USING (id) WHERE column_name = 'lead_id'
+"""
+
 ENCODE_CATEGORICAL = f"""
 WITH labels AS (
     FROM {sql.LEAD_CELLS} WHERE {sql.CATEGORIES} OR column_name IN ('var_0048', 'var_0049')

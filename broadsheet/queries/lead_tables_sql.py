@@ -214,26 +214,38 @@ SAVED_VOCABULARY = f"""(
 )"""
 
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
-CSV_LINES = f"""(
-    SELECT line_id, file_name,
-        CASE WHEN regexp_full_match(line || ',', '({_CSV_FIELD})*') THEN [
-            if(field ^@ '"', replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(line || ',', '{_CSV_FIELD}', 1)
-        ] END AS fields
-    FROM csv_lines
-    WHERE line <> ''
-        AND line <> (SELECT string_agg(column_name, ',' ORDER BY position) FROM {WIDE_SCHEMA})
-)"""
-CSV_CELLS = f"""(
-    SELECT id, column_name, coalesce(label, '') AS label
-    FROM (
-        SELECT line_id AS id, unnest(names) AS column_name, unnest(fields) AS label
+
+
+def csv_lines(table: str) -> str:
+    """A subquery of the lines that are neither empty nor the header; broken ones have no fields."""
+    return f"""(
+        SELECT line_id, file_name,
+            CASE WHEN regexp_full_match(line || ',', '({_CSV_FIELD})*') THEN [
+                if(field ^@ '"', replace(field[2:-2], '""', '"'), field)
+                FOR field IN regexp_extract_all(line || ',', '{_CSV_FIELD}', 1)
+            ] END AS fields
+        FROM {table}
+        WHERE line <> ''
+            AND line <> (SELECT string_agg(column_name, ',' ORDER BY position) FROM {WIDE_SCHEMA})
+    )"""
+
+
+def csv_cells(table: str) -> str:
+    """A subquery of ``id, column_name, label`` for every field of every record."""
+    return f"""(
+        SELECT id, column_name, coalesce(label, '') AS label
         FROM (
-            SELECT *, (SELECT list(column_name ORDER BY position) FROM {WIDE_SCHEMA}) AS names
-            FROM {CSV_LINES} WHERE fields IS NOT NULL
-        )
-    ) WHERE column_name IS NOT NULL
-)"""
+            SELECT line_id AS id, unnest(names) AS column_name, unnest(fields) AS label
+            FROM (
+                SELECT *, (SELECT list(column_name ORDER BY position) FROM {WIDE_SCHEMA}) AS names
+                FROM {csv_lines(table)} WHERE fields IS NOT NULL
+            )
+        ) WHERE column_name IS NOT NULL
+    )"""
+
+
+CSV_LINES = csv_lines("csv_lines")
+CSV_CELLS = csv_cells("csv_lines")
 
 
 def fits(label: str, data_type: str) -> str:
@@ -244,7 +256,7 @@ def fits(label: str, data_type: str) -> str:
     return f"({label} = '' OR ({is_integer} AND TRY_CAST({label} AS {data_type}) IS NOT NULL))"
 
 
-def inferred_schema(csv_cells: str) -> str:
+def inferred_schema(all_cells: str) -> str:
     """Like ``schema``, for the types inferred from the cells of the CSV extract."""
     return f"""(
         SELECT column_name, position, role, coalesce(inferred, 'string') AS data_type
@@ -254,7 +266,7 @@ def inferred_schema(csv_cells: str) -> str:
                 WHEN bool_and({fits("label", "BIGINT")}) THEN 'bigint'
                 WHEN bool_and({fits("label", "DOUBLE")}) THEN 'double'
             END AS inferred
-            FROM {csv_cells} WHERE label <> '' GROUP BY column_name
+            FROM {all_cells} WHERE label <> '' GROUP BY column_name
         ) USING (column_name)
     )"""
 

@@ -149,6 +149,15 @@ def _csv_lines(rng, wide):
     return _archive(files)
 
 
+def _drifted(rng, wide):
+    """The same leads with new labels in a category, and with text in a column of integers."""
+    changes = {"var_0002": LABELS + ["new", "x,y", "A "], "var_0031": ["NA", "0.5", str(2**40)]}
+    for name, values in changes.items():
+        column = _column(rng, values, wide.num_rows, pa.string())
+        wide = wide.set_column(wide.column_names.index(name), name, column)
+    return wide
+
+
 def _svm_lines(rng, n_rows):
     def example():
         pairs = [f"{i}:{rng.choice(['1', '0', '-0.0', '.5', '+2.', '1E-3'])}" for i in range(1, 8)]
@@ -202,6 +211,7 @@ def write(folder: Path, n_rows: int = 150) -> str:
         "svm_lines": _svm_lines(rng, n_rows),
         "vocabulary_lines": _vocabulary_lines(),
         "embeddings": _embeddings(n_rows),
+        "later_csv_lines": _csv_lines(rng, _drifted(rng, wide)),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import numpy as np
 
+from broadsheet.operators import indexing
+
 
 def rows(frame):
     """A DataFrame's rows as tuples, in an order that does not depend on Spark."""
@@ -45,6 +47,21 @@ def pairwise_auc(scores, labels):
     return float(np.mean((above > below) + 0.5 * (above == below)))
 
 
+def largest_lookup_share(monkeypatch) -> list[float]:
+    """Record, for each shuffled label lookup, the share of cells in the fullest of 64 tasks."""
+    shares, salted = [], indexing._salted
+
+    def watch(*sides):
+        cells, entries = salted(*sides)
+        tasks = cells.selectExpr("pmod(hash(position, label, salt), 64) AS task").groupBy("task")
+        sizes = [size for _, size in tasks.count().collect()]
+        shares.append(max(sizes) / sum(sizes) if sizes else 0)
+        return cells, entries
+
+    monkeypatch.setattr(indexing, "_salted", watch)
+    return shares
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -1,18 +1,10 @@
-from collections import Counter
-
 import pytest
 from pyspark.errors import PySparkException
 
-from broadsheet.operators.indexing import (
-    LabelIndexer,
-    index_by_frequency,
-    index_by_vocabulary,
-    one_hot,
-)
-from broadsheet.operators.reshape import vector_cells
+from broadsheet.operators.indexing import LabelIndexer, index_by_frequency, index_by_vocabulary
 from broadsheet.operators.vocabulary import build_vocabulary
 from broadsheet.sources.workspace import materialize
-from tests.support import rows
+from tests.support import largest_lookup_share, rows
 
 VOCABULARY_SCHEMA = "column_name string, label string, idx int"
 ROUTES = {
@@ -41,13 +33,25 @@ def test_every_route_finds_the_same_indexes(towns, route, many_partitions):
     assert rows(indexer.index(table, ["id"], strict=False).drop("_labels")) == expected
 
 
-def test_hot_labels_do_not_pile_up_in_one_task_of_a_shuffle_join(towns, many_partitions):
+def test_many_large_columns_are_looked_up_together(spark):
+    names = ["a", "b", "small", "c"]
+    labels = (f"nullif(id % {n}, 7) AS {name}" for name, n in zip(names, [200, 300, 3, 400]))
+    table = spark.range(0, 1000, 1, 4).selectExpr("id", *labels)
+    vocabulary = materialize(build_vocabulary(table.where("id % 400 != 399"), names))
+    idx = {(name, label): idx for name, label, _, idx in rows(vocabulary)}
+    expected = [
+        (i, [idx.get((name, None if v is None else str(v))) for name, v in zip(names, values)])
+        for i, *values in rows(table.union(table))
+    ]
+    indexed = LabelIndexer(vocabulary, names).index(table.union(table), ["id"], strict=False)
+    assert rows(indexed.drop("_labels")) == expected
+
+
+def test_hot_labels_do_not_pile_up_in_one_task_of_a_shuffle_join(towns, monkeypatch):
     table, vocabulary = towns
-    indexed = LabelIndexer(vocabulary, ["town"], **ROUTES["shuffle"]).index(table, [], strict=False)
-    tasks = Counter(
-        row[0] for row in indexed.selectExpr("spark_partition_id()", "_indexes").collect()
-    )
-    assert max(tasks.values()) < table.count() / 3
+    shares = largest_lookup_share(monkeypatch)
+    LabelIndexer(vocabulary, ["town"], **ROUTES["shuffle"]).index(table, [], strict=False)
+    assert 0 < max(shares) < 0.05
 
 
 def test_the_majority_label_gets_index_zero(frame):
@@ -58,36 +62,12 @@ def test_the_majority_label_gets_index_zero(frame):
 
 def test_an_unseen_label_is_named_in_the_error(frame):
     vocabulary = frame([("x", "a", 0), ("x", "1", 1)], VOCABULARY_SCHEMA)
-    with pytest.raises(PySparkException, match='Unseen label "01" in column x'):
+    with pytest.raises(PySparkException, match=r"Unseen label: 01 \(column x\)"):
         index_by_vocabulary(frame([("a",), ("01",)], "x string"), vocabulary).collect()
-    with pytest.raises(PySparkException, match="Unseen label null in column x"):
+    with pytest.raises(PySparkException, match=r"Unseen label: null \(column x\)"):
         index_by_vocabulary(frame([(None,)], "x string"), vocabulary).collect()
 
 
 def test_listed_columns_that_the_table_lacks_are_skipped(frame):
     table = frame([("a",)], "other string")
     assert rows(index_by_vocabulary(table, frame([("x", "a", 0)], VOCABULARY_SCHEMA))) == [("a",)]
-
-
-def test_one_hot_names_its_slots_and_refuses_constant_columns(frame):
-    labels = ["", "", "", "default", "default", "z"]
-    table = frame([(label, "same") for label in labels], "x string, constant string")
-    indexer = LabelIndexer.fit(table, table.columns, rarest_first=False)
-
-    encoded, refused = one_hot(table, indexer)
-    assert refused == ["constant"]
-    vectors = {row.x: list(row.x_vec.toArray()) for row in encoded.collect()}
-    assert vectors == {"": [1, 0], "default": [0, 1], "z": [0, 0]}
-    slots = encoded.schema["x_vec"].metadata["ml_attr"]["attrs"]["binary"]
-    assert [slot["name"] for slot in slots] == ["default", "default"]
-
-    encoded, refused = one_hot(table, indexer, drop_last=False)
-    assert refused == []
-    assert list(encoded.where("x = 'z'").first().x_vec.toArray()) == [0, 0, 1]
-
-
-def test_one_hot_of_a_column_with_thousands_of_labels(spark):
-    table = spark.range(3000).selectExpr("id", "lpad(id, 4, '0') AS code")
-    encoded, _ = one_hot(table, LabelIndexer.fit(table, ["code"]))
-    assert encoded.schema["code_vec"].metadata == {"ml_attr": {"num_attrs": 2999}}
-    assert rows(vector_cells(encoded, ["id"], "code_vec")) == [(i, i, 1) for i in range(2999)]

@@ -71,16 +71,26 @@ def test_a_choice_of_files_reaches_the_scan(spark, awkward, plan_of):
     assert "In(file_name, [a,it's])" in plan_of(lines)
 
 
-def test_the_number_of_jobs_does_not_grow_with_the_number_of_columns(spark):
-    def jobs_for(n_columns):
-        names = [f"c{i}" for i in range(n_columns)]
-        table = spark.range(50).selectExpr(*(f"string(id % 5) AS {name}" for name in names))
-        roles = ColumnRoles(category=names[::3], number=names[1::3], date=names[2::3])
-        context, group = spark.sparkContext, str(uuid.uuid4())
-        context.setJobGroup(group, "jobs per width")
+@pytest.mark.parametrize("n_labels", [5, 1000])
+def test_the_number_of_jobs_does_not_grow_with_the_number_of_columns(spark, plan_of, n_labels):
+    def jobs_for(n_categories):
+        names = [f"c{i}" for i in range(n_categories + n_categories // 3 * 2)]
+        labels = (f"string(id % {n_labels}) AS {name}" for name in names)
+        table = spark.range(0, 1000, 1, 2).selectExpr(*labels)
+        others = names[n_categories:]
+        roles = ColumnRoles(category=names[:n_categories], number=others[::2], date=others[1::2])
+        context, groups = spark.sparkContext, [str(uuid.uuid4()) for _ in range(2)]
+        context.setJobGroup(groups[0], "profiling and fitting")
         capped_distinct(table, names).collect()
-        FeatureEncoder.fit(table, roles).encode(table).collect()
+        encoder = FeatureEncoder.fit(table, roles)
+        context.setJobGroup(groups[1], "encoding")
+        encoded = encoder.encode(table)
+        assert len(re.findall(r"\wJoin ", plan_of(encoded))) <= 2
+        encoded.collect()
         context.setJobGroup("", "")
-        return len(context.statusTracker().getJobIdsForGroup(group))
+        return [len(context.statusTracker().getJobIdsForGroup(group)) for group in groups]
 
-    assert jobs_for(300) == pytest.approx(jobs_for(3), abs=2)
+    (fitting_few, encoding_few), (fitting_many, encoding_many) = jobs_for(3), jobs_for(229)
+    assert encoding_many == encoding_few
+    # Beyond a few thousand labels in all, ranking them takes a fixed number of further jobs.
+    assert fitting_many == pytest.approx(fitting_few, abs=2 if n_labels == 5 else 8)
