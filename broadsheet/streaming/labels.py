@@ -10,7 +10,7 @@ from broadsheet.functions.sql import quoted
 from broadsheet.operators.indexing import LabelIndexer
 from broadsheet.operators.profiling import DISTINCT_CAP, cardinality_class, value_counts
 from broadsheet.operators.reshape import melt, with_column_names
-from broadsheet.operators.vocabulary import only_columns
+from broadsheet.operators.vocabulary import join_on_label, only_columns
 from broadsheet.sources.files import unique_name
 from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import materialize
@@ -83,10 +83,15 @@ class _AggregateStream(StreamJob):
         self._table.declare(aggregate.selectExpr("*", "0L AS _batch").schema)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert_lazily(changed.selectExpr("*", f"{batch_id}L AS _batch"))
+            reported = self._reported(changed)
+            self._table.upsert_lazily(reported.selectExpr("*", f"{batch_id}L AS _batch"))
 
         return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
 
+    def _reported(self, changed: DataFrame) -> DataFrame:
+        """Those of a batch's changed groups that belong in the table."""
+        return changed
+
 
 class DailyCountStream(_AggregateStream):
     """Counts the labels of ``columns`` per ``sent_day``. A late message goes to its own day."""
@@ -116,7 +121,9 @@ class DailyCountStream(_AggregateStream):
 class UnseenLabelStream(_AggregateStream):
     """Reports the labels that a vocabulary lacks, with how often and when they were sent.
 
-    Messages without such a label are dropped first, so they cost neither a shuffle nor state.
+    Short vocabularies are checked first, so messages that pass them cost neither a shuffle nor
+    state. Labels of the other columns are counted and only then looked up, in one join that meets
+    each label once per batch, however frequent it is.
     """
 
     def __init__(
@@ -134,13 +141,9 @@ class UnseenLabelStream(_AggregateStream):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         sent_at = quoted(self.sent_at)
-        flagged = (
-            self.indexer.index(stream, [self.message_id, self.sent_at], strict=False)
-            .selectExpr(quoted(self.message_id), sent_at, f"{self.indexer.unseen()} AS unseen")
-            .where("size(unseen) > 0")
-        )
+        suspects = self.indexer.suspects(stream, [self.message_id, self.sent_at])
         findings = (
-            self._first_deliveries(flagged, self.message_id)
+            self._first_deliveries(suspects.where("size(unseen) > 0"), self.message_id)
             .selectExpr(sent_at, "inline(unseen)")
             .groupBy("column_name", "label")
             .agg(
@@ -150,3 +153,9 @@ class UnseenLabelStream(_AggregateStream):
             )
         )
         return self._upserting(findings)
+
+    def _reported(self, changed: DataFrame) -> DataFrame:
+        if not self.indexer.joined_columns:
+            return changed
+        listed = only_columns(self.indexer.vocabulary, self.indexer.joined_columns)
+        return join_on_label(changed, listed, "left_anti")

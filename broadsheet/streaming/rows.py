@@ -1,6 +1,6 @@
 """Streams that clean, encode or score each arriving row with the same code as the batch jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -48,10 +48,12 @@ class CleanUpsertStream(StreamJob):
 
 
 class _AppendStream(StreamJob):
-    """Appends one row per message through Spark's exactly-once file sink.
+    """Appends one row per message, converting each batch by the same plan as the batch jobs.
 
-    The table is partitioned by ``status``. The quarantine is one of its partitions, so a batch's
-    results and its rejects appear together or not at all.
+    So a large vocabulary takes a fixed number of joins here too, with that batch's frequent labels
+    salted. A batch goes to ``table/_start=<id>/_batch=<number>/status=<status>``, where the id is
+    new at every start of the job. It counts once the journal has its number, so its results and its
+    quarantine appear together or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str, message_id: str, keep: Sequence[str]):
@@ -66,12 +68,34 @@ class _AppendStream(StreamJob):
 
     def _read(self) -> DataFrame:
         schema = StructType.fromJson(self.journal.state["schema"])
-        return self.spark.read.schema(schema).parquet(self.journal.path("table"))
-
-    def _appending(self, rows: DataFrame) -> DataStreamWriter:
-        self.journal.pin("schema", rows.schema.jsonValue())
-        writer = rows.writeStream.format("parquet").partitionBy("status")
-        return writer.option("path", self.journal.path("table"))
+        last_batches = self.journal.state.get("last_batches", {})
+        if not last_batches:
+            return self.spark.read.schema(schema).parquet()
+        published = " OR ".join(
+            f"_start = '{start}' AND _batch <= {last}" for start, last in last_batches.items()
+        )
+        schema = schema.add("_start", "string").add("_batch", "long")
+        table = self.spark.read.schema(schema).parquet(self.journal.path("table"))
+        return table.where(published).drop("_start", "_batch")
+
+    def _appending(
+        self, stream: DataFrame, convert: Callable[[DataFrame], DataFrame]
+    ) -> DataStreamWriter:
+        no_messages = self.spark.read.schema(stream.schema).parquet()
+        self.journal.pin("schema", convert(no_messages).schema.jsonValue())
+        start = unique_name("start")
+
+        def append(messages: DataFrame, batch_id: int) -> None:
+            last_batches = self.journal.state.get("last_batches", {})
+            if batch_id <= max(last_batches.values(), default=-1):
+                # A replayed batch is published already, but its ids must still reach the state.
+                messages.write.format("noop").mode("append").save()
+                return
+            folder = self.journal.path(f"table/_start={start}/_batch={batch_id}")
+            convert(messages).write.parquet(folder, partitionBy="status")
+            self.journal.record(last_batches={**last_batches, start: batch_id})
+
+        return self._first_deliveries(stream, self.message_id).writeStream.foreachBatch(append)
 
 
 class FeatureStream(_AppendStream):
@@ -99,19 +123,20 @@ class FeatureStream(_AppendStream):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if "encoder" in self.journal.state:
             saved = self.journal.path(self.journal.state["encoder"])
-            self.encoder = FeatureEncoder.load(self.spark, saved)
+            self.encoder = FeatureEncoder.load(saved, self.spark)
         else:
             folder = unique_name("encoder")
             self.encoder.save(self.journal.path(folder))
             self.journal.record(encoder=folder)
-        messages = self._first_deliveries(stream, self.message_id)
-        rows = self.encoder.encode(messages, self.keep, strict=False).selectExpr(
+        return self._appending(stream, self._encode)
+
+    def _encode(self, messages: DataFrame) -> DataFrame:
+        return self.encoder.encode(messages, self.keep, strict=False).selectExpr(
             *map(quoted, self.keep),
             "IF(size(unseen) = 0, features, NULL) AS features",
             "unseen",
             "IF(size(unseen) = 0, 'encoded', 'unseen_label') AS status",
         )
-        return self._appending(rows)
 
 
 class ScoreStream(_AppendStream):
@@ -140,5 +165,4 @@ class ScoreStream(_AppendStream):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scorer = Scorer.load(self.spark, self.scorer_path)
         self.journal.pin("scorer", self.scorer_path)
-        messages = self._first_deliveries(stream, self.message_id)
-        return self._appending(scorer.score(messages, self.keep))
+        return self._appending(stream, lambda messages: scorer.score(messages, self.keep))

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from broadsheet.operators.encoding import FeatureEncoder
 from broadsheet.operators.indexing import LabelIndexer
 from broadsheet.operators.models import ForestSettings
+from broadsheet.operators.numeric import NumericBlock
 from broadsheet.operators.profiling import capped_distinct, cardinality_class
 from broadsheet.operators.reshape import vector_cells
 from broadsheet.operators.vocabulary import only_columns
@@ -22,7 +24,7 @@ from broadsheet.streaming.labels import DailyCountStream, ProfileStream, UnseenL
 from broadsheet.streaming.metrics import DailyAucStream
 from broadsheet.streaming.rows import CleanUpsertStream, FeatureStream, ScoreStream
 from tests.compare import assert_same_rows, run_sql
-from tests.support import rows
+from tests.support import largest_lookup_share, rows
 
 
 @pytest.fixture
@@ -115,6 +117,37 @@ def test_features_keep_the_layout_of_the_first_start(spark, run_with_restart, aw
     )
 
 
+def test_hot_labels_of_a_stream_are_spread_and_unpublished_output_is_not_read(
+    spark, tmp_path, monkeypatch
+):
+    # A third of the messages have one listed town, and a third have one that is not listed.
+    town = "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN 'new' ELSE string(id) END AS town"
+    sent = spark.range(6000).selectExpr("id AS message_id", town)
+    sent.write.parquet(f"{tmp_path}/inbox")
+    stream = read_stream(spark, f"{tmp_path}/inbox", sent.schema)
+    listed = spark.range(6000).selectExpr("'town' column_name", "string(id) label", "id idx")
+    indexer = LabelIndexer(listed, ["town"], max_broadcast_bytes=0)
+    shares = largest_lookup_share(monkeypatch)
+
+    crashing = FeatureStream(spark, f"{tmp_path}/job", FeatureEncoder(indexer, NumericBlock()))
+    record = crashing.journal.record
+
+    def crash_before_publishing(**changes):
+        assert "last_batches" not in changes, "crash"
+        record(**changes)
+
+    monkeypatch.setattr(crashing.journal, "record", crash_before_publishing)
+    with pytest.raises(StreamingQueryException, match="crash"):
+        crashing.catch_up(stream)
+    assert 0 < max(shares) < 0.05
+    assert crashing.result().isEmpty()
+
+    job = FeatureStream(spark, f"{tmp_path}/job", crashing.encoder)
+    cells = vector_cells(job.catch_up(stream), ["message_id"])
+    assert rows(cells) == [(i, i if i % 3 else 0, 1) for i in range(6000) if i % 3 != 1]
+    assert job.quarantine().count() == 2000
+
+
 def test_scores_equal_those_of_the_first_model_outside_the_stream(
     spark, run_with_restart, awkward, messages, tmp_path
 ):
