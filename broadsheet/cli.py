@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from broadsheet.operators.splitting import SEED
-from broadsheet.plans import chain, explore, preprocess, training
+from broadsheet.plans import chain, explore, preprocess, scoring, training
 from broadsheet.plans.resume import ResumablePreprocess
 from broadsheet.roles import ColumnRoles
 from broadsheet.sources.csv import CsvExtract
@@ -57,13 +57,24 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
     job = training.train_evaluate_perceptron if args.perceptron else training.train_evaluate
-    evaluation = job(spark, args.input, seed=args.seed)
+    evaluation = job(spark, args.input, seed=args.seed, positive=args.positive)
     evaluation.save(args.output)
-    return {**evaluation.metrics, **evaluation.setting}
+    return {**evaluation.metrics, **evaluation.setting, "labels": evaluation.labels}
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> dict:
+    scoring.train_on_extract(spark, args.input, args.vocabulary, args.output, _roles(spark, args))
+    return {"scorer": args.output}
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> dict:
+    scored = scoring.score_extract(spark, args.input, args.scorer, args.output, args.ids)
+    return dict(scored.groupBy("status").count().collect())
 
 
 def _all(spark: SparkSession, args: argparse.Namespace) -> dict:
-    report = chain.csv_to_model(spark, args.input, args.output, _roles(spark, args), seed=args.seed)
+    options = {"seed": args.seed, "positive": args.positive}
+    report = chain.csv_to_model(spark, args.input, args.output, _roles(spark, args), **options)
     return report.first().asDict()
 
 
@@ -77,8 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     roles.add_argument("--target", default="target", help="outcome column (default: %(default)s)")
     roles.add_argument("--ids", nargs="*", default=[], help="columns that are never features")
 
-    seed = argparse.ArgumentParser(add_help=False)
-    seed.add_argument("--seed", type=int, default=SEED, help="seed of the split and the model")
+    labels = argparse.ArgumentParser(add_help=False)
+    labels.add_argument("--vocabulary", required=True, help="saved vocabulary, as text or .parquet")
+
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--seed", type=int, default=SEED, help="seed of the split and the model")
+    fitting.add_argument("--positive", type=float, help="label to tell from all the others")
 
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -91,12 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     add("roles", _suggest_roles, "draft the column roles of CSV files from their content")
     add("profile", _profile, "class the text columns of CSV files by cardinality", roles)
     add("vocabulary", _vocabulary, "save the labels of the category columns of CSV files", roles)
-    encode = add("preprocess", _preprocess, "encode CSV files as LIBSVM examples", roles)
-    encode.add_argument("--vocabulary", required=True, help="saved vocabulary, as text or .parquet")
+    encode = add("preprocess", _preprocess, "encode CSV files as LIBSVM examples", roles, labels)
     encode.add_argument("--resumable", action="store_true", help="skip files finished earlier")
-    train = add("train", _train, "tune and evaluate a forest on LIBSVM examples", seed)
+    train = add("train", _train, "tune and evaluate a forest on LIBSVM examples", fitting)
     train.add_argument("--perceptron", action="store_true", help="fit a perceptron instead")
-    add("all", _all, "run every job from CSV to model, skipping finished ones", roles, seed)
+    add("all", _all, "run every job from CSV to model, skipping finished ones", roles, fitting)
+    add("fit", _fit, "save a forest fitted on all records of CSV files", roles, labels)
+    score = add("score", _score, "score CSV files with a forest saved by fit")
+    score.add_argument("--scorer", required=True, help="folder that fit wrote")
+    score.add_argument("--ids", nargs="+", required=True, help="columns to write beside the scores")
     return parser
 
 

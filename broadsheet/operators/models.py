@@ -1,14 +1,13 @@
 """Binary classifiers from MLlib, fitted on a ``features`` vector and a label.
 
 Label 1 is class 1 and anything else class 0. Training reads its input many times, so pass
-materialized rows.
+stored rows.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -18,13 +17,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
 from broadsheet.functions.vectors import declared_width
 from broadsheet.operators.splitting import SEED
-from broadsheet.sources.workspace import materialize, shared_folder
+from broadsheet.sources.workspace import materialize, new_folder, shared_folder
 
 Classifier = RandomForestClassificationModel | MultilayerPerceptronClassificationModel
 
@@ -33,7 +32,6 @@ _OUTPUTS = {"probabilityCol": "_probabilities", "rawPredictionCol": "", "predict
 
 _PASSES_PER_CHECKPOINT = 25
 _BLOCK_ROWS = 512
-_PLENTY_OF_BLOCKS = 50
 
 
 @dataclass(frozen=True)
@@ -78,6 +76,10 @@ def partition_sizes(frame: DataFrame) -> list[int]:
 
 def _training_rows(examples: DataFrame, label: str) -> DataFrame:
     """Declare two classes, which spares a scan and holds even if only one of them occurs."""
+    if examples.isEmpty():
+        raise ValueError("There are no examples to train on")
+    if feature_width(examples) == 0:
+        raise ValueError("The examples have no features to train on")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return examples.select(
         F.expr(f"double({quoted(label)} <=> 1)").alias("label", metadata=two_classes), "features"
@@ -89,10 +91,8 @@ def random_forest(
     settings: ForestSettings = ForestSettings(),
     label: str = "label",
     seed: int = SEED,
-) -> RandomForestClassificationModel | None:
-    """Fit a random forest. Without rows or without slots there is none."""
-    if feature_width(examples) == 0 or examples.isEmpty():
-        return None
+) -> RandomForestClassificationModel:
+    """Fit a random forest. It is an error to have no rows or no slots."""
     # The cached node of each row is checkpointed to the shared folder during long fits.
     shared_folder(examples.sparkSession)
     forest = _Forest(
@@ -108,19 +108,19 @@ def random_forest(
     return forest.fit(_training_rows(examples, label))
 
 
-def _in_equal_blocks(rows: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, int]:
-    """The rows, and a block size that cuts each of their partitions into equal blocks.
+def _in_equal_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows in even partitions, and the block size that fills the last block of each best.
 
-    MLlib averages the loss over blocks, so the rows of a short last block would weigh more. That
-    is negligible in partitions of many blocks, so large inputs are not shuffled for it.
+    MLlib averages the loss over blocks, so the rows of a short block would weigh more.
     """
+    sizes = partition_sizes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(sum(sizes) / _BLOCK_ROWS)
-    if len(sizes) >= cores and n_blocks >= _PLENTY_OF_BLOCKS * len(sizes):
-        return rows, _BLOCK_ROWS
-    even = materialize(rows.repartition(max(len(sizes), min(cores, n_blocks))))
-    largest = max(partition_sizes(even))
-    return even, math.ceil(largest / math.ceil(largest / _BLOCK_ROWS))
+    n_partitions = max(len(sizes), min(cores, math.ceil(sum(sizes) / _BLOCK_ROWS)))
+    even = materialize(rows.repartition(n_partitions))
+    sizes = partition_sizes(even)
+    largest = min(max(sizes), _BLOCK_ROWS)
+    choices = range(largest, largest // 4, -1)
+    return even, min(choices, key=lambda block: sum(-size % block for size in sizes))
 
 
 def multilayer_perceptron(
@@ -130,15 +130,11 @@ def multilayer_perceptron(
     tolerance: float = 1e-5,
     label: str = "label",
     seed: int = SEED,
-) -> MultilayerPerceptronClassificationModel | None:
-    """Fit a network with one hidden layer. Without rows or without slots there is none."""
-    width = feature_width(examples)
-    sizes = partition_sizes(examples)
-    if width == 0 or not sizes:
-        return None
-    rows, block_rows = _in_equal_blocks(_training_rows(examples, label), sizes)
+) -> MultilayerPerceptronClassificationModel:
+    """Fit a network with one hidden layer. It is an error to have no rows or no slots."""
+    rows, block_rows = _in_equal_blocks(_training_rows(examples, label))
     perceptron = MultilayerPerceptronClassifier(
-        layers=[width, hidden_units, 2],
+        layers=[feature_width(examples), hidden_units, 2],
         maxIter=max_iterations,
         tol=tolerance,
         blockSize=block_rows,
@@ -148,35 +144,40 @@ def multilayer_perceptron(
     return perceptron.fit(rows)
 
 
-def score(frame: DataFrame, model: Classifier | None) -> DataFrame:
-    """Add the model's ``probability`` of class 1, and a ``prediction`` of 1 where it exceeds 0.5.
-
-    Where there was nothing to fit a model on, both classes are equally likely.
-    """
-    if model is None:
-        scored = frame.selectExpr("*", "0.5D AS probability")
-    else:
-        probability = vector_to_array(F.expr(quoted(model.getProbabilityCol())))[1]
-        kept = (F.expr(quoted(name)) for name in frame.columns)
-        scored = model.transform(frame).select(*kept, probability.alias("probability"))
+def score(frame: DataFrame, model: Classifier) -> DataFrame:
+    """Add the model's ``probability`` of class 1, and a ``prediction`` of 1 if it exceeds 0.5."""
+    probability = vector_to_array(F.expr(quoted(model.getProbabilityCol())))[1]
+    kept = (F.expr(quoted(name)) for name in frame.columns)
+    scored = model.transform(frame).select(*kept, probability.alias("probability"))
     return scored.selectExpr("*", "double(probability > 0.5D) AS prediction")
 
 
-def loss_history(model: MultilayerPerceptronClassificationModel | None) -> list[float]:
-    """The mean cross-entropy at the starting point and after each iteration."""
-    history = model.summary().objectiveHistory if model else []
-    # When a line search fails, the optimizer reports the same point again before it restarts.
-    return [loss for loss, _ in groupby(history)]
+def loss_history(model: MultilayerPerceptronClassificationModel) -> list[float]:
+    """The mean cross-entropy at the starting point and after each step, stalled ones included."""
+    return model.summary().objectiveHistory
 
 
 def column_importances(
-    model: RandomForestClassificationModel | None, slot_ranges: Sequence[tuple[str, range]]
+    spark: SparkSession,
+    model: RandomForestClassificationModel,
+    slot_ranges: Sequence[tuple[str, range]],
 ) -> list[float]:
-    """The forest's slot importances added up per source column, in the order of the ranges."""
-    totals = [0.0] * len(slot_ranges)
-    if model is not None:
-        ends = [slots.stop for _, slots in slot_ranges]
-        importances = model.featureImportances
-        for slot, share in zip(importances.indices, importances.values):
-            totals[bisect_right(ends, slot)] += float(share)
-    return totals
+    """Each source column's share of the whole forest's impurity decrease, or 0 if no tree splits.
+
+    A split contributes its gain times the weight of the rows that reach it. MLlib's own figure
+    scales every tree to 1 first, so the nodes are read from the saved form of the model instead.
+    """
+    folder = new_folder(spark, "forest-nodes")
+    model.save(folder)
+    decreases = (
+        spark.read.parquet(f"{folder}/data")
+        .select("nodeData.*")
+        .where("leftChild >= 0")
+        .groupBy("split.featureIndex")
+        .agg(F.expr("sum(gain * aggregate(impurityStats, 0D, (total, weight) -> total + weight))"))
+    )
+    totals, ends = [0.0] * len(slot_ranges), [slots.stop for _, slots in slot_ranges]
+    for slot, decrease in sorted(decreases.collect()):
+        totals[bisect_right(ends, slot)] += decrease
+    overall = sum(totals) or 1.0
+    return [total / overall for total in totals]

@@ -14,9 +14,15 @@ from broadsheet.operators.roc import roc_auc
 from broadsheet.operators.splitting import SEED
 from broadsheet.plans.preprocess import write_quarantine
 from broadsheet.roles import ColumnRoles
+from broadsheet.sources.csv import CsvExtract
 from broadsheet.sources.files import read_json, write_json
+from broadsheet.sources.lines import LINE_KEY
 from broadsheet.sources.tables import literal_table, write_table
+from broadsheet.sources.vocabulary import read_vocabulary
 from broadsheet.sources.workspace import materialize
+from broadsheet.table import Table
+
+IMPORTANCE_SCHEMA = "column_name string, n_slots int, importance double"
 
 
 @dataclass(frozen=True)
@@ -24,59 +30,61 @@ class Scorer:
     """A forest together with the encoder whose layout it was trained on."""
 
     encoder: FeatureEncoder
-    model: RandomForestClassificationModel | None
+    model: RandomForestClassificationModel
 
     @classmethod
     def fit(
         cls,
-        table: DataFrame,
+        table: Table,
         roles: ColumnRoles,
         settings: ForestSettings = ForestSettings(),
         seed: int = SEED,
+        encoder: FeatureEncoder | None = None,
     ) -> "Scorer":
-        """Fit both on all rows of a raw table. Target 1 is positive and anything else negative."""
-        encoder = FeatureEncoder.fit(table, roles)
+        """Fit on all rows of a raw table, of which there must be some; target 1 is positive.
+
+        The layout is learned from the table too, unless an ``encoder`` is given.
+        """
+        encoder = encoder or FeatureEncoder.fit(table, roles)
         examples = materialize(encoder.encode(table).select("label", "features"))
         return cls(encoder, random_forest(examples, settings, seed=seed))
 
-    def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(self, table: Table, keep: Sequence[str], with_features: bool = False) -> DataFrame:
         """The ``keep`` columns with ``status``, ``probability``, ``prediction`` and ``unseen``.
 
         A row with a label that training never saw has status ``unseen_label`` and no score.
         """
         scored = score(self.encoder.encode(table, keep, strict=False), self.model)
+        results = ["probability", "prediction", *["features"] * with_features]
         return scored.selectExpr(
             *map(quoted, keep),
             "IF(size(unseen) = 0, 'scored', 'unseen_label') AS status",
-            "IF(size(unseen) = 0, probability, NULL) AS probability",
-            "IF(size(unseen) = 0, prediction, NULL) AS prediction",
+            *(f"IF(size(unseen) = 0, {name}, NULL) AS {name}" for name in results),
             "unseen",
         )
 
     def column_importance(self) -> DataFrame:
         """Each source column's ``n_slots`` and its share of the forest's impurity decrease."""
         ranges = self.encoder.slot_ranges()
+        importances = column_importances(self._spark, self.model, ranges)
         rows = (
             {"column_name": name, "n_slots": len(slots), "importance": importance}
-            for (name, slots), importance in zip(ranges, column_importances(self.model, ranges))
-        )
-        return literal_table(
-            self._spark, rows, "column_name string, n_slots int, importance double"
+            for (name, slots), importance in zip(ranges, importances)
         )
+        return literal_table(self._spark, rows, IMPORTANCE_SCHEMA)
 
     def save(self, path: str) -> None:
         """Write the encoder and the model to a new folder."""
         self.encoder.save(f"{path}/encoder")
-        if self.model is not None:
-            self.model.save(f"{path}/model")
-        write_json(self._spark, f"{path}/scorer.json", {"has_model": self.model is not None})
+        self.model.save(f"{path}/model")
+        write_json(self._spark, f"{path}/scorer.json", {"width": self.encoder.width})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
-        """Read a scorer whose ``save`` ran to its end."""
-        has_model = read_json(spark, f"{path}/scorer.json")["has_model"]
-        model = RandomForestClassificationModel.load(f"{path}/model") if has_model else None
-        return cls(FeatureEncoder.load(spark, f"{path}/encoder"), model)
+        """Read a scorer. One whose ``save`` did not reach its last file is an error."""
+        read_json(spark, f"{path}/scorer.json")
+        model = RandomForestClassificationModel.load(f"{path}/model")
+        return cls(FeatureEncoder.load(f"{path}/encoder", spark), model)
 
     @property
     def _spark(self) -> SparkSession:
@@ -96,6 +104,47 @@ def score_new_rows(
     return write_table(scored.drop("unseen"), f"{output_path}/scores")
 
 
+def train_on_extract(
+    spark: SparkSession,
+    input_path: str,
+    vocabulary_path: str,
+    scorer_path: str,
+    roles: ColumnRoles,
+    header: str | None = None,
+) -> None:
+    """Fit a forest on all records of a CSV extract, and save it along with its feature layout."""
+    extract = CsvExtract(spark, input_path, header)
+    vocabulary = read_vocabulary(spark, vocabulary_path)
+    encoder = FeatureEncoder.from_vocabulary(vocabulary, roles, extract.types)
+    Scorer.fit(extract.records(), roles, encoder=encoder).save(scorer_path)
+
+
+def score_extract(
+    spark: SparkSession,
+    input_path: str,
+    scorer_path: str,
+    output_path: str,
+    ids: Sequence[str],
+    header: str | None = None,
+) -> DataFrame:
+    """Score a CSV extract in the layout of a saved scorer, whatever types its columns have now.
+
+    ``scores`` gets the ``ids`` fields and the probability of each scored record, as CSV with a
+    header. ``quarantine`` gets the unseen labels of the others.
+
+    Returns:
+        Each record's line, its ``ids`` as text, and what ``Scorer.score`` gives with features.
+    """
+    records = CsvExtract(spark, input_path, header).records(numbered=True).with_columns(ids)
+    keep = [*LINE_KEY, *ids]
+    scored = materialize(Scorer.load(spark, scorer_path).score(records, keep, with_features=True))
+    write_quarantine(scored, f"{output_path}/quarantine", keep)
+    probabilities = scored.where("status = 'scored'").select(*map(quoted, ids), "probability")
+    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    probabilities.write.csv(f"{output_path}/scores", header=True, **verbatim)
+    return scored
+
+
 def select_best_model(
     scores: DataFrame, model: str = "model_name", label: str = "label"
 ) -> DataFrame:

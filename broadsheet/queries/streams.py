@@ -14,6 +14,7 @@ from broadsheet.queries.lead_tables import (
     LEAD_ROLES,
     MESSAGE_ORDER,
 )
+from broadsheet.queries.training import all_unseen
 from broadsheet.sources.workspace import new_folder
 from broadsheet.streaming.labels import DailyCountStream, ProfileStream, UnseenLabelStream
 from broadsheet.streaming.metrics import DailyAucStream
@@ -62,6 +63,9 @@ def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest fitted on all leads, and score each arriving message with it exactly once."""
+    if tables.is_empty(spark, data_dir, "leads"):
+        messages = tables.scan(spark, data_dir, "new_leads")
+        return all_unseen(messages, ["message_id", "lead_id"]).drop("prediction").distinct()
     folder = new_folder(spark, "live-scores")
     Scorer.fit(tables.leads(spark, data_dir), LEAD_ROLES).save(f"{folder}/scorer")
     job = ScoreStream(spark, folder, f"{folder}/scorer", keep=LEAD_KEY)

@@ -23,6 +23,11 @@ class TextRecords:
     rows: DataFrame
     columns: Sequence[str]
 
+    def with_columns(self, names: Sequence[str]) -> "TextRecords":
+        """Also give the rows some fields as columns of their own, so that jobs can keep them."""
+        texts = (f"{pack(self, [name])}[0] AS {quoted(name)}" for name in names)
+        return TextRecords(self.rows.selectExpr("*", *texts), self.columns)
+
 
 Table = DataFrame | TextRecords
 

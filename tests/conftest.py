@@ -69,6 +69,8 @@ def small_and_large(request, monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -93,6 +95,12 @@ def learnable_tables(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def learnable_wide_tables(data_root):
+    """Supplied tables in which even the full-width ones leave 500 rows to hold out."""
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="module")
 def running_queries(spark, request):
     """Start the ``query`` of every selected test of a module on its ``tables``, a few at a time.

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from broadsheet import cli
+from broadsheet.operators.indexing import UnseenLabel
 from broadsheet.operators.models import ForestSettings
 from broadsheet.plans import chain
 from broadsheet.plans.preprocess import preprocess
 from broadsheet.plans.resume import ResumablePreprocess
 from broadsheet.roles import ColumnRoles
+from broadsheet.sources.csv import read_csv
 from broadsheet.sources.journal import Journal
 from tests.support import rows, write_files, written_lines
 
@@ -46,8 +48,9 @@ def test_preprocess_writes_one_line_per_record(spark, inputs, tmp_path):
 
 def test_preprocess_stops_at_a_label_that_the_vocabulary_lacks(spark, inputs, tmp_path):
     write_files(tmp_path / "csv", {"5.csv": [HEADER, "5,Red,1,1,x,1"]})
-    with pytest.raises(Exception, match='Unseen label "Red" in column colour'):
+    with pytest.raises(UnseenLabel, match=r"^Unseen label: Red \(column colour\)$"):
         preprocess(spark, *inputs, f"{tmp_path}/out", ROLES)
+    assert not [*tmp_path.glob("out/part-*"), *tmp_path.glob("out/_SUCCESS")]
 
 
 def test_restarts_finish_each_file_once(spark, inputs, tmp_path):
@@ -70,6 +73,24 @@ def test_restarts_finish_each_file_once(spark, inputs, tmp_path):
     ]
 
 
+def test_a_new_file_with_the_name_of_a_finished_one_is_checked_and_encoded(spark, inputs, tmp_path):
+    def run():
+        job = ResumablePreprocess(spark, f"{tmp_path}/out")
+        return job.run(f"{tmp_path}/day*/part-0.csv", inputs[1], ROLES), job
+
+    write_files(tmp_path / "day1", {"part-0.csv": FILES["1.csv"]})
+    assert run()[0] == 1
+    write_files(tmp_path / "day2", {"part-0.csv": FILES["3.csv"] + FILES["4.csv"]})
+    n_encoded, job = run()
+    assert n_encoded == 1
+    assert finished_examples(spark, job) == EXAMPLES
+    summary = job.summary().select("file_name", "n_examples")
+    assert rows(summary) == [("day1/part-0.csv", 2), ("day2/part-0.csv", 2)]
+    write_files(tmp_path / "day3", {"part-0.csv": ["colour,id,count,amount,junk,target"]})
+    with pytest.raises(ValueError, match="day3/part-0.csv"):
+        run()
+
+
 def test_output_written_just_before_a_crash_is_not_counted(spark, inputs, tmp_path, monkeypatch):
     crashing = ResumablePreprocess(spark, f"{tmp_path}/out")
     assert crashing.run(*inputs, ROLES, max_files=0) == 0
@@ -129,6 +150,20 @@ def test_the_jobs_hand_over_through_files_on_the_command_line(spark, inputs, tmp
     assert trained["n_train"] + trained["n_test"] == len(EXAMPLES)
 
 
+def test_a_later_extract_is_scored_although_its_types_have_drifted(spark, inputs, tmp_path, capsys):
+    roles = write_files(tmp_path / "roles", {"r.csv": ["column_name,column_role", "amount,number"]})
+    scorer, output = f"{tmp_path}/scorer", f"{tmp_path}/out"
+    cli.main(["fit", inputs[0], scorer, "--vocabulary", inputs[1], "--roles", roles, "--ids", "id"])
+    records = [HEADER, '" a""b",red,0.5,1,x,', "8,blue,NA,1,x,", "9,teal,1,1,x,"]
+    later = write_files(tmp_path / "later", {"a.csv": records})
+    cli.main(["score", later, output, "--scorer", scorer, "--ids", "id"])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"scored": 2, "unseen_label": 1}
+    scores = read_csv(spark, f"{output}/scores")
+    assert scores.dtypes == [("id", "string"), ("probability", "double")]
+    assert rows(scores.select("id")) == [(' a"b',), ("8",)]
+    assert rows(spark.read.parquet(f"{output}/quarantine")) == [("a.csv", 4, "9", "colour", "teal")]
+
+
 def test_drafted_roles_can_be_used_as_they_are(spark, tmp_path):
     records = [f"x,{i % 3}a,{i or 'NA'},{i}MAR12:00:00:00,note {i},{i % 2}" for i in range(20)]
     path = write_files(tmp_path / "csv", {"a.csv": ["same,code,amount,day,note,target", *records]})

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -10,21 +11,23 @@ import pytest
 from broadsheet.queries import (
     evaluation,
     evaluation_sql,
+    features,
     features_sql,
     profiling,
     streams,
     training,
 )
 from broadsheet.queries import lead_tables_sql as sql
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.support import pairwise_auc
 
 LEARNABLE = "learnable_tables"
+LEARNABLE_WIDE = "learnable_wide_tables"
 ALL_TABLES = (LEARNABLE, "awkward", "empty_tables")
 
 
-def runs(*queries, on=ALL_TABLES):
-    return pytest.mark.parametrize("query, tables", [(q, tables) for q in queries for tables in on])
+def runs(*queries, on=ALL_TABLES, also=()):
+    return pytest.mark.parametrize("query, tables", [*product(queries, on), *also])
 
 
 @pytest.fixture
@@ -62,13 +65,15 @@ def text_counts(folder):
 
 
 @runs(training.train_evaluate, training.train_evaluate_perceptron, on=(LEARNABLE, "empty_tables"))
-def test_evaluated_models_report_the_auc_of_their_own_scores(found, folder, tables):
+def test_evaluated_models_report_the_auc_of_their_own_scores(found, folder, query):
     assert_all_examples(found, folder)
     assert_four_fifths_train(found)
     for split, scores in found.groupby("split"):
         auc = pairwise_auc(scores.probability, scores.class_index)
         assert list(scores.split_auc.unique()) == [pytest.approx(auc)]
-        assert auc > 0.75 if split == "train" else 0.6 < auc < 0.9
+        floor = 0.68 if query is training.train_evaluate else 0.6
+        assert len(scores) >= 500
+        assert auc > 0.75 if split == "train" else floor < auc < 0.9
 
 
 @runs(training.csv_to_model, on=("awkward", "empty_tables"))
@@ -90,6 +95,35 @@ def test_the_chain_accounts_for_every_record_and_slot(found, folder):
     assert list(found.n_train + found.n_test) == list(found.n_records)
 
 
+@runs(training.csv_to_model, on=(LEARNABLE_WIDE,))
+def test_the_chain_ends_in_a_forest_that_generalizes(found):
+    assert found.n_test[0] >= 500
+    assert 0.68 < found.test_auc[0] < 0.92
+
+
+@runs(features.preprocess_unseen_label, on=("supplied_tables", "awkward", "empty_tables"))
+def test_the_failed_job_names_one_of_all_the_unlisted_labels(result, folder, tables):
+    assert_same_rows(result.drop_columns("error"), run_sql(features_sql.UNLISTED_LABELS, folder))
+    if tables != "empty_tables":
+        (error,) = set(result["error"].to_pylist())
+        named = "Unseen label: {label} (column {column_name})"
+        assert error in {named.format(**row) for row in result.to_pylist()}
+
+
+@runs(training.score_csv_extract, on=("awkward", "empty_tables"))
+def test_the_later_extract_is_encoded_in_the_slots_of_the_first(result, folder):
+    assert_same_rows(result.drop_columns("probability"), run_sql(features_sql.LATER_SLOTS, folder))
+    assert result["probability"].is_null().equals(result["slots"].is_null())
+
+
+@runs(training.score_csv_extract, on=(LEARNABLE_WIDE,))
+def test_the_later_extract_is_ranked_well(found, folder):
+    targets = stated("SELECT line_id, line LIKE '%,1' AS label FROM later_csv_lines", folder)
+    scored = pd.merge(found[found.status == "scored"], targets)
+    assert len(scored) >= 1000
+    assert 0.7 < pairwise_auc(scored.probability, scored.label) < 0.92
+
+
 @runs(training.cross_validate, on=(LEARNABLE, "empty_tables"))
 def test_the_search_reports_every_setting_and_fold(found, folder, tables):
     n_examples = len(stated(f"SELECT line_id FROM {sql.SVM_EXAMPLES}", folder))
@@ -118,16 +152,21 @@ def test_the_loss_falls_from_iteration_to_iteration(found, tables):
         assert 0 <= found.loss.min() < 0.47
 
 
-@runs(training.random_forest, training.forest_wide, training.multilayer_perceptron)
+@runs(
+    training.random_forest,
+    training.multilayer_perceptron,
+    also=[(training.forest_wide, tables) for tables in (LEARNABLE_WIDE, *ALL_TABLES[1:])],
+)
 def test_models_of_the_leads_score_every_lead_and_generalize(found, folder, query, tables):
     table = "wide_leads" if query is training.forest_wide else "leads"
     leads = stated(f"SELECT lead_id, target IS NOT DISTINCT FROM 1 AS label FROM {table}", folder)
     assert pairs(found, "lead_id", "label") == pairs(leads, "lead_id", "label")
     assert list(found.prediction) == list(found.probability > 0.5)
     assert_four_fifths_train(found)
-    if tables == LEARNABLE:
+    if tables in (LEARNABLE, LEARNABLE_WIDE):
         held_out = found[found.split == "test"]
-        floor = 0.75 if query is training.random_forest else 0.6
+        floor = {training.random_forest: 0.75, training.forest_wide: 0.68}.get(query, 0.6)
+        assert len(held_out) >= 500
         assert floor < pairwise_auc(held_out.probability, held_out.label) < 0.92
 
 

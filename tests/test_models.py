@@ -1,4 +1,5 @@
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from broadsheet.operators.models import (
     ForestSettings,
+    column_importances,
     loss_history,
     multilayer_perceptron,
     random_forest,
@@ -13,11 +15,14 @@ from broadsheet.operators.models import (
 )
 from broadsheet.operators.tuning import DEFAULT_GRID, cross_validate, out_of_fold_scores
 from broadsheet.operators.vectors import assemble
-from broadsheet.plans.training import evaluate_tuned_forest
+from broadsheet.plans.scoring import Scorer, score_new_rows
+from broadsheet.plans.training import NoExamples, evaluate_tuned_forest, train_evaluate
+from broadsheet.roles import ColumnRoles
 from broadsheet.sources.workspace import materialize
-from tests.support import pairwise_auc, rows
+from tests.support import pairwise_auc, rows, settings, write_files
 
 STUMP = ForestSettings(max_depth=1, n_trees=3)
+ONE_STUMP = ForestSettings(max_depth=1, n_trees=1)
 DEEP = ForestSettings(max_depth=4, n_trees=3)
 MEMORIZER = ForestSettings(max_depth=12, max_bins=32)
 
@@ -67,7 +72,8 @@ def test_out_of_fold_scores_cannot_have_memorized_random_labels(spark):
 
 
 def test_test_rows_stay_out_of_training_and_the_majority_is_class_zero(spark, tmp_path):
-    evaluation = evaluate_tuned_forest(examples(spark, "noise > 0.3", 600), [MEMORIZER])
+    noise = examples(spark, "noise > 0.3", 600)
+    evaluation = evaluate_tuned_forest(noise, [MEMORIZER], key=["line_id"])
     assert evaluation.labels == (1, 0)
     assert evaluation.scores.where("class_index != 1 - label").isEmpty()
     assert evaluation.metrics["train_auc"] > 0.9
@@ -82,20 +88,94 @@ def test_test_rows_stay_out_of_training_and_the_majority_is_class_zero(spark, tm
     assert RandomForestClassificationModel.load(f"{tmp_path}/model").getNumTrees == 20
 
 
-def test_one_class_or_no_rows_do_not_break_training(spark):
+def test_one_class_does_not_break_training(spark):
     negatives = examples(spark, "false", 3)
     search = cross_validate(negatives, ["line_id"], [STUMP])
     assert {row.auc for row in search.report.collect()} == {None}
     assert {row.probability for row in score(negatives, search.model).collect()} == {0}
-    assert random_forest(negatives.where("false")) is None
-    assert loss_history(multilayer_perceptron(negatives.where("false"))) == []
 
 
-def test_the_last_loss_is_the_mean_cross_entropy_of_the_fitted_perceptron(spark):
-    noisy = examples(spark, "a + noise > 1", 1301)
-    model = multilayer_perceptron(noisy, hidden_units=4, max_iterations=12)
-    probability, label = np.array(rows(score(noisy, model).select("probability", "label"))).T
+def test_nothing_to_train_on_is_an_error(spark, frame, tmp_path):
+    for fit in (random_forest, multilayer_perceptron):
+        with pytest.raises(ValueError, match="no examples"):
+            fit(examples(spark, "false", 0))
+    with pytest.raises(ValueError, match="no examples"):
+        Scorer.fit(frame([], "amount double, target int"), ColumnRoles())
+    # The malformed line is made up for the test.
+    with pytest.raises(NoExamples):
+        train_evaluate(spark, write_files(tmp_path, {"a": ["1 2:x"]}))
+
+
+def test_signed_labels_and_long_indexes_train_with_no_line_left_out(spark, tmp_path):
+    lines = ["+1 1:1 1000005:1", "+1 1:1 1000005:2", "-1 1000005:3"] * 8
+    evaluation = train_evaluate(spark, write_files(tmp_path, {"a": lines}), [ONE_STUMP])
+    assert evaluation.labels == (1, -1)
+    assert evaluation.metrics["n_train"] + evaluation.metrics["n_test"] == len(lines)
+    assert evaluation.metrics["train_auc"] == 1
+    assert evaluation.scores.where("predicted_label != label").isEmpty()
+
+
+def test_three_labels_need_the_positive_one_named(spark, tmp_path):
+    path = write_files(tmp_path, {"a": ["2 1:1", "4 1:2", "0 1:3"] * 20})
+    with pytest.raises(ValueError, match="more than two labels"):
+        train_evaluate(spark, path, [ONE_STUMP])
+    assert train_evaluate(spark, path, [ONE_STUMP], positive=2).metrics["train_auc"] == 1
+
+
+def test_the_split_of_a_text_file_does_not_depend_on_how_it_is_cut(spark, tmp_path):
+    path = write_files(tmp_path, {name: [f"{i % 2} 1:{i}" for i in range(500)] for name in "ab"})
+
+    def splits(split_bytes):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            scores = train_evaluate(spark, path, [ONE_STUMP]).scores
+        return rows(scores.select("file_name", "line_id", "label", "split"))
+
+    assert splits("2000") == splits("1000000")
+
+
+def test_rows_with_unseen_labels_are_quarantined_and_not_scored(spark, frame, tmp_path):
+    schema = "id bigint, colour string, size string, target int"
+    table = frame([(i, ["red", None][i % 2], "S", i % 2) for i in range(40)], schema)
+    Scorer.fit(table, ColumnRoles(category=["colour", "size"]), ONE_STUMP).save(f"{tmp_path}/s")
+    new = frame([(1, None, "S", None), (2, "Red", None, None)], schema)
+    scores = score_new_rows(new, f"{tmp_path}/s", str(tmp_path), ["id"])
+    assert rows(scores) == [(1, "scored", 1, 1), (2, "unseen_label", None, None)]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows(quarantine) == [(2, "colour", "Red"), (2, "size", None)]
+
+
+def test_importance_is_the_share_of_the_impurity_decrease_of_all_trees(spark):
+    model = random_forest(examples(spark, "a + b / 2 + noise > 1.2"), DEEP)
+    decrease = np.zeros(2)
+
+    def weighted_impurity(node):
+        """Also credits every split below the node to its feature."""
+        own = node.impurity() * node.impurityStats().count()
+        if node.numDescendants():
+            left, right = weighted_impurity(node.leftChild()), weighted_impurity(node.rightChild())
+            decrease[node.split().featureIndex()] += own - left - right
+        return own
+
+    for tree in model.trees:
+        weighted_impurity(tree._java_obj.rootNode())
+    found = column_importances(spark, model, [("a", range(1)), ("b", range(1, 2))])
+    assert found == pytest.approx(decrease / decrease.sum(), rel=1e-9)
+
+
+@pytest.mark.parametrize("n_rows", [1301, 300_007])
+def test_the_last_loss_is_the_mean_over_examples_in_uneven_partitions(spark, n_rows):
+    # Seven tiny partitions hold nothing but examples that go against the rule.
+    contrary = examples(spark, "a < 0.5", 21).repartition(7)
+    uneven = materialize(examples(spark, "a + noise > 1", n_rows).union(contrary))
+    model = multilayer_perceptron(uneven, hidden_units=2, max_iterations=8)
+    scores = score(uneven, model).select("probability", "label").toArrow()
+    probability, label = (column.to_numpy() for column in scores.columns)
     cross_entropy = -np.mean(np.log(np.where(label == 1, probability, 1 - probability)))
     losses = loss_history(model)
-    assert len(losses) <= 13
-    assert losses[0] > losses[-1] == pytest.approx(cross_entropy, rel=1e-3)
+    assert len(losses) <= 9
+    assert losses[0] > losses[-1] == pytest.approx(cross_entropy, rel=1e-4)
+
+
+def test_a_stalled_iteration_stays_in_the_history():
+    summary = SimpleNamespace(objectiveHistory=[0.7, 0.5, 0.5, 0.4])
+    assert loss_history(SimpleNamespace(summary=lambda: summary)) == [0.7, 0.5, 0.5, 0.4]
