@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators.numeric import encode_numerical
+from broadsheet.operators.ordering import latest_rows
 from broadsheet.operators.reshape import vector_cells
 from broadsheet.operators.vocabulary import listed_columns
 from broadsheet.plans.preprocess import numeric_features
@@ -15,6 +16,7 @@ from broadsheet.sources.workspace import new_folder
 from broadsheet.stores.keyed import KeyedTable
 from broadsheet.stores.label_counts import LabelCounts
 from broadsheet.stores.vocabulary import StoredVocabulary
+from broadsheet.table import column_types
 
 
 def _before_any_message(leads: DataFrame) -> DataFrame:
@@ -79,9 +81,12 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, new_folder(spark, "current-features"), LEAD_KEY, MESSAGE_ORDER)
     initial = numeric_features(tables.leads(spark, data_dir), LEAD_ROLES, LEAD_KEY)
     table.upsert(_before_any_message(initial), unique=True)
-    for load in _two_loads(spread(tables.scan(spark, data_dir, "new_leads"), "message_id")):
-        encoded = encode_numerical(load, LEAD_ROLES, output="features")
-        table.upsert(encoded.select(*LEAD_KEY, *MESSAGE_ORDER, "features"))
+    messages = tables.scan(spark, data_dir, "new_leads")
+    needed = [*LEAD_KEY, *MESSAGE_ORDER, *LEAD_ROLES.numeric(column_types(messages))]
+    for load in _two_loads(spread(messages.select(*needed), "lead_id")):
+        latest = latest_rows(load, LEAD_KEY, MESSAGE_ORDER)
+        encoded = encode_numerical(latest, LEAD_ROLES, output="features")
+        table.upsert(encoded.select(*LEAD_KEY, *MESSAGE_ORDER, "features"), unique=True)
     return vector_cells(table.read(), ["lead_id", "message_id", "target"]).select(
         "lead_id", "slot", "message_id", "target", "value"
     )
