@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from broadsheet.functions.sql import quoted
 from broadsheet.llm.batches import supply_package
+from broadsheet.llm.row_keys import with_tiebreak
 from broadsheet.llm.token_ids import ID_TYPE, document_pieces
 
 PLACE = ("sequence_id", "offset")
@@ -30,7 +31,7 @@ class Limits(NamedTuple):
     """The most that one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 128
+    segments: int = 512
     loss_tokens: int = 4096
 
 
@@ -68,7 +69,8 @@ def pack_examples(
 
     ``tokens`` and ``loss_tokens`` name its two sizes; null counts as 0. An example that exceeds a
     limit on its own is an error. The ``key`` columns decide the pool and break ties, so the result
-    does not depend on partitioning; repeated rows are each placed. Sequence ids have gaps.
+    does not depend on partitioning. Rows with the same key are each placed, but in one pool; use
+    ``with_tiebreak`` if they may be many. Sequence ids have gaps.
     ``n_examples``, an upper bound on the rows, spares the pass that counts them.
     """
     if min(*limits, pool_size) < 1:
@@ -111,16 +113,18 @@ def pack_documents(
     """Tokenize whole documents, cut those that exceed a sequence, and pack the pieces.
 
     Returns the rows of ``document_pieces`` with ``sequence_id`` and ``offset``. Every token of a
-    document bears loss. A null or empty text is the end id alone. Texts are tokenized once, and
-    their ids are shuffled once.
+    document bears loss. A null or empty text is the end id alone, and rows with a null or repeated
+    key are each packed. Texts are tokenized once, and their ids are shuffled once.
     """
     longest = min(limits.tokens, limits.loss_tokens)
     # A token takes about a byte at the least, which sizes the pools without tokenizing twice.
     most_pieces = f"sum(1 + coalesce(octet_length({quoted(text)}), 0) DIV {longest})"
     n_pieces = docs.selectExpr(most_pieces).first()[0] or 0
+    docs, tiebreak = with_tiebreak(docs, key)
     pieces = document_pieces(docs, tokenizer_path, end_id, longest, text)
-    identity = [key, "start", "ids"]
-    return pack_examples(pieces, identity, "length", "length", limits, pool_size, n_pieces)
+    identity = [key, tiebreak, "start"]
+    packed = pack_examples(pieces, identity, "length", "length", limits, pool_size, n_pieces)
+    return packed.drop(tiebreak)
 
 
 def assemble_sequences(packed: DataFrame, length: int, pad_id: int) -> DataFrame:

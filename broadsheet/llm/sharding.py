@@ -5,26 +5,28 @@ Sorting all rows by that fraction interleaves the sources in proportion, so any
 order, and with it every shard and every prefix of a shard, matches the mixture.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
+from broadsheet.llm.row_keys import with_tiebreak
 from broadsheet.operators.ordering import rank_within
 from broadsheet.sources.workspace import stored
 
 OUTPUTS = ("shard", "slot")
 
 
-def _interleave(draws: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
-    """The position of each draw in the interleaved order, as ``(draw, idx)``."""
+def _interleave(keys: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+    """``(identity, idx)``: the position of each row in the interleaved order."""
     # Each source has a phase of its own, or all sources of one row would meet in the middle.
     phase = f"(pmod(xxhash64(stratum, {seed}L), {2**32}) + 0.5D) / {2**32}"
+    drawn = keys.withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
     fractions = (
-        rank_within(draws, ["stratum"], ["draw"])
+        rank_within(drawn, ["stratum"], ["draw", "identity"])
         .join(sizes, "stratum")
-        .selectExpr("draw", f"(idx + {phase}) / n_rows AS fraction")
+        .selectExpr("identity", f"(idx + {phase}) / n_rows AS fraction")
     )
-    return rank_within(fractions, [], ["fraction", "draw"], few_groups=True).drop("fraction")
+    return rank_within(fractions, [], ["fraction", "identity"], few_groups=True).drop("fraction")
 
 
 def assign_shards(
@@ -33,34 +35,26 @@ def assign_shards(
     """Add ``shard``, and ``slot``, which numbers the rows of a shard from 0 without gaps.
 
     Shards differ by at most one row, and the result does not depend on partitioning. Ranks are
-    taken over range partitions of two integers per row, so a large source spans many tasks and the
-    other columns are shuffled once. Null is a source and a key like any other. Rows that repeat a
-    source and key each get a place of their own, in no particular order among themselves.
+    taken over range partitions of the keys alone, so a large source spans many tasks and the other
+    columns are shuffled once. Null is a source and a key like any other. Rows that repeat a key
+    each get a place of their own, though which one may then depend on partitioning.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    stratum = F.xxhash64(quoted(source))
-    draw = F.xxhash64(F.lit(seed), stratum, quoted(key)).alias("draw")
-    draws = docs.select(stratum.alias("stratum"), draw)
-    sizes = stored(draws.groupBy("stratum").agg(F.count("*").alias("n_rows")), "source-sizes")
-    n_rows = sizes.agg(F.sum("n_rows")).first()[0] or 1
-
-    turn = Window.partitionBy("draw").orderBy("draw")
-    places = (
-        _interleave(draws, sizes, seed)
-        .groupBy("draw")
-        .agg(F.sort_array(F.collect_list("idx")).alias("places"))
-    )
     others = [quoted(name) for name in docs.columns if name.lower() not in OUTPUTS]
+    docs, tiebreak = with_tiebreak(docs, key)
+    rows = docs.select(
+        F.struct(*others).alias("row"),
+        F.xxhash64(quoted(source)).alias("stratum"),
+        F.struct(quoted(key), tiebreak).alias("identity"),
+    )
+    sizes = stored(rows.groupBy("stratum").agg(F.count("*").alias("n_rows")), "source-sizes")
+    n_rows = sizes.agg(F.sum("n_rows")).first()[0] or 1
     return (
-        docs.select(F.struct(*others).alias("row"), draw)
-        .join(places, "draw")
-        .select("row", F.element_at("places", F.row_number().over(turn)).alias("place"))
-        .withColumn("shard", F.expr(f"int(place * {n_shards} DIV {n_rows}L)"))
+        rows.join(_interleave(rows.drop("row"), sizes, seed), "identity")
+        .withColumn("shard", F.expr(f"int(idx * {n_shards} DIV {n_rows}L)"))
         .selectExpr(
-            "row.*",
-            "shard",
-            f"place - (shard * {n_rows}L + {n_shards - 1}) DIV {n_shards} AS slot",
+            "row.*", "shard", f"idx - (shard * {n_rows}L + {n_shards - 1}) DIV {n_shards} AS slot"
         )
     )
 

@@ -100,6 +100,14 @@ def test_conversations_are_packed_under_all_three_limits(spark, corpus, tokenize
     assert rows(again) == rows(packed)
 
 
+def test_copies_of_one_row_are_spread_over_the_pools(frame, tokenizer_path):
+    copies = frame([(1, "a")] * 400, "doc_id long, text string")
+    packed = pack_documents(copies, tokenizer_path, end_id=2, pool_size=20)
+    sizes = [size for _, size in packed.groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 400
+    assert max(sizes) < 50
+
+
 def test_an_example_beyond_a_limit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         fill_sequences(np.array([[10, 1, 9]]), Limits(10, 2, 8))
