@@ -1,6 +1,6 @@
 """The labelled documents that models learn from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
@@ -18,6 +18,22 @@ def known_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
     )
 
 
+def uniform(column: str, seed: int) -> Column:
+    """A number from 0 up to 1 that follows from the column's value and the seed."""
+    return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(2**52)) / 2**52
+
+
+def draw_rows(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` rows, by a seeded hash of ``id``.
+
+    The rows are counted and thinned first, so the task that makes the last cut gets about twice
+    that many, however many partitions there are.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    thinned = rows.where(uniform("id", seed) < share)
+    return thinned.orderBy(uniform("id", seed), *rows.columns).limit(max_rows)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, key: str, text: str, seed: int
 ) -> DataFrame:
@@ -27,14 +43,9 @@ def labelled_sample(
     rows that share an id, the greatest text is taken.
     """
     texts = docs.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).alias("text"))
-    chosen = (
-        known_labels(labels, label, key)
-        .join(texts.select("id"), "id", "left_semi")
-        .orderBy(F.xxhash64("id", F.lit(seed)), "id")
-        .limit(max_rows)
-    )
+    present = known_labels(labels, label, key).join(texts.select("id"), "id", "left_semi")
     return (
-        texts.join(F.broadcast(chosen), "id")
+        texts.join(F.broadcast(draw_rows(present, max_rows, seed)), "id")
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
     )

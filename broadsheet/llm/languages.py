@@ -20,6 +20,7 @@ from broadsheet.functions.sql import quoted
 from broadsheet.llm.arrays import as_matrix, as_rows, as_struct
 from broadsheet.llm.batches import readable, supply_package, with_fields
 from broadsheet.llm.boosting import sigmoid
+from broadsheet.llm.labels import uniform
 from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import stored
 
@@ -135,7 +136,7 @@ def _sample(docs: DataFrame, lang: str, text: str, per_language: int, seed: int)
     rates = literal_table(docs.sparkSession, shares, "lang string, rate double")
     return (
         known.join(F.broadcast(rates), "lang")
-        .withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**52)) / 2**52)
+        .withColumn("draw", uniform("text", seed))
         .where((F.col("draw") < F.col("rate")) & F.col("text").rlike(r"\p{L}"))
         .distinct()
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))

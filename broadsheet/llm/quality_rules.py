@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
 from broadsheet.llm.arrays import as_matrix, as_struct
 from broadsheet.llm.batches import with_fields
-from broadsheet.llm.labels import known_labels
+from broadsheet.llm.labels import draw_rows, known_labels
 from broadsheet.llm.text_statistics import STATISTICS
 from broadsheet.llm.trees import FlatForest, Split
 
@@ -49,7 +49,7 @@ def _features(count_lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _fault_shares(dict(zip(STATISTICS, columns, strict=True)))
 
 
-def _counts():
+def _counts() -> Column:
     return F.array(*(F.coalesce(name, F.lit(0)).cast("long") for name in STATISTICS))
 
 
@@ -133,8 +133,8 @@ class QualityRules:
             .select(F.col(quoted(key)).alias("id"), *STATISTICS)
             .join(known_labels(labels, label, key), "id")
         )
-        sample = labelled.where("label = 1").orderBy(F.xxhash64("id", F.lit(seed)), *STATISTICS)
-        counts = sample.limit(n_trees * tree_rows).select(_counts()).toArrow()[0]
+        sample = draw_rows(labelled.where("label = 1"), n_trees * tree_rows, seed)
+        counts = sample.select(_counts()).toArrow()[0]
         forest = IsolationForest(_features(counts), n_trees, tree_rows, seed)
 
         histogram = np.zeros((2, SCORE_STEPS + 1), np.int64)
