@@ -76,7 +76,7 @@ class TextFiles:
 
 
 def _number(lines: DataFrame) -> DataFrame:
-    """Add ``line_id``. The shifts have a row per split, of which the driver holds a list anyway."""
+    """Add ``line_id``. The shifts have a row per split, as Spark's own plan of the scan does."""
     counted = lines.selectExpr("*", "monotonically_increasing_id() AS row")
     so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split)"
     shifts = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.sql import quoted
+from broadsheet.functions.sql import constant, quoted
 from broadsheet.operators.cleaning import clean
 from broadsheet.operators.encoding import FeatureEncoder
 from broadsheet.operators.ordering import latest_rows
@@ -71,9 +71,7 @@ class _AppendStream(StreamJob):
         last_batches = self.journal.state.get("last_batches", {})
         if not last_batches:
             return self.spark.read.schema(schema).parquet()
-        published = " OR ".join(
-            f"_start = '{start}' AND _batch <= {last}" for start, last in last_batches.items()
-        )
+        published = f"_batch <= {constant(last_batches, 'map<string, bigint>')}[_start]"
         schema = schema.add("_start", "string").add("_batch", "long")
         table = self.spark.read.schema(schema).parquet(self.journal.path("table"))
         return table.where(published).drop("_start", "_batch")
