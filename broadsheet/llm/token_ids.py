@@ -4,6 +4,7 @@ Ids are held as binary values of little-endian unsigned 32-bit integers, which i
 code reads them and much cheaper for Spark to move than arrays.
 """
 
+import os
 from functools import lru_cache
 from itertools import batched, islice, pairwise
 from pathlib import Path
@@ -29,6 +30,13 @@ REMEMBERED_WORDS = 2**19
 PROBE = " It's  one\ttext,\r\nof 24 words. \n\n"
 
 
+def _plain_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TextEncoder:
     """A ``tokenizers`` tokenizer that adds no special tokens.
 
@@ -37,23 +45,25 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _plain_tokenizer(definition)
         self.remembered: dict[str, bytes] = {}
-        self.by_word = self._encode_whole(PROBE) == b"".join(self._encode_words(PROBE.split()))
+        whole = self._encode_whole(PROBE)
+        # No word holds a line feed, so as a token it marks where the ids of each word end.
+        self.tokenizer.add_special_tokens(["\n"])
+        self.by_word = whole == b"".join(self._encode_words(PROBE.split()))
+        if not self.by_word:
+            self.tokenizer = _plain_tokenizer(definition)
 
     def _encode_whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
+        encoded, mark, width = [], self.tokenizer.token_to_id("\n"), ID_TYPE.itemsize
         for some in batched(words, 256):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            encoded += [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
+            ids = self._encode_whole("\n".join(["", *some, ""]))
+            marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == mark) * width
+            encoded += [ids[start + width : stop] for start, stop in pairwise(marks.tolist())]
         return encoded
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -61,7 +71,7 @@ class TextEncoder:
         if not self.by_word:
             return [self._encode_whole(text) for text in texts.to_pylist()]
         words = Words.split(texts)
-        distinct = words.distinct.to_pylist()
+        distinct = words.distinct_strings()
         known = list(map(self.remembered.get, distinct))
         missing = [word for word, ids in zip(distinct, known, strict=True) if ids is None]
         fresh = self._encode_words(missing)
@@ -76,6 +86,8 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> TextEncoder:
     """One encoder per worker process, so that its remembered words outlive a task."""
+    # Spark already runs a worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
