@@ -9,6 +9,7 @@ quoted. A lone insulting word weighs 1, "you idiot" 3 and "you are not an idiot"
 from collections.abc import Iterable, Mapping
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -151,13 +152,16 @@ class Lexicon:
         """A listed word keeps its symbol even if it begins with an insulting stem."""
         return self.symbols.get(token, "insult" if token[:-1].startswith(self.stems) else "word")
 
-    def may_match(self, lowered: pa.Array) -> list[bool]:
-        """Whether each text holds an insult or a target, without which no clause can match."""
-        cues = [word for word, symbol in self.symbols.items() if symbol in ("insult", "target")]
-        patterns = [rf"\Q{word}\E(?:[^a-z]|$)" for word in cues]
-        patterns += [rf"\Q{stem}\E" for stem in self.stems]
-        any_cue = f"(?:^|[^a-z])(?:{'|'.join(patterns)})"
-        return pc.match_substring_regex(lowered, any_cue).to_pylist()
+    def may_match(self, lowered: pa.Array) -> np.ndarray:
+        """Whether each text holds an insult, or both a target and harm. No other can match."""
+
+        def holds(*symbols: str, stems: Iterable[str] = ()) -> np.ndarray:
+            words = [word for word, symbol in self.symbols.items() if symbol in symbols]
+            cues = [rf"\Q{word}\E(?:[^a-z]|$)" for word in words] + [rf"\Q{s}\E" for s in stems]
+            pattern = f"(?:^|[^a-z])(?:{'|'.join(cues)})"
+            return np.asarray(pc.match_substring_regex(lowered, pattern))
+
+        return holds("insult", stems=self.stems) | holds("target") & holds("violence", "doom")
 
 
 def abusive_clauses(texts: pa.Array, lexicon: Lexicon) -> list[list[tuple[int, int, float]]]:
