@@ -48,7 +48,8 @@ def test_no_python_no_cross_join_and_no_single_task(spark, awkward, plan_of, que
 
 
 def test_csv_lines_become_vectors_in_one_pass_that_splits_each_line_once(spark, awkward, plan_of):
-    extract = CsvExtract(spark, tables.table_path(awkward, "csv_lines"))
+    header = tables.csv_header(spark, awkward)
+    extract = CsvExtract(spark, tables.table_path(awkward, "csv_lines"), header)
     encoder = FeatureEncoder.from_vocabulary(
         tables.saved_vocabulary(spark, awkward), tables.wide_roles(spark, awkward), extract.types
     )
