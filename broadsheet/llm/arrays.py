@@ -55,6 +55,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    """Segments of UTF-8 bytes as an Arrow array of strings."""
+    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow array."""
     return pa.record_batch(fields).to_struct_array()

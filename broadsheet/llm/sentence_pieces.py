@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.arrays import as_lists, as_struct, bounds_of, flat_bytes, flat_values
+from broadsheet.llm.arrays import (
+    as_lists,
+    as_strings,
+    as_struct,
+    bounds_of,
+    flat_bytes,
+    flat_values,
+)
 from broadsheet.llm.batches import readable, with_fields
 from broadsheet.llm.words import Words
 
@@ -174,8 +181,7 @@ def _spaced_words(texts: pa.Array) -> Words:
     opens[1:] &= ~opens[:-1]
     opens[bounds[:-1][filled]] = True
     cuts = np.append(np.flatnonzero(opens), len(data))
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return Words.of(words, np.searchsorted(cuts, bounds))
+    return Words.of(as_strings(data, cuts), np.searchsorted(cuts, bounds))
 
 
 def _merge_by_heap(word: list[int], merges: dict[int, int], rank: np.ndarray) -> list[int]:

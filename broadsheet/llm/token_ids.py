@@ -5,8 +5,9 @@ code reads them and much cheaper for Spark to move than arrays.
 """
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,22 +20,23 @@ from pyspark.sql.types import ArrayType, StructType
 from tokenizers import Tokenizer
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.arrays import as_lists
+from broadsheet.llm.arrays import as_lists, as_strings, flat_bytes
 from broadsheet.llm.batches import readable, sliced_udf
 from broadsheet.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 PIECE = "start long, length long, doc_tokens long, ids binary"
 REMEMBERED_WORDS = 2**19
-# Text on which a tokenizer shows whether white space has any effect on its ids.
-PROBE = " It's  one\ttext,\r\nof 24 words. \n\n"
+# Text on which a tokenizer shows whether white space between its words has any effect on the ids.
+PROBE = " It's  one\ttext,\r\nof 24 words, e.g. these... \n\n"
 
 
-def _plain_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a comma or full stop, which leaves fewer distinct words."""
+    data, bounds = flat_bytes(texts)
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    return as_strings(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
 
 
 class TextEncoder:
@@ -45,42 +47,54 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _plain_tokenizer(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.remembered: dict[str, bytes] = {}
-        whole = self._encode_whole(PROBE)
-        # No word holds a line feed, so as a token it marks where the ids of each word end.
-        self.tokenizer.add_special_tokens(["\n"])
-        self.by_word = whole == b"".join(self._encode_words(PROBE.split()))
-        if not self.by_word:
-            self.tokenizer = _plain_tokenizer(definition)
-
-    def _encode_whole(self, text: str) -> bytes:
-        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded, mark, width = [], self.tokenizer.token_to_id("\n"), ID_TYPE.itemsize
-        for some in batched(words, 256):
-            ids = self._encode_whole("\n".join(["", *some, ""]))
-            marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == mark) * width
-            encoded += [ids[start + width : stop] for start, stop in pairwise(marks.tolist())]
-        return encoded
+
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+        probe = " ".join([PROBE, *map(str, self.tokenizer.get_added_tokens_decoder().values())])
+        self.by_word = self._encode_each([probe]) == self._encode_by_word(pa.array([probe]))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        if not self.by_word:
-            return [self._encode_whole(text) for text in texts.to_pylist()]
-        words = Words.split(texts)
+        return self._encode_by_word(texts) if self.by_word else self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Like ``_encode_each``, but as one text where the ids show how to take it apart again.
+
+        A word of letters yields a word end at least, so equally many ends are one for each.
+        """
+        if all(map(str.isalpha, words)):
+            [ids] = self._encode_each([" ".join(words)])
+            ends = np.flatnonzero(self.ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+            if len(ends) == len(words):
+                cuts = [0, *(ends * ID_TYPE.itemsize).tolist()]
+                return [ids[start:stop] for start, stop in pairwise(cuts)]
+        return self._encode_each(words)
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = Words.split(_detach_punctuation(texts))
         distinct = words.distinct_strings()
-        known = list(map(self.remembered.get, distinct))
-        missing = [word for word, ids in zip(distinct, known, strict=True) if ids is None]
-        fresh = self._encode_words(missing)
-        room = REMEMBERED_WORDS - len(self.remembered)
-        self.remembered.update(islice(zip(missing, fresh, strict=True), room))
-
-        ids = pa.array(known, pa.binary())
-        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(fresh, pa.binary()))
-        return pc.binary_join(as_lists(ids.take(words.codes), words.bounds), b"").to_pylist()
+        ids = list(map(self.remembered.get, distinct))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        for some in batched(sorted(missing, key=lambda i: distinct[i].isalpha()), 128):
+            new_words = [distinct[i] for i in some]
+            fresh = self._encode_together(new_words)
+            if len(self.remembered) < REMEMBERED_WORDS:
+                self.remembered.update(zip(new_words, fresh, strict=True))
+            for i, encoded in zip(some, fresh, strict=True):
+                ids[i] = encoded
+        spelled = as_lists(pa.array(ids, pa.binary()).take(words.codes), words.bounds)
+        return pc.binary_join(spelled, b"").to_pylist()
 
 
 @lru_cache(maxsize=1)

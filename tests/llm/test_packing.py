@@ -7,6 +7,8 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,6 +67,19 @@ def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
     assert encoder.encode(pa.array(texts)) == expected
 
 
+@pytest.fixture(scope="module")
+def word_encoder(tokenizer_path):
+    return TextEncoder(Tokenizer.from_file(tokenizer_path).to_str())
+
+
+@given(st.lists(st.text() | st.text(st.characters(categories=["L", "Zs"])) | st.text("as'.,!1 É")))
+@settings(max_examples=200, deadline=None, database=None)
+def test_encoding_word_by_word_never_changes_an_id(word_encoder, texts):
+    found = word_encoder.encode(pa.array(texts, pa.string()))
+    expected = [word_encoder.tokenizer.encode(text).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_each_step_takes_the_largest_dot_product():
     source, limits = random.Random(0), Limits(128, 4, 64)
     demands = [(n, 1, source.randint(0, min(n, 64))) for n in source.choices(range(100), k=200)]
