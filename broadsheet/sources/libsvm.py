@@ -9,20 +9,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.numbers import DECIMAL, is_finite, parse_number
 from broadsheet.functions.sql import once, quoted
 from broadsheet.functions.vectors import MAX_WIDTH, width_metadata
 from broadsheet.sources.lines import LINE_KEY, TextFiles
-from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 _SKIPPED = "line IS NULL OR trim(line) = '' OR startswith(trim(line), '#')"
-_LEADING_LINES = 16
+_PROBE_LINES = 200
 
 
 @dataclass(frozen=True)
@@ -73,19 +71,18 @@ def parse_libsvm(lines: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 def highest_index(lines: DataFrame, rules: LineRules) -> int:
     """The highest index in any well-formed line, or 0, while parsing few of the lines.
 
-    Indexes rise, so a line's last one is its highest. The lines with the highest last index are
-    parsed first. Only if none of them bears out its claim are the others parsed too.
+    The first examples give a lower bound. Indexes rise, so of all lines only those whose last index
+    exceeds that bound have to be parsed.
     """
+
+    def highest_of_each(some: DataFrame) -> DataFrame:
+        examples = parse_libsvm(some, rules).where("status = 'ok'")
+        return examples.selectExpr("coalesce(array_max(indexes), 0) AS highest")
+
+    bound = max((row.highest for row in highest_of_each(lines).head(_PROBE_LINES)), default=0)
     last_index = "try_cast(substring_index(substring_index(rtrim(line), ' ', -1), ':', 1) AS INT)"
-    claims = lines.selectExpr("line", f"coalesce({last_index}, 0) AS claimed")
-    proven = "coalesce(max(array_max(indexes)) FILTER (WHERE status = 'ok'), 0)"
-    leaders = claims.orderBy(F.desc("claimed")).head(_LEADING_LINES)
-    probe = literal_table(lines.sparkSession, map(Row.asDict, leaders), "line string, claimed int")
-    bound = parse_libsvm(probe, rules).selectExpr(proven).first()[0]
-    if len(leaders) < _LEADING_LINES or leaders[-1].claimed <= bound:
-        return bound
-    beyond = parse_libsvm(claims.where(f"claimed > {bound}"), rules)
-    return max(bound, beyond.selectExpr(proven).first()[0])
+    beyond = highest_of_each(lines.where(f"{last_index} > {bound}"))
+    return beyond.selectExpr(f"greatest(max(highest), {bound})").first()[0]
 
 
 def read_libsvm(
