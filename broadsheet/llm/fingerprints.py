@@ -6,8 +6,9 @@ hashes that tuple. Two texts agree in a slot only if they share those items *and
 which ties the agreement to edit distance (Marçais et al., "Locality-sensitive hashing for the edit
 distance", 2019).
 
-All slots share one hash of the items, read as a ring. Each slot's order starts at a different
-point of the ring, so a text is sorted twice in all instead of once per slot.
+Sorting a text once per slot would be slow. So each item is dealt to one slot by its hash, and dealt
+again until every slot has plenty; a slot's order is that of arrival (Dahlgaard et al., "Fast
+Similarity Sketching", 2017). A long text needs a single deal, as later arrivals would not count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ SLOT_DIGITS = 4
 POSITION_BITS = 31
 POSITION = f"{2**POSITION_BITS - 1}L"
 HASH = f"{2**63 - 2**POSITION_BITS}L"
+KEYS = 2**32
+# Dealing stops when a slot has on average this many times the items that it needs.
+ARRIVALS = 6
 SEPARATORS = {"word": r"[ \\x09-\\x0D]+", "character": ""}
 
 
@@ -40,25 +44,39 @@ def _sorted_kmers(text: str, k: int, unit: str) -> str:
     return f"sort_array({let('symbols', symbols, items)})"
 
 
-def _ring(kmers: str) -> str:
-    """Hash each repeat of a k-mer with its occurrence number, and sort again."""
+def _numbered(kmers: str) -> str:
+    """Hash each repeat of a k-mer with its occurrence number."""
     kmer = f"(item & {HASH})"
     occurrence = f"i - {count_below('kmers', kmer)}"
     repeat = f"(xxhash64({kmer}, {occurrence}) & {HASH}) | (item & {POSITION})"
     numbered = f"transform(kmers, (item, i) -> if(get(kmers, i - 1) >= {kmer}, {repeat}, item))"
-    return f"sort_array({let('kmers', kmers, numbered)})"
-
-
-def _slots(ring: str, n_slots: int, tuple_size: int) -> str:
-    """For each starting point, hash the next items of the ring in text order, as hex digits."""
-    first = count_below("ring", f"slot * {(2**63 - 1) // n_slots}L")
-    steps = f"sequence(0, least({tuple_size}, size(ring)) - 1)"
-    smallest = let("start", first, f"transform({steps}, step -> ring[(start + step) % size(ring)])")
+    return let("kmers", kmers, numbered)
+
+
+def _dealt(n_slots: int, tuple_size: int) -> str:
+    """The indexes of ``items`` under keys that sort them by slot, then by deal, then by hash."""
+    slot_keys = KEYS // n_slots
+    slot = f"pmod(xxhash64(item & {HASH}, bigint(deal)), {n_slots})"
+    rank = f"deal * deal_keys + shiftright(shiftright(item, 32) * deal_keys, {POSITION_BITS})"
+    card = f"shiftleft({slot} * {slot_keys}L + {rank}, {POSITION_BITS}) | bigint(i)"
+    n_deals = f"ceil({ARRIVALS * tuple_size * n_slots} / size(items))"
+    deals = f"transform(sequence(0, {n_deals} - 1), deal -> transform(items, (item, i) -> {card}))"
+    return f"sort_array(flatten({let('deal_keys', f'{slot_keys}L DIV {n_deals}', deals)}))"
+
+
+def _slots(items: str, n_slots: int, tuple_size: int) -> str:
+    """For each slot, hash its first different items in text order, as hex digits."""
+    start = count_below("dealt", f"slot * {KEYS // n_slots << POSITION_BITS}L")
+    cards = f"slice(dealt, {start} + 1, {ARRIVALS * tuple_size})"
+    arrivals = f"transform({cards}, card -> items[int(card & {POSITION})])"
+    smallest = f"slice(array_distinct({arrivals}), 1, {tuple_size})"
     by_position = f"sort_array(transform({smallest}, it -> array(it & {POSITION}, it & {HASH})))"
     hashed = f"xxhash64(slot, transform({by_position}, pair -> pair[1])) & {16**SLOT_DIGITS - 1}L"
-    digits = f"lpad(lower(hex(if(size(ring) = 0, 0L, {hashed}))), {SLOT_DIGITS}, '0')"
-    slots = f"transform(sequence(0, {n_slots - 1}), slot -> {digits})"
-    return let("ring", ring, f"array_join({slots}, '')")
+    digits = f"lpad(lower(hex({hashed})), {SLOT_DIGITS}, '0')"
+    slots = f"array_join(transform(sequence(0, {n_slots - 1}), slot -> {digits}), '')"
+    filled = let("dealt", _dealt(n_slots, tuple_size), slots)
+    blank = f"repeat('0', {n_slots * SLOT_DIGITS})"
+    return let("items", items, f"if(size(items) = 0, {blank}, {filled})")
 
 
 def order_minhash(
@@ -73,12 +91,12 @@ def order_minhash(
     """Add the fingerprint of each whole text as a hex string, without a shuffle.
 
     A k-mer is ``k`` consecutive words, or with ``unit="character"`` code points, which suits
-    scripts without spaces. Equal texts have equal fingerprints. That of a null text, or of one
-    without any such unit, is all zeros.
+    scripts without spaces and texts of a few words. Equal texts have equal fingerprints. That of a
+    null text, or of one without any such unit, is all zeros.
     """
     if unit not in SEPARATORS or min(k, tuple_size, n_slots) < 1:
         raise ValueError(f"The sizes must be positive, and the unit one of {list(SEPARATORS)}")
-    fingerprint = _slots(_ring(_sorted_kmers(quoted(text), k, unit)), n_slots, tuple_size)
+    fingerprint = _slots(_numbered(_sorted_kmers(quoted(text), k, unit)), n_slots, tuple_size)
     others = [quoted(name) for name in docs.columns if name.lower() != output.lower()]
     return docs.selectExpr(*others, f"{once(fingerprint)} AS {quoted(output)}")
 

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import textwrap
 from collections import Counter
 
 import pytest
@@ -28,12 +29,18 @@ def by_definition(symbols, k, tuple_size, n_slots):
         repeat = spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) & TOP_BITS
         items.append((position, repeat if seen[kmer] else kmer))
         seen[kmer] += 1
-    digits = ""
-    for slot in range(n_slots):
-        origin = slot * ((2**63 - 1) // n_slots)
-        smallest = sorted(items, key=lambda item: (sum(item) - origin) % 2**63)[:tuple_size]
-        parts = [struct.pack("<q", value) for _, value in sorted(smallest)]
-        digits += f"{spark_hash(struct.pack('<i', slot), *parts) & 0xFFFF if items else 0:04x}"
+    if not items:
+        return ["0000"] * n_slots
+    arrivals, deal = [{} for _ in range(n_slots)], 0
+    while min(map(len, arrivals)) < min(tuple_size, len(items)):
+        for item in sorted(items, key=lambda item: item[1]):
+            slot = spark_hash(struct.pack("<q", item[1]), struct.pack("<q", deal)) % n_slots
+            arrivals[slot].setdefault(item)
+        deal += 1
+    digits = []
+    for slot, order in enumerate(arrivals):
+        parts = [struct.pack("<q", value) for _, value in sorted(list(order)[:tuple_size])]
+        digits.append(f"{spark_hash(struct.pack('<i', slot), *parts) & 0xFFFF:04x}")
     return digits
 
 
@@ -41,10 +48,14 @@ def by_definition(symbols, k, tuple_size, n_slots):
 def test_fingerprints_follow_the_definition(documents, unit, k, tuple_size):
     texts = [*ODD_TEXTS[:-1], prose(2000)]
     result = order_minhash(documents(texts), k=k, unit=unit, tuple_size=tuple_size, n_slots=16)
+    agreeing = []
     for _, text, fingerprint in result.collect():
         whole = text or ""
         symbols = whole.encode().split() if unit == "word" else [c.encode() for c in whole]
-        assert fingerprint == by_definition(symbols, k, tuple_size, 16)
+        expected = by_definition(symbols, k, tuple_size, 16)
+        agreeing += [a == b for a, b in zip(textwrap.wrap(fingerprint, 4), expected, strict=True)]
+    # The number of deals is fixed beforehand, so now and then a slot is left short of items.
+    assert sum(agreeing) > 0.99 * len(agreeing)
 
 
 def likenesses(frame, original, variants, **options):
@@ -74,6 +85,15 @@ def test_order_and_repeats_count_although_the_set_of_kmers_stays(frame):
     assert 0.03 < tripled < 0.25
 
 
+def test_short_texts_get_as_many_independent_slots_as_long_ones(frame):
+    source = random.Random(2)
+    start = prose(8, source)
+    variants = [f"{start} {prose(4, source)}" for _ in range(60)]
+    found = likenesses(frame, f"{start} {prose(4, source)}", variants)
+    # Seven of seventeen k-mers are common, so a slot agrees with a chance of 7/17 times 6/16.
+    assert all(0.03 < value < 0.3 for value in found)
+
+
 def test_the_plan_has_no_python_and_no_shuffle(spark, corpus):
     result = order_minhash(spark.read.parquet(f"{corpus}/documents.parquet"))
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -24,7 +24,7 @@ from tests.support import rows
 
 # Names that the operators use for their results, and names that they use on the way.
 RESULT_NAMES = "n_words Score fingerprint kept shard ids start offset weight lang_pred".split()
-WORKING_NAMES = "id row draw place pool label group turn ring symbols item document a.b".split()
+WORKING_NAMES = "id row draw place pool label group turn dealt symbols items document a.b".split()
 ROWS = [*enumerate(ODD_TEXTS), (4, "word"), (4, "word"), (None, "no id"), (None, None)]
 
 
