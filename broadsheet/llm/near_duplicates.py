@@ -195,7 +195,7 @@ def near_duplicates(
     The component is named by the smallest key that links lead to, and that document is kept. A text
     that is null or has no words is linked with nothing. So is a row with a null key, which is kept
     and has a null component. Rows that share a key are one document, with the links of all their
-    texts. A task holds about twice ``block_bytes`` of text, or more if a single text is larger.
+    texts. A task holds about twice ``block_bytes`` of text, or more if one document is larger.
     """
     texts = docs.select(F.col(quoted(key)).alias("id"), readable(text).alias("text"))
     signed = with_fields(texts, F.col("text"), banding.signatures, SIGNATURE)

@@ -70,8 +70,8 @@ def pack_examples(
     ``tokens`` and ``loss_tokens`` name its two sizes; null counts as 0. An example that exceeds a
     limit on its own is an error. The ``key`` columns decide the pool and break ties, so the result
     does not depend on partitioning. Rows with the same key are each placed, but in one pool; use
-    ``with_tiebreak`` if they may be many. Sequence ids have gaps.
-    ``n_examples``, an upper bound on the rows, spares the pass that counts them.
+    ``with_tiebreak`` if they may be many. Sequence ids have gaps. ``n_examples``, an upper bound
+    on the rows, spares the pass that counts them.
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("The limits and the pool size must be positive")
