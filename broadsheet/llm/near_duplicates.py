@@ -23,6 +23,7 @@ from broadsheet.llm.arrays import as_lists
 from broadsheet.llm.batches import SLICE_BYTES, readable, sliced_udf, with_fields
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.minhash import SIGNATURE, Banding
+from broadsheet.llm.row_keys import has_repeats, with_tiebreak
 from broadsheet.sources.workspace import stored
 
 # A text weighs its bytes and a fixed amount, which bounds the number of short texts in a block.
@@ -33,17 +34,17 @@ CHILD_BLOCKS = 4
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
-    """``(id, table_key)`` for every table in which another set could have the same key."""
-    halves = sets.select("id", F.explode("halves").alias("half"))
+    """``(member, table_key)`` for every table in which another set could have the same key."""
+    halves = sets.select("member", F.explode("halves").alias("half"))
     # Halves that the same sets hold make the same buckets, so they are named by their holders.
     # For two near copies that leaves one table key in place of hundreds.
     holders = halves.groupBy("half").agg(
-        F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("id")).alias("holders")
+        F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("member")).alias("holders")
     )
     shared = stored(holders.where("n_sets > 1").drop("n_sets"), "shared-halves")
     sides = (
         halves.join(shared, "half")
-        .groupBy("id")
+        .groupBy("member")
         .agg(
             F.expr("collect_set(holders) FILTER (WHERE (half & 1) = 0) AS lefts"),
             F.expr("collect_set(holders) FILTER (WHERE (half & 1) = 1) AS rights"),
@@ -52,22 +53,22 @@ def _table_keys(sets: DataFrame) -> DataFrame:
     )
     return (
         stored(sides, "sides")
-        .select("id", "rights", F.explode("lefts").alias("left_half"))
-        .select("id", "left_half", F.explode("rights").alias("right_half"))
-        .select("id", F.xxhash64("left_half", "right_half").alias("table_key"))
+        .select("member", "rights", F.explode("lefts").alias("left_half"))
+        .select("member", "left_half", F.explode("rights").alias("right_half"))
+        .select("member", F.xxhash64("left_half", "right_half").alias("table_key"))
     )
 
 
 def _groups(keys: DataFrame) -> DataFrame:
-    """``(id, groups)``. A bucket joins the group of the lowest id that its own lowest id meets."""
-    buckets = keys.groupBy("table_key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-    filled = stored(buckets.where("head < last").drop("last"), "buckets")
-    heads = keys.join(filled, "table_key").groupBy("id").agg(F.collect_set("head").alias("heads"))
-    heads = stored(heads, "bucket-heads")
+    """``(member, groups)``. A bucket's group is the lowest member that its own lowest one meets."""
+    ends = F.min("member").alias("head"), F.max("member").alias("last")
+    filled = keys.groupBy("table_key").agg(*ends).where("head < last").drop("last")
+    headed = keys.join(stored(filled, "buckets"), "table_key")
+    heads = stored(headed.groupBy("member").agg(F.collect_set("head").alias("heads")), "heads")
     return (
-        heads.select("id", F.explode("heads").alias("head"))
-        .join(heads.selectExpr("id AS head", "array_min(heads) AS group"), "head")
-        .groupBy("id")
+        heads.select("member", F.explode("heads").alias("head"))
+        .join(heads.selectExpr("member AS head", "array_min(heads) AS group"), "head")
+        .groupBy("member")
         .agg(F.collect_set("group").alias("groups"))
     )
 
@@ -90,9 +91,9 @@ def _confirm(cells: DataFrame, banding: Banding) -> DataFrame:
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Cells that are single blocks of a group, with some members of their child blocks."""
-    bridges = f"block > 0 AND pmod(xxhash64(id, 'bridge'), {BRIDGE_ODDS}) = 0"
+    bridges = f"block > 0 AND pmod(xxhash64(member, 'bridge'), {BRIDGE_ODDS}) = 0"
     parent = f"(block - 1) DIV {CHILD_BLOCKS}"
-    return members.selectExpr("*", "pmod(xxhash64(id), nvl(n_blocks, 1)) AS block").selectExpr(
+    return members.selectExpr("*", "pmod(member, nvl(n_blocks, 1)) AS block").selectExpr(
         "*", "id AS party", f"explode(if({bridges}, array(block, {parent}), array(block))) AS cell"
     )
 
@@ -108,9 +109,8 @@ def _linkable(members: DataFrame, banding: Banding) -> DataFrame:
         return as_lists(shingles.view(np.int64), bounds)
 
     shingles = sliced_udf(members.sparkSession, shingle_lists, "array<long>")("text")
-    named = members.withColumn("member", F.xxhash64("id", "text"))
     hopeless = (
-        named.select("group", "member", F.explode(F.array(shingles)).alias("shingles"))
+        members.select("group", "member", F.explode(F.array(shingles)).alias("shingles"))
         .selectExpr("group", "member", "size(shingles) AS size", "explode(shingles) AS shingle")
         .groupBy("group", "shingle")
         .agg(*map(F.expr, ["count(*) AS n_holders", "min(member) AS member", "min(size) AS size"]))
@@ -119,14 +119,14 @@ def _linkable(members: DataFrame, banding: Banding) -> DataFrame:
         .agg(F.count("*").alias("n_own"))
         .where(f"100 * (size - n_own) < {banding.percent}L * size")
     )
-    return named.join(hopeless, ["group", "member"], "left_anti").drop("member")
+    return members.join(hopeless, ["group", "member"], "left_anti")
 
 
 def _block_pairs(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
     """Cells in which each member outside its group's main component meets all other members."""
     members = stored(
         members.join(components, "id", "left").selectExpr(
-            "group", "id", "text", "nvl(component, id) AS component"
+            "group", "member", "id", "text", "nvl(component, id) AS component"
         ),
         "large-groups",
     )
@@ -141,12 +141,12 @@ def _block_pairs(members: DataFrame, components: DataFrame, block_bytes: int) ->
         )
         .where("stray_blocks > 0")
     )
-    in_main = "stray_blocks + pmod(xxhash64(id), main_blocks)"
+    in_main = "stray_blocks + pmod(member, main_blocks)"
     return (
         members.join(stored(layout, "block-layout"), "group")
         .selectExpr(
             "*",
-            f"if(component = main, {in_main}, pmod(xxhash64(id), stray_blocks)) AS block",
+            f"if(component = main, {in_main}, pmod(member, stray_blocks)) AS block",
             "explode(sequence(0, stray_blocks + if(component = main, 0, main_blocks) - 1)) AS met",
         )
         .selectExpr(
@@ -162,13 +162,18 @@ def _components(
 ) -> DataFrame:
     """``(id, component)`` for the documents that are connected with a lower id."""
     signed = signatures.where("id IS NOT NULL AND n_shingles > 0")
-    per_set = ["min(id) AS id", "count(*) AS n_copies", "first(halves) AS halves"]
+    per_set = [
+        "min(id) AS id",
+        "min(member) AS member",
+        "count(*) AS n_copies",
+        "first(halves) AS halves",
+    ]
     sets = stored(signed.groupBy("digest").agg(*map(F.expr, per_set)), "sets")
     copied = sets.where("n_copies > 1").selectExpr("digest", "id AS other")
     copies = signed.join(copied, "digest").select("id", "other")
 
-    candidates = stored(texts.join(_groups(_table_keys(sets)), "id"), "candidates")
-    members = candidates.select("id", "text", F.explode("groups").alias("group"))
+    candidates = stored(texts.join(_groups(_table_keys(sets)), "member"), "candidates")
+    members = candidates.select("member", "id", "text", F.explode("groups").alias("group"))
     sizes = members.groupBy("group").agg(F.expr(f"ceil(sum({WEIGHT}) / {block_bytes}) AS n_blocks"))
     large = stored(sizes.where("n_blocks > 1"), "group-sizes")
     links = _confirm(_own_blocks(members.join(large, "group", "left")), banding)
@@ -195,9 +200,13 @@ def near_duplicates(
     The component is named by the smallest key that links lead to, and that document is kept. A text
     that is null or has no words is linked with nothing. So is a row with a null key, which is kept
     and has a null component. Rows that share a key are one document, with the links of all their
-    texts. A task holds about twice ``block_bytes`` of text, or more if one document is larger.
+    texts, however many they are. A task holds about twice ``block_bytes`` of text, or more if one
+    text is larger.
     """
     texts = docs.select(F.col(quoted(key)).alias("id"), readable(text).alias("text"))
+    texts, tiebreak = with_tiebreak(texts, "id")
+    # The search knows a row as a member, not by its key, so a key with many rows is not a hot spot.
+    texts = texts.select("id", F.xxhash64("id", tiebreak).alias("member"), "text")
     signed = with_fields(texts, F.col("text"), banding.signatures, SIGNATURE)
     signatures = stored(signed.drop("text"), "signatures")
     components = _components(texts, signatures, banding, block_bytes)
@@ -209,6 +218,19 @@ def near_duplicates(
     )
 
 
+def _one_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """A row with the greatest text for each key. Spark thins a key's rows before the shuffle."""
+    unkeyed = F.when(F.col(quoted(key)).isNull(), F.sha2(readable(text), 256)).alias("unkeyed")
+    identity = F.struct(F.col(quoted(key)).alias("key"), unkeyed).alias("identity")
+    by_text = Window.partitionBy("identity").orderBy(F.col("row")[text].desc())
+    return (
+        docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), identity)
+        .withColumn("turn", F.row_number().over(by_text))
+        .where("turn = 1")
+        .select("row.*")
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, banding: Banding = Banding(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -218,14 +240,6 @@ def drop_near_duplicates(
     for each text.
     """
     verdicts = near_duplicates(docs, banding, key, text)
-    losers = verdicts.where("NOT kept").select(F.col(quoted(key)).cast("string").alias("identity"))
-    unkeyed = F.concat(F.lit("no key: "), F.sha2(readable(text), 256))
-    identity = F.coalesce(F.col(quoted(key)).cast("string"), unkeyed).alias("identity")
-    by_text = Window.partitionBy("identity").orderBy(F.col("row")[text].desc())
-    return (
-        docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), identity)
-        .join(losers, "identity", "left_anti")
-        .withColumn("turn", F.row_number().over(by_text))
-        .where("turn = 1")
-        .select("row.*")
-    )
+    losers = stored(verdicts.where("NOT kept").select(F.col(quoted(key)).alias("id")), "losers")
+    single = _one_per_key(docs, key, text) if has_repeats(docs, key) else docs
+    return single.join(losers, single[quoted(key)] == losers["id"], "left_anti")

@@ -8,6 +8,12 @@ from broadsheet.sources.files import unique_name
 from broadsheet.sources.workspace import stored
 
 
+def has_repeats(docs: DataFrame, key: str) -> bool:
+    """Whether two rows have the same key or both have none. Only the keys are read."""
+    counts = docs.select(F.col(quoted(key)).alias("key")).groupBy("key").count()
+    return not counts.where("count > 1").isEmpty()
+
+
 def with_tiebreak(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
     """The rows with one more column, and its new name. That and the key identify a row.
 
@@ -15,7 +21,6 @@ def with_tiebreak(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
     rows are numbered and stored, so that one key may hold any share of them without skew.
     """
     tiebreak = unique_name("tiebreak")
-    counts = docs.select(F.col(quoted(key)).alias("key")).groupBy("key").count()
-    if counts.where("count > 1").isEmpty():
+    if not has_repeats(docs, key):
         return docs.withColumn(tiebreak, F.lit(0)), tiebreak
     return stored(docs.withColumn(tiebreak, F.monotonically_increasing_id()), "numbered"), tiebreak

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from broadsheet.llm import near_duplicates as search
 from broadsheet.llm import queries
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.minhash import Banding
@@ -39,6 +40,19 @@ def edited(text, n_edits, source):
     return " ".join(words)
 
 
+def watch_cells(monkeypatch, module, name):
+    """Record the number of rows in each cell that a function deals its input into."""
+    sizes, deal = [], getattr(module, name)
+
+    def watched(*arguments):
+        cells = deal(*arguments)
+        sizes.extend(row["count"] for row in cells.groupBy("group", "cell").count().collect())
+        return cells
+
+    monkeypatch.setattr(module, name, watched)
+    return sizes
+
+
 def test_the_query_finds_every_link(spark, mixed_corpus, texts):
     assert rows(queries.near_duplicate_groups(spark, mixed_corpus)) == brute_force(texts, 2)
 
@@ -74,6 +88,18 @@ def test_repeated_and_null_keys(frame):
     assert set(result) == {(*row, "x") for row in kept}
 
 
+def test_a_key_that_most_rows_share_is_spread_over_small_cells(frame, monkeypatch):
+    source = random.Random(4)
+    base, other = prose(150, source), prose(150, source)
+    given = [(7, base)] * 300 + [(7, edited(base, 1, source)) for _ in range(300)] + [(7, other)]
+    given += [(3, edited(other, 1, source)), (9, edited(base, 1, source)), (11, prose(9, source))]
+    sizes = watch_cells(monkeypatch, search, "_own_blocks")
+    found = near_duplicates(frame(given, "doc_id long, text string"), block_bytes=60_000)
+    expected = sorted((key, 11 if key == 11 else 3) for key, _ in given)
+    assert rows(found.select("doc_id", "component_id")) == expected
+    assert max(sizes) < 80
+
+
 def test_keys_collide_as_often_as_tensoring_predicts():
     banding = Banding(shingle_words=1, halves_per_side=6)
     source = random.Random(5)
