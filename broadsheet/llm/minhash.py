@@ -1,4 +1,4 @@
-"""Shingle sets, their tensored MinHash keys, and the exact comparison of a bounded set of texts.
+"""Shingle sets and their tensored MinHash keys.
 
 Ordinary banding spends fresh minhashes on every table. With tensoring (Andoni and Indyk, 2006)
 there are two small collections of *half keys*, and every pair of a left and a right half is the key
@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from broadsheet.llm.arrays import as_rows, as_struct, bounds_of, mix, ranges, segment_sums
+from broadsheet.llm.arrays import as_lists, as_rows, as_struct, bounds_of, mix, ranges
 from broadsheet.llm.words import Words
 
 SIGNATURE = "n_shingles long, digest binary, halves array<long>"
@@ -55,6 +54,11 @@ class Banding:
         is_new[bounds[:-1][counts > 0]] = True
         return hashes[is_new], bounds_of(is_new)[bounds]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """The ``shingle_sets`` as lists of signed integers, which Spark can hold."""
+        shingles, bounds = self.shingle_sets(texts)
+        return as_lists(shingles.view(np.int64), bounds)
+
     def half_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """An array of (set, side, half). The lowest bit of a half key tells its side."""
         n_halves = 2 * self.halves_per_side
@@ -80,42 +84,3 @@ class Banding:
         digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds)]
         halves = self.half_keys(shingles, bounds).reshape(len(texts), -1)
         return as_struct(n_shingles=np.diff(bounds), digest=digests, halves=as_rows(halves))
-
-    def link_roots(self, texts: pa.Array, parties: np.ndarray) -> np.ndarray:
-        """For each text, the first text that it is connected with by confirmed links.
-
-        Candidates are texts of different parties that share a table key. The search grows one
-        component at a time, so it compares no two texts that are connected already.
-        """
-        shingles, bounds = self.shingle_sets(texts)
-        halves, sizes = self.half_keys(shingles, bounds), np.diff(bounds)
-        # Shingles that only one text has cannot be common, and what remains bounds any overlap.
-        codes, distinct = pd.factorize(shingles)
-        is_shared = np.bincount(codes)[codes] > 1
-        codes, bounds = codes[is_shared], bounds_of(is_shared)[bounds]
-        n_shared, holder = np.diff(bounds), np.full(len(distinct), -1, np.int32)
-
-        def linked(one: int, others: np.ndarray) -> np.ndarray:
-            def reaches(common: np.ndarray) -> np.ndarray:
-                return 100 * common >= self.percent * (sizes[one] + sizes[others] - common)
-
-            others = others[parties[others] != parties[one]]
-            others = others[reaches(np.minimum(n_shared[one], n_shared[others]))]
-            others = others[(halves[others] == halves[one]).any(axis=2).all(axis=1)]
-            if not len(others):
-                return others
-            holder[codes[bounds[one] : bounds[one + 1]]] = one
-            theirs = codes[ranges(bounds[others], n_shared[others])]
-            return others[reaches(segment_sums(holder[theirs] == one, bounds_of(n_shared[others])))]
-
-        roots = np.arange(len(texts))
-        unreached = np.flatnonzero((sizes > 0) & (100 * n_shared >= self.percent * sizes))
-        while len(unreached):
-            root, unreached = unreached[0], unreached[1:]
-            frontier = [root]
-            while frontier and len(unreached):
-                found = linked(frontier.pop(), unreached)
-                roots[found] = root
-                frontier.extend(found)
-                unreached = unreached[roots[unreached] != root]
-        return roots

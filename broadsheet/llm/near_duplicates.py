@@ -7,8 +7,7 @@
 4. Each group is compared inside tasks, in *cells* of bounded size, which return spanning links
    and never pairs. Nearly every group is one cell.
 5. A larger group is dealt into overlapping blocks, which connects a mass of near copies at linear
-   cost. Only its members that stay outside the main component, and that share enough shingles with
-   the group to have a link at all, are then compared with all its other blocks.
+   cost. ``large_groups`` then finds every link that the blocks kept apart.
 
 No bucket or candidate list is capped, and the block size does not change the result.
 """
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.arrays import as_lists
-from broadsheet.llm.batches import SLICE_BYTES, readable, sliced_udf, with_fields
+from broadsheet.llm.batches import SLICE_BYTES, readable, with_fields
 from broadsheet.llm.components import connected_components
+from broadsheet.llm.large_groups import remaining_links
 from broadsheet.llm.minhash import SIGNATURE, Banding
+from broadsheet.llm.overlaps import common_counts, link_roots
 from broadsheet.llm.row_keys import has_repeats, with_tiebreak
 from broadsheet.sources.workspace import stored
 
@@ -74,16 +74,20 @@ def _groups(keys: DataFrame) -> DataFrame:
 
 
 def _confirm(cells: DataFrame, banding: Banding) -> DataFrame:
-    """Links ``(id, other)`` that span what is connected within each cell, across its parties."""
+    """Links ``(id, other)`` that span what is connected within each cell."""
 
     def span(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
-        roots = banding.link_roots(cell["text"].combine_chunks(), cell["party"].to_numpy())
+        sets = banding.shingle_lists(cell["text"].combine_chunks())
+        # The intersection is p percent of the union if (100 + p) times it is p times both sizes.
+        needs = banding.percent * sets.value_lengths().to_numpy().astype(np.int64)
+        overlaps = common_counts(sets, n_left=len(sets), first_right=0)
+        roots = link_roots(overlaps, 100 + banding.percent, needs, np.arange(len(sets)))
         links = pa.table({"id": cell["id"], "other": cell["id"].take(roots)})
         return links.filter(roots != np.arange(len(roots)))
 
     return (
-        cells.select("group", "cell", "id", "party", "text")
+        cells.select("group", "cell", "id", "text")
         .groupBy("group", "cell")
         .applyInArrow(span, cells.selectExpr("id", "id AS other").schema)
     )
@@ -94,66 +98,7 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     bridges = f"block > 0 AND pmod(xxhash64(member, 'bridge'), {BRIDGE_ODDS}) = 0"
     parent = f"(block - 1) DIV {CHILD_BLOCKS}"
     return members.selectExpr("*", "pmod(member, nvl(n_blocks, 1)) AS block").selectExpr(
-        "*", "id AS party", f"explode(if({bridges}, array(block, {parent}), array(block))) AS cell"
-    )
-
-
-def _linkable(members: DataFrame, banding: Banding) -> DataFrame:
-    """Leave out members with too many shingles that are theirs alone to have a link in the group.
-
-    This spares the comparison of texts that only have a passage in common.
-    """
-
-    def shingle_lists(texts: pa.Array) -> pa.Array:
-        shingles, bounds = banding.shingle_sets(texts)
-        return as_lists(shingles.view(np.int64), bounds)
-
-    shingles = sliced_udf(members.sparkSession, shingle_lists, "array<long>")("text")
-    hopeless = (
-        members.select("group", "member", F.explode(F.array(shingles)).alias("shingles"))
-        .selectExpr("group", "member", "size(shingles) AS size", "explode(shingles) AS shingle")
-        .groupBy("group", "shingle")
-        .agg(*map(F.expr, ["count(*) AS n_holders", "min(member) AS member", "min(size) AS size"]))
-        .where("n_holders = 1")
-        .groupBy("group", "member", "size")
-        .agg(F.count("*").alias("n_own"))
-        .where(f"100 * (size - n_own) < {banding.percent}L * size")
-    )
-    return members.join(hopeless, ["group", "member"], "left_anti")
-
-
-def _block_pairs(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
-    """Cells in which each member outside its group's main component meets all other members."""
-    members = stored(
-        members.join(components, "id", "left").selectExpr(
-            "group", "member", "id", "text", "nvl(component, id) AS component"
-        ),
-        "large-groups",
-    )
-    layout = (
-        members.groupBy("group", "component")
-        .agg(F.expr(f"sum({WEIGHT}) AS weight"))
-        .groupBy("group")
-        .agg(
-            F.expr("max_by(component, struct(weight, component)) AS main"),
-            F.expr(f"ceil(max(weight) / {block_bytes}) AS main_blocks"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {block_bytes}) AS stray_blocks"),
-        )
-        .where("stray_blocks > 0")
-    )
-    in_main = "stray_blocks + pmod(member, main_blocks)"
-    return (
-        members.join(stored(layout, "block-layout"), "group")
-        .selectExpr(
-            "*",
-            f"if(component = main, {in_main}, pmod(member, stray_blocks)) AS block",
-            "explode(sequence(0, stray_blocks + if(component = main, 0, main_blocks) - 1)) AS met",
-        )
-        .selectExpr(
-            "*",
-            "shiftleft(least(block, met), 32) + greatest(block, met) AS cell",
-            "if(block = met, xxhash64(component), block) AS party",
-        )
+        "*", f"explode(if({bridges}, array(block, {parent}), array(block))) AS cell"
     )
 
 
@@ -181,8 +126,8 @@ def _components(
     if large.isEmpty():
         return components
 
-    undecided = _linkable(members.join(large, "group", "left_semi"), banding)
-    late = stored(_confirm(_block_pairs(undecided, components, block_bytes), banding), "links")
+    undecided = members.join(large, "group", "left_semi")
+    late = remaining_links(undecided, components, banding, block_bytes)
     if late.isEmpty():
         return components
     return connected_components(late.unionByName(components.selectExpr("id", "component AS other")))

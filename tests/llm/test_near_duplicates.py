@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from broadsheet.llm import large_groups, queries
 from broadsheet.llm import near_duplicates as search
-from broadsheet.llm import queries
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.minhash import Banding
 from broadsheet.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from broadsheet.llm.overlaps import common_counts
 from tests.llm.texts import prose
 from tests.support import rows
 
@@ -70,6 +71,55 @@ def test_groups_far_larger_than_a_block_lose_no_link(documents, many_partitions)
     assert rows(near_duplicates(documents(texts), block_bytes=30_000)) == brute_force(texts, 5)
 
 
+def connect_group(frame, texts, banding):
+    """The components of texts that are one group, of which no link is known yet."""
+    members = [(0, i, i, text) for i, text in enumerate(texts)]
+    group = frame(members, "group long, member long, id long, text string")
+    unconnected = frame([], "id long, component long")
+    links = large_groups.remaining_links(group, unconnected, banding, block_bytes=25_000)
+    return rows(connected_components(links))
+
+
+def test_copies_close_only_to_their_original_are_joined_without_comparing_blocks(
+    frame, documents, monkeypatch
+):
+    source = random.Random(6)
+    original = prose(200, source)
+    texts = [edited(original, 4, source) for _ in range(300)] + [original]
+    assert rows(near_duplicates(documents(texts), block_bytes=30_000)) == brute_force(texts, 5)
+
+    sizes = watch_cells(monkeypatch, large_groups, "_block_pairs")
+    assert connect_group(frame, texts, Banding()) == [(i, 0) for i in range(1, len(texts))]
+    assert sizes == []
+
+
+@pytest.mark.parametrize("n_originals", [1, 3])
+def test_the_remaining_links_of_a_group_are_exact_with_or_without_a_consensus(frame, n_originals):
+    source = random.Random(n_originals)
+    originals = [prose(40, source).split() for _ in range(n_originals)]
+    texts = [
+        " ".join(source.sample(source.choice(originals), source.randint(24, 34)))
+        for _ in range(240)
+    ]
+    expected = [(i, label) for i, _, label, kept in brute_force(texts, 1) if not kept]
+    assert 20 < len(expected) < len(texts) - 20
+    assert connect_group(frame, texts, Banding(shingle_words=1)) == expected
+
+
+@pytest.mark.parametrize("n_left, first_right", [(300, 0), (130, 130), (299, 299)])
+def test_common_counts_of_frequent_and_rare_items(n_left, first_right):
+    source = random.Random(8)
+    sets = [{int(source.paretovariate(0.4)) % 2**40 for _ in range(i % 50)} for i in range(300)]
+    found = common_counts(pa.array(map(list, sets), pa.list_(pa.int64())), n_left, first_right)
+    expected = [[len(one & other) for other in sets[first_right:]] for one in sets[:n_left]]
+    assert [counts.tolist() for counts in found] == expected
+
+
+def test_common_counts_of_empty_sets():
+    found = common_counts(pa.array([[], []], pa.list_(pa.int64())), 1, 1)
+    assert [counts.tolist() for counts in found] == [[0]]
+
+
 def test_exactly_the_threshold_links_and_links_are_transitive(documents):
     words = prose(130).split()
     texts = [" ".join(words[:n]) for n in (125, 100, 80, 63)] + ["Éa B", "éa b", "ÉA b"]
