@@ -1,6 +1,8 @@
 """The shared folder that holds intermediate results, so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a DataFrame now and keep it for one block, leaving no files behind.
+
+    That suits the batches of a stream. The lineage stays, so a lost part is computed again.
+    """
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: later reads prune columns, and joins know its size."""
     return write_table(frame, new_folder(frame.sparkSession, purpose))

@@ -13,7 +13,7 @@ from broadsheet.operators.reshape import melt, with_column_names
 from broadsheet.operators.vocabulary import join_on_label, only_columns
 from broadsheet.sources.files import unique_name
 from broadsheet.sources.tables import literal_table
-from broadsheet.sources.workspace import materialize
+from broadsheet.sources.workspace import cached
 from broadsheet.stores.keyed import KeyedTable
 from broadsheet.streaming.job import StreamJob
 
@@ -48,7 +48,10 @@ class ProfileStream(StreamJob):
         if known:
             remembered = self.spark.read.schema(cells.schema).parquet(self._stored("values"))
             cells = cells.union(remembered)
-        values = materialize(cells.distinct())
+        with cached(cells.distinct()) as values:
+            self._remember(values, known)
+
+    def _remember(self, values: DataFrame, known: dict[str, int]) -> None:
         sizes = values.groupBy("column_name").agg(F.expr(f"least(count(*), {self.cap})"))
         n_distinct = {**known, **dict(sizes.collect())}
         if n_distinct == known:

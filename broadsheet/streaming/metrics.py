@@ -12,7 +12,7 @@ from broadsheet.functions.sql import quoted
 from broadsheet.operators.roc import histogram_auc, score_histogram
 from broadsheet.sources.files import unique_name
 from broadsheet.sources.tables import write_table
-from broadsheet.sources.workspace import materialize
+from broadsheet.sources.workspace import cached
 from broadsheet.stores.keyed import KeyedTable
 from broadsheet.streaming.job import StreamJob
 
@@ -54,11 +54,13 @@ class DailyAucStream(StreamJob):
         return self._first_deliveries(needed, self.score_id).writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self._table.journal
         # Even a replayed batch is computed, because that is what commits the state of seen ids.
-        arrived = materialize(score_histogram(batch, self.groups, label=self.label))
-        if batch_id <= journal.state.get("batch", -1):
-            return
+        with cached(score_histogram(batch, self.groups, label=self.label)) as arrived:
+            if batch_id > self._table.journal.state.get("batch", -1):
+                self._merge(arrived, batch_id)
+
+    def _merge(self, arrived: DataFrame, batch_id: int) -> None:
+        journal = self._table.journal
         touched = arrived.selectExpr("string(unix_date(scored_day))").distinct()
         days = [day for (day,) in touched.collect()]
         if not days:

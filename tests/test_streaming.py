@@ -19,6 +19,7 @@ from broadsheet.plans.scoring import Scorer
 from broadsheet.queries import lead_tables as tables
 from broadsheet.queries import streams_sql
 from broadsheet.queries.lead_tables import CATEGORIES, LEAD_KEY, LEAD_ROLES, MESSAGE_ORDER
+from broadsheet.sources.workspace import shared_folder
 from broadsheet.streaming.job import read_stream
 from broadsheet.streaming.labels import DailyCountStream, ProfileStream, UnseenLabelStream
 from broadsheet.streaming.metrics import DailyAucStream
@@ -60,7 +61,20 @@ def messages(spark, awkward):
     return tables.scan(spark, awkward, "new_leads").dropDuplicates(["message_id"])
 
 
-def test_profile(spark, run_with_restart, messages):
+@pytest.fixture
+def leaves_nothing_behind(spark):
+    """Fail a test whose batches leave checkpoints in the shared folder, or cached rows."""
+
+    def leftovers():
+        checkpoints = Path(shared_folder(spark)).rglob("rdd-*")
+        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs()}
+
+    before = leftovers()
+    yield
+    assert leftovers() <= before
+
+
+def test_profile(spark, run_with_restart, messages, leaves_nothing_behind):
     columns = ["var_0001", "var_0004", "var_0012", "var_0013", "lead_id"]
     job = run_with_restart(lambda root: ProfileStream(spark, root, columns, cap=22))
     assert rows(job.result()) == rows(cardinality_class(capped_distinct(messages, columns, cap=22)))
@@ -158,7 +172,7 @@ def test_scores_equal_those_of_the_first_model_outside_the_stream(
     assert rows(job.result()) == rows(scorer.score(messages, ["message_id"]).drop("unseen"))
 
 
-def test_daily_auc(spark, run_with_restart, awkward):
+def test_daily_auc(spark, run_with_restart, awkward, leaves_nothing_behind):
     job = run_with_restart(
         lambda root: DailyAucStream(spark, root, ["model_name"], label="target"),
         "score_log",
