@@ -34,6 +34,11 @@ class Limits(NamedTuple):
     segments: int = 512
     loss_tokens: int = 4096
 
+    @property
+    def longest_piece(self) -> int:
+        """The most tokens that fit even if all of them bear loss."""
+        return min(self.tokens, self.loss_tokens)
+
 
 def fill_sequences(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the token offset of each row of demands. Ties go to the earlier row."""
@@ -116,7 +121,7 @@ def pack_documents(
     document bears loss. A null or empty text is the end id alone, and rows with a null or repeated
     key are each packed. Texts are tokenized once, and their ids are shuffled once.
     """
-    longest = min(limits.tokens, limits.loss_tokens)
+    longest = limits.longest_piece
     # A token takes about a byte at the least, which sizes the pools without tokenizing twice.
     most_pieces = f"sum(1 + coalesce(octet_length({quoted(text)}), 0) DIV {longest})"
     n_pieces = docs.selectExpr(most_pieces).first()[0] or 0
@@ -127,19 +132,28 @@ def pack_documents(
     return packed.drop(tiebreak)
 
 
-def assemble_sequences(packed: DataFrame, length: int, pad_id: int) -> DataFrame:
+def concatenated(binaries: str) -> str:
+    """SQL that joins an array of binary values."""
+    return f"aggregate({binaries}, X'', (so_far, more) -> concat(so_far, more))"
+
+
+def assemble_sequences(
+    packed: DataFrame, length: int, pad_id: int, masks: Sequence[str] = ()
+) -> DataFrame:
     """One row per sequence, with its ``ids`` padded to ``length`` and its ``segment_lengths``.
 
+    ``masks`` name arrays of one flag per id, which are joined too and are false for the padding.
     The limits of packing bound what is gathered for a sequence.
     """
     width, padding = ID_TYPE.itemsize, np.array([pad_id], ID_TYPE).tobytes().hex()
-    joined = "aggregate(segments.ids, X'', (so_far, ids) -> concat(so_far, ids))"
+    flags, unset = list(map(quoted, masks)), f"array_repeat(false, {length})"
     return (
         packed.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("segments"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids", *flags))).alias("segments"))
         .selectExpr(
             "sequence_id",
-            f"rpad({joined}, {length * width}, X'{padding}') AS ids",
+            f"rpad({concatenated('segments.ids')}, {length * width}, X'{padding}') AS ids",
             f"transform(segments.ids, ids -> length(ids) DIV {width}) AS segment_lengths",
+            *(f"slice(flatten(segments.{f}) || {unset}, 1, {length}) AS {f}" for f in flags),
         )
     )
