@@ -1,6 +1,8 @@
 """Running numpy and Arrow code inside tasks, on slices of bounded size."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -40,6 +42,13 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut strings or lists into runs of at most ``SLICE_BYTES``; a larger value goes alone."""
     if isinstance(values, (pa.ListArray, pa.LargeListArray)):
@@ -64,6 +73,7 @@ def sliced_udf(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+            release_memory()
 
     return F.arrow_udf(over_slices, result)
 

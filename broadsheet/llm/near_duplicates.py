@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.batches import SLICE_BYTES, readable, with_fields
+from broadsheet.llm.batches import SLICE_BYTES, readable, release_memory, with_fields
 from broadsheet.llm.components import connected_components
 from broadsheet.llm.large_groups import remaining_links
 from broadsheet.llm.minhash import SIGNATURE, Banding
@@ -79,6 +79,8 @@ def _confirm(cells: DataFrame, banding: Banding) -> DataFrame:
     def span(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
         sets = banding.shingle_lists(cell["text"].combine_chunks())
+        if cell.nbytes > SLICE_BYTES // 4:
+            release_memory()
         # The intersection is p percent of the union if (100 + p) times it is p times both sizes.
         needs = banding.percent * sets.value_lengths().to_numpy().astype(np.int64)
         overlaps = common_counts(sets, n_left=len(sets), first_right=0)
