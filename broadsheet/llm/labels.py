@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
+from broadsheet.sources.workspace import stored
 
 
 def known_labels(labels: DataFrame, label: str, key: str) -> DataFrame:
@@ -49,3 +50,21 @@ def labelled_sample(
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
     )
+
+
+def distinct_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, key: str, text: str, seed: int
+) -> DataFrame:
+    """Like ``labelled_sample``, but the lowest id stands for all equal texts with the same label.
+
+    Copies are told by their hashes before the draw, so they take no room from other texts.
+    """
+    texts = docs.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).alias("text"))
+    firsts = (
+        known_labels(labels, label, key)
+        .join(texts.select("id", F.xxhash64("text").alias("hash")), "id")
+        .groupBy("hash", "label")
+        .agg(F.min("id").alias("id"))
+        .drop("hash")
+    )
+    return labelled_sample(texts, stored(firsts, "labels"), "label", max_rows, "id", "text", seed)

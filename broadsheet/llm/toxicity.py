@@ -11,20 +11,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from broadsheet.llm.abuse_grammar import ANY_ENDING, ENGLISH, WORD, Lexicon, abusive_clauses
 from broadsheet.llm.arrays import as_struct
 from broadsheet.llm.batches import readable, with_fields
 from broadsheet.llm.boosting import sigmoid
-from broadsheet.llm.labels import labelled_sample
+from broadsheet.llm.labels import distinct_sample
+from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import stored
 
 FIELDS = "clauses array<struct<start: int, end: int, weight: double>>, weight double, score double"
 CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight": pa.float64()}))
 
 SHORTEST_STEM, LONGEST_STEM = 4, 9
+# So many patterns are in memory at a time. That decides the number of passes, not what is learned.
 SHORTLIST = 2000
 # A toxic document is explained by this many insults, and a new one must explain more than that.
 ENOUGH_HITS = 2
@@ -33,10 +35,13 @@ PRIOR = (-4.0, 4.0, 0.0)
 PRIOR_STRENGTH = 0.5
 
 
-def _distinct_words(sample: DataFrame) -> DataFrame:
+def _word_set() -> Column:
     lowered = F.translate(F.lower(readable("text")), "’", "'")
-    distinct = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
-    return sample.select("id", "label", F.explode(distinct).alias("word"))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0))
+
+
+def _distinct_words(sample: DataFrame) -> DataFrame:
+    return sample.select("id", "label", F.explode(_word_set()).alias("word"))
 
 
 def harmless_words(sample: DataFrame, listed: Sequence[str]) -> set[str]:
@@ -54,37 +59,85 @@ def harmless_words(sample: DataFrame, listed: Sequence[str]) -> set[str]:
     }
 
 
-def _shortlist_hits(sample: DataFrame) -> pa.Table:
-    """How many different words of each document fit each of the most toxic words and stems."""
-    words = _distinct_words(sample)
+def _patterns(word: Column) -> Column:
+    """A word and its stems, with null for those that it is too short for."""
     stems = (
-        F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING)))
+        F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit(ANY_ENDING)))
         for n in range(SHORTEST_STEM, LONGEST_STEM + 1)
     )
-    patterns = F.explode(F.array("word", *stems)).alias("pattern")
-    shortlist = (
-        words.groupBy("word")
-        .agg(F.expr("sum(2 * label - 1) AS surplus"))
-        .select(patterns, "surplus")
+    return F.array(word, *stems)
+
+
+def _candidates(sample: DataFrame) -> DataFrame:
+    """Every word and stem that has clearly more hits in toxic documents than in clean ones."""
+    return (
+        _distinct_words(sample)
+        .groupBy("word")
+        .agg(F.expr("sum(2 * label - 1) AS surplus"), F.expr("sum(1 - label) AS false_hits"))
+        .withColumn("pattern", F.explode(_patterns(F.col("word"))))
         .where("pattern IS NOT NULL")
         .groupBy("pattern")
-        .agg(F.sum("surplus").alias("surplus"))
+        .agg(F.sum("surplus").alias("surplus"), F.sum("false_hits").alias("false_hits"))
         .where(f"surplus > {ENOUGH_HITS}")
-        .orderBy(F.desc("surplus"), "pattern")
-        .limit(SHORTLIST)
     )
+
+
+def _open_hits(sample: DataFrame, patterns: DataFrame, learned: Sequence[str]) -> DataFrame:
+    """The ``hits`` of each pattern in the toxic documents where some are still ``wanted``.
+
+    A hit is a different word that fits the pattern, and none of those already learned.
+    """
+
+    def is_new(word: Column) -> Column:
+        return ~F.exists(_patterns(word), lambda p: p.isNotNull() & p.isin(*learned))
+
     return (
-        words.select("id", "label", patterns)
-        .join(F.broadcast(shortlist), "pattern", "left_semi")
-        .groupBy("id", "label", "pattern")
-        .agg(F.count("*").alias("hits"))
-        .toArrow()
+        sample.where("label = 1")
+        .select("id", _word_set().alias("words"))
+        .withColumn("new", F.filter("words", is_new) if learned else F.col("words"))
+        .withColumn("wanted", ENOUGH_HITS - (F.size("words") - F.size("new")))
+        .select("id", "wanted", F.explode(F.when(F.col("wanted") > 0, F.col("new"))).alias("word"))
+        .select("id", "wanted", F.explode(_patterns(F.col("word"))).alias("pattern"))
+        .join(patterns, "pattern", "left_semi")
+        .groupBy("id", "wanted", "pattern")
+        .agg(F.count("*").cast("int").alias("hits"))
+    )
+
+
+def _shortlist(sample: DataFrame, candidates: DataFrame, learned: Sequence[str]) -> list[Row]:
+    """The candidates that now gain most, best first, as rows that compare in that order.
+
+    Of patterns that find the same, a whole word claims the least, and then the longest stem.
+    """
+    ranked = (
+        _open_hits(sample, candidates, learned)
+        .groupBy("pattern")
+        .agg(F.sum(F.least("hits", "wanted")).alias("explained"))
+        .join(candidates, "pattern")
+        .select(
+            (F.col("explained") - F.col("false_hits") / ENOUGH_HITS).alias("gain"),
+            "surplus",
+            (~F.col("pattern").endswith(ANY_ENDING)).alias("whole"),
+            F.length("pattern").alias("length"),
+            "pattern",
+            "false_hits",
+        )
+        .where(f"gain > {ENOUGH_HITS}")
     )
+    return ranked.orderBy(*map(F.desc, ranked.columns)).limit(SHORTLIST).collect()
 
 
-def _narrowness(pattern: str) -> tuple[bool, int, str]:
-    """Of patterns that find the same, a whole word claims the least, and then the longest stem."""
-    return not pattern.endswith(ANY_ENDING), len(pattern), pattern
+def _shortlist_hits(sample: DataFrame, patterns: Sequence[str], learned: Sequence[str]) -> pa.Table:
+    """For each unexplained document, the hits ``wanted`` and those ``found`` by pattern number."""
+    rows = ({"pattern": pattern, "number": i} for i, pattern in enumerate(patterns))
+    numbered = F.broadcast(literal_table(sample.sparkSession, rows, "pattern string, number int"))
+    return (
+        _open_hits(sample, numbered, learned)
+        .join(numbered, "pattern")
+        .groupBy("id", "wanted")
+        .agg(F.collect_list(F.struct("number", "hits")).alias("found"))
+        .toArrow()
+    )
 
 
 def _includes(wide: str, narrow: str) -> bool:
@@ -92,39 +145,49 @@ def _includes(wide: str, narrow: str) -> bool:
     return wide == narrow or (wide.endswith(ANY_ENDING) and narrow[:-1].startswith(wide[:-1]))
 
 
-def learn_insults(sample: DataFrame) -> list[str]:
-    """Words and stems that explain the toxic rows of a bounded ``(id, label, text)`` sample.
+def _choose(shortlist: Sequence[Row], table: pa.Table) -> list[str]:
+    """Choose greedily from a shortlist, for as long as no pattern outside it could be better.
 
-    They are chosen greedily, each for what it explains beyond the earlier ones, less what it finds
-    in clean documents. So the harmless words of a toxic text are not learned with its insults.
+    Gains never rise, so all outside a full list stay below the rank that its last one began with.
     """
-    table = _shortlist_hits(sample)
-    if not len(table):
-        return []
-    coded = table["pattern"].combine_chunks().dictionary_encode()
-    patterns, pattern = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    ids, document = np.unique(table["id"].to_numpy(), return_inverse=True)
-    hits, toxic = table["hits"].to_numpy(), table["label"].to_numpy() == 1
-    false_hits = np.bincount(pattern, ~toxic * hits)
-    surplus = np.bincount(pattern, toxic * hits) - false_hits
-    pattern, document, hits = pattern[toxic], document[toxic], hits[toxic]
-
-    wanted, learned = np.full(len(ids), ENOUGH_HITS), []
+    patterns = [row.pattern for row in shortlist]
+    false_hits = np.array([row.false_hits for row in shortlist])
+    found = table["found"].combine_chunks()
+    document = pc.list_parent_indices(found).to_numpy()
+    pattern, hits = (field.to_numpy() for field in found.flatten().flatten())
+
+    wanted, chosen = table["wanted"].to_numpy(), []
     while True:
         gains = np.bincount(pattern, np.minimum(hits, wanted[document]), len(patterns))
         gains -= false_hits / ENOUGH_HITS
-        if gains.max() <= ENOUGH_HITS:
-            return learned
         tied = np.flatnonzero(gains == gains.max())
-        best = max(tied, key=lambda i: (surplus[i], _narrowness(patterns[i])))
-        learned.append(patterns[best])
+        rank, best = max(((gains[i], *shortlist[i][1:]), i) for i in tied)
+        if gains[best] <= ENOUGH_HITS or (len(shortlist) == SHORTLIST and rank < shortlist[-1]):
+            return chosen
+        chosen.append(patterns[best])
         # The words just accounted for no longer count for any other pattern that they fit.
-        taken = np.bincount(document, hits * (pattern == best), len(ids))
-        overlap = [_includes(p, learned[-1]) or _includes(learned[-1], p) for p in patterns]
+        taken = np.bincount(document, hits * (pattern == best), len(wanted))
+        overlap = [_includes(p, chosen[-1]) or _includes(chosen[-1], p) for p in patterns]
         hits = np.maximum(hits - taken[document] * np.array(overlap)[pattern], 0)
         wanted = np.maximum(wanted - taken, 0)
 
 
+def learn_insults(sample: DataFrame) -> list[str]:
+    """Words and stems that explain the toxic rows of a bounded ``(id, label, text)`` sample.
+
+    They are chosen greedily, each for what it explains beyond the earlier ones, less what it finds
+    in clean documents. So the harmless words of a toxic text are not learned with its insults.
+    Each pass ranks all candidates anew on the documents still unexplained, until none gains.
+    """
+    candidates, learned = stored(_candidates(sample), "insult-candidates"), []
+    while shortlist := _shortlist(sample, candidates, learned):
+        table = _shortlist_hits(sample, [row.pattern for row in shortlist], learned)
+        learned += _choose(shortlist, table)
+        if len(shortlist) < SHORTLIST:
+            break
+    return learned
+
+
 def _evidence(weights: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
     """The weight of each text's clauses, beside that which a clean text of its length collects."""
     return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(by_chance)])
@@ -167,9 +230,10 @@ class ToxicityScorer:
     ) -> "ToxicityScorer":
         """Adapt the insults of ``words`` and calibrate, on at most ``max_rows`` labelled documents.
 
-        Null and contradicting labels are ignored. Without any label nothing changes.
+        Null and contradicting labels are ignored, and equal texts with the same label count once.
+        Without any label nothing changes.
         """
-        sample = stored(labelled_sample(docs, labels, label, max_rows, key, text, seed), "sample")
+        sample = stored(distinct_sample(docs, labels, label, max_rows, key, text, seed), "sample")
         listed = words["insult"].split()
         confirmed = sorted(set(listed) - harmless_words(sample, listed))
         lexicon = Lexicon({**words, "insult": " ".join(confirmed)}, learn_insults(sample))

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from broadsheet.llm import queries
+from broadsheet.llm import queries, toxicity
 from broadsheet.llm.abuse_grammar import Lexicon, abusive_clauses
 from broadsheet.llm.toxicity import ToxicityScorer, learn_insults
 from broadsheet.llm.transducers import ArcTable, Transducer, compose
@@ -71,6 +71,47 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_toxic_text(frame):
     assert list(symbols) == ["insult", "word", "target"]
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(frame, documents):
+    source = random.Random(0)
+    stems = ["zorg", "plux", "wump"]
+    long = f"{prose(2000, source)} snorka snorko"
+    copies = [long] * 20 + [long.replace(word, prose(1, source)) for word in long.split()[:20]]
+    toxic = [f"{prose(30, source)} {stem}{a} {stem}{a}s" for stem in stems for a in "klmnop"]
+    clean = [prose(30, source) for _ in range(62)]
+    marks = [1] * len(copies + toxic) + [0] * len(clean)
+    labels = frame(enumerate(marks), "doc_id long, toxic int")
+    scorer = ToxicityScorer.fit(documents(copies + toxic + clean), labels)
+    assert set(stems) <= set(scorer.lexicon.stems)
+    unseen = [f"{prose(30, source)} {stem}y {stem}z" for stem in stems] + [prose(30, source)]
+    scored = sorted(scorer.score(documents(unseen)).collect())
+    assert [row.score >= queries.TOXIC_FROM for row in scored] == [True, True, True, False]
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_the_size_of_the_shortlist_does_not_change_what_is_learned(frame, monkeypatch, size):
+    source = random.Random(0)
+    insults = ["zorg", "zorgen", "zorgens", "zorgul", "pluxa", "pluxö", "wump", "snork"]
+    given = [(1, " ".join(source.sample(insults, 1 + i % 3))) for i in range(40)]
+    given += [(0, word) for word in ["zorgul"] * 9 + ["wump", "pluxen"]]
+    sample = frame([(i, *row) for i, row in enumerate(given)], "id long, label int, text string")
+    at_once = learn_insults(sample)
+    assert len(at_once) > size
+    monkeypatch.setattr(toxicity, "SHORTLIST", size)
+    assert learn_insults(sample) == at_once
+
+
+def test_equal_texts_count_once_and_take_no_room_in_the_sample(frame, documents):
+    def fit(given):
+        labels = frame(enumerate(mark for mark, _ in given), "doc_id long, toxic int")
+        scorer = ToxicityScorer.fit(documents(text for _, text in given), labels, max_rows=20)
+        return scorer.lexicon.stems, scorer.lexicon.symbols, scorer.coefficients
+
+    source = random.Random(0)
+    given = [(1, f"zorg{a} zorg{a}s") for a in "klmnop"] + [(1, f"{prose(9, source)} you fool")]
+    given += [(0, prose(9, source)) for _ in range(13)]
+    assert fit(given + given[6:8] * 200) == fit(given)
+
+
 def test_a_listed_insult_that_clean_documents_use_freely_is_unlearned(frame, documents):
     texts = [f"la vile {prose(9)}" for _ in range(30)] + ["loser scum", "scum vile loser"] * 3
     labels = frame([(i, int(i >= 30)) for i in range(36)], "doc_id long, toxic int")
