@@ -128,16 +128,18 @@ def _sample(docs: DataFrame, lang: str, text: str, per_language: int, seed: int)
     """At most ``per_language`` different texts of each language, numbered from 1 by ``turn``."""
     language = F.col(quoted(lang)).cast("string").alias("lang")
     known = docs.select(language, readable(text).alias("text")).where("lang IS NOT NULL")
-    sizes = known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    lettered = F.col("text").rlike(r"\p{L}")
+    n_texts = F.count_distinct(F.when(lettered, F.xxhash64("text")))
+    sizes = known.groupBy("lang").agg(n_texts).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang} holds more than {MAX_LANGUAGES} languages")
     # Thinning by hash first leaves the window about twice per_language rows at any input size.
-    shares = ({"lang": name, "rate": 2 * per_language / n_rows} for name, n_rows in sizes)
+    shares = ({"lang": name, "rate": 2 * per_language / n} for name, n in sizes if n)
     rates = literal_table(docs.sparkSession, shares, "lang string, rate double")
     return (
         known.join(F.broadcast(rates), "lang")
         .withColumn("draw", uniform("text", seed))
-        .where((F.col("draw") < F.col("rate")) & F.col("text").rlike(r"\p{L}"))
+        .where((F.col("draw") < F.col("rate")) & lettered)
         .distinct()
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
         .where(F.col("turn") <= per_language)

@@ -52,6 +52,15 @@ def test_texts_without_a_letter_are_undetermined(frame, documents):
     assert rows(found) == [(0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "en", 1)]
 
 
+@pytest.mark.parametrize("filler", ["cilado", "{}"], ids=["copies", "no letters"])
+def test_copies_and_texts_without_a_letter_do_not_thin_the_sample(frame, filler):
+    source = random.Random(0)
+    spoken = [(lang, speak(lang, 20, source)) for lang in ["es", "da"] * 100 + ["pt"] * 5]
+    spoken += [("es", filler.format(i)) for i in range(3000)] + spoken[-1:] * 1000
+    sample = languages._sample(frame(spoken, "lang string, text string"), "lang", "text", 20, 0)
+    assert rows(sample.groupBy("lang").count()) == [("da", 20), ("es", 20), ("pt", 5)]
+
+
 def test_too_many_languages_are_refused(spark):
     docs = spark.range(languages.MAX_LANGUAGES + 1).selectExpr("id AS lang", "'text' AS text")
     with pytest.raises(ValueError, match="languages"):
