@@ -1,12 +1,8 @@
 """Running numpy and Arrow code inside tasks, on slices of bounded size."""
 
 import ctypes
-import io
 import sys
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +13,12 @@ from pyspark.sql.types import DataType, StructType
 
 from broadsheet.functions.sql import quoted
 from broadsheet.llm.arrays import bounds_of
-from broadsheet.sources.files import unique_name, write_bytes
-from broadsheet.sources.workspace import new_folder
+from broadsheet.sources.package import supply_package
 
 # Working arrays are many times the size of their text, so these bound a worker's memory.
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 4096
 
-_supplied_contexts = weakref.WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'code')}/{unique_name(package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def release_memory() -> None:
     """Hand freed memory back to the system. A reused worker would keep its peak for good."""

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.sql import quoted
 from broadsheet.llm.arrays import as_matrix, as_rows, as_struct
-from broadsheet.llm.batches import readable, supply_package, with_fields
+from broadsheet.llm.batches import readable, with_fields
 from broadsheet.llm.boosting import sigmoid
 from broadsheet.llm.labels import uniform
+from broadsheet.sources.package import supply_package
 from broadsheet.sources.tables import literal_table
 from broadsheet.sources.workspace import stored
 

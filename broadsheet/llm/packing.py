@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from broadsheet.functions.sql import quoted
-from broadsheet.llm.batches import supply_package
 from broadsheet.llm.row_keys import with_tiebreak
 from broadsheet.llm.token_ids import ID_TYPE, document_pieces
+from broadsheet.sources.package import supply_package
 
 PLACE = ("sequence_id", "offset")
 

@@ -67,6 +67,12 @@ def small_and_large(request, monkeypatch):
         monkeypatch.setattr("broadsheet.sources.tables.LARGE_INPUT_BYTES", 0)
 
 
+@pytest.fixture
+def large_training_sets(monkeypatch):
+    """Fit models to a few rows in the way that many would be fitted."""
+    monkeypatch.setattr("broadsheet.operators.models.LARGE_TRAINING_CELLS", 0)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
