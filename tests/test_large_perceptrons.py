@@ -7,7 +7,8 @@ from pyspark.ml.linalg import Vectors
 
 from broadsheet.operators import models
 from broadsheet.operators.models import loss_history, multilayer_perceptron, score
-from tests.support import rows
+from broadsheet.plans.training import train_evaluate_perceptron
+from tests.support import rows, write_files
 from tests.test_models import examples
 
 
@@ -36,3 +37,11 @@ def test_sparse_dense_and_huge_vectors_all_count_in_the_loss(spark, large_traini
     table = spark.createDataFrame(labelled, ["label", "features"])
     model = multilayer_perceptron(table, hidden_units=3, max_iterations=2)
     assert loss_history(model)[-1] == pytest.approx(mean_cross_entropy(table, model), rel=1e-6)
+
+
+def test_only_train_rows_count_in_the_loss(spark, large_training_sets, tmp_path):
+    path = write_files(tmp_path, {"a": [f"{i % 3 // 2} 1:{i / 50}" for i in range(50)]})
+    evaluation = train_evaluate_perceptron(spark, path, hidden_units=2, max_iterations=1)
+    train = evaluation.scores.where("split = 'train'")
+    (loss,) = train.selectExpr("-avg(ln(abs(1 - class_index - probability)))").first()
+    assert evaluation.model.losses[-1] == pytest.approx(loss, rel=1e-6)
