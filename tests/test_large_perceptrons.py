@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.linalg import Vectors
 
+from broadsheet.functions.lbfgs import minimize
 from broadsheet.operators import models
 from broadsheet.operators.models import loss_history, multilayer_perceptron, score
 from broadsheet.plans.training import train_evaluate_perceptron
@@ -45,3 +46,17 @@ def test_only_train_rows_count_in_the_loss(spark, large_training_sets, tmp_path)
     train = evaluation.scores.where("split = 'train'")
     (loss,) = train.selectExpr("-avg(ln(abs(1 - class_index - probability)))").first()
     assert evaluation.model.losses[-1] == pytest.approx(loss, rel=1e-6)
+
+
+def test_the_search_ends_at_convergence_or_at_its_iteration_limit():
+    def valley(point):
+        x, y = point
+        gradient = np.array([2 * (x - 1) - 400 * x * (y - x * x), 200 * (y - x * x)])
+        return 1 + (1 - x) ** 2 + 100 * (y - x * x) ** 2, gradient
+
+    start = np.array([-1.2, 1.0])
+    point, losses = minimize(valley, start, max_iterations=500, tolerance=1e-5)
+    assert point == pytest.approx([1, 1], abs=1e-4)
+    assert len(losses) < 100
+    assert losses == sorted(losses, reverse=True)
+    assert minimize(valley, start, max_iterations=5, tolerance=1e-5)[1] == losses[:6]
