@@ -68,3 +68,16 @@ def test_a_large_search_predicts_in_the_given_labels(spark, large_training_sets)
     evaluation = evaluate_tuned_forest(table, [ONE_STUMP], key=["line_id"])
     assert evaluation.labels == (1, -1)
     assert evaluation.scores.where("predicted_label = label").count() > 370
+
+
+def test_a_large_search_never_trains_on_the_fold_it_scores(spark, large_training_sets, monkeypatch):
+    sizes = []
+
+    def watch(train, *options):
+        sizes.append(train.n_rows)
+        return grow_forests(train, *options)
+
+    monkeypatch.setattr(tuning, "grow_forests", watch)
+    scores = tuning.out_of_fold_scores(examples(spark, "false"), ["line_id"], [STUMP])
+    assert probabilities(scores) == [0] * 400
+    assert sorted(sizes) == sorted(400 - n for _, n in rows(scores.groupBy("fold").count()))
