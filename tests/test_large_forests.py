@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from broadsheet.operators import forests, tuning
+from broadsheet.operators import forests, matrices, tuning
 from broadsheet.operators.forests import ForestSettings, forest_scores, grow_forests
 from broadsheet.operators.models import random_forest, score, training_set
 from broadsheet.plans.training import evaluate_tuned_forest
@@ -81,3 +81,11 @@ def test_a_large_search_never_trains_on_the_fold_it_scores(spark, large_training
     scores = tuning.out_of_fold_scores(examples(spark, "false"), ["line_id"], [STUMP])
     assert probabilities(scores) == [0] * 400
     assert sorted(sizes) == sorted(400 - n for _, n in rows(scores.groupBy("fold").count()))
+
+
+@pytest.mark.parametrize("n_rows", [200, 800])
+def test_partitions_do_not_grow_with_the_training_set(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(matrices, "PARTITION_BYTES", 200)
+    train = training_set(examples(spark, "a > 0.5", n_rows), "label")
+    pieces = train.packed(lambda matrix, _: len(matrix), slice_rows=10, row_bytes=2, cores=2)
+    assert pieces.glom().map(sum).collect() == [100] * (n_rows // 100)
