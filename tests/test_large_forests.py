@@ -9,7 +9,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from broadsheet.operators import forests, matrices, tuning
 from broadsheet.operators.forests import ForestSettings, forest_scores, grow_forests
 from broadsheet.operators.models import random_forest, score, training_set
+from broadsheet.plans.scoring import Scorer
 from broadsheet.plans.training import evaluate_tuned_forest
+from broadsheet.roles import ColumnRoles
 from tests.support import rows
 from tests.test_models import DEEP, ONE_STUMP, STUMP, auc_of, examples
 
@@ -89,3 +91,12 @@ def test_partitions_do_not_grow_with_the_training_set(spark, monkeypatch, n_rows
     train = training_set(examples(spark, "a > 0.5", n_rows), "label")
     pieces = train.packed(lambda matrix, _: len(matrix), slice_rows=10, row_bytes=2, cores=2)
     assert pieces.glom().map(sum).collect() == [100] * (n_rows // 100)
+
+
+def test_a_large_scorer_is_explained_and_reloaded(spark, frame, large_training_sets, tmp_path):
+    schema = "id bigint, colour string, size string, target int"
+    table = frame([(i, ["red", None][i % 2], "S", i % 2) for i in range(40)], schema)
+    Scorer.fit(table, ColumnRoles(category=["colour", "size"]), ONE_STUMP).save(f"{tmp_path}/s")
+    scorer = Scorer.load(spark, f"{tmp_path}/s")
+    assert rows(scorer.column_importance()) == [("colour", 2, 1), ("size", 1, 0)]
+    assert scorer.score(table, ["target"]).where("probability = target").count() == 40
