@@ -100,3 +100,15 @@ def test_a_large_scorer_is_explained_and_reloaded(spark, frame, large_training_s
     scorer = Scorer.load(spark, f"{tmp_path}/s")
     assert rows(scorer.column_importance()) == [("colour", 2, 1), ("size", 1, 0)]
     assert scorer.score(table, ["target"]).where("probability = target").count() == 40
+
+
+def test_tasks_leave_out_first_bins_and_splits_still_weigh_every_row(monkeypatch):
+    monkeypatch.setattr(forests, "_POISSON", np.ones(2**16, np.uint32))
+    labels = (np.arange(9000) % 3 == 0).astype(np.uint8)
+    bins = np.column_stack([np.zeros_like(labels), 2 * labels, np.zeros_like(labels)])
+    root = forests.Tree.leaves(np.zeros((1, 2)))
+    frontier = forests._Frontier(forests._TreeKey(4, "gini", 3, 0), root, root.open_nodes(0))
+    part = forests._count(frontier, (0, labels, {4: bins}), seed=1)
+    assert part[1].tolist() == [3000]
+    _, slots, cuts, sides = forests._choose(frontier, [part, part], width=3, seed=1)
+    assert (slots.tolist(), cuts.tolist(), sides.tolist()) == ([1], [0], [[[12000, 0], [0, 6000]]])
