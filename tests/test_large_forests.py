@@ -112,3 +112,14 @@ def test_tasks_leave_out_first_bins_and_splits_still_weigh_every_row(monkeypatch
     assert part[1].tolist() == [3000]
     _, slots, cuts, sides = forests._choose(frontier, [part, part], width=3, seed=1)
     assert (slots.tolist(), cuts.tolist(), sides.tolist()) == ([1], [0], [[[12000, 0], [0, 6000]]])
+
+
+@pytest.mark.parametrize("bin_type, cut", [(np.uint8, 0), (np.uint8, 254), (np.uint16, 300)])
+def test_rows_go_right_only_above_the_cut_and_stay_in_their_leaf(bin_type, cut):
+    highest, sides = np.iinfo(bin_type).max, np.ones((1, 2, 2))
+    bins = np.array([[highest, cut], [cut, cut + 1], [cut + 1, highest], [0, 0]], bin_type)
+    tree = forests.Tree.leaves(np.zeros((1, 2)))
+    assert tree.router(bins.dtype)(bins).tolist() == [0, 0, 0, 0]
+    for node, slot in [(0, 1), (2, 0)]:
+        tree = tree.split(np.array([node]), np.array([slot]), np.array([cut]), sides)
+    assert tree.router(bins.dtype)(bins).tolist() == [1, 3, 4, 1]
