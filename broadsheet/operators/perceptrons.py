@@ -4,8 +4,10 @@ Every step is one Spark job that sums the loss and its gradient over all rows. T
 matrices small enough to stay in the processor's cache. Weights are laid out as in MLlib.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark import StorageLevel
 from broadsheet.functions.lbfgs import minimize
 from broadsheet.operators.matrices import TrainingSet
 
+_SORTED_CELLS = 2**21
 _SLICE_CELLS = 2**16
 _MIN_SLICE_ROWS = 32
 _SINGLE_PRECISION_LIMIT = 100
@@ -21,13 +24,33 @@ _DIRECTLY_SUMMED_BYTES = 32 * 2**20
 
 
 def _pack(matrix: np.ndarray, labels: np.ndarray) -> tuple:
-    """The non-zero cells, with a last slot for the bias. Small values take single precision."""
+    """A bitmap of the ones, with a last slot for the bias, and the other cells that are not zero.
+
+    Small values take single precision.
+    """
     cells = np.column_stack([matrix, np.ones(len(matrix))]).ravel()
-    positions = np.flatnonzero(cells)
+    ones = cells == 1
+    positions = np.flatnonzero((cells != 0) & ~ones)
     values = cells[positions]
-    if np.abs(values).max() <= _SINGLE_PRECISION_LIMIT:
+    if np.abs(values).max(initial=0) <= _SINGLE_PRECISION_LIMIT:
         values = values.astype(np.float32)
-    return positions.astype(np.min_scalar_type(positions[-1])), values, labels
+    return np.packbits(ones), positions.astype(np.min_scalar_type(len(cells) - 1)), values, labels
+
+
+def _narrow_slices(matrix: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    """The rows in packed slices, each with only the slots that it uses and the bias.
+
+    Rows with the same rare slots are put together, so that most slices do without those.
+    """
+    used, width = matrix != 0, matrix.shape[1]
+    uses = used.sum(axis=0)
+    rarest_first = np.argsort(uses, kind="stable")[-max(1, np.count_nonzero(uses)) :]
+    order = np.lexsort(np.packbits(used[:, rarest_first], axis=1).T[::-1])
+    slices, slice_rows = [], max(_MIN_SLICE_ROWS, _SLICE_CELLS // (width + 1))
+    for rows in np.array_split(order, math.ceil(len(order) / slice_rows)):
+        slots = np.flatnonzero(used[rows].any(axis=0))
+        slices.append((np.append(slots, width), *_pack(matrix[rows][:, slots], labels[rows])))
+    return slices
 
 
 def _sums(weights: np.ndarray, width: int, units: int, pieces: Iterable) -> Iterator[np.ndarray]:
@@ -36,11 +59,12 @@ def _sums(weights: np.ndarray, width: int, units: int, pieces: Iterable) -> Iter
     first, contrast = first.reshape(-1, units), second[1::2] - second[::2]
     layers_as = cache(lambda precision: (-first.astype(precision), contrast[:-1].astype(precision)))
     loss, by_first, by_contrast = 0.0, np.zeros_like(first), np.zeros_like(contrast)
-    for positions, values, labels in pieces:
+    for slots, ones, positions, values, labels in chain.from_iterable(pieces):
         negated_first, to_margin = layers_as(values.dtype)
-        inputs = np.zeros((len(labels), width + 1), values.dtype)
-        inputs.ravel()[positions.astype(np.intp)] = values
-        hidden = inputs @ negated_first
+        cells = np.unpackbits(ones, count=len(labels) * len(slots)).astype(values.dtype)
+        cells[positions.astype(np.intp)] = values
+        inputs = cells.reshape(len(labels), -1)
+        hidden = inputs @ negated_first.take(slots, axis=0)
         with np.errstate(over="ignore"):
             np.exp(hidden, out=hidden)
         hidden += 1
@@ -53,7 +77,7 @@ def _sums(weights: np.ndarray, width: int, units: int, pieces: Iterable) -> Iter
         by_contrast[-1] += errors.sum()
         hidden *= 1 - hidden
         hidden *= errors[:, None]
-        by_first += inputs.T @ hidden
+        by_first[slots] += inputs.T @ hidden
     by_second = np.column_stack([-by_contrast, by_contrast])
     yield np.concatenate([[loss], (by_first * contrast[:-1]).ravel(), by_second.ravel()])
 
@@ -63,8 +87,8 @@ def fit_weights(
 ) -> tuple[np.ndarray, list[float]]:
     """The fitted weights, and the mean cross-entropy at ``start`` and after each step."""
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(_MIN_SLICE_ROWS, _SLICE_CELLS // (examples.width + 1))
-    pieces = examples.packed(_pack, slice_rows, 4 * (examples.width + 1), cores)
+    sorted_rows = max(_MIN_SLICE_ROWS, _SORTED_CELLS // (examples.width + 1))
+    pieces = examples.packed(_narrow_slices, sorted_rows, 4 * (examples.width + 1), cores)
     depth = 1 if pieces.getNumPartitions() * start.nbytes <= _DIRECTLY_SUMMED_BYTES else 2
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -6,7 +6,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.linalg import Vectors
 
 from broadsheet.functions.lbfgs import minimize
-from broadsheet.operators import models
+from broadsheet.operators import models, perceptrons
 from broadsheet.operators.models import loss_history, multilayer_perceptron, score
 from broadsheet.plans.training import train_evaluate_perceptron
 from tests.support import rows, write_files
@@ -60,3 +60,12 @@ def test_the_search_ends_at_convergence_or_at_its_iteration_limit():
     assert len(losses) < 100
     assert losses == sorted(losses, reverse=True)
     assert minimize(valley, start, max_iterations=5, tolerance=1e-5)[1] == losses[:6]
+
+
+def test_slices_hold_every_row_but_only_the_slots_that_they_use(monkeypatch):
+    monkeypatch.setattr(perceptrons, "_SLICE_CELLS", 0)
+    kinds = np.array([[1, 0, 0.5, 0], [0, 1, 0, 0], [0, 0, 0, 0]])
+    labels = np.tile(np.array([1, 0, 0], np.uint8), 32)
+    slices = perceptrons._narrow_slices(np.tile(kinds, (32, 1)), labels)
+    found = sorted((slots.tolist(), len(own), own.sum()) for slots, *_, own in slices)
+    assert found == [([0, 2, 4], 32, 32), ([1, 4], 32, 0), ([4], 32, 0)]
