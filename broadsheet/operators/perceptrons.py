@@ -54,32 +54,36 @@ def _narrow_slices(matrix: np.ndarray, labels: np.ndarray) -> list[tuple]:
 
 
 def _sums(weights: np.ndarray, width: int, units: int, pieces: Iterable) -> Iterator[np.ndarray]:
-    """A partition's cross-entropy followed by its gradient, summed in double precision."""
+    """A partition's cross-entropy followed by its gradient, summed in double precision.
+
+    The sigmoid is taken as ``(1 + tanh(x / 2)) / 2``, with the constants moved into the weights.
+    That takes fewer passes, and saturated units give no subnormal numbers, which multiply slowly.
+    """
     first, second = np.split(weights, [(width + 1) * units])
     first, contrast = first.reshape(-1, units), second[1::2] - second[::2]
-    layers_as = cache(lambda precision: (-first.astype(precision), contrast[:-1].astype(precision)))
+    halves_as = cache(lambda precision: [(w / 2).astype(precision) for w in (first, contrast[:-1])])
+    offset = contrast[-1] + contrast[:-1].sum() / 2
     loss, by_first, by_contrast = 0.0, np.zeros_like(first), np.zeros_like(contrast)
     for slots, ones, positions, values, labels in chain.from_iterable(pieces):
-        negated_first, to_margin = layers_as(values.dtype)
+        to_hidden, to_margin = halves_as(values.dtype)
         cells = np.unpackbits(ones, count=len(labels) * len(slots)).astype(values.dtype)
         cells[positions.astype(np.intp)] = values
         inputs = cells.reshape(len(labels), -1)
-        hidden = inputs @ negated_first.take(slots, axis=0)
-        with np.errstate(over="ignore"):
-            np.exp(hidden, out=hidden)
-        hidden += 1
-        np.divide(1, hidden, out=hidden)
-        margins = (hidden @ to_margin).astype(np.float64) + contrast[-1]
-        normalizers = np.logaddexp(0, margins)
+        hidden = inputs @ to_hidden.take(slots, axis=0)
+        np.tanh(hidden, out=hidden)
+        margins = (hidden @ to_margin).astype(np.float64) + offset
+        normalizers = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
         loss += (normalizers - labels * margins).sum()
         errors = (np.exp(margins - normalizers) - labels).astype(values.dtype)
         by_contrast[:-1] += errors @ hidden
         by_contrast[-1] += errors.sum()
-        hidden *= 1 - hidden
-        hidden *= errors[:, None]
+        np.square(hidden, out=hidden)
+        np.subtract(1, hidden, out=hidden)
+        inputs *= errors[:, None]
         by_first[slots] += inputs.T @ hidden
+    by_contrast[:-1] = (by_contrast[:-1] + by_contrast[-1]) / 2
     by_second = np.column_stack([-by_contrast, by_contrast])
-    yield np.concatenate([[loss], (by_first * contrast[:-1]).ravel(), by_second.ravel()])
+    yield np.concatenate([[loss], (by_first * contrast[:-1] / 4).ravel(), by_second.ravel()])
 
 
 def fit_weights(

@@ -69,3 +69,21 @@ def test_slices_hold_every_row_but_only_the_slots_that_they_use(monkeypatch):
     slices = perceptrons._narrow_slices(np.tile(kinds, (32, 1)), labels)
     found = sorted((slots.tolist(), len(own), own.sum()) for slots, *_, own in slices)
     assert found == [([0, 2, 4], 32, 32), ([1, 4], 32, 0), ([4], 32, 0)]
+
+
+@pytest.mark.parametrize("scale", [1, 200])
+def test_the_gradient_is_right_and_saturated_units_do_not_underflow(scale):
+    random = np.random.default_rng(0)
+    matrix, labels = random.choice([0, 0, 1, -0.25], (200, 3)), random.integers(2, size=200)
+    weights = np.concatenate([scale * random.normal(size=4 * 5), random.normal(size=6 * 2)])
+
+    def loss(point):
+        first, second = point[:20].reshape(4, 5), point[20:].reshape(6, 2)
+        hidden = np.exp(-np.logaddexp(0, -(matrix @ first[:-1] + first[-1])))
+        outputs = hidden @ second[:-1] + second[-1]
+        return (np.logaddexp(*outputs.T) - outputs[np.arange(200), labels]).sum()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(32)]
+    with np.errstate(under="raise"):
+        (sums,) = perceptrons._sums(weights, 3, 5, [perceptrons._narrow_slices(matrix, labels)])
+    assert sums == pytest.approx([loss(weights), *slopes], rel=1e-5, abs=1e-4)
