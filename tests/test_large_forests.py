@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from broadsheet.functions import trees
 from broadsheet.operators import forests, matrices, tuning
 from broadsheet.operators.forests import ForestSettings, forest_scores, grow_forests
 from broadsheet.operators.models import random_forest, score, training_set
@@ -123,3 +124,19 @@ def test_rows_go_right_only_above_the_cut_and_stay_in_their_leaf(bin_type, cut):
     for node, slot in [(0, 1), (2, 0)]:
         tree = tree.split(np.array([node]), np.array([slot]), np.array([cut]), sides)
     assert tree.router(bins.dtype)(bins).tolist() == [1, 3, 4, 1]
+
+
+@pytest.mark.parametrize("n_edges", [1, 2, 14, 300])
+def test_binning_compares_the_whole_matrix_with_at_most_two_edges(n_edges):
+    compared = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, edge):
+            compared.append(self.size)
+            return np.asarray(self) > edge
+
+    matrix = np.array([[0, 0, 1], [2, -9, 0], [2.5, 1, 0], [999, 0, 1]], float)
+    edges = np.arange(n_edges)[:, None] + np.array([0, -3, np.inf])
+    bins = trees.binned(matrix.view(Watched), edges)
+    assert bins.tolist() == (matrix > edges[:, None]).sum(axis=0).tolist()
+    assert compared.count(matrix.size) == min(2, n_edges)
