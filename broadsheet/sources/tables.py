@@ -1,5 +1,6 @@
 """Parquet tables, and small tables made from values at hand."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from broadsheet.functions.sql import constant, quoted
 
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_TASK_BYTES = 128 * 2**10
+# Rows take five to ten times as many bytes in a shuffle as in Parquet.
+MAX_TASK_BYTES = 16 * 2**20
 LARGE_INPUT_BYTES = 2**30
 
 
@@ -32,13 +35,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
     A row group is read by one task, which would then do all the parsing and encoding too. Tables
     with at least a file or a row group per core are returned as they are, without a shuffle.
+    Others fill the cores in whole waves of tasks, each with about ``MAX_TASK_BYTES`` at most.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(scan)
     tasks = min(cores, size // MIN_TASK_BYTES)
     if size >= cores * ROW_GROUP_BYTES or tasks <= max(1, len(scan.inputFiles())):
         return scan
-    return scan.repartition(tasks, quoted(key))
+    waves = math.ceil(size / (tasks * MAX_TASK_BYTES))
+    return scan.repartition(tasks * waves, quoted(key))
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
