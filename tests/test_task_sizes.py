@@ -4,7 +4,7 @@ import pytest
 from pyspark import SparkContext
 
 from broadsheet.operators import models
-from broadsheet.queries import training
+from broadsheet.queries import streams, training
 from broadsheet.queries.lead_tables import scan
 from broadsheet.sources import tables
 from tests.support import rows
@@ -46,6 +46,7 @@ def test_spread_keeps_every_row_in_tasks_that_do_not_grow(spark, tmp_path, monke
     [
         (training.forest_column_importance, "leads"),
         (training.score_new_leads, "leads"),
+        (streams.stream_score, "leads"),
     ],
 )
 def test_examples_reach_the_forest_in_bounded_partitions(spark, awkward, monkeypatch, job, source):
