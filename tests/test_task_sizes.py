@@ -47,6 +47,7 @@ def test_spread_keeps_every_row_in_tasks_that_do_not_grow(spark, tmp_path, monke
         (training.forest_column_importance, "leads"),
         (training.score_new_leads, "leads"),
         (streams.stream_score, "leads"),
+        (training.score, "leads"),
     ],
 )
 def test_examples_reach_the_forest_in_bounded_partitions(spark, awkward, monkeypatch, job, source):
