@@ -130,12 +130,13 @@ def random_forest(
         seed=seed,
         **_OUTPUTS,
     )
-    # In every pass a task of MLlib reads some eight bytes for each cell of its partition.
-    if not is_grown_in_arrays(train, max(train.sizes.values())):
+    # In every pass MLlib reads some eight bytes for each cell of the partitions that a core gets.
+    cores = spark.sparkContext.defaultParallelism
+    if not is_grown_in_arrays(train, max(train.n_rows // cores, *train.sizes.values())):
         # The cached node of each row is checkpointed to the shared folder during long fits.
         shared_folder(spark)
         return forest.fit(train.rows)
-    (grown,) = grow_forests(train, [settings], seed, spark.sparkContext.defaultParallelism)
+    (grown,) = grow_forests(train, [settings], seed, cores)
     folder = new_folder(spark, "forest")
     save_forest(spark, grown, forest, folder)
     return RandomForestClassificationModel.load(folder)

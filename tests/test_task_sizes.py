@@ -8,6 +8,7 @@ from broadsheet.queries import streams, training
 from broadsheet.queries.lead_tables import scan
 from broadsheet.sources import tables
 from tests.support import rows
+from tests.test_models import ONE_STUMP, examples
 
 CORES = 2
 
@@ -49,6 +50,7 @@ def test_spread_keeps_every_row_in_tasks_that_do_not_grow(spark, tmp_path, monke
         (streams.stream_score, "leads"),
         (training.score, "leads"),
         (training.score_csv_extract, "csv_lines"),
+        (training.compare_feature_blocks, "leads"),
     ],
 )
 def test_examples_reach_the_forest_in_bounded_partitions(spark, awkward, monkeypatch, job, source):
@@ -57,3 +59,11 @@ def test_examples_reach_the_forest_in_bounded_partitions(spark, awkward, monkeyp
     with pytest.raises(Reached) as reached:
         job(spark, awkward)
     assert len(models.partition_sizes(reached.value.args[0])) == 3 * CORES
+
+
+def test_a_large_set_in_small_partitions_is_still_grown_in_arrays(spark, monkeypatch):
+    monkeypatch.setattr(models, "LARGE_TRAINING_CELLS", 10_000)
+    monkeypatch.setattr(models, "grow_forests", stop)
+    with pytest.raises(Reached) as reached:
+        models.random_forest(examples(spark, "a > 0.5").repartition(8), ONE_STUMP)
+    assert reached.value.args[0].n_rows == 400
