@@ -52,6 +52,7 @@ def test_spread_keeps_every_row_in_tasks_that_do_not_grow(spark, tmp_path, monke
         (training.score_csv_extract, "csv_lines"),
         (training.compare_feature_blocks, "leads"),
         (training.random_forest, "leads"),
+        (training.forest_wide, "wide_leads"),
     ],
 )
 def test_examples_reach_the_forest_in_bounded_partitions(spark, awkward, monkeypatch, job, source):
